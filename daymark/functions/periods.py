@@ -1,0 +1,41 @@
+"""Reading the calendar's month, quarter and year labels back into periods."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from daymark.functions.attributes import MONTH_ABBRS, word_list
+
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
+
+_LABEL_FORMS = {
+    "month": rf"({'|'.join(MONTH_ABBRS)})-[0-9]{{4}}",
+    "quarter": r"[0-9]{4} Q[1-4]",
+    "year": r"[CF]Y [0-9]{4}",
+}
+
+
+def label_grain(label: Column) -> Column:
+    """``month`` for ``Jan-2024``, ``quarter`` for ``2024 Q1``, ``year`` for ``CY 2024`` or ``FY 2024``.
+
+    Surrounding spaces and ASCII case are ignored. Any other text gives null.
+    """
+    return F.coalesce(*(F.when(label.rlike(rf"(?i)\A *{form} *\z"), grain) for grain, form in _LABEL_FORMS.items()))
+
+
+def label_start(label: Column, grain: Column) -> Column:
+    """The first day of the period that a label of a known grain names."""
+    text = F.trim(label)
+    abbr = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 2)))
+    year = F.when(grain == "quarter", F.substring(text, 1, 4)).otherwise(F.substring(text, -4, 4))
+    month = (
+        F.when(grain == "month", F.array_position(word_list(MONTH_ABBRS), abbr).cast("int"))
+        .when(grain == "quarter", F.substring(text, -1, 1).try_cast("int") * 3 - 2)
+        .when(grain == "year", 1)
+    )
+    return F.make_date(year.try_cast("int"), month, F.lit(1))
+
+
+def period_end(start: Column, grain: Column) -> Column:
+    """The last day of the month, quarter or year that begins on ``start``."""
+    months = F.coalesce(*(F.when(grain == name, count) for name, count in MONTHS_IN.items()))
+    return F.date_sub(F.add_months(start, months), 1)
