@@ -3,48 +3,68 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions import attributes, dates, seasons
-from daymark.functions.holidays import FIXED, LAST_WEEKDAY, OBSERVED, WEEKDAY_IN_RANGE, WEEKDAY_KINDS
+from daymark.functions import dates, seasons
+from daymark.functions.attributes import DAY_NAMES, MONTH_NAMES, nth_word
+from daymark.functions.holidays import FIXED, LAST_WEEKDAY, OBSERVED, WEEKDAY_IN_RANGE
 from daymark.operators.business_days import BusinessDays
+from daymark.operators.joins import spread
 from daymark.operators.own_business_days import added_closures, spans_needed
 from daymark.operators.spine import fill_periods
 from daymark.reports.postings import counts_by, dated
 from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
 
-# A day is quiet if it has at most this share of the postings expected.
+# A day is quiet if it has less than this share of the postings expected.
 QUIET_SHARE = 0.6
-# A proposal must have been quiet in at least this share of the years in which it could be observed.
+# Quiet days must carry at least this share of the postings that a rule's days were expected to have.
 RECURRENCE = 2 / 3
-# The Poisson deviance that a proposal needs. Chance reaches it for about one candidate in 250,000.
-MIN_EVIDENCE = 20.0
+# The Poisson deviance that a rule needs. Chance reaches it for about one candidate in 30,000.
+MIN_EVIDENCE = 16.0
+# With fewer postings than this in all, even a wholly silent holiday cannot reach that evidence.
+MIN_POSTINGS = 100
 
 _RULE = ("rule_kind", "rule_month", "day_from", "day_to", "day_of_week")
+_EVIDENCE = ("years_quiet", "observed_postings", "expected_postings", "evidence")
 
 
-def _supposedly_open_days(daily: DataFrame, rules: DataFrame, spec: CalendarSpec) -> DataFrame:
-    """Each calendar's count on all its own business days in the months in which it posted."""
-    days = BusinessDays(daily.sparkSession, spec)
+def _counts_on_shared_business_days(postings: DataFrame, rules: DataFrame, spec: CalendarSpec) -> DataFrame:
+    """Each calendar's daily counts in the months in which it posted, and whether its rules leave the day open."""
+    days = BusinessDays(postings.sparkSession, spec)
     day, month = F.col("calendar_date"), F.col("month")
-    by_month = daily.withColumn("month", F.trunc(day, "month"))
-    closed = added_closures(rules, spans_needed(by_month, month, F.last_day(month)), days)
-    closed = closed.select("calendar_id", "calendar_date").distinct()
-    filled = fill_periods(by_month, ["calendar_id", "month"], month, F.last_day(month), "posting_count")
-    shared_days = days.attach(filled, day, is_open="is_business_day").where("is_open")
-    return shared_days.join(closed.hint("merge"), ["calendar_id", "calendar_date"], "left_anti")
+    daily = checkpoint(
+        counts_by(dated(postings, spec).where(F.col("calendar_id").isNotNull()), "calendar_id", "calendar_date")
+        .withColumn("in_all", F.sum("posting_count").over(Window.partitionBy("calendar_id")))
+        .where(F.col("in_all") >= MIN_POSTINGS)
+        .withColumn("month", F.trunc(day, "month"))
+    )
+    closed = (
+        added_closures(rules, spans_needed(daily, month, F.last_day(month)), days)
+        .groupBy("calendar_id", day)
+        .agg(F.count("*").alias("closing_rules"))
+    )
+    filled = fill_periods(daily, ["calendar_id", "month"], month, F.last_day(month), "posting_count")
+    return (
+        days.attach(filled, day, is_shared="is_business_day")
+        .where("is_shared")
+        .join(closed.hint("merge"), ["calendar_id", "calendar_date"], "left")
+        .select("calendar_id", month, day, "posting_count", F.col("closing_rules").isNull().alias("is_open"))
+    )
 
 
 def _expected_count() -> Column:
-    """The lower of two means of like days, so that neither a slow month nor a slow weekday passes for a closure."""
-    day = F.col("calendar_date")
-    kind_of_day = (dates.near_month_end(day), seasons.in_season(day))
-    same_month = Window.partitionBy("calendar_id", "month", *kind_of_day)
-    same_weekday = Window.partitionBy("calendar_id", F.year(day), F.dayofweek(day), *kind_of_day)
-    return F.least(F.avg("posting_count").over(same_month), F.avg("posting_count").over(same_weekday))
+    """The lower of two means over the day and like open days, so no slow month or weekday passes for a closure."""
+    day, count, is_open = F.col("calendar_date"), F.col("posting_count"), F.col("is_open").cast("int")
+
+    def mean_with(*alike: Column) -> Column:
+        peers = Window.partitionBy("calendar_id", *alike, dates.near_month_end(day), seasons.in_season(day))
+        total = F.sum(count * is_open).over(peers) + count * (1 - is_open)
+        return total / (F.sum(is_open).over(peers) + 1 - is_open)
+
+    return F.least(mean_with(F.col("month")), mean_with(F.year(day), F.dayofweek(day)))
 
 
 def _rules_matching(day: Column) -> Column:
-    """An array of the simple rules that fall on a weekday, with nulls in place of those that do not."""
+    """An array of the usual kinds of rule that fall on a weekday, with nulls in place of those that do not."""
     weekday, unused = F.dayofweek(day), F.lit(None).cast("int")
 
     def rule(kind: str, *fields: Column) -> Column:
@@ -53,70 +73,76 @@ def _rules_matching(day: Column) -> Column:
     def on_date(kind: str, date: Column) -> Column:
         return rule(kind, F.month(date), F.dayofmonth(date), unused, unused)
 
-    week_from = dates.floor_div(F.dayofmonth(day) - 1, 7) * 7 + 1
+    def in_week_from(first: int) -> Column:
+        day_from = dates.floor_div(F.dayofmonth(day) - first, 7) * 7 + first
+        return F.when(day_from.between(1, 25), rule(WEEKDAY_IN_RANGE, F.month(day), day_from, day_from + 6, weekday))
+
     return F.array(
         on_date(FIXED, day),
         on_date(OBSERVED, day),
         F.when(weekday == dates.FRIDAY, on_date(OBSERVED, F.date_add(day, 1))),
         F.when(weekday == dates.MONDAY, on_date(OBSERVED, F.date_sub(day, 1))),
-        rule(WEEKDAY_IN_RANGE, F.month(day), week_from, F.least(week_from + 6, F.lit(31)), weekday),
+        # The nth weekday of the month, and the day after one, such as the Friday after Thanksgiving.
+        in_week_from(1),
+        in_week_from(2),
+        rule(WEEKDAY_IN_RANGE, F.month(day), F.lit(1), F.lit(31), weekday),
         F.when(F.datediff(F.last_day(day), day) < 7, rule(LAST_WEEKDAY, F.month(day), unused, unused, weekday)),
     )
 
 
-def _proposed_name() -> Column:
+def _description() -> Column:
     kind = F.col("rule_kind")
-    month = attributes.nth_word(attributes.MONTH_NAMES, F.col("rule_month"))
-    weekday = attributes.nth_word(attributes.DAY_NAMES, F.col("day_of_week"))
-    nth = attributes.nth_word(attributes.DAY_ORDINALS, dates.floor_div(F.col("day_from"), 7) + 1)
-    by_weekday = F.concat_ws(" ", F.lit("Closure on the"), F.coalesce(nth, F.lit("last")), weekday, F.lit("of"), month)
-    return F.when(kind.isin(*WEEKDAY_KINDS), by_weekday).otherwise(F.concat_ws(" ", F.lit("Closure on"), month, "day_from"))
+    month, weekday = nth_word(MONTH_NAMES, F.col("rule_month")), nth_word(DAY_NAMES, F.col("day_of_week"))
+    return (
+        F.when(kind == LAST_WEEKDAY, F.format_string("Closed on the last %s of %s", weekday, month))
+        .when(kind == WEEKDAY_IN_RANGE, F.format_string("Closed on %s in %s %d-%d", weekday, month, "day_from", "day_to"))
+        .otherwise(F.format_string("Closed on %s %d", month, "day_from"))
+    )
 
 
-def propose_closures(
+def discover_closures(
     postings: DataFrame, rules: DataFrame, min_years: int = 3, spec: CalendarSpec = STANDARD
 ) -> DataFrame:
-    """Propose closing rules for days that are quiet year after year although the unit's calendar is open.
+    """Infer closing rules from the days that are quiet year after year, beyond the shared holidays.
+
+    Rows have the fields of a holiday rule, then the evidence. Those with ``is_missing`` are proposals: the
+    calendar is open on their days. The others confirm closures that it has, and so show whether a unit has
+    enough postings for the absence of proposals to mean anything.
 
-    Each open day is evidence for or against the few rules that would close it. A rule is proposed if its
-    days were quiet in at least ``min_years`` years and in most years, the shortfall is beyond chance, and no
-    stronger rule explains the same days. Rows have the fields of a holiday rule, followed by the evidence.
-    After the first count a calendar has a few rows per day, which bounds every window.
+    Each day is evidence for or against the few rules that would close it. A rule is reported if its days
+    were quiet in at least ``min_years`` years and most of the time, the shortfall is beyond chance, and no
+    stronger rule explains the same days. A calendar has a few rows per day, which bounds every window.
     """
-    day, count = F.col("calendar_date"), F.col("posting_count")
-    daily = checkpoint(
-        counts_by(dated(postings, spec).where(F.col("calendar_id").isNotNull()), "calendar_id", "calendar_date")
-    )
+    day, count, is_quiet = F.col("calendar_date"), F.col("posting_count"), F.col("is_quiet")
     candidates = (
-        _supposedly_open_days(daily, rules, spec)
-        .repartition("calendar_id")
+        spread(_counts_on_shared_business_days(postings, rules, spec), "calendar_id")
         .withColumn("expected", _expected_count())
         .withColumn("is_quiet", count < F.col("expected") * QUIET_SHARE)
-        .select("calendar_id", day, count, "expected", "is_quiet", F.inline(_rules_matching(day)))
+        .select("*", F.inline(_rules_matching(day)))
         .where(F.col("rule_kind").isNotNull())
     )
     observed, expected = F.col("observed_postings"), F.col("expected_postings")
     deviance = 2 * (expected - observed + F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0)))
-    years_quiet = F.size("quiet_days")
     convincing = (
-        candidates.groupBy("calendar_id", *_RULE)
+        candidates.groupBy("calendar_id", *_RULE, F.col("is_open").alias("is_missing"))
         .agg(
-            F.count("*").cast("int").alias("years_observed"),
-            F.collect_list(F.when(F.col("is_quiet"), day)).alias("quiet_days"),
+            F.collect_list(F.when(is_quiet, day)).alias("quiet_days"),
+            F.size(F.collect_set(F.when(is_quiet, F.year(day)))).alias("years_quiet"),
             F.sum(count).alias("observed_postings"),
             F.round(F.sum("expected"), 6).alias("expected_postings"),
+            F.sum(F.when(is_quiet, F.col("expected"))).alias("expected_when_quiet"),
         )
-        .withColumns({"years_quiet": years_quiet, "evidence": deviance})
-        .where((years_quiet >= min_years) & (years_quiet >= F.col("years_observed") * RECURRENCE))
+        .withColumn("evidence", deviance)
+        .where((F.col("years_quiet") >= min_years) & (F.col("expected_when_quiet") >= expected * RECURRENCE))
         .where((observed < expected * QUIET_SHARE) & (F.col("evidence") >= MIN_EVIDENCE))
     )
-    evidence = ("years_observed", "years_quiet", "observed_postings", "expected_postings", "evidence")
     strongest_first = Window.partitionBy("calendar_id", day).orderBy(F.desc("evidence"), *_RULE)
     return (
         convincing.withColumn("calendar_date", F.explode("quiet_days"))
         .withColumn("explains", F.row_number().over(strongest_first) == 1)
-        .groupBy("calendar_id", *_RULE, *evidence)
+        .groupBy("calendar_id", *_RULE, "is_missing", *_EVIDENCE)
         .agg(F.count_if("explains").alias("days_explained"))
         .where(F.col("days_explained") >= min_years)
-        .select("calendar_id", _proposed_name().alias("holiday_name"), *_RULE, F.lit(True).alias("closes"), *evidence)
+        .withColumns({"holiday_name": _description(), "closes": F.lit(True)})
+        .select("calendar_id", "holiday_name", *_RULE, "closes", "is_missing", *_EVIDENCE)
     )
