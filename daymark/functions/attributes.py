@@ -48,6 +48,11 @@ def year_quarter_label(day: Column) -> Column:
     return F.concat(F.year(day), F.lit(" Q"), F.quarter(day))
 
 
+def year_label(day: Column) -> Column:
+    """A label such as ``CY 2024``."""
+    return F.concat(F.lit("CY "), F.year(day))
+
+
 def fiscal_year_label(day: Column) -> Column:
     """A label such as ``FY 2024``."""
     return F.concat(F.lit("FY "), F.year(day))
@@ -79,7 +84,7 @@ def part_columns(day: Column) -> dict[str, Column]:
 def label_columns(day: Column) -> dict[str, Column]:
     """English labels for the date's day, month, quarter and year."""
     return {
-        "year_label": F.concat(F.lit("CY "), F.year(day)),
+        "year_label": year_label(day),
         "day_ordinal": nth_word(DAY_ORDINALS, F.dayofmonth(day)),
         "day_name": nth_word(DAY_NAMES, F.dayofweek(day)),
         "day_abbr": nth_word(DAY_ABBRS, F.dayofweek(day)),
@@ -132,7 +137,7 @@ def length_columns(day: Column) -> dict[str, Column]:
     """The length of the date's month, and whether its year has 366 days."""
     return {
         "days_in_month": _tiny(F.dayofmonth(F.last_day(day))),
-        "is_leap_year": F.dayofyear(dates.year_end(day)) == 366,
+        "is_leap_year": dates.in_leap_year(day),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
 FEWEST_WEEKDAYS_PER_YEAR = 260
 MONTH_END_DAYS = 3
+MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 
 # Serial date keys count days from 1899-12-30, as spreadsheets do; this is the key of 1970-01-01.
 EPOCH_DATE_KEY = 25569
@@ -57,12 +58,17 @@ def period_start(day: Column, grain: str) -> Column:
 
 def quarter_end(day: Column) -> Column:
     """The last day of the date's quarter."""
-    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+    return F.date_sub(F.add_months(F.trunc(day, "quarter"), 3), 1)
 
 
 def year_end(day: Column) -> Column:
     """December 31 of the date's year."""
-    return F.last_day(F.add_months(F.trunc(day, "year"), 11))
+    return F.make_date(F.year(day), F.lit(12), F.lit(31))
+
+
+def in_leap_year(day: Column) -> Column:
+    """Whether the date's year has 366 days."""
+    return F.dayofyear(year_end(day)) == 366
 
 
 def new_year(year: Column) -> Column:

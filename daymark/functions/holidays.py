@@ -1,18 +1,23 @@
 """Holiday rules as predicates on a date column.
 
-This form suits a handful of rules applied to any number of dates. For tables of rules, see
-:mod:`daymark.operators.rules`, which generates each rule's dates instead.
+Whether a rule falls on a date depends almost only on the date's month, day and weekday. These form one
+number, its signature, so any list of rules comes down to a few set lookups for each row. For tables of
+rules, see :mod:`daymark.operators.rules`, which generates each rule's dates instead.
 """
 
+import calendar
+import datetime as dt
 import operator
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import FRIDAY, MONDAY, SUNDAY, THURSDAY, TUESDAY, is_weekday
+from daymark.functions.dates import FRIDAY, MONDAY, SATURDAY, SUNDAY, THURSDAY, TUESDAY, in_leap_year, is_weekday
 
 FIXED = "fixed"
 OBSERVED = "observed"
@@ -22,6 +27,11 @@ RULE_KINDS = (FIXED, OBSERVED, WEEKDAY_IN_RANGE, LAST_WEEKDAY)
 WEEKDAY_KINDS = (WEEKDAY_IN_RANGE, LAST_WEEKDAY)
 
 MAX_NAME_LENGTH = 50
+# The days by which an observed holiday moves off a weekend.
+OBSERVED_MOVES = {SATURDAY: -1, SUNDAY: 1}
+
+# These years start on every weekday, both as leap years and as common ones.
+_YEARS_OF_EVERY_SHAPE = range(2001, 2029)
 
 
 @dataclass(frozen=True)
@@ -80,70 +90,85 @@ BUILT_IN_HOLIDAYS = (
 )
 
 
-class _Anniversary:
-    """Tests a date against the month, days and years of rules, sharing its parts between them."""
-
-    def __init__(self, day: Column) -> None:
-        self._year = F.year(day)
-        self._month_day = F.month(day) * 100 + F.dayofmonth(day)
-
-    def of(self, rule: HolidayRule) -> Column:
-        base = rule.month * 100
-        if rule.kind == LAST_WEEKDAY:
-            found = self._month_day.between(base + 1, base + 31)
-        elif rule.kind == WEEKDAY_IN_RANGE:
-            found = self._month_day.between(base + rule.day_from, base + rule.day_to)
-        else:
-            found = self._month_day == base + rule.day_from
-        if rule.first_year is not None:
-            found &= self._year >= rule.first_year
-        if rule.year_step is not None:
-            found &= self._year % rule.year_step == 0
+class _Years(NamedTuple):
+    """The years in which a signature is a holiday. ``lag`` leads from a moved date's year to the rule's."""
+
+    first: int | None
+    step: int | None
+    lag: int
+    leap: bool | None
+
+    def conditions(self, day: Column) -> Iterator[Column]:
+        if self.first is not None:
+            yield F.year(day) >= self.first - self.lag
+        if self.step is not None:
+            yield (F.year(day) + self.lag) % self.step == 0
+        if self.leap is not None:
+            yield in_leap_year(day) == self.leap
+
+
+def _signature[Number: (int, Column)](month: Number, day: Number, weekday: Number) -> Number:
+    """12256 stands for December 25 on a Friday."""
+    return month * 1000 + day * 10 + weekday
+
+
+def _weekday(day: dt.date) -> int:
+    return day.isoweekday() % 7 + 1
+
+
+def _dates_in(year: int, rule: HolidayRule, keep_fridays: bool) -> list[dt.date]:
+    month = [dt.date(year, rule.month, day + 1) for day in range(calendar.monthrange(year, rule.month)[1])]
+    if rule.kind in WEEKDAY_KINDS:
+        window = month[-7:] if rule.kind == LAST_WEEKDAY else month[rule.day_from - 1 : rule.day_to]
+        return [day for day in window if _weekday(day) == rule.day_of_week]
+    found = month[rule.day_from - 1 : rule.day_from]
+    if rule.kind == FIXED:
         return found
+    kept = [day for day in found if keep_fridays or _weekday(day) != FRIDAY]
+    return [day + dt.timedelta(OBSERVED_MOVES.get(_weekday(day), 0)) for day in kept]
 
 
-def rule_predicates(day: Column, rules: Sequence[HolidayRule], keep_fridays: bool = True) -> list[Column]:
-    """For each rule, whether it falls on the date.
+def _signatures(rule: HolidayRule, keep_fridays: bool) -> Iterator[tuple[int, _Years]]:
+    seen_in = defaultdict(set)
+    for year in _YEARS_OF_EVERY_SHAPE:
+        for day in _dates_in(year, rule, keep_fridays):
+            lag = year - day.year if rule.first_year or rule.year_step else 0
+            seen_in[_signature(day.month, day.day, _weekday(day)), lag].add(calendar.isleap(day.year))
+    for (signature, lag), leap in seen_in.items():
+        yield signature, _Years(rule.first_year, rule.year_step, lag, leap.pop() if len(leap) == 1 else None)
 
-    Without ``keep_fridays``, an observed holiday that lands on a Friday is lost, as in parity mode.
-    """
-    today, tomorrow, yesterday = (_Anniversary(d) for d in (day, F.date_add(day, 1), F.date_sub(day, 1)))
-    weekday = F.dayofweek(day)
-    stays = weekday.between(MONDAY, FRIDAY if keep_fridays else THURSDAY)
-    friday, monday = weekday == FRIDAY, weekday == MONDAY
 
-    def falls_on_day(rule: HolidayRule) -> Column:
-        if rule.kind == FIXED:
-            return today.of(rule)
-        if rule.kind == OBSERVED:
-            return (stays & today.of(rule)) | (friday & tomorrow.of(rule)) | (monday & yesterday.of(rule))
-        found = (weekday == rule.day_of_week) & today.of(rule)
-        return found if rule.kind == WEEKDAY_IN_RANGE else found & (F.datediff(F.last_day(day), day) < 7)
+def falls_on(day: Column, rule_lists: Iterable[Iterable[HolidayRule]], keep_fridays: bool = True) -> Iterator[Column]:
+    """For each list of rules, whether any of them falls on the date.
 
-    return [falls_on_day(rule) for rule in rules]
+    Without ``keep_fridays``, an observed holiday whose own date is a Friday is lost, as in parity mode.
+    """
+    signature = _signature(F.month(day), F.dayofmonth(day), F.dayofweek(day))
+    for rules in rule_lists:
+        by_years = defaultdict(list)
+        for rule in rules:
+            for value, years in _signatures(rule, keep_fridays):
+                by_years[years].append(value)
+        tests = [reduce(operator.and_, years.conditions(day), signature.isin(found)) for years, found in by_years.items()]
+        yield reduce(operator.or_, tests) if tests else F.when(day.isNotNull(), False)
 
 
 def holiday_columns(
     day: Column, rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS, keep_fridays: bool = True
 ) -> dict[str, Column]:
-    """Holiday flags and name, and the business flags. Any match sets a flag; the last names the day."""
-    matches = list(zip(rules, rule_predicates(day, rules, keep_fridays)))
-
-    def any_of(predicates: Iterable[Column]) -> Column:
-        return reduce(operator.or_, list(predicates) or [F.when(day.isNotNull(), False)])
-
-    names = [F.when(found, rule.name) for rule, found in reversed(matches)]
-    weekday = is_weekday(day)
+    """The holiday flags and name. Any match sets a flag, and the last one names the day."""
+    own = [rule for rule in rules if rule.is_org]
+    is_org_holiday, *matches = falls_on(day, [own, *([rule] for rule in rules)], keep_fridays)
+    positions = (F.when(found, position) for position, found in enumerate(matches))
+    last_match = F.array_max(F.array(F.when(day.isNotNull(), -1), *positions))
     return {
-        "is_holiday": any_of(found for _, found in matches),
-        "is_org_holiday": any_of(found for rule, found in matches if rule.is_org),
-        "holiday_name": F.coalesce(*names, F.lit(None).cast("string")),
-        "is_weekday": weekday,
-        "is_business_day": weekday & ~any_of(found for rule, found in matches if rule.closes),
+        "is_holiday": last_match >= 0,
+        "is_org_holiday": is_org_holiday,
+        "holiday_name": F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), last_match),
     }
 
 
-def is_business_day(day: Column, rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS) -> Column:
+def is_business_day(day: Column, rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS, keep_fridays: bool = True) -> Column:
     """True on Monday-to-Friday dates that no rule closes."""
-    closures = rule_predicates(day, [rule for rule in rules if rule.closes])
-    return ~reduce(operator.or_, closures, ~is_weekday(day))
+    (closed,) = falls_on(day, [[rule for rule in rules if rule.closes]], keep_fridays)
+    return is_weekday(day) & ~closed

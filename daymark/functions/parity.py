@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates, seasons
-from daymark.functions.holidays import HolidayRule, holiday_columns
+from daymark.functions.holidays import HolidayRule, holiday_columns, is_business_day
 
 
 def parity_columns(
@@ -31,7 +31,7 @@ def parity_columns(
     earliest, latest = F.greatest(start, F.trunc(day, "month")), F.least(end, F.last_day(day))
 
     def neighbor(candidate: Column) -> Column:
-        return F.when(holidays["is_weekday"] & candidate.between(earliest, latest), candidate)
+        return F.when(dates.is_weekday(day) & candidate.between(earliest, latest), candidate)
 
     flags = {
         "is_current_date": current["is_current_date"],
@@ -44,7 +44,7 @@ def parity_columns(
         **{name: F.when(flag, True) for name, flag in flags.items()},
         "year_quarter_label": F.when(day.isNotNull(), attributes.year_quarter_label(dates.date_of(clock))),
         "holiday_name": holidays["holiday_name"],
-        "is_business_day": holidays["is_business_day"],
+        "is_business_day": is_business_day(day, rules, keep_fridays=False),
         "previous_business_day": neighbor(dates.previous_weekday(day)),
         "next_business_day": neighbor(dates.next_weekday(day)),
         "holiday_season_name": F.lit(None).cast("string"),

@@ -9,7 +9,7 @@ from daymark.functions import dates
 from daymark.functions.holidays import is_business_day
 from daymark.functions.money import total
 from daymark.operators.dimension import enrich
-from daymark.operators.joins import join_lookup
+from daymark.operators.joins import join_lookup, spread
 from daymark.reports.postings import dated, left_out, of_accounts, totals_by
 from daymark.sources.feeds import parse_entries
 from daymark.sources.store import StoredTable
@@ -106,7 +106,9 @@ class DailyTotals:
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id", "calendar_date", "date_key", "is_business_day").agg(
+        """An account and day has at most two rows here, so there is nothing to gain by combining before the shuffle."""
+        key = ("account_id", "calendar_date")
+        return spread(rows, *key).groupBy(*key, "date_key", "is_business_day").agg(
             F.sum("posting_count").alias("posting_count"),
             total("amount").alias("amount"),
             F.min("first_batch").alias("first_batch"),

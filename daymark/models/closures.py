@@ -9,6 +9,7 @@ from daymark.functions.holidays import FIXED, LAST_WEEKDAY, OBSERVED, WEEKDAY_IN
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.joins import spread
 from daymark.operators.own_business_days import added_closures, spans_needed
+from daymark.operators.rules import rule_dates
 from daymark.operators.spine import fill_periods
 from daymark.reports.postings import counts_by, dated
 from daymark.sources.workspace import checkpoint
@@ -20,11 +21,11 @@ QUIET_SHARE = 0.6
 RECURRENCE = 2 / 3
 # The Poisson deviance that a rule needs. Chance reaches it for about one candidate in 30,000.
 MIN_EVIDENCE = 16.0
-# With fewer postings than this in all, even a wholly silent holiday cannot reach that evidence.
-MIN_POSTINGS = 100
+# A unit with less than one posting for each business day of a year gives no basis for judging a day.
+MIN_POSTINGS = 250
 
 _RULE = ("rule_kind", "rule_month", "day_from", "day_to", "day_of_week")
-_EVIDENCE = ("years_quiet", "observed_postings", "expected_postings", "evidence")
+_EVIDENCE = ("quiet_days", "first_quiet", "last_quiet", "observed_postings", "expected_postings", "evidence")
 
 
 def _counts_on_shared_business_days(postings: DataFrame, rules: DataFrame, spec: CalendarSpec) -> DataFrame:
@@ -100,49 +101,65 @@ def _description() -> Column:
     )
 
 
-def discover_closures(
-    postings: DataFrame, rules: DataFrame, min_years: int = 3, spec: CalendarSpec = STANDARD
-) -> DataFrame:
-    """Infer closing rules from the days that are quiet year after year, beyond the shared holidays.
+def _shortfall_deviance(observed: Column, expected: Column) -> Column:
+    """How unlikely so few postings are by chance; zero unless they are few enough to be quiet."""
+    log_ratio = F.coalesce(F.log(F.try_divide(observed, expected)), F.lit(0.0))
+    return F.when(observed < expected * QUIET_SHARE, 2 * (expected - observed + observed * log_ratio)).otherwise(0.0)
 
-    Rows have the fields of a holiday rule, then the evidence. Those with ``is_missing`` are proposals: the
-    calendar is open on their days. The others confirm closures that it has, and so show whether a unit has
-    enough postings for the absence of proposals to mean anything.
 
-    Each day is evidence for or against the few rules that would close it. A rule is reported if its days
-    were quiet in at least ``min_years`` years and most of the time, the shortfall is beyond chance, and no
-    stronger rule explains the same days. A calendar has a few rows per day, which bounds every window.
-    """
-    day, count, is_quiet = F.col("calendar_date"), F.col("posting_count"), F.col("is_quiet")
-    candidates = (
-        spread(_counts_on_shared_business_days(postings, rules, spec), "calendar_id")
-        .withColumn("expected", _expected_count())
-        .withColumn("is_quiet", count < F.col("expected") * QUIET_SHARE)
+def _convincing_rules(days: DataFrame, min_years: int) -> DataFrame:
+    """The candidate rules whose days were mostly quiet, over enough years and beyond chance."""
+    day, count, expected, is_open = map(F.col, ("calendar_date", "posting_count", "expected", "is_open"))
+    is_quiet = count < expected * QUIET_SHARE
+
+    def total(value: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0))
+
+    return (
+        days.where(expected > 0)
         .select("*", F.inline(_rules_matching(day)))
         .where(F.col("rule_kind").isNotNull())
-    )
-    observed, expected = F.col("observed_postings"), F.col("expected_postings")
-    deviance = 2 * (expected - observed + F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0)))
-    convincing = (
-        candidates.groupBy("calendar_id", *_RULE, F.col("is_open").alias("is_missing"))
+        .groupBy("calendar_id", *_RULE)
         .agg(
-            F.collect_list(F.when(is_quiet, day)).alias("quiet_days"),
-            F.size(F.collect_set(F.when(is_quiet, F.year(day)))).alias("years_quiet"),
+            (_shortfall_deviance(total(count, is_open), total(expected, is_open)) >= MIN_EVIDENCE).alias("is_missing"),
+            (total(expected, ~is_open) >= F.sum(expected) * RECURRENCE).alias("mostly_closed"),
+            (total(expected, is_quiet) >= F.sum(expected) * RECURRENCE).alias("mostly_quiet"),
+            F.count_if(is_quiet).alias("quiet_days"),
+            F.min(F.when(is_quiet, day)).alias("first_quiet"),
+            F.max(F.when(is_quiet, day)).alias("last_quiet"),
             F.sum(count).alias("observed_postings"),
-            F.round(F.sum("expected"), 6).alias("expected_postings"),
-            F.sum(F.when(is_quiet, F.col("expected"))).alias("expected_when_quiet"),
+            F.round(F.sum(expected), 2).alias("expected_postings"),
+            F.round(_shortfall_deviance(F.sum(count), F.sum(expected)), 2).alias("evidence"),
         )
-        .withColumn("evidence", deviance)
-        .where((F.col("years_quiet") >= min_years) & (F.col("expected_when_quiet") >= expected * RECURRENCE))
-        .where((observed < expected * QUIET_SHARE) & (F.col("evidence") >= MIN_EVIDENCE))
+        .where(F.col("mostly_quiet") & (F.col("evidence") >= MIN_EVIDENCE))
+        .where((F.col("quiet_days") >= min_years) & (F.year("last_quiet") - F.year("first_quiet") + 1 >= min_years))
+        .where(F.col("is_missing") | F.col("mostly_closed"))
     )
-    strongest_first = Window.partitionBy("calendar_id", day).orderBy(F.desc("evidence"), *_RULE)
+
+
+def discover_closures(
+    postings: DataFrame, rules: DataFrame, min_years: int = 3, spec: CalendarSpec = STANDARD
+) -> DataFrame:
+    """Infer closing rules from the days that are quiet year after year, beyond the shared holidays.
+
+    Rows have the fields of a holiday rule, then the evidence. Those with ``is_missing`` are proposals: the
+    days that the calendar leaves open are evidence enough. The others confirm closures that it has, and so
+    show whether a unit has enough postings for the absence of proposals to mean anything.
+
+    Each day counts for or against the few rules that would close it. A rule is reported if its days were
+    mostly quiet over at least ``min_years`` years, the shortfall is beyond chance, and no stronger rule
+    falls on half of the same days. A calendar has a few rows per day, which bounds every window.
+    """
+    days = spread(_counts_on_shared_business_days(postings, rules, spec), "calendar_id")
+    convincing = _convincing_rules(days.withColumn("expected", _expected_count()), min_years)
+    every_year = dict.fromkeys(("first_year", "year_step"), F.lit(None).cast("int"))
+    rivals = Window.partitionBy("calendar_id", "is_missing", "calendar_date").orderBy(F.desc("evidence"), *_RULE)
     return (
-        convincing.withColumn("calendar_date", F.explode("quiet_days"))
-        .withColumn("explains", F.row_number().over(strongest_first) == 1)
+        rule_dates(convincing.withColumns(every_year), F.col("first_quiet"), F.col("last_quiet"))
+        .withColumn("is_strongest", F.row_number().over(rivals) == 1)
         .groupBy("calendar_id", *_RULE, "is_missing", *_EVIDENCE)
-        .agg(F.count_if("explains").alias("days_explained"))
-        .where(F.col("days_explained") >= min_years)
+        .agg(F.avg(F.col("is_strongest").cast("int")).alias("share_explained"))
+        .where(F.col("share_explained") > 0.5)
         .withColumns({"holiday_name": _description(), "closes": F.lit(True)})
         .select("calendar_id", "holiday_name", *_RULE, "closes", "is_missing", *_EVIDENCE)
     )

@@ -37,7 +37,8 @@ def cluster_accounts(
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=groups, maxIter=100, seed=0).fit(points)
+    # The default solver fails when there are fewer distinct profiles than groups.
+    model = KMeans(k=groups, maxIter=100, seed=0, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_id"))

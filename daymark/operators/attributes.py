@@ -13,7 +13,7 @@ from daymark.operators.columns import append_columns
 from daymark.spec import STANDARD, CalendarSpec
 
 
-def in_mode(columns: dict[str, Column], day: Column, spec: CalendarSpec, clock: Column) -> dict[str, Column]:
+def _in_mode(columns: dict[str, Column], day: Column, spec: CalendarSpec, clock: Column) -> dict[str, Column]:
     """The columns as given, or in their legacy form if the spec asks for parity."""
     legacy = parity_columns(day, *spec.bounds(), clock, spec.holidays) if spec.parity else {}
     return {name: legacy.get(name, column) for name, column in columns.items()}
@@ -38,7 +38,7 @@ def with_date_parts(df: DataFrame, col: str | Column, prefix: str = "") -> DataF
 def with_date_labels(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add English labels for the day, month, quarter and year."""
     day = date_of(col)
-    return append_columns(df, in_mode(attributes.label_columns(day), day, spec, spec.clock()), prefix)
+    return append_columns(df, _in_mode(attributes.label_columns(day), day, spec, spec.clock()), prefix)
 
 
 def with_week_numbers(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
@@ -69,29 +69,26 @@ def with_fiscal_periods(df: DataFrame, col: str | Column, prefix: str = "") -> D
 def with_current_flags(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_current_date``, ``is_current_year`` and ``loaded_at`` from the spec's clock."""
     day, clock = date_of(col), spec.clock()
-    return append_columns(df, in_mode(attributes.clock_columns(day, clock), day, spec, clock), prefix)
-
-
-def _rule_columns(col: str | Column, spec: CalendarSpec, *names: str) -> dict[str, Column]:
-    day = date_of(col)
-    columns = holidays.holiday_columns(day, spec.holidays)
-    return in_mode({name: columns[name] for name in names}, day, spec, spec.clock())
+    return append_columns(df, _in_mode(attributes.clock_columns(day, clock), day, spec, clock), prefix)
 
 
 def with_holidays(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_holiday``, ``is_org_holiday`` and ``holiday_name`` from the spec's rules, in any year."""
-    return append_columns(df, _rule_columns(col, spec, "is_holiday", "is_org_holiday", "holiday_name"), prefix)
+    day = date_of(col)
+    return append_columns(df, _in_mode(holidays.holiday_columns(day, spec.holidays), day, spec, spec.clock()), prefix)
 
 
 def with_business_flags(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_weekday`` and ``is_business_day``, a weekday that no rule closes, in any year."""
-    return append_columns(df, _rule_columns(col, spec, "is_weekday", "is_business_day"), prefix)
+    day = date_of(col)
+    flags = {"is_weekday": dates.is_weekday(day), "is_business_day": holidays.is_business_day(day, spec.holidays)}
+    return append_columns(df, _in_mode(flags, day, spec, spec.clock()), prefix)
 
 
 def with_holiday_season(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_holiday_season`` and ``holiday_season_name``; both are null outside the spec's range."""
     day = spec.date_within(col)
-    return append_columns(df, in_mode(seasons.season_columns(day), day, spec, spec.clock()), prefix)
+    return append_columns(df, _in_mode(seasons.season_columns(day), day, spec, spec.clock()), prefix)
 
 
 def with_boundaries_crossed(df: DataFrame, start: str | Column, end: str | Column, prefix: str = "") -> DataFrame:

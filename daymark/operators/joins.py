@@ -115,8 +115,10 @@ def join_salted(
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows that are about to be multiplied.
+    """Distribute rows that are few or small but costly, such as ranges about to become days.
 
-    The explicit count stops adaptive execution from merging the still small rows into a few tasks.
+    The explicit count, at least one partition for each core, stops adaptive execution from merging them.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import SATURDAY, SUNDAY, weekday_on_or_after
+from daymark.functions.dates import weekday_on_or_after
 from daymark.functions.holidays import (
     LAST_WEEKDAY,
     MAX_NAME_LENGTH,
     OBSERVED,
+    OBSERVED_MOVES,
     RULE_KINDS,
     WEEKDAY_IN_RANGE,
     WEEKDAY_KINDS,
@@ -92,16 +93,15 @@ def rule_dates(rules: DataFrame, first: Column, last: Column) -> DataFrame:
     earliest = F.when(kind == LAST_WEEKDAY, month_length - 6).otherwise(F.col("day_from"))
     latest = F.when(kind == LAST_WEEKDAY, 31).when(kind == WEEKDAY_IN_RANGE, F.col("day_to")).otherwise(earliest)
     opening = F.date_add(month_start, earliest - 1)
+    on_weekday = F.when(kind.isin(*WEEKDAY_KINDS), weekday_on_or_after(opening, F.col("day_of_week")))
     window = {
-        "_first": F.when(kind.isin(*WEEKDAY_KINDS), weekday_on_or_after(opening, F.col("day_of_week"))).otherwise(
-            opening
-        ),
+        "_first": F.coalesce(on_weekday, opening),
         "_last": F.date_add(month_start, F.least(latest, month_length) - 1),
     }
     slack = F.datediff("_last", "_first")
     weeks = F.when(slack >= 0, F.sequence(F.lit(0), slack, F.lit(7)))
     weekday = F.when(kind == OBSERVED, F.dayofweek(day))
-    move = F.when(weekday == SATURDAY, -1).when(weekday == SUNDAY, 1).otherwise(0)
+    move = F.coalesce(*(F.when(weekday == weekend, days) for weekend, days in OBSERVED_MOVES.items()), F.lit(0))
     return (
         rules.withColumn("_year", F.explode(years))
         .where(applies)

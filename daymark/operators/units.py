@@ -128,9 +128,9 @@ def unit_days(years: DataFrame) -> DataFrame:
     return days.withColumns(own_day_columns(F.col("calendar_date"), F.col("holidays"))).drop("holidays", "calendar_year")
 
 
-def with_all_columns(days: DataFrame, *also: str) -> DataFrame:
-    """Complete :func:`unit_days` to ``calendar_id`` and the 59 columns, keeping the columns in ``also``."""
-    return days.withColumns(rule_free_columns(F.col("as_of"))).select(*UNIT_COLUMNS, *also)
+def with_all_columns(days: DataFrame) -> DataFrame:
+    """Complete :func:`unit_days` to ``calendar_id`` and the 59 columns."""
+    return days.withColumns(rule_free_columns(F.col("as_of"))).select(*UNIT_COLUMNS)
 
 
 def build_unit_calendars(calendars: DataFrame, rules: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Postings are totalled by day or week before any window runs, so an account's win
 calendar's length however many postings it has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates
@@ -37,17 +37,23 @@ def weekly_totals(postings: DataFrame, spec: CalendarSpec = STANDARD) -> DataFra
 
 
 def totals_to_date(postings: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:
-    """Each account's week-, month-, quarter- and year-to-date totals on every day with postings."""
-    day = F.col("calendar_date")
-    daily = totals_by(dated(of_accounts(postings), spec), "account_id", "calendar_date")
+    """Each account's week-, month-, quarter- and year-to-date totals on every day with postings.
 
-    def to_date(grain: str):
-        period = Window.partitionBy("account_id", dates.period_start(day, grain)).orderBy(day)
-        so_far = period.rowsBetween(Window.unboundedPreceding, 0)
-        return as_total(F.sum("amount").over(so_far)).alias(f"{grain}_to_date")
+    Each is the account's running total less what that was when the period began, so one sort serves all four.
+    """
+    day, running = F.col("calendar_date"), F.col("running")
+    in_order = Window.partitionBy("account_id").orderBy(day)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    daily = totals_by(dated(of_accounts(postings), spec), "account_id", "calendar_date").withColumns(
+        {"running": F.sum("amount").over(so_far), "last_active": F.lag(day).over(in_order)}
+    )
+
+    def to_date(grain: str) -> Column:
+        opens_period = F.col("last_active") < dates.period_start(day, grain)
+        brought_forward = F.last(F.when(opens_period, running - F.col("amount")), ignorenulls=True).over(so_far)
+        return as_total(running - F.coalesce(brought_forward, F.lit(0))).alias(f"{grain}_to_date")
 
-    # One shuffle by account serves all four windows.
-    return daily.repartition("account_id").select(
+    return daily.select(
         "account_id", day, F.col("amount").alias("day_amount"), *map(to_date, ("week", "month", "quarter", "year"))
     )
 

@@ -3,40 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions import closures, money, periods
+from daymark.functions import closures, money
 from daymark.operators.business_days import BusinessDays
-from daymark.operators.columns import require_free
 from daymark.operators.joins import join_lookup, spread
 from daymark.operators.own_business_days import added_closures, closed_ordinals, spans_needed
+from daymark.operators.periods import with_period
 from daymark.reports.postings import dated, of_accounts, totals_by
 from daymark.spec import STANDARD, CalendarSpec
 
 
-def with_period(df: DataFrame, col: str = "period_label", spec: CalendarSpec = STANDARD) -> DataFrame:
-    """Add a label's ``grain``, ``period_start`` and ``period_end``; null unless the calendar holds the period."""
-    added = ("grain", "period_start", "period_end")
-    require_free(df, added)
-    grain, start, end = map(F.col, added)
-    inside = spec.covers(start) & spec.covers(end)
-    return (
-        df.withColumn("grain", periods.label_grain(F.col(col)))
-        .withColumn("period_start", periods.label_start(F.col(col), grain))
-        .withColumn("period_end", periods.period_end(start, grain))
-        .withColumns({name: F.when(inside, F.col(name)) for name in added})
-    )
-
-
 def resolve_periods(budgets: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:
     """Every budget's period with its number of days and business days; nulls for an unreadable label."""
     start, end = F.col("period_start"), F.col("period_end")
-    resolved = with_period(budgets, spec=spec).select(
+    resolved = with_period(budgets, "period_label", spec).select(
         "budget_id", "grain", start, end, (F.datediff(end, start) + 1).alias("day_count")
     )
     return BusinessDays(budgets.sparkSession, spec).count_within(resolved, start, end, "business_days")
 
 
 def _usable(budgets: DataFrame, spec: CalendarSpec) -> DataFrame:
-    return with_period(budgets, spec=spec).where(F.col("amount").isNotNull() & F.col("grain").isNotNull())
+    return with_period(budgets, "period_label", spec).where(F.col("amount").isNotNull() & F.col("grain").isNotNull())
 
 
 def daily_targets(budgets: DataFrame, rules: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from daymark.functions import attributes, dates
 from daymark.functions.holidays import is_business_day
 from daymark.functions.money import total
-from daymark.functions.periods import MONTHS_IN
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.joins import join_lookup
 from daymark.operators.own_business_days import added_closures, spans_needed
@@ -16,7 +15,7 @@ from daymark.spec import STANDARD, CalendarSpec
 # The 17 periods of a year as (grain, first month, a number with one bit set for each of its months).
 _PERIODS_OF_A_YEAR = [
     (grain, before + 1, (2**months - 1) << before)
-    for grain, months in MONTHS_IN.items()
+    for grain, months in dates.MONTHS_IN.items()
     for before in range(0, 12, months)
 ]
 

@@ -11,7 +11,7 @@ class Folder:
     """Lists, reads and creates files below ``root``. It never removes or overwrites one."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root
+        self.root = root
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._new_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -35,11 +35,11 @@ class Folder:
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode())
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"Another writer has already published {self._root}/{name}")
+            raise FileExistsError(f"Another writer has already published {self.root}/{name}")
 
     def _path(self, name: str):
-        return self._new_path(f"{self._root}/{name}")
+        return self._new_path(f"{self.root}/{name}")
 
     def _matches(self, pattern: str):
-        literal_root = re.sub(r"([*?\[\]{}])", r"\\\1", self._root)
+        literal_root = re.sub(r"([*?\[\]{}])", r"\\\1", self.root)
         return self._file_system.globStatus(self._new_path(f"{literal_root}/{pattern}")) or []

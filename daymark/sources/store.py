@@ -101,10 +101,7 @@ class StoredTable:
         ``changes`` is read twice, so it should be cheap to compute or checkpointed.
         """
         partitions = self.partitions_of(changes) if self.exists else []
-        rows = combine(self.read(partitions).unionByName(changes))
-        # Without this, every task would write a small file into every partition.
-        gathered = rows.withColumn(_PARTITION, F.expr(self._version["partition_by"])).hint("rebalance", _PARTITION)
-        self.replace_partitions(partitions, gathered.drop(_PARTITION), progress)
+        self.replace_partitions(partitions, combine(self.read(partitions).unionByName(changes)), progress)
 
     def _publish(self, rows: DataFrame, kept: dict[str, list[str]], partition_by: str, progress: Any) -> None:
         data = f"data/{uuid.uuid4().hex}"
