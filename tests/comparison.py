@@ -48,3 +48,9 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         elif not ours.equals(theirs):
             row = next(i for i, (a, b) in enumerate(zip(ours.to_pylist(), theirs.to_pylist())) if a != b)
             raise AssertionError(f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as tuples in a fixed order, with nulls last."""
+    table = _in_order((df.select(*columns) if columns else df).toArrow())
+    return [tuple(row.values()) for row in table.to_pylist()]

@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daymark.session import get_session
+from daymark.sources.files import Folder
+from tests.awkward import AwkwardTables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +44,28 @@ def set_option(spark: SparkSession) -> Iterator:
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder with every input table, full of edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables().write_all(folder)
+    return folder
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch):
+    """Makes a job fail once, after it has written a table's files and before they become a version."""
+    publish = Folder.publish_text
+
+    def arm(table: str, version: int) -> None:
+        def failing(folder: Folder, name: str, text: str) -> None:
+            if folder.root.endswith(f"/{table}") and json.loads(text)["number"] == version:
+                monkeypatch.setattr(Folder, "publish_text", publish)
+                raise InterruptedError("stopped by the test")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", failing)
+
+    return arm
