@@ -10,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_none(closed: Column) -> Column:
-    """The closures, with null read as an empty array."""
-    return F.coalesce(closed, F.array().cast("array<int>"))
-
-
 def _count_leading(closed: Column, holds: Callable[[Column, Column], Column]) -> Column:
     """Binary search for how many elements, from the first, satisfy ``holds(element, position)``."""
 
@@ -34,10 +29,3 @@ def own_ordinal(closed: Column, shared: Column) -> Column:
 def shared_ordinal(closed: Column, own: Column) -> Column:
     """The shared ordinal of the unit's business day with this :func:`own_ordinal`."""
     return own + _count_leading(closed, lambda closure, position: closure - position < own)
-
-
-def nth_open_after(closed: Column, start: Column, n: int) -> Column:
-    """The ``n``-th ordinal after ``start`` that is not closed. Here ``closed`` may be unsorted and repeat."""
-    undisturbed = ~F.arrays_overlap(F.sequence(start + 1, start + n), closed)
-    candidates = F.sequence(start + 1, start + n + F.size(closed))
-    return F.when(undisturbed, start + n).otherwise(F.element_at(F.array_except(candidates, closed), n))

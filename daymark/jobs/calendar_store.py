@@ -4,14 +4,14 @@ import datetime as dt
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates
 from daymark.operators import units
 from daymark.operators.constraints import require_valid
-from daymark.operators.edits import PATCHED_COLUMNS, ROW_KEY, edit_fault, plan_patches
-from daymark.operators.joins import join_measured, measure_bytes
+from daymark.operators.edits import ROW_KEY, edit_fault, patched_values, plan_patches
+from daymark.operators.joins import by_size, join_measured, measure_bytes
 from daymark.operators.rules import refused_rules
 from daymark.sources.store import StoredTable
 from daymark.sources.workspace import checkpoint
@@ -66,10 +66,9 @@ class CalendarStore:
         rows, partition_by = _checked_rows(calendars, rules)
         if self.days.exists:
             ids = units.usable_calendars(calendars).select("calendar_id")
-            id_bytes = measure_bytes(ids)
-            outdated = join_measured(self.days.read(), ids, ["calendar_id"], id_bytes, "left_semi")
-            partitions = self.days.partitions_of(outdated)
-            kept = join_measured(self.days.read(partitions), ids, ["calendar_id"], id_bytes, "left_anti")
+            replaced = by_size(ids, measure_bytes(ids))
+            partitions = self.days.partitions_of(self.days.read().join(replaced, "calendar_id", "left_semi"))
+            kept = self.days.read(partitions).join(replaced, "calendar_id", "left_anti")
             self.days.replace_partitions(partitions, rows.unionByName(kept))
         else:
             self.days.replace(rows, partition_by)
@@ -127,21 +126,17 @@ class CalendarStore:
         """
         patches = checkpoint(plan_patches(self.days.read(), edits.where(edit_fault().isNull())))
         patch_bytes = measure_bytes(patches)
-
-        def with_patch(df: DataFrame, *columns: str) -> DataFrame:
-            return join_measured(df, patches.select(*ROW_KEY, *columns), ROW_KEY, patch_bytes)
+        counts = patches.select(*ROW_KEY, "edits_accepted")
+        changes = patches.select(*ROW_KEY, "patch").where(F.col("patch").isNotNull())
 
         fault = F.coalesce(edit_fault(), F.when(F.col("edits_accepted").isNull(), "no_such_row"))
-        judged = with_patch(edits, "edits_accepted").select(*edits.columns, fault.alias("status"))
-        self.refused_edits.replace(judged.where(F.col("status").isNotNull()).distinct())
-
-        def patched(name: str) -> Column:
-            return F.when(F.col("patch").isNotNull(), F.col("patch")[name]).otherwise(F.col(name))
+        checked = join_measured(edits, counts, ROW_KEY, patch_bytes).select(*edits.columns, fault.alias("status"))
+        self.refused_edits.replace(checked.where(F.col("status").isNotNull()).distinct())
 
-        partitions = self.days.partitions_of(patches.where(F.col("patch").isNotNull()))
-        rows = with_patch(self.days.read(partitions), "patch").withColumns({n: patched(n) for n in PATCHED_COLUMNS})
-        self.days.replace_partitions(partitions, rows.select(*units.UNIT_COLUMNS))
-        return with_patch(self.days.read(), "edits_accepted").fillna({"edits_accepted": 0})
+        partitions = self.days.partitions_of(changes)
+        rows = self.days.read(partitions).join(by_size(changes, patch_bytes), list(ROW_KEY), "left")
+        self.days.replace_partitions(partitions, rows.withColumns(patched_values()).select(*units.UNIT_COLUMNS))
+        return self.days.read().join(by_size(counts, patch_bytes), list(ROW_KEY), "left").fillna({"edits_accepted": 0})
 
     def _set_aside(self, calendars: DataFrame, rules: DataFrame) -> None:
         self.refused_calendars.replace(units.refused_calendars(calendars))
@@ -150,5 +145,5 @@ class CalendarStore:
     def _extents(self) -> DataFrame:
         """Each stored calendar's number of rows and first and last day."""
         day = F.col("calendar_date")
-        extents = self.days.read().groupBy("calendar_id")
-        return extents.agg(F.count("*").alias("rows_stored"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        extent = F.count("*").alias("rows_stored"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
+        return self.days.read().groupBy("calendar_id").agg(*extent)

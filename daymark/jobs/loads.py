@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions import dates
 from daymark.functions.holidays import is_business_day
 from daymark.functions.money import total
 from daymark.operators.dimension import enrich
-from daymark.operators.joins import join_lookup, spread
+from daymark.operators.joins import join_lookup, task_count
 from daymark.reports.postings import dated, left_out, of_accounts, totals_by
 from daymark.sources.feeds import parse_entries
 from daymark.sources.store import StoredTable
@@ -48,10 +48,10 @@ def ingest_feed(
         .where(F.col("deliveries") > 1)
         .select("entry_ref", "last_line")
     )
-    judged = join_lookup(good, resent, ["entry_ref"]).unionByName(parsed.where(refused), allowMissingColumns=True)
+    ranked = join_lookup(good, resent, ["entry_ref"]).unionByName(parsed.where(refused), allowMissingColumns=True)
     status = F.coalesce("fault", F.when(F.col("line_id") < F.col("last_line"), "superseded").otherwise("loaded"))
     day = F.col("calendar_date")
-    report = judged.select(
+    report = ranked.select(
         "line_id", status.alias("status"), "entry_ref", day, dates.date_key(day).alias("date_key"), "amount"
     )
     entries.replace(report.where(F.col("status") == "loaded").drop("status"))
@@ -65,6 +65,7 @@ class DailyTotals:
     always fall into one batch. Postings that belong to no account or day are set aside in ``left_out``.
     """
 
+    _KEY = ("account_id", "calendar_date")
     _SCHEMA = """
         account_id bigint, calendar_date date, date_key int, is_business_day boolean, posting_count bigint,
         amount decimal(24,2), first_batch int, last_batch int"""
@@ -85,32 +86,41 @@ class DailyTotals:
         The postings are totalled in one pass however many batches are due. Each merge then rewrites only
         the years that its batch touches.
         """
-        batch, day = F.col("batch"), F.col("calendar_date")
-        due = postings.withColumn("batch", F.year(dates.date_of("received_at"))).where(~batch.isin(self.applied_batches))
-        batches = sorted(self.left_out.partitions_of(due))
-        self.left_out.replace_partitions(batches, left_out(due, self._spec, needs_account=True).distinct())
-
-        additions = totals_by(dated(of_accounts(due), self._spec), "batch", "account_id", "calendar_date").withColumns(
-            {
-                "date_key": dates.date_key(day),
-                "is_business_day": is_business_day(day, self._spec.holidays),
-                "first_batch": batch,
-                "last_batch": batch,
-            }
-        )
-        additions = checkpoint(additions)
-        for number in batches:
-            changes = additions.where(batch == number).drop("batch")
-            self.totals.merge(changes, self._add_up, progress=[*self.applied_batches, number])
-        return batches
-
-    @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        """An account and day has at most two rows here, so there is nothing to gain by combining before the shuffle."""
-        key = ("account_id", "calendar_date")
-        return spread(rows, *key).groupBy(*key, "date_key", "is_business_day").agg(
-            F.sum("posting_count").alias("posting_count"),
-            total("amount").alias("amount"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
+        batch = F.year(dates.date_of("received_at"))
+        due = postings.where(~batch.isin(self.applied_batches)).withColumn("batch", batch)
+        counted = dated(of_accounts(due), self._spec)
+        # One row for each year of arrival, listing at most the calendar's years.
+        years_touched = dict(due.groupBy("batch").agg(F.collect_set(self._year_counted())).collect())
+        self.left_out.replace_partitions(years_touched, left_out(due, self._spec, needs_account=True).distinct())
+
+        additions = checkpoint(totals_by(counted, "batch", *self._KEY))
+        for number, years in sorted(years_touched.items()):
+            rows = self._added_up(self.totals.read(years), additions.where(F.col("batch") == number))
+            self.totals.replace_partitions(years, rows, progress=[*self.applied_batches, number])
+        return sorted(years_touched)
+
+    def _year_counted(self) -> Column:
+        return F.when(F.col("account_id").isNotNull(), F.year(self._spec.date_within("posted_at")))
+
+    def _added_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        """Both sides have one row per key, so a single shuffle can combine them and lay out the files.
+
+        Ranges within years give even tasks and few files. The years are taken in hashed order so that the
+        many tiny ones, which hold stray dates, do not all fall to one task.
+        """
+        day, batch = F.col("calendar_date"), F.col("batch")
+        additions = additions.withColumns({"first_batch": batch, "last_batch": batch})
+        return (
+            stored.unionByName(additions, allowMissingColumns=True)
+            .withColumn("year_order", F.hash(F.year(day)))
+            .repartitionByRange(task_count(stored.sparkSession), "year_order", *self._KEY)
+            .withColumns({"date_key": dates.date_key(day), "is_business_day": is_business_day(day, self._spec.holidays)})
+            .groupBy("year_order", *self._KEY, "date_key", "is_business_day")
+            .agg(
+                F.sum("posting_count").alias("posting_count"),
+                total("amount").alias("amount"),
+                F.min("first_batch").alias("first_batch"),
+                F.max("last_batch").alias("last_batch"),
+            )
+            .drop("year_order")
         )

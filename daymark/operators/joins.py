@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from daymark.sources.workspace import checkpoint
 
 # A key with more fact rows than this is split over several tasks.
-ROWS_PER_PIECE = 500_000
+ROWS_PER_PIECE = 250_000
 # Only the heaviest keys are split, so every other key holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 # Spark's broadcast threshold is meant for compressed file sizes; rows in memory are this much larger.
@@ -54,6 +54,11 @@ def measure_bytes(df: DataFrame) -> int:
     return rows * _WORD_BYTES * (len(lengths) + 1) + sum(total or 0 for total in totals)
 
 
+def by_size(lookup: DataFrame, lookup_bytes: int) -> DataFrame:
+    """Mark a measured lookup for a broadcast or else a shuffle. This is enough where no key can be hot."""
+    return lookup.hint("broadcast" if lookup_bytes <= broadcast_limit(lookup.sparkSession) else "merge")
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Left, inner, semi or anti join to a ``lookup`` that has one row per key and may grow with the data.
 
@@ -67,11 +72,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def join_measured(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int, how: str = "left"
 ) -> DataFrame:
-    """:func:`join_lookup` for a lookup that is used more than once, so the caller has measured it."""
-    if lookup_bytes <= broadcast_limit(facts.sparkSession):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    if facts.isStreaming:
-        return facts.join(lookup.hint("merge"), list(on), how)
+    """:func:`join_lookup` for a lookup that is cheap to read again and that the caller has measured."""
+    if facts.isStreaming or lookup_bytes <= broadcast_limit(facts.sparkSession):
+        return facts.join(by_size(lookup, lookup_bytes), list(on), how)
     return join_salted(facts, lookup, on, how)
 
 
@@ -114,11 +117,14 @@ def join_salted(
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, and at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows that are few or small but costly, such as ranges about to become days.
+    """Distribute rows that are small but costly, such as ranges about to become days.
 
-    The explicit count, at least one partition for each core, stops adaptive execution from merging them.
+    The explicit count stops adaptive execution from merging them into a few tasks.
     """
-    spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)

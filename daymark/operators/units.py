@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daymark.functions import dates
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS
 from daymark.operators.dimension import legacy_columns, rule_free_columns
-from daymark.operators.joins import join_lookup, spread
+from daymark.operators.joins import join_measured, measure_bytes, spread
 from daymark.operators.rules import rule_dates, valid_rules, with_shared_rules
 from daymark.operators.spine import days_of_year, expand_ranges
 from daymark.schema import COLUMN_NAMES
@@ -52,7 +52,7 @@ def unit_holidays(calendars: DataFrame, rules: DataFrame | None, margin_days: in
     ranges = usable_calendars(calendars)
     applicable = with_shared_rules(spread(ranges, "calendar_id"), BUILT_IN_HOLIDAYS)
     if rules is not None:
-        own = join_lookup(valid_rules(rules), ranges, ["calendar_id"], "inner")
+        own = join_measured(valid_rules(rules), ranges, ["calendar_id"], measure_bytes(ranges), "inner")
         applicable = applicable.unionByName(spread(own, "precedence"))
     matches = rule_dates(applicable, F.date_sub("start_date", margin_days), F.date_add("end_date", margin_days))
     return matches.groupBy(*_PARAMETERS, "calendar_date").agg(
@@ -125,7 +125,8 @@ def own_day_columns(day: Column, holidays: Column) -> dict[str, Column]:
 def unit_days(years: DataFrame) -> DataFrame:
     """Expand :func:`calendar_years` into days with the calendar's parameters and rule-dependent columns."""
     days = years.withColumn("calendar_date", F.explode(days_of_year(F.col("calendar_year"))))
-    return days.withColumns(own_day_columns(F.col("calendar_date"), F.col("holidays"))).drop("holidays", "calendar_year")
+    own = own_day_columns(F.col("calendar_date"), F.col("holidays"))
+    return days.withColumns(own).drop("holidays", "calendar_year")
 
 
 def with_all_columns(days: DataFrame) -> DataFrame:

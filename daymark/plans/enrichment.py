@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.operators.dimension import enrich
-from daymark.operators.own_business_days import with_joint_settlement
+from daymark.operators.settlement import with_joint_settlement
 from daymark.operators.unit_facts import audit_coverage, with_local_day, with_own_calendar
 from daymark.plans.defaults import LEGACY_REPORTING, ORDER_YEARS
 from daymark.reports.orders import lead_times, revenue_by_quarter
@@ -43,13 +43,14 @@ def own_calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with the holiday and business days of its own unit's calendar."""
     postings, calendars, rules = (read_table(spark, data_dir, t) for t in ("postings", "calendars", "holiday_rules"))
     columns = ("holiday_name", "is_org_holiday", "is_business_day", "next_business_day")
-    enriched = with_own_calendar(postings.select("posting_id", "calendar_id", "posted_at"), "posted_at", calendars, rules, columns)
-    return enriched.drop("posted_at")
+    enriched = with_own_calendar(postings, "posted_at", calendars, rules, columns)
+    return enriched.select("posting_id", "calendar_id", "covered", *columns)
 
 
 def local_day_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's wall-clock time, day and business status in its unit's time zone."""
-    placed = with_local_day(read_table(spark, data_dir, "postings"), "posted_at", read_table(spark, data_dir, "calendars"))
+    postings, calendars = read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "calendars")
+    placed = with_local_day(postings, "posted_at", calendars)
     return placed.select("posting_id", "local_ts", "local_date", "day_shift", "is_business_day")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions import closures, money
+from daymark.functions import money
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.joins import join_lookup, spread
 from daymark.operators.own_business_days import added_closures, closed_ordinals, spans_needed
@@ -41,7 +41,7 @@ def daily_targets(budgets: DataFrame, rules: DataFrame, spec: CalendarSpec = STA
     placed = days.attach(days.attach(placed, F.date_sub(start, 1), before="ordinal"), end, through="ordinal")
     shared_days = F.when(F.col("before") < F.col("through"), F.sequence(F.col("before") + 1, "through"))
     working = (
-        placed.withColumn("own_days", F.array_except(shared_days, closures.or_none(F.col("closed"))))
+        placed.withColumn("own_days", F.array_except(shared_days, F.coalesce("closed", F.array())))
         .withColumn("day_count", F.size("own_days"))
         .select("budget_id", "cents", "day_count", F.posexplode("own_days").alias("days_before", "ordinal"))
     )

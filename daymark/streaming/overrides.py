@@ -30,9 +30,9 @@ class CalendarOverrides:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Upsert one batch into whichever tables do not have it yet."""
-        judged, valid = batch.withColumn("status", edit_fault()), F.col("status").isNull()
+        checked, valid = batch.withColumn("status", edit_fault()), F.col("status").isNull()
         if lacks(self.quarantine, number):
-            self.quarantine.append(judged.where(~valid).distinct(), number)
+            self.quarantine.append(checked.where(~valid).distinct(), number)
         if lacks(self.overrides, number):
-            changes = judged.where(valid).select(*EDIT_COLUMNS)
+            changes = checked.where(valid).select(*EDIT_COLUMNS)
             self.overrides.merge(changes, lambda rows: latest_edits(rows).select(*EDIT_COLUMNS), number)
