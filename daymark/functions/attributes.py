@@ -1,10 +1,15 @@
-"""The calendar columns that follow from a date alone, in named groups. A null date gives nulls."""
+"""The calendar columns that follow from a date alone, as groups of named formulas. A null date gives nulls."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daymark.functions import dates
 
+Formulas = Mapping[str, Callable[[Column], Column]]
+
 # English names, spelled out so that labels depend on neither locale nor time zone.
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 MONTH_NAMES = "January February March April May June July August September October November December".split()
@@ -58,98 +63,82 @@ def fiscal_year_label(day: Column) -> Column:
     return F.concat(F.lit("FY "), F.year(day))
 
 
-def key_columns(day: Column) -> dict[str, Column]:
-    """The four encodings of a date: serial key, date, midnight and ``yyyymmdd``."""
-    return {
-        "date_key": dates.date_key(day),
-        "calendar_date": day,
-        "date_ts": day.cast("timestamp_ntz"),
-        "date_number": F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day),
-    }
-
-
-def part_columns(day: Column) -> dict[str, Column]:
-    """Year, quarter and month, and the date's position in its week, month, quarter and year."""
-    return {
-        "calendar_year": F.year(day),
-        "calendar_quarter": _tiny(F.quarter(day)),
-        "calendar_month": _tiny(F.month(day)),
-        "day_of_month": _tiny(F.dayofmonth(day)),
-        "day_of_week": _tiny(F.dayofweek(day)),
-        "day_of_quarter": _tiny(F.datediff(day, F.trunc(day, "quarter")) + 1),
-        "day_of_year": F.dayofyear(day),
-    }
-
-
-def label_columns(day: Column) -> dict[str, Column]:
-    """English labels for the date's day, month, quarter and year."""
-    return {
-        "year_label": year_label(day),
-        "day_ordinal": nth_word(DAY_ORDINALS, F.dayofmonth(day)),
-        "day_name": nth_word(DAY_NAMES, F.dayofweek(day)),
-        "day_abbr": nth_word(DAY_ABBRS, F.dayofweek(day)),
-        "month_name": nth_word(MONTH_NAMES, F.month(day)),
-        "month_abbr": nth_word(MONTH_ABBRS, F.month(day)),
-        "month_year_label": month_year_label(day),
-        "quarter_label": F.concat(F.lit("Q"), F.quarter(day)),
-        "year_quarter_label": year_quarter_label(day),
-    }
-
-
-def week_columns(day: Column) -> dict[str, Column]:
-    """Week numbers, which are not ISO weeks.
-
-    In a year or month, week 1 holds the first day and every later Sunday starts a new week, so a year
-    can reach week 54. A quarter is instead cut into seven-day blocks from its first day.
-    """
-    week_of_year = _sunday_week(day, "year")
-    return {
-        "calendar_week": week_of_year,
-        "week_of_month": _sunday_week(day, "month"),
-        "week_of_quarter": _seven_day_block(day, "quarter"),
-        "week_of_year": week_of_year,
-    }
-
-
-def occurrence_columns(day: Column) -> dict[str, Column]:
-    """Which occurrence of its weekday the date is: 3 for the third Monday."""
-    return {f"weekday_in_{grain}": _seven_day_block(day, grain) for grain in ("month", "quarter", "year")}
-
-
-def bound_columns(day: Column) -> dict[str, Column]:
-    """The first and last day of the date's week, month, quarter and year."""
-    sunday = dates.week_start(day)
-    return {"week_start": sunday, "week_end": F.date_add(sunday, 6), **_long_period_bounds(day)}
-
-
-def _long_period_bounds(day: Column) -> dict[str, Column]:
-    return {
-        "month_start": F.trunc(day, "month"),
-        "month_end": F.last_day(day),
-        "quarter_start": F.trunc(day, "quarter"),
-        "quarter_end": dates.quarter_end(day),
-        "year_start": F.trunc(day, "year"),
-        "year_end": dates.year_end(day),
-    }
-
-
-def length_columns(day: Column) -> dict[str, Column]:
-    """The length of the date's month, and whether its year has 366 days."""
-    return {
-        "days_in_month": _tiny(F.dayofmonth(F.last_day(day))),
-        "is_leap_year": dates.in_leap_year(day),
-    }
-
-
-def fiscal_columns(day: Column) -> dict[str, Column]:
-    """The ten fiscal columns. The fiscal year is the calendar year."""
-    return {
-        "fiscal_year_label": fiscal_year_label(day),
-        "fiscal_quarter": _tiny(F.quarter(day)),
-        "fiscal_month": _tiny(F.month(day)),
-        "fiscal_month_year_label": month_year_label(day),
-        **{f"fiscal_{name}": bound for name, bound in _long_period_bounds(day).items()},
-    }
+KEYS: Formulas = {
+    "date_key": dates.date_key,
+    "calendar_date": lambda day: day,
+    "date_ts": lambda day: day.cast("timestamp_ntz"),
+    "date_number": lambda day: F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day),
+}
+
+PARTS: Formulas = {
+    "calendar_year": F.year,
+    "calendar_quarter": lambda day: _tiny(F.quarter(day)),
+    "calendar_month": lambda day: _tiny(F.month(day)),
+    "day_of_month": lambda day: _tiny(F.dayofmonth(day)),
+    "day_of_week": lambda day: _tiny(F.dayofweek(day)),
+    "day_of_quarter": lambda day: _tiny(F.datediff(day, F.trunc(day, "quarter")) + 1),
+    "day_of_year": F.dayofyear,
+}
+
+LABELS: Formulas = {
+    "year_label": year_label,
+    "day_ordinal": lambda day: nth_word(DAY_ORDINALS, F.dayofmonth(day)),
+    "day_name": lambda day: nth_word(DAY_NAMES, F.dayofweek(day)),
+    "day_abbr": lambda day: nth_word(DAY_ABBRS, F.dayofweek(day)),
+    "month_name": lambda day: nth_word(MONTH_NAMES, F.month(day)),
+    "month_abbr": lambda day: nth_word(MONTH_ABBRS, F.month(day)),
+    "month_year_label": month_year_label,
+    "quarter_label": lambda day: F.concat(F.lit("Q"), F.quarter(day)),
+    "year_quarter_label": year_quarter_label,
+}
+
+# These are not ISO weeks. In a year or month, week 1 holds the first day and every later Sunday starts a new
+# week, so a year can reach week 54. A quarter is instead cut into seven-day blocks from its first day.
+WEEKS: Formulas = {
+    "calendar_week": partial(_sunday_week, grain="year"),
+    "week_of_month": partial(_sunday_week, grain="month"),
+    "week_of_quarter": partial(_seven_day_block, grain="quarter"),
+    "week_of_year": partial(_sunday_week, grain="year"),
+}
+
+# Which occurrence of its weekday the date is: 3 for the third Monday.
+OCCURRENCES: Formulas = {f"weekday_in_{grain}": partial(_seven_day_block, grain=grain) for grain in dates.MONTHS_IN}
+
+_LONG_PERIOD_BOUNDS: Formulas = {
+    "month_start": partial(dates.period_start, grain="month"),
+    "month_end": F.last_day,
+    "quarter_start": partial(dates.period_start, grain="quarter"),
+    "quarter_end": dates.quarter_end,
+    "year_start": partial(dates.period_start, grain="year"),
+    "year_end": dates.year_end,
+}
+
+BOUNDS: Formulas = {
+    "week_start": dates.week_start,
+    "week_end": lambda day: F.date_add(dates.week_start(day), 6),
+    **_LONG_PERIOD_BOUNDS,
+}
+
+LENGTHS: Formulas = {
+    "days_in_month": lambda day: _tiny(F.dayofmonth(F.last_day(day))),
+    "is_leap_year": dates.in_leap_year,
+}
+
+# The fiscal year is the calendar year.
+FISCAL: Formulas = {
+    "fiscal_year_label": fiscal_year_label,
+    "fiscal_quarter": PARTS["calendar_quarter"],
+    "fiscal_month": PARTS["calendar_month"],
+    "fiscal_month_year_label": month_year_label,
+    **{f"fiscal_{name}": bound for name, bound in _LONG_PERIOD_BOUNDS.items()},
+}
+
+ALL: Formulas = {**KEYS, **PARTS, **LABELS, **WEEKS, **OCCURRENCES, **BOUNDS, **LENGTHS, **FISCAL}
+
+
+def columns_of(formulas: Formulas, day: Column) -> dict[str, Column]:
+    """The formulas applied to a date."""
+    return {name: formula(day) for name, formula in formulas.items()}
 
 
 def clock_columns(day: Column, clock: Column) -> dict[str, Column]:
@@ -160,18 +149,3 @@ def clock_columns(day: Column, clock: Column) -> dict[str, Column]:
         "is_current_year": F.year(day) == F.year(today),
         "loaded_at": F.when(day.isNotNull(), clock),
     }
-
-
-def date_columns(day: Column) -> dict[str, Column]:
-    """Every calendar column that needs neither a clock nor holidays."""
-    groups = (
-        key_columns,
-        part_columns,
-        label_columns,
-        week_columns,
-        occurrence_columns,
-        bound_columns,
-        length_columns,
-        fiscal_columns,
-    )
-    return {name: column for group in groups for name, column in group(day).items()}

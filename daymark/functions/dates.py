@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUNDAY, MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = range(1, 8)
-FEWEST_WEEKDAYS_PER_YEAR = 260
 MONTH_END_DAYS = 3
 MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
 

@@ -30,6 +30,9 @@ MAX_NAME_LENGTH = 50
 # The days by which an observed holiday moves off a weekend.
 OBSERVED_MOVES = {SATURDAY: -1, SUNDAY: 1}
 
+# A rule stays within one month and one day of the week.
+MOST_DATES_PER_YEAR = 5
+_FEWEST_WEEKDAYS_PER_YEAR = 260
 # These years start on every weekday, both as leap years and as common ones.
 _YEARS_OF_EVERY_SHAPE = range(2001, 2029)
 
@@ -90,6 +93,11 @@ BUILT_IN_HOLIDAYS = (
 )
 
 
+def fewest_business_days_per_year(rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS) -> int:
+    """A cautious lower bound, but at least one, for working out how long a calendar has to be."""
+    return max(_FEWEST_WEEKDAYS_PER_YEAR - MOST_DATES_PER_YEAR * sum(rule.closes for rule in rules), 1)
+
+
 class _Years(NamedTuple):
     """The years in which a signature is a holiday. ``lag`` leads from a moved date's year to the rule's."""
 
@@ -149,7 +157,9 @@ def falls_on(day: Column, rule_lists: Iterable[Iterable[HolidayRule]], keep_frid
         for rule in rules:
             for value, years in _signatures(rule, keep_fridays):
                 by_years[years].append(value)
-        tests = [reduce(operator.and_, years.conditions(day), signature.isin(found)) for years, found in by_years.items()]
+        tests = [
+            reduce(operator.and_, years.conditions(day), signature.isin(values)) for years, values in by_years.items()
+        ]
         yield reduce(operator.or_, tests) if tests else F.when(day.isNotNull(), False)
 
 

@@ -109,12 +109,13 @@ class DailyTotals:
         many tiny ones, which hold stray dates, do not all fall to one task.
         """
         day, batch = F.col("calendar_date"), F.col("batch")
+        described = {"date_key": dates.date_key(day), "is_business_day": is_business_day(day, self._spec.holidays)}
         additions = additions.withColumns({"first_batch": batch, "last_batch": batch})
         return (
             stored.unionByName(additions, allowMissingColumns=True)
             .withColumn("year_order", F.hash(F.year(day)))
             .repartitionByRange(task_count(stored.sparkSession), "year_order", *self._KEY)
-            .withColumns({"date_key": dates.date_key(day), "is_business_day": is_business_day(day, self._spec.holidays)})
+            .withColumns(described)
             .groupBy("year_order", *self._KEY, "date_key", "is_business_day")
             .agg(
                 F.sum("posting_count").alias("posting_count"),

@@ -94,9 +94,10 @@ def _rules_matching(day: Column) -> Column:
 def _description() -> Column:
     kind = F.col("rule_kind")
     month, weekday = nth_word(MONTH_NAMES, F.col("rule_month")), nth_word(DAY_NAMES, F.col("day_of_week"))
+    in_range = F.format_string("Closed on %s in %s %d-%d", weekday, month, "day_from", "day_to")
     return (
         F.when(kind == LAST_WEEKDAY, F.format_string("Closed on the last %s of %s", weekday, month))
-        .when(kind == WEEKDAY_IN_RANGE, F.format_string("Closed on %s in %s %d-%d", weekday, month, "day_from", "day_to"))
+        .when(kind == WEEKDAY_IN_RANGE, in_range)
         .otherwise(F.format_string("Closed on %s %d", month, "day_from"))
     )
 

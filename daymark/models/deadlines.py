@@ -1,6 +1,7 @@
 """Predicting, when a ticket is opened, whether it will miss its allowance of business days."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import dates, seasons
+from daymark.functions.holidays import fewest_business_days_per_year
 from daymark.operators.business_days import BusinessDays
 from daymark.reports.tickets import plausible
 from daymark.sources.workspace import checkpoint
@@ -30,15 +32,24 @@ def _known_at_opening() -> dict[str, Column]:
         "weekday": F.dayofweek(day).cast("string"),
         "month_end": dates.near_month_end(day),
         "season": seasons.in_season(day),
-        "business_day": F.col("opened_on_business_day"),
+        "business_day": F.col("was_open"),
     }
 
 
+def _days_through_deadlines(tickets: DataFrame, spec: CalendarSpec) -> BusinessDays:
+    """The spec's days, continued as far as any ticket was both still open and within its allowance."""
+    years_allowed = F.ceil(F.col("allowed_days") / fewest_business_days_per_year(spec.holidays))
+    decided_by = F.least(F.year(dates.date_of("closed_at")), F.year(dates.date_of("opened_at")) + years_allowed)
+    last_year = tickets.where(F.col("closed_at").isNotNull()).agg(F.max(decided_by)).first()[0] or spec.end.year
+    last_day = dt.date(min(last_year, dt.MAXYEAR), 12, 31)
+    return BusinessDays(tickets.sparkSession, replace(spec, end=max(spec.end, last_day)))
+
+
 def _with_outcome(tickets: DataFrame, spec: CalendarSpec) -> DataFrame:
     """Add ``missed``: whether the ticket was closed on or after the first business day beyond its allowance."""
-    days = BusinessDays(tickets.sparkSession, spec)
     counted = plausible(tickets, spec).where(F.col("allowed_days") >= 0)
-    placed = days.attach(counted, dates.date_of("opened_at"), opened="ordinal", opened_on_business_day="is_business_day")
+    days = _days_through_deadlines(counted, spec)
+    placed = days.attach(counted, dates.date_of("opened_at"), opened="ordinal", was_open="is_business_day")
     placed = days.attach_date(placed, F.col("opened") + F.col("allowed_days").cast("bigint") + 1, "too_late_from")
     closed = dates.date_of("closed_at")
     return placed.withColumn("missed", F.when(closed.isNotNull(), (closed >= F.col("too_late_from")).eqNullSafe(True)))
@@ -57,8 +68,9 @@ def miss_probabilities(tickets: DataFrame, cut_off: dt.date, spec: CalendarSpec
     examples = checkpoint(history.groupBy(*features, F.col("missed").cast("double").alias("label")).count())
     new = described.where(dates.date_of("opened_at") >= cut)
 
-    seen, missed = (value or 0 for value in examples.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first())
-    if missed in (0, seen):
+    outcomes = dict(examples.groupBy("label").sum("count").collect())
+    seen, missed = sum(outcomes.values()), outcomes.get(1.0, 0)
+    if len(outcomes) < 2:
         # With one outcome or none there is nothing to separate, so every ticket gets the smoothed share.
         return new.select("ticket_id", F.lit((missed + 0.5) / (seen + 1)).alias("miss_probability"), "missed")
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / seen, standardization=False, tol=1e-5)

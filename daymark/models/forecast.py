@@ -65,7 +65,8 @@ def forecast_volume(
     day, last_known = F.col("calendar_date"), dates.date_literal(history_end)
     span = replace(spec, start=history_start, end=horizon)
     daily = counts_by(dated(postings, span), "category", "calendar_date")
-    with_history = daily.withColumn("first_day", F.min(day).over(Window.partitionBy("category")))
+    has_history = F.min(day).over(Window.partitionBy("category")) <= last_known
+    known = daily.withColumn("has_history", has_history).where("has_history")
     features = {
         "years_ahead": F.datediff(day, last_known) / 365.25,
         "weekday": F.weekday(day),
@@ -75,7 +76,7 @@ def forecast_volume(
         "month": F.month(day) - 1,
     }
     return (
-        fill_periods(with_history.where(F.col("first_day") <= last_known), ["category"], *span.bounds(), "posting_count")
+        fill_periods(known, ["category"], *span.bounds(), "posting_count")
         .withColumns(features)
         .groupBy("category")
         .applyInArrow(_fit_and_predict, "category string, calendar_date date, forecast double, actual bigint")

@@ -46,11 +46,10 @@ def seasonal_profile(postings: DataFrame, spec: CalendarSpec = STANDARD) -> Data
     Spark reduces a category to 84 cells a year, and only those are fitted together.
     """
     day = F.col("calendar_date")
-    parts = attributes.part_columns(day)
     ordinary = is_business_day(day, spec.holidays) | ~dates.is_weekday(day)
 
     def in_cells(df: DataFrame) -> DataFrame:
-        return df.where(ordinary).withColumns({name: parts[name] for name in CELL})
+        return df.where(ordinary).withColumns({name: attributes.PARTS[name](day) for name in CELL})
 
     cells = in_cells(date_spine(postings.sparkSession, spec.start, spec.end))
     cells = cells.groupBy(*CELL).agg(F.count("*").cast("int").alias("day_count"))

@@ -7,6 +7,7 @@ in every new column. New names take the optional ``prefix``, and a clash with an
 from pyspark.sql import Column, DataFrame
 
 from daymark.functions import attributes, dates, holidays, seasons
+from daymark.functions.attributes import columns_of
 from daymark.functions.dates import date_of
 from daymark.functions.parity import parity_columns
 from daymark.operators.columns import append_columns
@@ -24,7 +25,7 @@ def with_date_keys(df: DataFrame, col: str | Column, prefix: str = "") -> DataFr
 
     If the input column is itself ``calendar_date``, it is left alone.
     """
-    columns = attributes.key_columns(date_of(col))
+    columns = columns_of(attributes.KEYS, date_of(col))
     if isinstance(col, str) and col == f"{prefix}calendar_date":
         del columns["calendar_date"]
     return append_columns(df, columns, prefix)
@@ -32,38 +33,38 @@ def with_date_keys(df: DataFrame, col: str | Column, prefix: str = "") -> DataFr
 
 def with_date_parts(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add year, quarter and month, and the day of the week, month, quarter and year."""
-    return append_columns(df, attributes.part_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.PARTS, date_of(col)), prefix)
 
 
 def with_date_labels(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add English labels for the day, month, quarter and year."""
     day = date_of(col)
-    return append_columns(df, _in_mode(attributes.label_columns(day), day, spec, spec.clock()), prefix)
+    return append_columns(df, _in_mode(columns_of(attributes.LABELS, day), day, spec, spec.clock()), prefix)
 
 
 def with_week_numbers(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add the week of the year, month and quarter."""
-    return append_columns(df, attributes.week_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.WEEKS, date_of(col)), prefix)
 
 
 def with_weekday_occurrence(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add which occurrence of its weekday the date is in its month, quarter and year."""
-    return append_columns(df, attributes.occurrence_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.OCCURRENCES, date_of(col)), prefix)
 
 
 def with_period_bounds(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add the first and last day of the week, month, quarter and year."""
-    return append_columns(df, attributes.bound_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.BOUNDS, date_of(col)), prefix)
 
 
 def with_period_lengths(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add ``days_in_month`` and ``is_leap_year``."""
-    return append_columns(df, attributes.length_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.LENGTHS, date_of(col)), prefix)
 
 
 def with_fiscal_periods(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add the ten fiscal columns."""
-    return append_columns(df, attributes.fiscal_columns(date_of(col)), prefix)
+    return append_columns(df, columns_of(attributes.FISCAL, date_of(col)), prefix)
 
 
 def with_current_flags(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from daymark.functions import attributes, holidays, seasons
 from daymark.functions.dates import date_of, is_weekday
-from daymark.functions.holidays import HolidayRule
 from daymark.functions.parity import parity_columns
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.columns import require_free
@@ -17,33 +16,29 @@ from daymark.schema import COLUMN_NAMES
 from daymark.spec import STANDARD, CalendarSpec
 
 
-def rule_free_columns(clock: Column) -> dict[str, Column]:
-    """The dimension's columns that no holiday rule affects, from ``calendar_date`` and a clock."""
+def rule_free_columns(clock: Column, wanted: Sequence[str] = COLUMN_NAMES) -> dict[str, Column]:
+    """At least the ``wanted`` columns that no holiday rule affects, from ``calendar_date`` and a clock."""
     day = F.col("calendar_date")
     return {
-        **attributes.date_columns(day),
+        **{name: formula(day) for name, formula in attributes.ALL.items() if name in wanted},
         **attributes.clock_columns(day, clock),
         **seasons.season_columns(day),
         "is_weekday": is_weekday(day),
     }
 
 
-def legacy_columns(start: Column, end: Column, clock: Column, rules: Sequence[HolidayRule]) -> dict[str, Column]:
-    """All the dimension's columns in parity mode, from ``calendar_date``."""
-    return {**rule_free_columns(clock), **parity_columns(F.col("calendar_date"), start, end, clock, rules)}
-
-
-def build_calendar(spark: SparkSession, spec: CalendarSpec = STANDARD) -> DataFrame:
-    """The calendar dimension: one row for each day of the spec's range."""
-    clock = spec.clock()
+def build_calendar(
+    spark: SparkSession, spec: CalendarSpec = STANDARD, columns: Sequence[str] = COLUMN_NAMES
+) -> DataFrame:
+    """The calendar dimension: one row for each day of the spec's range, with all 59 columns or the given ones."""
+    day, clock = F.col("calendar_date"), spec.clock()
     if spec.parity:
         days = date_spine(spark, spec.start, spec.end)
-        columns = legacy_columns(*spec.bounds(), clock, spec.holidays)
+        by_rules = parity_columns(day, *spec.bounds(), clock, spec.holidays)
     else:
-        day = F.col("calendar_date")
         days = BusinessDays(spark, spec).days.where(spec.covers(day))
-        columns = {**holidays.holiday_columns(day, spec.holidays), **rule_free_columns(clock)}
-    return days.withColumns(columns).select(*COLUMN_NAMES)
+        by_rules = holidays.holiday_columns(day, spec.holidays)
+    return days.withColumns({**rule_free_columns(clock, columns), **by_rules}).select(*columns)
 
 
 def enrich(
@@ -56,10 +51,12 @@ def enrich(
     """
     names = [prefix + name for name in columns]
     require_free(df, names)
-    built = isinstance(calendar, CalendarSpec)
-    days = build_calendar(df.sparkSession, calendar) if built else calendar
-    lookup = days.select(F.unix_date("calendar_date"), *columns).toDF("_day_key", *names)
     facts = df.withColumn("_day_key", F.unix_date(date_of(col)))
-    if built:
-        return join_sized(facts, lookup, ["_day_key"], calendar.day_count).drop("_day_key")
-    return join_lookup(facts, lookup, ["_day_key"]).drop("_day_key")
+
+    def keyed(days: DataFrame) -> DataFrame:
+        return days.select(F.unix_date("calendar_date"), *columns).toDF("_day_key", *names)
+
+    if isinstance(calendar, CalendarSpec):
+        days = build_calendar(df.sparkSession, calendar, sorted({"calendar_date", *columns}))
+        return join_sized(facts, keyed(days), ["_day_key"], calendar.day_count).drop("_day_key")
+    return join_lookup(facts, keyed(calendar), ["_day_key"]).drop("_day_key")

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import closures, dates
+from daymark.functions.holidays import MOST_DATES_PER_YEAR, fewest_business_days_per_year
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.columns import append_columns
 from daymark.operators.joins import join_lookup, spread
-from daymark.operators.rules import MOST_DATES_PER_YEAR, rule_dates, valid_rules
+from daymark.operators.rules import rule_dates, valid_rules
 from daymark.spec import STANDARD, CalendarSpec
 
 
@@ -48,8 +49,7 @@ def _spans_through_due_dates(dated: DataFrame, rules: DataFrame, spec: CalendarS
         F.max("_allowed").alias("allowed"),
     )
     rule_counts = valid_rules(rules).where("closes").groupBy("calendar_id").count()
-    closing_rules = F.col("count") + sum(rule.closes for rule in spec.holidays)
-    surely_open = dates.FEWEST_WEEKDAYS_PER_YEAR - MOST_DATES_PER_YEAR * closing_rules
+    surely_open = fewest_business_days_per_year(spec.holidays) - MOST_DATES_PER_YEAR * F.col("count")
     due_year = F.when(surely_open > 0, F.year("latest") + F.ceil(F.col("allowed") / surely_open))
     last_date = dates.year_end(dates.new_year(F.least(due_year, F.lit(spec.end.year)).cast("int")))
     return needs.join(rule_counts, "calendar_id").select("calendar_id", "first_date", last_date.alias("last_date"))

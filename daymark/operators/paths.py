@@ -55,11 +55,11 @@ def _one_pass(tasks: DataFrame, links: DataFrame, tasks_per_block: int) -> DataF
     placed_bytes = measure_bytes(placed)
     pending = placed.where(~F.col("settled"))
     needed = placed.selectExpr(
-        "task_id AS needs_task_id", "settled", "block AS needed_block", "start + duration AS free", "depth + 1 AS deeper"
+        "task_id AS needs_task_id", "settled", "block AS its_block", "start + duration AS free", "depth + 1 AS deeper"
     )
     live = join_measured(links, pending.select("task_id", "block"), ["task_id"], placed_bytes, "inner")
     live = join_measured(live, needed, ["needs_task_id"], placed_bytes, "inner")
-    settled, same_block = F.col("settled"), F.col("block") == F.col("needed_block")
+    settled, same_block = F.col("settled"), F.col("block") == F.col("its_block")
     waits = live.groupBy("task_id").agg(
         F.collect_set(F.when(~settled & same_block, F.col("needs_task_id"))).alias("needs"),
         F.bool_or(~settled & ~same_block).alias("waits_outside"),

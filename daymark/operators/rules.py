@@ -24,9 +24,6 @@ from daymark.functions.holidays import (
 
 VALID = "ok"
 
-# A rule stays within one month and one day of the week.
-MOST_DATES_PER_YEAR = 5
-
 _RULE_FIELDS = """
     precedence struct<is_own boolean, rule_order int, rule_id bigint>, holiday_name string, rule_kind string,
     rule_month int, day_from int, day_to int, day_of_week int, first_year int, year_step int,

@@ -7,6 +7,7 @@ bit for every shared business day, and a fact combines those of its two parties
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.bits import bit, lowest_bit
 from daymark.functions.dates import floor_div
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.columns import append_columns
@@ -23,27 +24,25 @@ _WORDS = range(6)
 _OPEN = [f"_open_{word}" for word in _WORDS]
 
 
-def _bit(ordinal: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), ordinal % _DAYS_PER_WORD)
-
-
 def _closures_ahead(dated: DataFrame, rules: DataFrame, days: BusinessDays) -> DataFrame:
     """For each calendar and word of ordinals, the closures in that word and the following ones."""
     day = F.col("_day")
     parties = dated.select(F.explode(F.array("calendar_id", "counter_calendar_id")).alias("calendar_id"), day)
     ordinal, distance = F.col("ordinal"), F.col("distance")
+    closed = bit(ordinal % _DAYS_PER_WORD)
     return (
         added_closures(rules, spans_needed(parties, day, F.date_add(day, NEIGHBOR_REACH_DAYS)), days)
         .withColumn("distance", F.explode(F.lit(list(_WORDS))))
         .groupBy("calendar_id", (floor_div(ordinal, _DAYS_PER_WORD) - distance).alias("word"))
-        .agg(*(F.bit_or(F.when(distance == word, _bit(ordinal))).alias(f"closed_{word}") for word in _WORDS))
+        .agg(*(F.bit_or(F.when(distance == word, closed)).alias(f"closed_{word}") for word in _WORDS))
     )
 
 
 def _with_joint_open_days(dated: DataFrame, ahead: DataFrame) -> DataFrame:
     """Add the words of the ordinals after ``_ordinal`` that neither party closes, starting with ``_word``."""
     first = F.col("_ordinal") + 1
-    candidates = {**dict.fromkeys(_OPEN, F.lit(_FULL_WORD)), _OPEN[0]: _FULL_WORD - (_bit(first) - 1)}
+    candidates = dict.fromkeys(_OPEN, F.lit(_FULL_WORD))
+    candidates[_OPEN[0]] -= bit(first % _DAYS_PER_WORD) - 1
     placed = dated.withColumn("_word", floor_div(first, _DAYS_PER_WORD))
     ahead_bytes = measure_bytes(ahead)
     for party in ("counter_calendar_id", "calendar_id"):
@@ -64,11 +63,8 @@ def _without_first_open_day() -> dict[str, Column]:
 
 
 def _first_open_ordinal() -> Column:
-    def within(position: int, word: Column) -> Column:
-        trailing_zeros = F.bit_count(F.bitwise_not(word).bitwiseAND(word - 1))
-        return F.when(word != 0, trailing_zeros + position * _DAYS_PER_WORD)
-
-    return F.col("_word") * _DAYS_PER_WORD + F.coalesce(*map(within, _WORDS, map(F.col, _OPEN)))
+    offsets = (lowest_bit(F.col(name)) + word * _DAYS_PER_WORD for word, name in enumerate(_OPEN))
+    return F.col("_word") * _DAYS_PER_WORD + F.coalesce(*offsets)
 
 
 def with_joint_settlement(

@@ -59,5 +59,6 @@ def fill_periods(df: DataFrame, period: Sequence[str], first: Column, last: Colu
     should span no more than some years, as its days are gathered in one map.
     """
     values = F.map_from_entries(F.collect_list(F.struct("calendar_date", value)))
-    days = df.groupBy(*period).agg(values.alias("_values")).withColumn("calendar_date", F.explode(F.sequence(first, last)))
+    groups = df.groupBy(*period).agg(values.alias("_values"))
+    days = groups.withColumn("calendar_date", F.explode(F.sequence(first, last)))
     return days.withColumn(value, F.coalesce(F.try_element_at("_values", "calendar_date"), F.lit(0))).drop("_values")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daymark.functions import dates
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS
-from daymark.operators.dimension import legacy_columns, rule_free_columns
+from daymark.functions.parity import parity_columns
+from daymark.operators.dimension import rule_free_columns
 from daymark.operators.joins import join_measured, measure_bytes, spread
 from daymark.operators.rules import rule_dates, valid_rules, with_shared_rules
 from daymark.operators.spine import days_of_year, expand_ranges
@@ -139,7 +140,12 @@ def build_unit_calendars(calendars: DataFrame, rules: DataFrame | None = None) -
     return with_all_columns(unit_days(calendar_years(calendars, rules)))
 
 
+def legacy_day_columns() -> dict[str, Column]:
+    """The columns that parity mode fills differently, for daily rows that carry their calendar's parameters."""
+    return parity_columns(*map(F.col, ("calendar_date", "start_date", "end_date", "as_of")), BUILT_IN_HOLIDAYS)
+
+
 def build_legacy_calendars(calendars: DataFrame) -> DataFrame:
     """The full calendar of every unit in parity mode, which knows only the built-in holidays."""
-    columns = legacy_columns(F.col("start_date"), F.col("end_date"), F.col("as_of"), BUILT_IN_HOLIDAYS)
+    columns = {**rule_free_columns(F.col("as_of")), **legacy_day_columns()}
     return expand_ranges(usable_calendars(calendars), "calendar_id").withColumns(columns).select(*UNIT_COLUMNS)

@@ -33,10 +33,10 @@ own AS (
 )"""
 
 _NEIGHBORS = """
-    max(d) FILTER (is_business_day) OVER (PARTITION BY calendar_id ORDER BY d ROWS BETWEEN 366 PRECEDING AND 1 PRECEDING)
-        AS previous_business_day,
-    min(d) FILTER (is_business_day) OVER (PARTITION BY calendar_id ORDER BY d ROWS BETWEEN 1 FOLLOWING AND 366 FOLLOWING)
-        AS next_business_day"""
+    max(d) FILTER (is_business_day)
+        OVER (PARTITION BY calendar_id ORDER BY d ROWS BETWEEN 366 PRECEDING AND 1 PRECEDING) AS previous_business_day,
+    min(d) FILTER (is_business_day)
+        OVER (PARTITION BY calendar_id ORDER BY d ROWS BETWEEN 1 FOLLOWING AND 366 FOLLOWING) AS next_business_day"""
 
 # The columns that vary between calendars; the others are the same for a date in all of them.
 _PER_CALENDAR = """
@@ -154,7 +154,9 @@ winners AS (
     SELECT calendar_id, calendar_date, column_name, last([new_value] ORDER BY edited_at, edit_id) AS boxed
     FROM calendar_edits WHERE column_name IS NOT NULL GROUP BY ALL
 ),
-edited_rows AS (SELECT calendar_id, calendar_date, map(list(column_name), list(boxed)) AS cell FROM winners GROUP BY ALL),
+edited_rows AS (
+    SELECT calendar_id, calendar_date, map(list(column_name), list(boxed)) AS cell FROM winners GROUP BY ALL
+),
 edited AS MATERIALIZED (
     SELECT calendar_id, {", ".join(_edited_cell(column.name, column.type) for column in CALENDAR_COLUMNS)}
     FROM built LEFT JOIN edited_rows USING (calendar_id, calendar_date)

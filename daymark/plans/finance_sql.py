@@ -9,11 +9,13 @@ _LATEST_READING = (
 DATE_GAP_FILL = f"""
 WITH winners AS (SELECT * FROM daily_balances WHERE balance_date IS NOT NULL QUALIFY {_LATEST_READING}),
 series AS (
-    SELECT account_id, unnest(generate_series(min(balance_date), max(balance_date), INTERVAL 1 DAY))::DATE AS calendar_date
+    SELECT account_id,
+        unnest(generate_series(min(balance_date), max(balance_date), INTERVAL 1 DAY))::DATE AS calendar_date
     FROM winners GROUP BY account_id
 )
 SELECT series.*, reading_id, balance, reading_id IS NULL AS is_added
-FROM series LEFT JOIN winners ON winners.account_id IS NOT DISTINCT FROM series.account_id AND balance_date = calendar_date
+FROM series
+LEFT JOIN winners ON winners.account_id IS NOT DISTINCT FROM series.account_id AND balance_date = calendar_date
 """
 
 MONTHLY_BALANCES = f"""
@@ -29,7 +31,8 @@ series AS (
     JOIN days ON d BETWEEN since AND until
 ),
 carried AS (
-    SELECT series.*, balance FROM series ASOF JOIN winners ON winners.account_id = series.account_id AND d >= balance_date
+    SELECT series.*, balance
+    FROM series ASOF JOIN winners ON winners.account_id = series.account_id AND d >= balance_date
 ),
 closings AS (SELECT month_start, max(d) AS last_business_day FROM days WHERE is_business_day GROUP BY ALL)
 SELECT account_id, month_start, count(*)::INT AS days_counted,
@@ -64,7 +67,8 @@ months AS (
 ),
 running AS (SELECT *, {rounded_share("amount", "days_so_far", "all_days")} AS to_date FROM months)
 SELECT agreement_id, month_start, fiscal_year_label, days_covered,
-    (to_date - lag(to_date, 1, 0) OVER (PARTITION BY agreement_id ORDER BY month_start))::DECIMAL(14, 2) AS month_amount,
+    (to_date - lag(to_date, 1, 0) OVER (PARTITION BY agreement_id ORDER BY month_start))::DECIMAL(14, 2)
+        AS month_amount,
     to_date AS recognised_to_date
 FROM running
 """

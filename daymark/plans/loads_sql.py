@@ -22,7 +22,7 @@ split AS (
         trim(parts[1], ' ') AS ref, trim(parts[2], ' ') AS day_text, trim(parts[3], ' ') AS amount_text
     FROM objects
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE WHEN regexp_full_match(day_text, '\d{5}') THEN DATE '1899-12-30' + try_cast(day_text AS INT)
              WHEN day_text LIKE '0000%' THEN NULL
@@ -32,7 +32,8 @@ judged AS (
              WHEN coalesce(ref, '') = '' THEN 'malformed'
              WHEN d IS NULL THEN 'bad_date'
              WHEN year(d) NOT BETWEEN 2000 AND 2100 THEN 'out_of_range'
-             WHEN NOT regexp_full_match(coalesce(amount_text, ''), '-?\d{1,12}(\.\d\d?)?') THEN 'bad_amount' END AS fault
+             WHEN NOT regexp_full_match(coalesce(amount_text, ''), '-?\d{1,12}(\.\d\d?)?') THEN 'bad_amount'
+        END AS fault
     FROM split
 )
 SELECT line_id,
@@ -41,7 +42,7 @@ SELECT line_id,
     if(fault IS NULL, d, NULL) AS calendar_date,
     (calendar_date - DATE '1899-12-30')::INT AS date_key,
     if(fault IS NULL, amount_text, NULL)::DECIMAL(14, 2) AS amount
-FROM judged
+FROM checked
 """
 
 DAILY_TOTALS_UPSERT = f"""
@@ -72,7 +73,8 @@ FROM calendar_edits
 WHERE calendar_id IS NOT NULL AND calendar_date IS NOT NULL
     AND (column_name IN ('holiday_name', 'holiday_season_name') AND coalesce(length(new_value), 0) <= 50
          OR column_name IN ('is_holiday', 'is_org_holiday', 'is_business_day') AND new_value IN ('true', 'false'))
-QUALIFY row_number() OVER (PARTITION BY calendar_id, calendar_date, column_name ORDER BY edited_at DESC, edit_id DESC) = 1
+WINDOW cell AS (PARTITION BY calendar_id, calendar_date, column_name ORDER BY edited_at DESC, edit_id DESC)
+QUALIFY row_number() OVER cell = 1
 """
 
 ACTIVITY_STREAKS_STREAM = f"""

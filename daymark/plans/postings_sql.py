@@ -36,7 +36,8 @@ rated AS (
 SELECT *, amount::DOUBLE / nullif(business_days, 0) AS amount_per_business_day FROM rated
 """
 
-_YEARS_TO_LAST_ARRIVAL = "SELECT unnest(generate_series(2000, greatest(2100, year(max(received_at))) + 1)) FROM postings"
+_YEARS_TO_LAST_ARRIVAL = """
+    SELECT unnest(generate_series(2000, greatest(2100, year(max(received_at))) + 1)) FROM postings"""
 
 MONTH_END_CLOSE = f"""
 WITH {calendar_of(_YEARS_TO_LAST_ARRIVAL)},

@@ -57,8 +57,10 @@ flagged AS (
 days AS MATERIALIZED (
     SELECT *,
         count(*) FILTER (is_business_day) OVER (ORDER BY d) AS ordinal,
-        max(d) FILTER (is_business_day) OVER (ORDER BY d ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING) AS previous_business_day,
-        min(d) FILTER (is_business_day) OVER (ORDER BY d ROWS BETWEEN 1 FOLLOWING AND 9 FOLLOWING) AS next_business_day,
+        max(d) FILTER (is_business_day) OVER (ORDER BY d ROWS BETWEEN 9 PRECEDING AND 1 PRECEDING)
+            AS previous_business_day,
+        min(d) FILTER (is_business_day) OVER (ORDER BY d ROWS BETWEEN 1 FOLLOWING AND 9 FOLLOWING)
+            AS next_business_day,
         (d - DATE '1899-12-30')::INT AS date_key,
         d AS calendar_date,
         d::TIMESTAMP AS date_ts,
@@ -124,7 +126,8 @@ posted AS (SELECT * FROM (SELECT DISTINCT * FROM postings) JOIN calendar ON post
 AUDITED_RULES = """
 audited AS (
     SELECT *,
-        CASE WHEN coalesce(rule_kind, '') NOT IN ('fixed', 'observed', 'weekday_in_range', 'last_weekday') THEN 'bad_kind'
+        CASE WHEN coalesce(rule_kind, '') NOT IN ('fixed', 'observed', 'weekday_in_range', 'last_weekday')
+                 THEN 'bad_kind'
              WHEN holiday_name IS NULL OR length(holiday_name) > 50 THEN 'bad_name'
              WHEN coalesce(rule_month, 0) NOT BETWEEN 1 AND 12 THEN 'bad_month'
              WHEN rule_kind <> 'last_weekday' AND coalesce(day_from, 0) NOT BETWEEN 1 AND 31 THEN 'bad_day'

@@ -21,7 +21,7 @@ placed AS (
     JOIN own AS a ON a.calendar_id IS NOT DISTINCT FROM dated.calendar_id AND a.d = opened
     JOIN own AS b ON b.calendar_id IS NOT DISTINCT FROM dated.calendar_id AND b.d = ended
 ),
-judged AS (
+timed AS (
     SELECT ticket_id, ended, if(allowed_days = 0, opened, due.d) AS due_date,
         greatest(end_position - due_position, 0)::INT AS days_late
     FROM placed LEFT JOIN (FROM own WHERE is_open) AS due
@@ -33,14 +33,16 @@ SELECT ticket_id, due_date,
          WHEN closed_at IS NULL THEN if(ended > due_date, 'overdue', 'pending')
          ELSE if(ended > due_date, 'missed', 'met') END AS status,
     days_late
-FROM tickets LEFT JOIN judged USING (ticket_id)
+FROM tickets LEFT JOIN timed USING (ticket_id)
 """
 
 TICKET_BUSINESS_HOURS = f"""
 WITH {STANDARD_CALENDAR},
 office AS (SELECT d + INTERVAL 9 HOUR AS opens, d + INTERVAL 17 HOUR AS closes FROM days WHERE is_business_day),
 opened AS (FROM tickets WHERE year(opened_at) BETWEEN 2000 AND 2100),
-starts AS (SELECT ticket_id, greatest(opened_at, opens) AS clock_started_at FROM opened ASOF JOIN office ON opened_at < closes),
+starts AS (
+    SELECT ticket_id, greatest(opened_at, opens) AS clock_started_at FROM opened ASOF JOIN office ON opened_at < closes
+),
 worked AS (
     SELECT ticket_id, sum(epoch_us(least(closed_at, closes)) - epoch_us(greatest(opened_at, opens))) AS micros
     FROM opened JOIN office ON opened_at < closes AND opens < closed_at GROUP BY ALL
@@ -95,7 +97,8 @@ FROM grouped
 _PLAN_YEARS = """
     SELECT unnest(generate_series(year(min(ready_date)), year(max(ready_date)) + 1 + max(upstream_days) // 240))
     FROM (SELECT ready_date, sum(duration) OVER (PARTITION BY downstream)::BIGINT AS upstream_days
-          FROM (SELECT task_id AS downstream, needs_task_id AS task_id FROM waits UNION SELECT task_id, task_id FROM tasks)
+          FROM (SELECT task_id AS downstream, needs_task_id AS task_id FROM waits
+                UNION SELECT task_id, task_id FROM tasks)
           JOIN tasks USING (task_id))"""
 
 # ``early``: each unblocked task's first and last business day as ordinals, from following every chain.

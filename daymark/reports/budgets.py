@@ -29,9 +29,7 @@ def daily_targets(budgets: DataFrame, rules: DataFrame, spec: CalendarSpec = STA
     """Spread each budget evenly over its unit's own business days, so that the targets add up exactly."""
     days = BusinessDays(budgets.sparkSession, spec)
     start, end = F.col("period_start"), F.col("period_end")
-    usable = _usable(budgets, spec).select(
-        "budget_id", "calendar_id", start, end, F.year(start).alias("year"), money.to_cents(F.col("amount")).alias("cents")
-    )
+    usable = _usable(budgets, spec).withColumns({"year": F.year(start), "cents": money.to_cents(F.col("amount"))})
     closed = (
         added_closures(rules, spans_needed(usable, start, end), days)
         .groupBy("calendar_id", F.year("calendar_date").alias("year"))

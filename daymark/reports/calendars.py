@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates, seasons
-from daymark.functions.holidays import BUILT_IN_HOLIDAYS
-from daymark.functions.parity import parity_columns
-from daymark.operators.units import calendar_years, closes_a_weekday, closure_run, unit_days, unit_holidays
+from daymark.functions.bits import bit, highest_bit, lowest_bit
+from daymark.operators import units
+from daymark.operators.joins import spread
+
+# Bit n is set if the nth day after a Monday is a weekday, for six weeks.
+_WEEKDAYS_FROM_MONDAY = sum(0b0011111 << 7 * week for week in range(6))
 
 # The columns in which parity mode can differ by more than null in place of false.
 _PARITY_FLAGS = ("is_business_day", "is_holiday", "is_org_holiday", "is_holiday_season")
@@ -20,20 +23,36 @@ _PARITY_VALUES = (
 
 
 def month_profiles(calendars: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each calendar's days, weekdays, holidays and business days by month, within its range."""
-    day = F.col("calendar_date")
-    business_day = F.when(F.col("is_business_day"), day)
-    return (
-        unit_days(calendar_years(calendars, rules))
-        .groupBy("calendar_id", F.trunc(day, "month").alias("month_start"))
-        .agg(
-            F.count("*").cast("int").alias("day_count"),
-            F.count_if(dates.is_weekday(day)).cast("int").alias("weekday_count"),
-            F.count_if("is_holiday").cast("int").alias("holiday_count"),
-            F.count(business_day).cast("int").alias("business_days"),
-            F.min(business_day).alias("first_business_day"),
-            F.max(business_day).alias("last_business_day"),
-        )
+    """Each calendar's days, weekdays, holidays and business days by month, within its range.
+
+    A month's days are the bits of one number, so no calendar is expanded into days.
+    """
+    month_start, keys = F.col("month_start"), ["calendar_id", "month_start"]
+    first = F.datediff(F.greatest("start_date", month_start), month_start)
+    last = F.datediff(F.least("end_date", F.last_day(month_start)), month_start)
+    weekdays = F.call_function("shiftright", F.lit(_WEEKDAYS_FROM_MONDAY), F.weekday(month_start))
+    months = (
+        spread(units.usable_calendars(calendars), "calendar_id")
+        .withColumn("month", F.explode(dates.months_spanned(F.col("start_date"), F.col("end_date"))))
+        .withColumn("month_start", dates.month_from_index(F.col("month")))
+        .select(*keys, (bit(last + 1) - bit(first)).alias("days"))
+        .withColumn("weekdays", F.col("days").bitwiseAND(weekdays))
+    )
+    closed = F.when(units.closes_a_weekday(), bit(F.dayofmonth("calendar_date") - 1))
+    holidays = (
+        units.unit_holidays(calendars, rules)
+        .groupBy("calendar_id", F.trunc("calendar_date", "month").alias("month_start"))
+        .agg(F.count("*").cast("int").alias("holidays"), F.bit_or(closed).alias("closed"))
+    )
+    open_days = F.col("weekdays") - F.coalesce("closed", F.lit(0))
+    return months.join(holidays.hint("merge"), keys, "left").select(
+        *keys,
+        F.bit_count("days").alias("day_count"),
+        F.bit_count("weekdays").alias("weekday_count"),
+        F.coalesce("holidays", F.lit(0)).alias("holiday_count"),
+        F.bit_count(open_days).alias("business_days"),
+        F.date_add(month_start, lowest_bit(open_days)).alias("first_business_day"),
+        F.date_add(month_start, highest_bit(open_days)).alias("last_business_day"),
     )
 
 
@@ -46,9 +65,9 @@ def long_closures(calendars: DataFrame, rules: DataFrame) -> DataFrame:
     run_start = F.greatest(F.date_add(dates.previous_weekday(F.min(day)), 1), F.min("start_date"))
     run_end = F.least(F.date_sub(dates.next_weekday(F.max(day)), 1), F.min("end_date"))
     return (
-        unit_holidays(calendars, rules)
-        .where(closes_a_weekday())
-        .withColumn("run", closure_run())
+        units.unit_holidays(calendars, rules)
+        .where(units.closes_a_weekday())
+        .withColumn("run", units.closure_run())
         .groupBy("calendar_id", "run")
         .agg(
             run_start.alias("run_start"),
@@ -68,8 +87,8 @@ def parity_differences(calendars: DataFrame) -> DataFrame:
     Only the built-in holidays apply, and a null flag counts as false.
     """
     day = F.col("calendar_date")
-    days = unit_days(calendar_years(calendars, rules=None))
-    legacy = parity_columns(day, F.col("start_date"), F.col("end_date"), F.col("as_of"), BUILT_IN_HOLIDAYS)
+    days = units.unit_days(units.calendar_years(calendars, rules=None))
+    legacy = units.legacy_day_columns()
     corrected = days.withColumns(
         {"year_quarter_label": attributes.year_quarter_label(day), **seasons.season_columns(day)}
     )

@@ -21,9 +21,8 @@ def active_accounts(postings: DataFrame, spec: CalendarSpec = STANDARD) -> DataF
     Postings are sketched once, by day; the longer periods merge those sketches.
     """
     day = F.col("calendar_date")
-    daily = (
-        dated(of_accounts(postings), spec).groupBy(day).agg(F.hll_sketch_agg("account_id", _REGISTER_BITS).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("account_id", _REGISTER_BITS).alias("sketch")
+    daily = dated(of_accounts(postings), spec).groupBy(day).agg(sketch)
     starts = F.create_map(*(part for grain in GRAINS for part in (F.lit(grain), dates.period_start(day, grain))))
     return (
         daily.select("sketch", F.explode(starts).alias("grain", "period_start"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates
+from daymark.functions.bits import bit
 from daymark.functions.holidays import is_business_day
 from daymark.functions.money import total
 from daymark.operators.business_days import BusinessDays
@@ -30,7 +31,7 @@ def rollup_by_period(postings: DataFrame, spec: CalendarSpec = STANDARD) -> Data
     placed = dated(postings, spec).withColumns(
         {
             "year": F.year(day),
-            "months": F.call_function("shiftleft", F.lit(1), F.month(day) - 1),
+            "months": bit(F.month(day) - 1),
             "is_open": is_business_day(day, spec.holidays),
         }
     )
@@ -79,11 +80,10 @@ def run_rates(postings: DataFrame, rules: DataFrame, spec: CalendarSpec = STANDA
     first, last = F.col("month_start"), F.last_day("month_start")
     month_start = F.trunc("calendar_date", "month")
     placed = dated(postings, spec).withColumn("month_start", month_start)
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("calendar_date") - 1)
     lost = (
         added_closures(rules, spans_needed(placed, first, last), days)
         .groupBy("calendar_id", month_start.alias("month_start"))
-        .agg(F.bit_count(F.bit_or(day_bit)).alias("days_lost"))
+        .agg(F.bit_count(F.bit_or(bit(F.dayofmonth("calendar_date")))).alias("days_lost"))
     )
     keys = ["calendar_id", "month_start"]
     months = days.count_within(totals_by(placed, *keys).join(lost.hint("merge"), keys, "left"), first, last, "shared")

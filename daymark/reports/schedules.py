@@ -5,15 +5,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import FEWEST_WEEKDAYS_PER_YEAR
-from daymark.functions.holidays import BUILT_IN_HOLIDAYS
+from daymark.functions.holidays import fewest_business_days_per_year
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.joins import join_lookup
 from daymark.operators.paths import earliest_starts
 from daymark.spec import STANDARD, CalendarSpec
 
-_FEWEST_BUSINESS_DAYS_PER_YEAR = FEWEST_WEEKDAYS_PER_YEAR - len(BUILT_IN_HOLIDAYS)
-
 
 def _days_of_years(df: DataFrame, first: int, last: int) -> BusinessDays:
     first, last = (min(max(year, dt.MINYEAR), dt.MAXYEAR) for year in (first, last))
@@ -27,7 +24,7 @@ def _forward_pass(tasks: DataFrame, links: DataFrame) -> tuple[DataFrame, Busine
     ready = days.attach(tasks, F.col("ready_date"), start="rolled_ordinal").where(F.col("start").isNotNull())
     timed = earliest_starts(ready.withColumn("duration", F.greatest("work_days", F.lit(1))), links)
     timed = timed.withColumn("finish", F.col("start") + F.col("duration") - 1)
-    years_needed = (timed.agg(F.max("finish")).first()[0] or 0) // _FEWEST_BUSINESS_DAYS_PER_YEAR
+    years_needed = (timed.agg(F.max("finish")).first()[0] or 0) // fewest_business_days_per_year()
     first_year = days.spec.start.year
     return timed, _days_of_years(tasks, first_year, first_year + years_needed)
 

@@ -61,7 +61,8 @@ def working_time(
 
     def with_office_clock(df: DataFrame, col: str, name: str) -> DataFrame:
         seconds = (F.col(col) - date_of(col).cast("timestamp_ntz")).cast("decimal(11,6)")
-        today = F.least(F.greatest(((seconds - opening) * _MICROS_PER_SECOND).cast("bigint"), F.lit(0)), F.lit(office_day))
+        since_opening = ((seconds - opening) * _MICROS_PER_SECOND).cast("bigint")
+        today = F.least(F.greatest(since_opening, F.lit(0)), F.lit(office_day))
         reading = F.col("rolled").cast("bigint") * office_day + F.when(F.col("is_open"), today).otherwise(0)
         placed = days.attach(df, spec.date_within(col), rolled="rolled_ordinal", is_open="is_business_day")
         return placed.withColumn(name, reading).drop("rolled", "is_open")

@@ -7,6 +7,7 @@ leaves the previous version in force. Nothing is ever deleted, and a table has o
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from daymark.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _PARTITION = "part"
 _MOST_BUCKETS = 4096
 
@@ -65,9 +68,10 @@ class StoredTable:
         schema = StructType.fromJson(self._version["schema"]) if self.exists else self._schema_when_new
         if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        folders = self.folders(partitions)
-        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        return rows if folders else rows.where(F.lit(False))
+        if folders := self.folders(partitions):
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        # The limit tells the optimizer that the table is empty.
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def expose_as(self, view: str) -> None:
         """Create or replace a catalog view of the current rows, for readers who use SQL."""
@@ -122,3 +126,4 @@ class StoredTable:
         }
         self._folder.publish_text(f"versions/{version['number']:010d}.json", json.dumps(version))
         self._version = version
+        logger.info("Published version %d of %s", version["number"], self.path)

@@ -11,10 +11,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.functions.bits import bit
 from daymark.reports.postings import once
 from daymark.sources.store import StoredTable
 
 
+def _unite(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("block").agg(F.bit_or("bits").alias("bits"))
+
+
 class SeenPostings:
     """The ids of the postings that a streaming job has counted."""
 
@@ -24,17 +29,17 @@ class SeenPostings:
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, number: int, *columns: str) -> Iterator[DataFrame]:
-        """Yield the batch's new postings, each once, and record them when the block has succeeded.
+        """Yield the batch's new postings, each once, and record them once the caller has finished.
 
-        If the job stops within the block, the replayed batch yields the same postings again.
+        If the job stops before that, the replayed batch yields the same postings again.
         """
-        bit = F.expr("shiftleft(1L, int(posting_id & 63))")
-        located = once(batch, *columns).withColumn("block", F.shiftright("posting_id", 6)).persist()
+        block, own_bit = F.shiftright("posting_id", 6).alias("block"), bit(F.pmod("posting_id", 64))
+        known = self.table.read(self.table.partitions_of(batch.select(block)) if self.table.exists else [])
+        already = F.coalesce("bits", F.lit(0)).bitwiseAND(own_bit) != 0
+        located = once(batch, *columns).select("*", block).join(known.hint("merge"), "block", "left")
+        fresh = located.where(~already).drop("block", "bits").persist()
         try:
-            known = self.table.read(self.table.partitions_of(located))
-            already = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
-            yield located.join(known.hint("merge"), "block", "left").where(~already).drop("block", "bits")
-            blocks = located.select("block", bit.alias("bits"))
-            self.table.merge(blocks, lambda rows: rows.groupBy("block").agg(F.bit_or("bits").alias("bits")), number)
+            yield fresh
+            self.table.merge(fresh.select(block, own_bit.alias("bits")), _unite, number)
         finally:
-            located.unpersist()
+            fresh.unpersist()

@@ -86,7 +86,10 @@ FEED_LINES = {
 
 
 def write_table(folder: Path, name: str, rows: list[tuple], part: str | None = None) -> None:
-    """Write rows in a table's declared schema, as the table's only file or as one ``part`` of it."""
+    """Write rows in a table's declared schema, as the table's only file or as one ``part`` of it.
+
+    Columns missing from the end of a row are null.
+    """
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = folder / f"{name}.parquet"
     if part:
@@ -258,4 +261,4 @@ class AwkwardTables:
         return self.pick(self.moment(dt.date(1994, 10, 1) + dt.timedelta(self.random.randrange(3100))))
 
     def events(self) -> list[tuple]:
-        return self.with_repeats([(number // 2, self.pick(self.moment()), 1, "view", 0.0, None) for number in range(200)])
+        return self.with_repeats([(number // 2, self.pick(self.moment()), 1, "view") for number in range(200)])

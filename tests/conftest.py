@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from daymark.session import get_session
 from daymark.sources.files import Folder
+from daymark.sources.workspace import shared_folder
 from tests.awkward import AwkwardTables
 
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 

@@ -41,7 +41,8 @@ def test_counting_equals_looking_at_each_day(spark, spans):
     for start, end, *counts in rows_of(with_days_between(spark.createDataFrame(pairs, "a date, b date"), "a", "b")):
         crossed = naive.days_between(min(start, end), max(start, end))[1:]
         business, weekend = sum(map(naive.is_business_day, crossed)), sum(date.weekday() > 4 for date in crossed)
-        expected = [count * (1 if start <= end else -1) for count in (business, weekend, len(crossed) - business - weekend)]
+        sign = 1 if start <= end else -1
+        expected = [sign * count for count in (business, weekend, len(crossed) - business - weekend)]
         assert counts == (expected if 2000 <= end.year <= 2100 else [None] * 3)
 
 
@@ -78,7 +79,8 @@ def test_gaps_are_filled_within_each_key(spark):
         (None, day("2023-12-31"), 5),
         (None, day("2024-01-02"), 6),
     ]
-    assert rows_of(fill_date_gaps(spark.createDataFrame(readings, "key string, day date, value int"), ["key"], "day")) == [
+    series = spark.createDataFrame(readings, "key string, day date, value int")
+    assert rows_of(fill_date_gaps(series, ["key"], "day")) == [
         ("a", day("2024-02-28"), 1, False),
         ("a", day("2024-02-29"), None, True),
         ("a", day("2024-03-01"), None, False),

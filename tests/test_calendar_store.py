@@ -22,10 +22,13 @@ def calendar(number, start, end):
     return number, None, None, start and day(start), day(end), CLOCK
 
 
+NO_START = calendar(3, None, "2024-01-01")
+
+
 @pytest.fixture(scope="module")
 def definitions(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("definitions")
-    ranges = [calendar(1, "2024-12-20", "2025-01-03"), calendar(2, "1990-01-01", "1990-01-10"), calendar(3, None, "2024-01-01")]
+    ranges = [calendar(1, "2024-12-20", "2025-01-03"), calendar(2, "1990-01-01", "1990-01-10"), NO_START]
     write_table(folder, "calendars", ranges)
     boxing_day = (1, 1, 10, "Boxing Day", "fixed", 12, 26, None, None, None, None, True, True)
     write_table(folder, "holiday_rules", [boxing_day, (2, 1, 10, "Never", "fixed", 13, 1)])
@@ -52,7 +55,7 @@ def test_a_build_sets_aside_what_it_refuses(spark, path):
 
 def test_rows_that_breach_a_rule_replace_nothing(spark, definitions, path, monkeypatch):
     complete = units.with_all_columns
-    monkeypatch.setattr(units, "with_all_columns", lambda days: complete(days).withColumn("day_abbr", F.col("day_name")))
+    monkeypatch.setattr(units, "with_all_columns", lambda days: complete(days).withColumn("day_abbr", F.lit("Tues")))
     store = CalendarStore(spark, path)
     before = store.days.folders()
     with pytest.raises(InvalidCalendarError, match="day_abbr"):
@@ -61,7 +64,7 @@ def test_rows_that_breach_a_rule_replace_nothing(spark, definitions, path, monke
 
 
 def test_a_reload_replaces_usable_calendars_only_and_survives_a_stop(spark, path, tmp_path, stop_before_publishing):
-    ranges = [calendar(1, "2060-01-01", "2060-01-02"), calendar(2, "1991-01-01", "1990-01-01"), calendar(3, None, "2024-01-01")]
+    ranges = [calendar(1, "2060-01-01", "2060-01-02"), calendar(2, "1991-01-01", "1990-01-01"), NO_START]
     write_table(tmp_path, "calendars", ranges)
     write_table(tmp_path, "holiday_rules", [])
     before = CalendarStore(spark, path).days.read()
@@ -77,7 +80,8 @@ def test_a_reload_replaces_usable_calendars_only_and_survives_a_stop(spark, path
             (2, "reversed", 0, 10, day("1990-01-01"), day("1990-01-10")),
             (3, "missing_bound", 0, 0, None, None),
         ]
-    assert_same_rows(CalendarStore(spark, path).days.read().where("calendar_id = 2"), before.where("calendar_id = 2").toArrow())
+    after = CalendarStore(spark, path).days.read()
+    assert_same_rows(after.where("calendar_id = 2"), before.where("calendar_id = 2").toArrow())
 
 
 def test_extending_equals_a_longer_build_and_rewrites_nothing(spark, definitions, path, stop_before_publishing):
@@ -128,8 +132,8 @@ def test_merging_edits_repairs_neighbours_and_is_repeatable(spark, path):
     store = CalendarStore(spark, path)
     before = store.days.read()
     merged = store.merge_edits(edits).where("calendar_id = 1 AND calendar_date <= '2024-12-23'")
-    shown = ("day_of_month", "is_business_day", "day(previous_business_day)", "day(next_business_day)", "edits_accepted")
-    assert rows_of(merged.selectExpr(*shown)) == [
+    neighbors = ("day(previous_business_day)", "day(next_business_day)")
+    assert rows_of(merged.selectExpr("day_of_month", "is_business_day", *neighbors, "edits_accepted")) == [
         (20, False, 19, 22, 1),
         (21, False, 19, 22, 0),
         (22, True, 19, 23, 1),

@@ -61,7 +61,8 @@ def test_every_day_equals_the_standard_library(built, spec):
     ],
 )
 def test_days_with_a_value(built, column, legacy, corrected):
-    assert [sum(bool(row[column]) for row in built[spec].values()) for spec in (LEGACY, CORRECTED)] == [legacy, corrected]
+    counts = [sum(bool(row[column]) for row in built[spec].values()) for spec in (LEGACY, CORRECTED)]
+    assert counts == [legacy, corrected]
 
 
 @pytest.mark.parametrize(
@@ -96,7 +97,8 @@ def test_known_keys_and_weeks(built, date, key, ordinal, weeks, week_start):
     ],
 )
 def test_known_holidays(built, date, name, is_open, missed_by_legacy):
-    corrected, legacy = ((rows[day(date)]["holiday_name"], rows[day(date)]["is_business_day"]) for rows in built.values())
+    rows = (built[spec][day(date)] for spec in (CORRECTED, LEGACY))
+    corrected, legacy = ((row["holiday_name"], row["is_business_day"]) for row in rows)
     assert corrected == (name, is_open)
     assert legacy == ((None, True) if missed_by_legacy else corrected)
 

@@ -75,10 +75,10 @@ def test_the_last_rule_names_the_day_and_resets_no_flag(spark, holidays, expecte
     assert rows_of(calendar, "is_holiday", "is_org_holiday", "holiday_name", "is_business_day") == [expected]
 
 
-@pytest.mark.parametrize(
-    ("field", "value"),
-    [("kind", "Fixed"), ("name", "x" * 51), ("month", 0), ("day_from", None), ("day_to", 7), ("day_of_week", 8), ("year_step", 0)],
-)
+INVALID = dict(kind="Fixed", name="x" * 51, month=0, day_from=None, day_to=7, day_of_week=8, year_step=0)
+
+
+@pytest.mark.parametrize(("field", "value"), INVALID.items())
 def test_an_invalid_rule_is_refused(field, value):
     valid = {"name": "Fair", "kind": "weekday_in_range", "month": 6, "day_from": 8, "day_to": 14, "day_of_week": 2}
     with pytest.raises(ValueError, match=f"invalid {field}"):

@@ -13,7 +13,8 @@ ROWS = 24_000
 def facts(spark):
     """A third of the rows are copies of one row, and another third have a null key."""
     number = F.col("id")
-    return spark.range(ROWS, numPartitions=16).select(F.when(number % 3 == 0, 7).when(number % 3 == 1, number).alias("key"))
+    key = F.when(number % 3 == 0, 7).when(number % 3 == 1, number)
+    return spark.range(ROWS, numPartitions=16).select(key.alias("key"))
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,8 @@ def plan_of(df, capsys):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_row(facts, lookup, how):
-    assert rows_of(join_salted(facts, lookup, ["key"], how, rows_per_piece=500)) == rows_of(facts.join(lookup, "key", how))
+    salted = join_salted(facts, lookup, ["key"], how, rows_per_piece=500)
+    assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_hot_keys_are_spread_over_tasks(facts, lookup, set_option):

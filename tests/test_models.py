@@ -83,7 +83,8 @@ def test_the_forecast_beats_weekday_means_on_the_held_out_year(spark, sample_dir
             FROM (SELECT DISTINCT category FROM posted WHERE y BETWEEN 2020 AND 2024) AS c
             JOIN calendar ON calendar.y BETWEEN 2020 AND 2025
             LEFT JOIN posted ON posted.category IS NOT DISTINCT FROM c.category AND posted.d = calendar.d GROUP BY ALL)
-        SELECT category, d AS calendar_date, actual, avg(actual) FILTER (y < 2025) OVER (PARTITION BY category, dow) AS usual
+        SELECT category, d AS calendar_date, actual,
+            avg(actual) FILTER (y < 2025) OVER (PARTITION BY category, dow) AS usual
         FROM daily QUALIFY y = 2025""",
         sample_dir,
     )
@@ -107,8 +108,8 @@ def test_ticket_outcomes_are_counted_in_business_days(spark, any_dir):
         FROM tickets LEFT JOIN (FROM days WHERE is_business_day) ON d > opened_at::DATE AND d <= closed_at::DATE
         WHERE year(opened_at) BETWEEN 2025 AND 2100 AND allowed_days >= 0 AND coalesce(closed_at >= opened_at, true)
         GROUP BY ticket_id, closed_at, allowed_days"""
-    scored = models.deadline_miss_model(spark, any_dir)
-    assert_same_rows(scored.where("miss_probability BETWEEN 0 AND 1").drop("miss_probability"), run_sql(outcomes, any_dir))
+    scored = models.deadline_miss_model(spark, any_dir).where("miss_probability BETWEEN 0 AND 1")
+    assert_same_rows(scored.drop("miss_probability"), run_sql(outcomes, any_dir))
 
 
 def test_missed_deadlines_are_ranked_and_calibrated_without_seeing_them(spark, sample_dir):
@@ -171,7 +172,8 @@ def test_planted_closures_are_found_and_nothing_else(spark, tmp_path):
     write_table(tmp_path, "holiday_rules", [(1, 1, 1, "known", "last_weekday", 3, None, None, 6, None, None, True)])
 
     found = models.closure_rule_discovery(spark, str(tmp_path)).checkpoint()
-    assert rows_of(found, "calendar_id", "rule_month", "rule_kind", "day_from", "day_to", "day_of_week", "is_missing") == [
+    rule = ("rule_month", "rule_kind", "day_from", "day_to", "day_of_week")
+    assert rows_of(found, "calendar_id", *rule, "is_missing") == [
         (1, 3, "last_weekday", None, None, 6, False),
         (1, 6, "observed", 19, None, None, True),
         (1, 9, "weekday_in_range", 8, 14, 4, True),

@@ -52,4 +52,5 @@ def test_plans_are_dated_in_any_year(spark):
         spark.createDataFrame([(2, 1)], "task_id bigint, needs_task_id bigint"),
     )
     finish = naive.shift(dt.date(1899, 12, 30), 60_000)
-    assert rows_of(schedule, "start_date", "finish_date") == [(dt.date(1900, 1, 2), finish), (naive.shift(finish, 1),) * 2]
+    day_after = naive.shift(finish, 1)
+    assert rows_of(schedule, "start_date", "finish_date") == [(dt.date(1900, 1, 2), finish), (day_after, day_after)]
