@@ -21,7 +21,7 @@ MEMORY_BYTES_PER_FILE_BYTE = 8
 PROVEN_SMALL_BYTES = 64 << 20
 
 _WORD_BYTES = 8
-_NESTED_TEXT_BYTES = 32
+_SHORT_TEXT_BYTES = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -31,19 +31,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit) * MEMORY_BYTES_PER_FILE_BYTE
 
 
-def _nested_bytes(data_type: DataType) -> int:
+def row_bytes(data_type: DataType) -> int:
+    """About how much memory a row or value of numbers, dates and short texts takes."""
     if isinstance(data_type, StructType):
-        return _WORD_BYTES + sum(_nested_bytes(field.dataType) for field in data_type)
-    return _NESTED_TEXT_BYTES if isinstance(data_type, StringType) else _WORD_BYTES
+        return _WORD_BYTES + sum(row_bytes(field.dataType) for field in data_type)
+    return _SHORT_TEXT_BYTES if isinstance(data_type, StringType) else _WORD_BYTES
 
 
 def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     if isinstance(data_type, StringType):
         return F.octet_length(value)
     if isinstance(data_type, ArrayType):
-        return F.size(value) * _nested_bytes(data_type.elementType)
+        return F.size(value) * row_bytes(data_type.elementType)
     if isinstance(data_type, MapType):
-        return F.size(value) * (_nested_bytes(data_type.keyType) + _nested_bytes(data_type.valueType))
+        return F.size(value) * (row_bytes(data_type.keyType) + row_bytes(data_type.valueType))
     return None
 
 
@@ -83,7 +84,7 @@ def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], most_rows
 
     If that bound proves it small, it is broadcast without being measured.
     """
-    if most_rows * _nested_bytes(lookup.schema) <= PROVEN_SMALL_BYTES:
+    if most_rows * row_bytes(lookup.schema) <= PROVEN_SMALL_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
     return join_lookup(facts, lookup, on, how)
 

@@ -13,14 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.operators.joins import join_measured, measure_bytes
+from daymark.operators.joins import join_measured, row_bytes, spread, task_count
 from daymark.operators.shipping import runs_on_executors
 from daymark.sources.workspace import checkpoint
 
 TASKS_PER_BLOCK = 20_000
+# A task with more unsettled links than this waits for a later pass, which bounds a block's links too.
+INNER_LINKS_PER_TASK = 256
 
 _TASK_COLUMNS = ("task_id", "plan_id", "duration", "start", "depth")
-_SETTLED_SCHEMA = ", ".join(f"{name} bigint" for name in _TASK_COLUMNS) + ", waits_outside boolean, settled boolean"
+_SETTLED_SCHEMA = ", ".join(f"{name} bigint" for name in _TASK_COLUMNS) + ", deferred boolean, settled boolean"
 
 
 @runs_on_executors
@@ -33,7 +35,7 @@ def _settle_block(block: pa.Table) -> pa.Table:
     first_link = np.searchsorted(needed, np.arange(len(block) + 1))
 
     start, depth, duration = (block[name].to_numpy().copy() for name in ("start", "depth", "duration"))
-    open_waits = np.bincount(waiting, minlength=len(block)) + block["waits_outside"].to_numpy()
+    open_waits = np.bincount(waiting, minlength=len(block)) + block["deferred"].to_numpy()
     level = np.flatnonzero(open_waits == 0)
     while level.size:
         counts = first_link[level + 1] - first_link[level]
@@ -43,37 +45,45 @@ def _settle_block(block: pa.Table) -> pa.Table:
         np.maximum.at(depth, after, depth[before] + 1)
         np.subtract.at(open_waits, after, 1)
         level = np.unique(after[open_waits[after] == 0])
-    unchanged = {name: block[name] for name in ("task_id", "plan_id", "duration", "waits_outside")}
+    unchanged = {name: block[name] for name in ("task_id", "plan_id", "duration", "deferred")}
     return pa.table({**unchanged, "start": start, "depth": depth, "settled": open_waits == 0})
 
 
-def _one_pass(tasks: DataFrame, links: DataFrame, tasks_per_block: int) -> DataFrame:
-    """Settle what can be settled, given the waiting tasks and those that the pass before settled."""
-    position = F.monotonically_increasing_id()
-    in_order = tasks.orderBy("settled", "plan_id", "task_id")
-    placed = checkpoint(in_order.withColumn("block", F.call_function("div", position, F.lit(tasks_per_block))))
-    placed_bytes = measure_bytes(placed)
-    pending = placed.where(~F.col("settled"))
-    needed = placed.selectExpr(
-        "task_id AS needs_task_id", "settled", "block AS its_block", "start + duration AS free", "depth + 1 AS deeper"
+def _in_blocks(pending: DataFrame, count: int, tasks_per_block: int) -> DataFrame:
+    """Add ``block``, numbering runs of at most ``tasks_per_block`` tasks in the order of their plans."""
+    order = ("plan_id", "task_id")
+    partitions = min(count // tasks_per_block + 1, task_count(pending.sparkSession))
+    in_order = pending.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(tasks_per_block))
+    return checkpoint(in_order.withColumn("block", block))
+
+
+def _waits(placed: DataFrame, just_settled: DataFrame, links: DataFrame, task_bytes: int) -> DataFrame:
+    """For each pending task with links: what it needs in its block, whether it is deferred, and its new floor."""
+    needed = placed.unionByName(just_settled, allowMissingColumns=True).selectExpr(
+        "task_id AS needs_task_id", "block AS its_block", "start + duration AS free", "depth + 1 AS deeper"
     )
-    live = join_measured(links, pending.select("task_id", "block"), ["task_id"], placed_bytes, "inner")
-    live = join_measured(live, needed, ["needs_task_id"], placed_bytes, "inner")
-    settled, same_block = F.col("settled"), F.col("block") == F.col("its_block")
-    waits = live.groupBy("task_id").agg(
-        F.collect_set(F.when(~settled & same_block, F.col("needs_task_id"))).alias("needs"),
-        F.bool_or(~settled & ~same_block).alias("waits_outside"),
+    live = join_measured(links, placed.select("task_id", "block"), ["task_id"], task_bytes, "inner")
+    live = join_measured(live, needed, ["needs_task_id"], task_bytes, "inner")
+    settled, same_block = F.col("its_block").isNull(), F.col("block") == F.col("its_block")
+    inner = F.collect_set(F.when(same_block, F.col("needs_task_id")))
+    crowded = F.size(inner) > INNER_LINKS_PER_TASK
+    return live.groupBy("task_id").agg(
+        F.when(~crowded, inner).alias("needs"),
+        (F.bool_or(~same_block) | crowded).alias("deferred"),
         F.max(F.when(settled, F.col("free"))).alias("free"),
         F.max(F.when(settled, F.col("deeper"))).alias("deeper"),
     )
-    blocks = pending.join(waits.hint("merge"), "task_id", "left").withColumns(
-        {
-            "start": F.greatest("start", "free"),
-            "depth": F.greatest("depth", "deeper"),
-            "waits_outside": F.coalesce("waits_outside", F.lit(False)),
-        }
-    )
-    return blocks.drop("free", "deeper", "settled").groupBy("block").applyInArrow(_settle_block, _SETTLED_SCHEMA)
+
+
+def _settle(placed: DataFrame, waits: DataFrame) -> DataFrame:
+    raised = {
+        "start": F.greatest("start", "free"),
+        "depth": F.greatest("depth", "deeper"),
+        "deferred": F.coalesce("deferred", F.lit(False)),
+    }
+    blocks = placed.join(waits.hint("merge"), "task_id", "left").withColumns(raised).drop("free", "deeper")
+    return checkpoint(spread(blocks, "block").groupBy("block").applyInArrow(_settle_block, _SETTLED_SCHEMA))
 
 
 def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = TASKS_PER_BLOCK) -> DataFrame:
@@ -83,12 +93,15 @@ def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = T
     ``task_id`` and ``needs_task_id``. Links that name an unknown task are ignored. The result adds ``depth``,
     the links in the longest chain before the task, and leaves out the tasks on or behind a cycle.
     """
-    numbers = {name: F.col(name).cast("bigint") for name in tasks.columns if name in _TASK_COLUMNS}
-    current = tasks.withColumns({**numbers, "depth": F.lit(0).cast("bigint"), "settled": F.lit(False)})
-    results = []
+    pending = tasks.withColumn("depth", F.lit(0)).select(*(F.col(name).cast("bigint") for name in _TASK_COLUMNS))
+    settled, settled_count, pending_count = [pending.limit(0)], 0, pending.count()
     while True:
-        current = checkpoint(_one_pass(current.select(*_TASK_COLUMNS, "settled"), links, tasks_per_block))
-        results.append(current.where("settled").select(*_TASK_COLUMNS))
-        progressed, crossed_blocks = current.agg(F.bool_or("settled"), F.bool_or("waits_outside")).first()
-        if not (progressed and crossed_blocks):
-            return reduce(DataFrame.union, results)
+        placed = _in_blocks(pending, pending_count, tasks_per_block)
+        task_bytes = (settled_count + pending_count) * row_bytes(placed.schema)
+        outcome = _settle(placed, _waits(placed, settled[-1], links, task_bytes))
+        settled.append(outcome.where("settled").select(*_TASK_COLUMNS))
+        pending = outcome.where("NOT settled").select(*_TASK_COLUMNS)
+        settled_count, deferred_count = outcome.agg(F.count_if("settled"), F.count_if("deferred")).first()
+        pending_count -= settled_count
+        if not (settled_count and deferred_count):
+            return reduce(DataFrame.union, settled[1:])

@@ -11,7 +11,7 @@ from daymark.spec import STANDARD, CalendarSpec
 ENTRY_FIELDS = ("entry_ref", "day", "amount")
 _ENTRY_SCHEMA = f"struct<{', '.join(f'{name}: string' for name in ENTRY_FIELDS)}>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def _csv_entry(line: Column) -> Column:
@@ -20,18 +20,19 @@ def _csv_entry(line: Column) -> Column:
     return F.when(F.size(parts) == len(ENTRY_FIELDS), entry.cast(_ENTRY_SCHEMA))
 
 
-def _json_values(line: Column) -> Column:
-    """The line and a null as a JSON array, because Spark ignores whatever follows a lone object.
+def _json_envelope(line: Column) -> Column:
+    """The line parsed inside an envelope, because Spark ignores whatever follows a lone object.
 
     Members are read as variants, because as strings they could not be told from numbers.
     """
     members = ", ".join(f"{name}: variant" for name in ENTRY_FIELDS)
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), f"array<struct<{members}>>", _STRICT_JSON)
+    schema = f"entries array<struct<{members}>>, complete boolean, broken string"
+    return F.from_json(F.concat(F.lit('{"entries": ['), line, F.lit('], "complete": true}')), schema, _STRICT_JSON)
 
 
-def _json_entry(values: Column) -> Column:
-    found = F.get(values, 0)
-    well_formed = (F.size(values) == 2) & found.isNotNull() & F.get(values, 1).isNull()
+def _json_entry(envelope: Column) -> Column:
+    found = F.get(envelope["entries"], 0)
+    well_formed = envelope["complete"] & envelope["broken"].isNull() & (F.size(envelope["entries"]) == 1)
     for name in ENTRY_FIELDS:
         well_formed &= F.coalesce(F.schema_of_variant(found[name]), F.lit("VOID")).isin("STRING", "VOID")
     return F.when(well_formed, found.cast(_ENTRY_SCHEMA))
@@ -59,7 +60,7 @@ def parse_entries(lines: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:
     ``bad_amount``. Fields lose their surrounding spaces, and a missing JSON member is empty.
     """
     line, line_format = F.col("raw_line"), F.col("line_format")
-    entry = F.when(line_format == "csv", _csv_entry(line)).otherwise(_json_entry(F.col("json_values")))
+    entry = F.when(line_format == "csv", _csv_entry(line)).otherwise(_json_entry(F.col("envelope")))
     fault = (
         F.when(line == ",".join(ENTRY_FIELDS), "header")
         .when(F.col("entry_ref").isNull() | (F.col("entry_ref") == ""), "malformed")
@@ -69,7 +70,7 @@ def parse_entries(lines: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:
     )
     values = ("entry_ref", "calendar_date", "amount")
     return (
-        lines.withColumn("json_values", F.when(line_format == "json", _json_values(line)))
+        lines.withColumn("envelope", F.when(line_format == "json", _json_envelope(line)))
         .withColumn("entry", entry)
         .withColumns({name: F.trim(F.col("entry")[name]) for name in ENTRY_FIELDS})
         .withColumns({"calendar_date": parse_day(F.col("day")), "amount": parse_amount(F.col("amount"))})

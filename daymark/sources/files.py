@@ -1,6 +1,5 @@
 """Small files on whichever file system Spark uses for a path, such as HDFS or an object store."""
 
-import re
 import uuid
 from contextlib import closing
 
@@ -11,9 +10,9 @@ class Folder:
     """Lists, reads and creates files below ``root``. It never removes or overwrites one."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._new_path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.root = self._file_system.makeQualified(self._new_path(root)).toString()
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern, in order."""
@@ -41,5 +40,4 @@ class Folder:
         return self._new_path(f"{self.root}/{name}")
 
     def _matches(self, pattern: str):
-        literal_root = re.sub(r"([*?\[\]{}])", r"\\\1", self.root)
-        return self._file_system.globStatus(self._new_path(f"{literal_root}/{pattern}")) or []
+        return self._file_system.globStatus(self._path(pattern)) or []

@@ -41,8 +41,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str = "0") -> None:
         self.spark = spark
         self._schema_when_new = schema
-        self.path = path.rstrip("/")
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, path)
+        self.path = self._folder.root
         self._version = {"number": 0, "partition_by": partition_by, "folders": {}, "progress": None}
         if latest := self._folder.last_name("versions/*.json"):
             self._version = json.loads(self._folder.read_text(f"versions/{latest}"))

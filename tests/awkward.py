@@ -73,6 +73,8 @@ FEED_LINES = {
         '{"entry_ref": "f", "day": "2024-03-01", "amount": "2"},{}',
         '{"entry_ref": "f", "day": "2024-03-01", "amount": "2"',
         '{"entry_ref": "f", "day": "2024-03-01", "amount": "2", "cut": "of',
+        '{"entry_ref": "f", "day": "2024-03-01", "amount": "2\n}',
+        '{"entry_ref": "f", "day": "2024-03-01\\u00", "amount": "2"}',
         "{'entry_ref': 'f', 'day': '2024-03-01', 'amount': '2'}",
         '{"entry_ref": "f", "day": 20240301, "amount": "2"}',
         '{"entry_ref": "f", "day": "20240301", "amount": 2.5}',

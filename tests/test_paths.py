@@ -45,6 +45,13 @@ def test_a_chain_longer_than_a_block(spark):
     assert result.where("depth = task_id AND start = 2 * task_id").count() == 30_000
 
 
+def test_tasks_with_more_links_than_a_block_takes_at_once(spark):
+    tasks = spark.range(600).selectExpr("id AS task_id", "1 AS plan_id", "1 AS duration", "0 AS start")
+    to_all_earlier = tasks.select("task_id", F.explode(F.sequence(F.lit(-1), F.col("task_id") - 1)))
+    result = earliest_starts(tasks, to_all_earlier.toDF("task_id", "needs_task_id"))
+    assert result.where("depth = task_id AND start = task_id").count() == 600
+
+
 def test_plans_are_dated_in_any_year(spark):
     tasks = [(1, 1, dt.date(1899, 12, 30), 60_000), (2, 1, dt.date(1950, 1, 1), None)]
     schedule = earliest_schedule(
