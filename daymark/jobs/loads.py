@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions import dates
@@ -12,7 +12,7 @@ from daymark.operators.dimension import enrich
 from daymark.operators.joins import join_lookup, task_count
 from daymark.reports.postings import dated, left_out, of_accounts, totals_by
 from daymark.sources.feeds import parse_entries
-from daymark.sources.store import StoredTable
+from daymark.sources.store import StoredTable, by_year
 from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
 
@@ -71,7 +71,7 @@ class DailyTotals:
         amount decimal(24,2), first_batch int, last_batch int"""
 
     def __init__(self, spark: SparkSession, path: str, spec: CalendarSpec = STANDARD) -> None:
-        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, partition_by="year(calendar_date)")
+        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, by_year("calendar_date"))
         self.left_out = StoredTable(spark, f"{path}/left_out", partition_by="batch")
         self._spec = spec
 
@@ -88,40 +88,31 @@ class DailyTotals:
         """
         batch = F.year(dates.date_of("received_at"))
         due = postings.where(~batch.isin(self.applied_batches)).withColumn("batch", batch)
-        counted = dated(of_accounts(due), self._spec)
         # One row for each year of arrival, listing at most the calendar's years.
-        years_touched = dict(due.groupBy("batch").agg(F.collect_set(self._year_counted())).collect())
-        self.left_out.replace_partitions(years_touched, left_out(due, self._spec, needs_account=True).distinct())
+        days = due.withColumn("calendar_date", self._spec.date_within("posted_at"))
+        touched = dict(days.groupBy("batch").agg(F.collect_set(self.totals.partition)).collect())
+        self.left_out.replace_partitions(touched, left_out(due, self._spec, needs_account=True).distinct())
 
-        additions = checkpoint(totals_by(counted, "batch", *self._KEY))
-        for number, years in sorted(years_touched.items()):
-            rows = self._added_up(self.totals.read(years), additions.where(F.col("batch") == number))
-            self.totals.replace_partitions(years, rows, progress=[*self.applied_batches, number])
-        return sorted(years_touched)
-
-    def _year_counted(self) -> Column:
-        return F.when(F.col("account_id").isNotNull(), F.year(self._spec.date_within("posted_at")))
+        additions = checkpoint(totals_by(dated(of_accounts(due), self._spec), "batch", *self._KEY))
+        for number, partitions in sorted(touched.items()):
+            rows = self._added_up(self.totals.read(partitions), additions.where(F.col("batch") == number))
+            self.totals.replace_partitions(partitions, rows, progress=[*self.applied_batches, number])
+        return sorted(touched)
 
     def _added_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
-        """Both sides have one row per key, so a single shuffle can combine them and lay out the files.
-
-        Ranges within years give even tasks and few files. The years are taken in hashed order so that the
-        many tiny ones, which hold stray dates, do not all fall to one task.
-        """
+        """Both sides have one row per key, so one shuffle by date ranges combines them and gives few, even files."""
         day, batch = F.col("calendar_date"), F.col("batch")
         described = {"date_key": dates.date_key(day), "is_business_day": is_business_day(day, self._spec.holidays)}
         additions = additions.withColumns({"first_batch": batch, "last_batch": batch})
         return (
             stored.unionByName(additions, allowMissingColumns=True)
-            .withColumn("year_order", F.hash(F.year(day)))
-            .repartitionByRange(task_count(stored.sparkSession), "year_order", *self._KEY)
+            .repartitionByRange(task_count(stored.sparkSession), day, "account_id")
             .withColumns(described)
-            .groupBy("year_order", *self._KEY, "date_key", "is_business_day")
+            .groupBy(*self._KEY, "date_key", "is_business_day")
             .agg(
                 F.sum("posting_count").alias("posting_count"),
                 total("amount").alias("amount"),
                 F.min("first_batch").alias("first_batch"),
                 F.max("last_batch").alias("last_batch"),
             )
-            .drop("year_order")
         )

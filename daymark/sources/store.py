@@ -6,13 +6,14 @@ small file under ``versions/`` that names the folders now making up the table. A
 leaves the previous version in force. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import datetime as dt
 import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +22,12 @@ from daymark.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 _PARTITION = "part"
-_MOST_BUCKETS = 4096
 
 
-def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A partitioning by the hash of a column, with one bucket for each core of the cluster."""
-    return f"pmod(hash({column}), {min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)})"
+def by_year(column: str) -> str:
+    """A partitioning by a date's year. Years far from the table's creation hold only strays and share decades."""
+    year = f"year({column})"
+    return f"IF(abs({year} - {dt.date.today().year}) < 10, {year}, {year} div 10)"
 
 
 class StoredTable:
@@ -57,6 +58,11 @@ class StoredTable:
         """What the last change recorded about the input it applied; published together with its rows."""
         return self._version["progress"]
 
+    @property
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.expr(self._version["partition_by"])
+
     def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
         """The data folders in use, for all partitions or the given ones. Any others may be cleared away."""
         stored = self._version["folders"]
@@ -83,7 +89,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the rows belong to."""
-        return [row[0] for row in rows.selectExpr(self._version["partition_by"]).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -99,15 +105,21 @@ class StoredTable:
         """Add rows without rewriting any."""
         self.replace_partitions([], rows, progress)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Any = None,
+        affected: DataFrame | None = None,
+    ) -> None:
         """Upsert: ``combine`` reduces the changes and the stored rows of their partitions to the new rows.
 
-        ``changes`` is read twice, so it should be cheap to compute or checkpointed.
+        If the changes can affect rows in other partitions too, ``affected`` has a row in each that they can.
         """
-        partitions = self.partitions_of(changes) if self.exists else []
+        partitions = self.partitions_of(changes if affected is None else affected) if self.exists else []
         rows = combine(self.read(partitions).unionByName(changes))
         # Without this, every task would write a small file into every partition.
-        gathered = rows.withColumn(_PARTITION, F.expr(self._version["partition_by"])).hint("rebalance", _PARTITION)
+        gathered = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
         self.replace_partitions(partitions, gathered.drop(_PARTITION), progress)
 
     def _publish(self, rows: DataFrame, kept: dict[str, list[str]], partition_by: str, progress: Any) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.operators.edits import EDIT_COLUMNS, edit_fault, latest_edits
-from daymark.sources.store import StoredTable, hash_buckets
+from daymark.sources.store import StoredTable, by_year
 from daymark.streaming.runner import lacks, start_batches
 
 
@@ -20,7 +20,7 @@ class CalendarOverrides:
         edited_at timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.overrides = StoredTable(spark, f"{path}/overrides", self._SCHEMA, hash_buckets(spark, "calendar_id"))
+        self.overrides = StoredTable(spark, f"{path}/overrides", self._SCHEMA, by_year("calendar_date"))
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
         self._path = path
 

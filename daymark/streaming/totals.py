@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daymark.functions.money import total
 from daymark.operators.business_days import BusinessDays
 from daymark.reports.postings import dated, left_out
-from daymark.sources.store import StoredTable
+from daymark.sources.store import StoredTable, by_year
 from daymark.spec import STANDARD, CalendarSpec
 from daymark.streaming.runner import lacks, start_batches
 from daymark.streaming.seen import SeenPostings
@@ -23,7 +23,7 @@ class BusinessDateTotals:
     _SCHEMA = "category string, business_date date, posting_count bigint, rolled_count bigint, amount decimal(24,2)"
 
     def __init__(self, spark: SparkSession, path: str, spec: CalendarSpec = STANDARD) -> None:
-        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, "year(business_date) div 10")
+        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, by_year("business_date"))
         self.left_out = StoredTable(spark, f"{path}/left_out")
         self._seen = SeenPostings(spark, f"{path}/seen")
         self._days = BusinessDays(spark, spec)

@@ -97,15 +97,14 @@ def test_a_stream_gives_the_batch_result_in_any_order_and_after_a_stop(
         assert rows_of(reasons) == [("bad_flag",), ("column_not_editable",), ("missing_key",), ("text_too_long",)]
 
 
-def test_a_late_posting_joins_two_streaks(spark, tmp_path):
-    def posting(day):
-        return day, 1, None, None, None, dt.datetime(2024, 7, day), dt.datetime(2024, 8, 1)
-
-    def streaks():
+def test_a_late_posting_joins_two_streaks_even_across_new_year(spark, tmp_path):
+    def streaks_after(*days_from_new_year):
+        moments = {day: dt.datetime(2025, 1, 1) + dt.timedelta(day) for day in days_from_new_year}
+        postings = [(day, 1, None, None, None, moment, moment) for day, moment in moments.items()]
+        write_table(tmp_path, "postings", postings, part=f"from{days_from_new_year[0]}")
         result = loads.activity_streaks_stream(spark, str(tmp_path), f"{tmp_path}/output")
         return rows_of(result.selectExpr("day(streak_start)", "day(streak_end)", "business_days", "posting_count"))
 
-    write_table(tmp_path, "postings", [posting(2), posting(3), posting(4), posting(8)], part="first")
-    assert streaks() == [(2, 3, 2, 2), (8, 8, 1, 1)]
-    write_table(tmp_path, "postings", [posting(5), posting(2)], part="second")
-    assert streaks() == [(2, 8, 4, 4)]
+    assert streaks_after(-2, 0, 1) == [(2, 2, 1, 1), (30, 30, 1, 1)]
+    assert streaks_after(-1, -2) == [(30, 2, 3, 3)]
+    assert streaks_after(2) == [(30, 3, 4, 4)]
