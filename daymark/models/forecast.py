@@ -20,6 +20,7 @@ _FACTORS = {"weekday": (7, 1.0), "closed": (2, 1.0), "month_end": (2, 2.0), "sea
 _TREND_PENALTY = 400.0
 _LEVEL_PENALTY = 1e-3
 _HALF_LIFE_YEARS = 1.5
+_SPIKE_FACTOR = 3
 _MOST_STEPS = 100
 
 
@@ -33,6 +34,8 @@ def _fit_and_predict(days: pa.Table) -> pa.Table:
 
     past = years_ahead <= 0
     features, counts = design[past], days["posting_count"].to_numpy()[past]
+    # A one-off spike says nothing about the calendar, so it counts as no more than a very busy day.
+    counts = np.minimum(counts, _SPIKE_FACTOR * (np.quantile(counts, 0.99) + 1))
     recency = 0.5 ** (-years_ahead[past] / _HALF_LIFE_YEARS)
     base_rate = np.average(counts, weights=recency)
     effects = np.zeros(design.shape[1])

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import weekday_on_or_after
 from daymark.functions.holidays import (
     LAST_WEEKDAY,
     MAX_NAME_LENGTH,
@@ -78,34 +77,32 @@ def with_shared_rules(df: DataFrame, shared: Sequence[HolidayRule]) -> DataFrame
     return df.select("*", F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_RULE_FIELDS}>>")))
 
 
+def _days_of_month_matched(month_start: Column) -> dict[str, Column]:
+    """A rule matches every seventh day of the month from ``_from`` to ``_to``, before any move."""
+    kind, month_length = F.col("rule_kind"), F.dayofmonth(F.last_day(month_start))
+    earliest = F.when(kind == LAST_WEEKDAY, month_length - 6).otherwise(F.col("day_from"))
+    latest = F.when(kind == WEEKDAY_IN_RANGE, F.col("day_to")).when(kind != LAST_WEEKDAY, F.col("day_from"))
+    wait = F.pmod(F.col("day_of_week") - F.dayofweek(F.date_add(month_start, earliest - 1)), 7)
+    return {
+        "_from": earliest + F.when(kind.isin(*WEEKDAY_KINDS), wait).otherwise(0),
+        "_to": F.least(latest, month_length),
+    }
+
+
 def rule_dates(rules: DataFrame, first: Column, last: Column) -> DataFrame:
     """Repeat each valid rule for every ``calendar_date`` that it matches from ``first`` to ``last``."""
-    kind, year, day = F.col("rule_kind"), F.col("_year"), F.col("calendar_date")
+    year, month_start, day_from, day_to = map(F.col, ("_year", "_month_start", "_from", "_to"))
     # An observed holiday can move into the range from the day before or after it.
     years = F.sequence(F.year(F.date_sub(first, 1)), F.year(F.date_add(last, 1)))
     applies = (year >= F.coalesce("first_year", year)) & (year % F.coalesce("year_step", F.lit(1)) == 0)
-
-    month_start = F.make_date(year, "rule_month", F.lit(1))
-    month_length = F.dayofmonth(F.last_day(month_start))
-    earliest = F.when(kind == LAST_WEEKDAY, month_length - 6).otherwise(F.col("day_from"))
-    latest = F.when(kind == LAST_WEEKDAY, 31).when(kind == WEEKDAY_IN_RANGE, F.col("day_to")).otherwise(earliest)
-    opening = F.date_add(month_start, earliest - 1)
-    on_weekday = F.when(kind.isin(*WEEKDAY_KINDS), weekday_on_or_after(opening, F.col("day_of_week")))
-    window = {
-        "_first": F.coalesce(on_weekday, opening),
-        "_last": F.date_add(month_start, F.least(latest, month_length) - 1),
-    }
-    slack = F.datediff("_last", "_first")
-    weeks = F.when(slack >= 0, F.sequence(F.lit(0), slack, F.lit(7)))
-    weekday = F.when(kind == OBSERVED, F.dayofweek(day))
+    weekday = F.when(F.col("rule_kind") == OBSERVED, F.dayofweek(F.date_add(month_start, day_from - 1)))
     move = F.coalesce(*(F.when(weekday == weekend, days) for weekend, days in OBSERVED_MOVES.items()), F.lit(0))
+    ends = (F.date_add(month_start, day + move - 1) for day in (day_from, day_to))
+    matches = F.when(applies & (day_from <= day_to), F.sequence(*ends, F.expr("INTERVAL 7 DAYS")))
     return (
         rules.withColumn("_year", F.explode(years))
-        .where(applies)
-        .withColumns(window)
-        .withColumn("_offset", F.explode(weeks))
-        .withColumn("calendar_date", F.date_add("_first", F.col("_offset")))
-        .withColumn("calendar_date", F.date_add(day, move))
-        .where(day.between(first, last))
-        .drop("_year", "_offset", *window)
+        .withColumn("_month_start", F.make_date(year, "rule_month", F.lit(1)))
+        .withColumns(_days_of_month_matched(month_start))
+        .select(*rules.columns, F.explode(matches).alias("calendar_date"))
+        .where(F.col("calendar_date").between(first, last))
     )

@@ -56,7 +56,7 @@ def unit_holidays(calendars: DataFrame, rules: DataFrame | None, margin_days: in
         own = join_measured(valid_rules(rules), ranges, ["calendar_id"], measure_bytes(ranges), "inner")
         applicable = applicable.unionByName(spread(own, "precedence"))
     matches = rule_dates(applicable, F.date_sub("start_date", margin_days), F.date_add("end_date", margin_days))
-    return matches.groupBy(*_PARAMETERS, "calendar_date").agg(
+    return matches.groupBy("calendar_date", *_PARAMETERS).agg(
         F.max_by("holiday_name", "precedence").alias("holiday_name"),
         F.bool_or("closes").alias("closes"),
         F.bool_or("is_org").alias("is_org_holiday"),

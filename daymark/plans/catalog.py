@@ -12,7 +12,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (calendars, enrichment, attributes, loads, postings, finance, work, models)
+        for module in (attributes, enrichment, postings, finance, work, calendars, loads, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

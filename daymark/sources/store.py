@@ -105,6 +105,11 @@ class StoredTable:
         """Add rows without rewriting any."""
         self.replace_partitions([], rows, progress)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders. Rows and progress stay."""
+        scattered = [partition for partition, folders in self._version["folders"].items() if len(folders) > 1]
+        self.replace_partitions(scattered, self._gathered(self.read(scattered)), self.progress)
+
     def merge(
         self,
         changes: DataFrame,
@@ -118,9 +123,11 @@ class StoredTable:
         """
         partitions = self.partitions_of(changes if affected is None else affected) if self.exists else []
         rows = combine(self.read(partitions).unionByName(changes))
-        # Without this, every task would write a small file into every partition.
-        gathered = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-        self.replace_partitions(partitions, gathered.drop(_PARTITION), progress)
+        self.replace_partitions(partitions, self._gathered(rows), progress)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Without this shuffle, every task would write a small file into every partition."""
+        return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION)
 
     def _publish(self, rows: DataFrame, kept: dict[str, list[str]], partition_by: str, progress: Any) -> None:
         data = f"data/{uuid.uuid4().hex}"

@@ -27,4 +27,6 @@ def start_batches(
 
 def lacks(table: StoredTable, batch_number: int) -> bool:
     """Whether a table that records batch numbers as its progress has yet to receive this batch."""
-    return table.progress is None or table.progress < batch_number
+    if table.progress is not None and table.progress > batch_number:
+        raise RuntimeError(f"{table.path} is ahead of the stream, whose checkpoint must have been lost")
+    return table.progress != batch_number

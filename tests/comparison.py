@@ -35,9 +35,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree in any row order; only doubles may differ, in their last digits."""
-    actual, expected = _in_order(result.toArrow()), _in_order(expected)
+    actual, expected = _in_order(result.toArrow() if isinstance(result, DataFrame) else result), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:

@@ -1,25 +1,42 @@
 """Every ready-made query that has a DuckDB statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daymark.plans.catalog import named_queries
 from tests.comparison import assert_same_rows, run_sql, statement_of
 
 WITH_STATEMENT = {name: query for name, query in named_queries().items() if statement_of(query)}
-each_query = pytest.mark.parametrize("query", WITH_STATEMENT.values(), ids=WITH_STATEMENT)
 
 
-@each_query
-def test_on_sample_tables(spark, data_root, query):
-    folder = data_root / "sf0.001"
-    assert_same_rows(query(spark, str(folder)), run_sql(statement_of(query), folder))
+@pytest.fixture(scope="module")
+def inputs(spark, data_root, awkward_dir):
+    """The sample tables, and the awkward ones with shuffle joins in a zone that has daylight saving."""
+    unfriendly = spark.newSession()
+    unfriendly.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unfriendly.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    return {"sample": (spark, str(data_root / "sf0.001")), "awkward": (unfriendly, str(awkward_dir))}
+
+
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The selected tests' results. Planning a query takes one core, so several run at a time."""
+
+    def run(name, tables):
+        return WITH_STATEMENT[name](*inputs[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables_with_shuffle_joins_in_another_time_zone(spark, awkward_dir, set_option, query):
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_option("spark.sql.session.timeZone", "America/Chicago")
-    assert_same_rows(query(spark, str(awkward_dir)), run_sql(statement_of(query), awkward_dir))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", WITH_STATEMENT)
+def test_rows_equal_the_statement(results, inputs, name, tables):
+    _, folder = inputs[tables]
+    assert_same_rows(results[name, tables].result(), run_sql(statement_of(WITH_STATEMENT[name]), folder))
 
 
 def test_only_estimates_models_and_the_reload_lack_a_statement():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daymark import StoredTable
 from daymark.sources.workspace import new_folder, shared_folder
+from daymark.streaming.runner import lacks
 from tests.comparison import rows_of
 
 
@@ -49,6 +50,20 @@ def test_a_reader_keeps_its_rows_and_no_file_is_removed(spark, table, tmp_path):
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_compacting_keeps_rows_and_progress(spark, table):
+    table.append(numbers(spark, 12, 13), progress=7)
+    before = rows_of(table.read())
+    table.compact()
+    assert (rows_of(table.read()), table.progress, len(table.folders())) == (before, 7, 2)
+
+
+def test_a_stream_that_starts_over_is_not_taken_for_a_replay(spark, table):
+    table.append(numbers(spark, 12, 13), progress=7)
+    assert (lacks(table, 7), lacks(table, 8)) == (False, True)
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        lacks(table, 0)
+
+
 def test_a_writer_that_missed_a_version_is_refused(spark, table):
     StoredTable(spark, table.path).append(numbers(spark, 1, 1))
     with pytest.raises(FileExistsError):
