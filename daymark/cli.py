@@ -14,6 +14,8 @@ from daymark.spec import STANDARD, CalendarSpec
 
 
 def _publish_calendar(options: argparse.Namespace) -> None:
+    if not (options.path or options.table):
+        raise SystemExit("Say where the calendar goes with --path, --table or both")
     spec = CalendarSpec(options.start, options.end, as_of=options.as_of, parity=options.parity)
     report = write_calendar(build_calendar(get_session(), spec), options.path, options.table).first()
     print(f"Loaded {report.rows_loaded} days into {report.target}")

@@ -1,6 +1,8 @@
 """Reading the calendar's month, quarter and year labels back into periods."""
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes
@@ -32,13 +34,16 @@ def labelled_periods(spark: SparkSession, spec: CalendarSpec = STANDARD) -> Data
     )
 
 
+def _normalised(label: str) -> Column:
+    """Only ASCII letters change case, as some others, such as the long s, have an ASCII capital."""
+    return F.translate(F.trim(label), ascii_lowercase, ascii_uppercase)
+
+
 def with_period(df: DataFrame, col: str, spec: CalendarSpec = STANDARD) -> DataFrame:
     """Add ``grain``, ``period_start`` and ``period_end`` for labels such as ``Jan-2024``, ``2024 Q1`` and ``FY 2024``.
 
     Surrounding spaces and ASCII case are ignored. Text that names no period of the calendar gives nulls.
     """
     require_free(df, _ADDED)
-    periods = labelled_periods(df.sparkSession, spec).select(F.upper("label").alias("_label"), *_ADDED)
-    # Some letters beyond ASCII, such as the long s, have an ASCII capital.
-    typed = F.when(F.octet_length(col) == F.length(col), F.upper(F.trim(col)))
-    return join_sized(df.withColumn("_label", typed), periods, ["_label"], spec.day_count).drop("_label")
+    periods = labelled_periods(df.sparkSession, spec).select(_normalised("label").alias("_label"), *_ADDED)
+    return join_sized(df.withColumn("_label", _normalised(col)), periods, ["_label"], spec.day_count).drop("_label")

@@ -10,10 +10,18 @@ from daymark.functions.holidays import is_business_day
 from daymark.functions.zones import usable_zone
 from daymark.operators.columns import append_columns, require_free
 from daymark.operators.joins import join_lookup
-from daymark.operators.units import calendar_years, own_day_columns, range_fault
+from daymark.operators.own_business_days import spans_needed
+from daymark.operators.units import calendar_years, own_day_columns, range_fault, usable_calendars
+from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
 
 
+def _cut_to_facts(calendars: DataFrame, df: DataFrame, day: Column) -> DataFrame:
+    """The calendars that have facts, each narrowed to the dates that these span."""
+    cut = {"start_date": F.greatest("start_date", "first_date"), "end_date": F.least("end_date", "last_date")}
+    return checkpoint(usable_calendars(calendars).join(spans_needed(df, day, day), "calendar_id").withColumns(cut))
+
+
 def with_own_calendar(
     df: DataFrame, col: str | Column, calendars: DataFrame, rules: DataFrame, columns: Sequence[str], prefix: str = ""
 ) -> DataFrame:
@@ -22,10 +30,11 @@ def with_own_calendar(
     A row is covered if its calendar exists and its range holds the date; otherwise the columns are null.
     Facts join one row per calendar and year, so no calendar is expanded into days.
     """
-    years = calendar_years(calendars, rules).selectExpr(
+    day = date_of(col)
+    needed = calendars if df.isStreaming else _cut_to_facts(calendars, df, day)
+    years = calendar_years(needed, rules).selectExpr(
         "calendar_id", "calendar_year AS _year", "start_date AS _start", "end_date AS _end", "holidays AS _holidays"
     )
-    day = date_of(col)
     placed = join_lookup(df.withColumn("_year", F.year(day)), years, ["calendar_id", "_year"])
     placed = placed.withColumn("_day", F.when(day.between(F.col("_start"), F.col("_end")), day))
     own = own_day_columns(F.col("_day"), F.col("_holidays"))

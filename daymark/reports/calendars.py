@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daymark.functions import attributes, dates, seasons
 from daymark.functions.bits import bit, highest_bit, lowest_bit
 from daymark.operators import units
-from daymark.operators.joins import spread
+from daymark.operators.joins import join_lookup, spread
 
 # Bit n is set if the nth day after a Monday is a weekday, for six weeks.
 _WEEKDAYS_FROM_MONDAY = sum(0b0011111 << 7 * week for week in range(6))
@@ -81,17 +81,33 @@ def long_closures(calendars: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def parity_differences(calendars: DataFrame) -> DataFrame:
-    """For each calendar and column, on how many days parity mode differs from the corrected calendar.
+def _years_with_their_case(calendars: DataFrame) -> DataFrame:
+    """One row per calendar and year, with a ``case`` that holds all that its differences depend on."""
+    year, start, today = F.col("year"), F.col("start_date"), dates.date_of("as_of")
+    this_year, last_year = dates.new_year(year), dates.new_year(year - 1)
+    clock = F.when(F.year(today) == year, F.trunc(today, "quarter")).otherwise(last_year)
+    case = F.struct(
+        F.greatest(start, this_year).alias("start_date"),
+        F.least("end_date", dates.year_end(this_year)).alias("end_date"),
+        clock.cast("timestamp_ntz").alias("as_of"),
+        (start <= last_year).alias("holds_last_season"),
+    )
+    years = F.explode(F.sequence(F.year(start), F.year("end_date")))
+    return units.usable_calendars(calendars).withColumn("year", years).select("calendar_id", case.alias("case"))
 
-    Only the built-in holidays apply, and a null flag counts as false.
-    """
-    day = F.col("calendar_date")
-    days = units.unit_days(units.calendar_years(calendars, rules=None))
-    legacy = units.legacy_day_columns()
-    corrected = days.withColumns(
-        {"year_quarter_label": attributes.year_quarter_label(day), **seasons.season_columns(day)}
+
+def _differences_by_case(cases: DataFrame) -> DataFrame:
+    """Build each case as a calendar of its own, and list its at most nine differing columns."""
+    day, start = F.col("calendar_date"), F.col("start_date")
+    as_calendars = cases.select(F.col("case").alias("calendar_id"), "case.*")
+    corrected = units.unit_days(units.calendar_years(as_calendars, rules=None)).withColumns(
+        {
+            "start_date": F.when(F.col("calendar_id.holds_last_season"), F.add_months(start, -12)).otherwise(start),
+            "year_quarter_label": attributes.year_quarter_label(day),
+            **seasons.season_columns(day),
+        }
     )
+    legacy = units.legacy_day_columns()
     differs = {
         **{name: legacy[name].eqNullSafe(True) != F.col(name) for name in _PARITY_FLAGS},
         **{name: ~legacy[name].eqNullSafe(F.col(name)) for name in _PARITY_VALUES},
@@ -100,16 +116,29 @@ def parity_differences(calendars: DataFrame) -> DataFrame:
     patterns = (
         corrected.withColumns(differs)
         .groupBy("calendar_id", *differs)
-        .agg(F.count("*").alias("days"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
-    )
-    names = F.array(*(F.when(F.col(name), name) for name in differs))
-    return (
-        patterns.withColumn("column_name", F.explode(names))
+        .agg(F.count("*").alias("days_differing"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+        .withColumn("column_name", F.explode(F.array(*(F.when(F.col(name), name) for name in differs))))
         .where(F.col("column_name").isNotNull())
-        .groupBy("calendar_id", "column_name")
-        .agg(
-            F.sum("days").alias("days_differing"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
     )
+    by_column = _summed_by_column(patterns)
+    differences = F.collect_list(F.struct(*by_column.columns[1:])).alias("differences")
+    return by_column.groupBy(F.col("calendar_id").alias("case")).agg(differences)
+
+
+def _summed_by_column(differences: DataFrame) -> DataFrame:
+    return differences.groupBy("calendar_id", "column_name").agg(
+        F.sum("days_differing").alias("days_differing"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+
+
+def parity_differences(calendars: DataFrame) -> DataFrame:
+    """For each calendar and column, on how many days parity mode differs from the corrected calendar.
+
+    Only the built-in holidays apply, and a null flag counts as false. Most calendars share their whole
+    years with many others, so each distinct case is compared day by day only once.
+    """
+    years = _years_with_their_case(calendars)
+    compared = join_lookup(years, _differences_by_case(years.select("case").distinct()), ["case"], "inner")
+    return _summed_by_column(compared.select("calendar_id", F.inline("differences")))

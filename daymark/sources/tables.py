@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.sources.files import Folder
+
 SCHEMAS = {
     "calendars": """
         calendar_id bigint, calendar_name string, time_zone string, start_date date, end_date date,
@@ -43,6 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
     """One input table as a stream of its files; a large backlog is worked off in several batches."""
+    if not Folder(spark, data_dir).names(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # A file stream refuses a plain path to a single file, but accepts a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -97,6 +97,11 @@ def test_a_stream_gives_the_batch_result_in_any_order_and_after_a_stop(
         assert rows_of(reasons) == [("bad_flag",), ("column_not_editable",), ("missing_key",), ("text_too_long",)]
 
 
+def test_a_stream_over_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="calendar_edits"):
+        loads.calendar_edits_stream(spark, str(tmp_path))
+
+
 def test_a_late_posting_joins_two_streaks_even_across_new_year(spark, tmp_path):
     def streaks_after(*days_from_new_year):
         moments = {day: dt.datetime(2025, 1, 1) + dt.timedelta(day) for day in days_from_new_year}
