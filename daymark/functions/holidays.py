@@ -9,7 +9,7 @@ import calendar
 import datetime as dt
 import operator
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -106,13 +106,15 @@ class _Years(NamedTuple):
     lag: int
     leap: bool | None
 
-    def conditions(self, day: Column) -> Iterator[Column]:
+    def include(self, day: Column) -> Column:
+        included = F.lit(True)
         if self.first is not None:
-            yield F.year(day) >= self.first - self.lag
+            included &= F.year(day) >= self.first - self.lag
         if self.step is not None:
-            yield (F.year(day) + self.lag) % self.step == 0
+            included &= (F.year(day) + self.lag) % self.step == 0
         if self.leap is not None:
-            yield in_leap_year(day) == self.leap
+            included &= in_leap_year(day) == self.leap
+        return included
 
 
 def _signature[Number: (int, Column)](month: Number, day: Number, weekday: Number) -> Number:
@@ -136,49 +138,55 @@ def _dates_in(year: int, rule: HolidayRule, keep_fridays: bool) -> list[dt.date]
     return [day + dt.timedelta(OBSERVED_MOVES.get(_weekday(day), 0)) for day in kept]
 
 
-def _signatures(rule: HolidayRule, keep_fridays: bool) -> Iterator[tuple[int, _Years]]:
-    seen_in = defaultdict(set)
-    for year in _YEARS_OF_EVERY_SHAPE:
-        for day in _dates_in(year, rule, keep_fridays):
-            lag = year - day.year if rule.first_year or rule.year_step else 0
-            seen_in[_signature(day.month, day.day, _weekday(day)), lag].add(calendar.isleap(day.year))
-    for (signature, lag), leap in seen_in.items():
-        yield signature, _Years(rule.first_year, rule.year_step, lag, leap.pop() if len(leap) == 1 else None)
+def _positions(rules: Iterable[HolidayRule], keep_fridays: bool) -> dict[_Years, dict[int, int]]:
+    """For each set of years, the signatures of its holidays with the position of the last rule for each."""
+    positions = defaultdict(dict)
+    for position, rule in enumerate(rules):
+        seen_in = defaultdict(set)
+        for year in _YEARS_OF_EVERY_SHAPE:
+            for day in _dates_in(year, rule, keep_fridays):
+                lag = year - day.year if rule.first_year or rule.year_step else 0
+                seen_in[_signature(day.month, day.day, _weekday(day)), lag].add(calendar.isleap(day.year))
+        for (signature, lag), leap in seen_in.items():
+            years = _Years(rule.first_year, rule.year_step, lag, leap.pop() if len(leap) == 1 else None)
+            positions[years][signature] = position
+    return positions
 
 
-def falls_on(day: Column, rule_lists: Iterable[Iterable[HolidayRule]], keep_fridays: bool = True) -> Iterator[Column]:
-    """For each list of rules, whether any of them falls on the date.
+def _signature_of(day: Column) -> Column:
+    return _signature(F.month(day), F.dayofmonth(day), F.dayofweek(day))
+
+
+def falls_on(day: Column, rules: Iterable[HolidayRule], keep_fridays: bool = True) -> Column:
+    """Whether any of the rules falls on the date.
 
     Without ``keep_fridays``, an observed holiday whose own date is a Friday is lost, as in parity mode.
     """
-    signature = _signature(F.month(day), F.dayofmonth(day), F.dayofweek(day))
-    for rules in rule_lists:
-        by_years = defaultdict(list)
-        for rule in rules:
-            for value, years in _signatures(rule, keep_fridays):
-                by_years[years].append(value)
-        tests = [
-            reduce(operator.and_, years.conditions(day), signature.isin(values)) for years, values in by_years.items()
-        ]
-        yield reduce(operator.or_, tests) if tests else F.when(day.isNotNull(), False)
+    signature = _signature_of(day)
+    tests = [signature.isin(*found) & years.include(day) for years, found in _positions(rules, keep_fridays).items()]
+    return reduce(operator.or_, tests) if tests else F.when(day.isNotNull(), False)
+
+
+def _last_name(day: Column, rules: Sequence[HolidayRule], keep_fridays: bool) -> Column:
+    signature, matches = _signature_of(day), [F.lit(-1)]
+    for years, found in _positions(rules, keep_fridays).items():
+        table = F.expr(f"map({', '.join(f'{key}, {position}' for key, position in found.items())})")
+        matches.append(F.when(years.include(day), F.try_element_at(table, signature)))
+    return F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), F.array_max(F.array(*matches)))
 
 
 def holiday_columns(
     day: Column, rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS, keep_fridays: bool = True
 ) -> dict[str, Column]:
     """The holiday flags and name. Any match sets a flag, and the last one names the day."""
-    own = [rule for rule in rules if rule.is_org]
-    is_org_holiday, *matches = falls_on(day, [own, *([rule] for rule in rules)], keep_fridays)
-    positions = (F.when(found, position) for position, found in enumerate(matches))
-    last_match = F.array_max(F.array(F.when(day.isNotNull(), -1), *positions))
+    is_holiday = falls_on(day, rules, keep_fridays)
     return {
-        "is_holiday": last_match >= 0,
-        "is_org_holiday": is_org_holiday,
-        "holiday_name": F.get(F.lit([rule.name for rule in rules]).cast("array<string>"), last_match),
+        "is_holiday": is_holiday,
+        "is_org_holiday": falls_on(day, [rule for rule in rules if rule.is_org], keep_fridays),
+        "holiday_name": F.when(is_holiday, _last_name(day, rules, keep_fridays)),
     }
 
 
 def is_business_day(day: Column, rules: Sequence[HolidayRule] = BUILT_IN_HOLIDAYS, keep_fridays: bool = True) -> Column:
     """True on Monday-to-Friday dates that no rule closes."""
-    (closed,) = falls_on(day, [[rule for rule in rules if rule.closes]], keep_fridays)
-    return is_weekday(day) & ~closed
+    return is_weekday(day) & ~falls_on(day, [rule for rule in rules if rule.closes], keep_fridays)

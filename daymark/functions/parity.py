@@ -1,6 +1,6 @@
 """Parity mode: the quirks of legacy warehouse calendars, for reproducing reports built on them.
 
-Every difference from the corrected calendar is defined in this module.
+Every difference from the corrected calendar is defined here. ``start`` and ``end`` are the calendar's range.
 """
 
 from collections.abc import Sequence
@@ -8,44 +8,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daymark.functions import attributes, dates, seasons
-from daymark.functions.holidays import HolidayRule, holiday_columns, is_business_day
+from daymark.functions import attributes, dates, holidays, seasons
+from daymark.functions.holidays import HolidayRule
 
 
-def parity_columns(
-    day: Column, start: Column, end: Column, clock: Column, rules: Sequence[HolidayRule]
-) -> dict[str, Column]:
-    """The columns that a legacy calendar from ``start`` to ``end`` fills differently.
-
-    * An observed holiday that lands on a Friday is missed, and the day stays open.
-    * The year-quarter label is the clock's, on every row.
-    * The neighbouring business days ignore holidays, stay inside the month and the range, and are null
-      on weekends.
-    * A season counts only if the range holds its year's January 1 and Thanksgiving. It has no name.
-    * Five flags are true or null, never false.
-    """
-    holidays = holiday_columns(day, rules, keep_fridays=False)
-    current = attributes.clock_columns(day, clock)
-    year = seasons.season_year(day)
-    season_known = (dates.new_year(year) >= start) & (seasons.season_start(year) <= end)
+def _flags_true_or_null(columns: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.when(column, True) if name.startswith("is_") else column for name, column in columns.items()}
+
+
+def label_columns(day: Column, clock: Column) -> dict[str, Column]:
+    """The year-quarter label is the clock's, on every row."""
+    return {"year_quarter_label": F.when(day.isNotNull(), attributes.year_quarter_label(dates.date_of(clock)))}
+
+
+def clock_columns(day: Column, clock: Column) -> dict[str, Column]:
+    """The today and this-year flags are true or null, never false."""
+    return _flags_true_or_null(attributes.clock_columns(day, clock))
+
+
+def holiday_columns(day: Column, rules: Sequence[HolidayRule]) -> dict[str, Column]:
+    """An observed holiday whose own date is a Friday is missed, and the flags are true or null."""
+    return _flags_true_or_null(holidays.holiday_columns(day, rules, keep_fridays=False))
+
+
+def is_business_day(day: Column, rules: Sequence[HolidayRule]) -> Column:
+    """A missed holiday stays open."""
+    return holidays.is_business_day(day, rules, keep_fridays=False)
+
+
+def neighbor_columns(day: Column, start: Column, end: Column) -> dict[str, Column]:
+    """The neighbours are the adjacent weekdays within the month and the range, closed or not. Weekends have none."""
     earliest, latest = F.greatest(start, F.trunc(day, "month")), F.least(end, F.last_day(day))
+    adjacent = {"previous_business_day": dates.previous_weekday(day), "next_business_day": dates.next_weekday(day)}
+    on_weekday = dates.is_weekday(day)
+    return {name: F.when(on_weekday & date.between(earliest, latest), date) for name, date in adjacent.items()}
 
-    def neighbor(candidate: Column) -> Column:
-        return F.when(dates.is_weekday(day) & candidate.between(earliest, latest), candidate)
 
-    flags = {
-        "is_current_date": current["is_current_date"],
-        "is_current_year": current["is_current_year"],
-        "is_holiday": holidays["is_holiday"],
-        "is_org_holiday": holidays["is_org_holiday"],
-        "is_holiday_season": seasons.in_season(day) & season_known,
-    }
+def knows_season(year: Column, start: Column, end: Column) -> Column:
+    """A season exists only if the range holds both its Thanksgiving and January 1 of that same year."""
+    return (dates.new_year(year) >= start) & (seasons.season_start(year) <= end)
+
+
+def season_columns(day: Column, start: Column, end: Column) -> dict[str, Column]:
+    """The season flag is true or null, and the season has no name."""
+    flagged = seasons.in_season(day) & knows_season(seasons.season_year(day), start, end)
+    return _flags_true_or_null({"is_holiday_season": flagged, "holiday_season_name": F.lit(None).cast("string")})
+
+
+def all_columns(
+    day: Column, start: Column, end: Column, clock: Column, rules: Sequence[HolidayRule]
+) -> dict[str, Column]:
+    """Every column that a legacy calendar fills in its own way."""
     return {
-        **{name: F.when(flag, True) for name, flag in flags.items()},
-        "year_quarter_label": F.when(day.isNotNull(), attributes.year_quarter_label(dates.date_of(clock))),
-        "holiday_name": holidays["holiday_name"],
-        "is_business_day": is_business_day(day, rules, keep_fridays=False),
-        "previous_business_day": neighbor(dates.previous_weekday(day)),
-        "next_business_day": neighbor(dates.next_weekday(day)),
-        "holiday_season_name": F.lit(None).cast("string"),
+        **label_columns(day, clock),
+        **clock_columns(day, clock),
+        **holiday_columns(day, rules),
+        "is_business_day": is_business_day(day, rules),
+        **neighbor_columns(day, start, end),
+        **season_columns(day, start, end),
     }

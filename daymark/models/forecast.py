@@ -34,15 +34,15 @@ def _fit_and_predict(days: pa.Table) -> pa.Table:
 
     past = years_ahead <= 0
     features, counts = design[past], days["posting_count"].to_numpy()[past]
-    # A one-off spike says nothing about the calendar, so it counts as no more than a very busy day.
-    counts = np.minimum(counts, _SPIKE_FACTOR * (np.quantile(counts, 0.99) + 1))
-    recency = 0.5 ** (-years_ahead[past] / _HALF_LIFE_YEARS)
-    base_rate = np.average(counts, weights=recency)
+    # A one-off spike says nothing about the calendar, so its day is treated as unobserved.
+    ordinary = counts <= _SPIKE_FACTOR * (np.quantile(counts, 0.99) + 1)
+    weights = ordinary * 0.5 ** (-years_ahead[past] / _HALF_LIFE_YEARS)
+    base_rate = np.average(counts, weights=weights)
     effects = np.zeros(design.shape[1])
     for _ in range(_MOST_STEPS):
         rate = base_rate * np.exp(features @ effects)
-        slope = features.T @ (recency * (counts - rate)) - penalty * effects
-        step = np.linalg.solve((features.T * (recency * rate)) @ features + np.diag(penalty), slope)
+        slope = features.T @ (weights * (counts - rate)) - penalty * effects
+        step = np.linalg.solve((features.T * (weights * rate)) @ features + np.diag(penalty), slope)
         largest = np.abs(step).max()
         effects += step / max(largest, 1.0)
         if largest < 1e-9:

@@ -6,20 +6,13 @@ in every new column. New names take the optional ``prefix``, and a clash with an
 
 from pyspark.sql import Column, DataFrame
 
-from daymark.functions import attributes, dates, holidays, seasons
+from daymark.functions import attributes, dates, holidays, parity, seasons
 from daymark.functions.attributes import columns_of
 from daymark.functions.dates import date_of
-from daymark.functions.parity import parity_columns
 from daymark.operators.columns import append_columns
 from daymark.spec import STANDARD, CalendarSpec
 
 
-def _in_mode(columns: dict[str, Column], day: Column, spec: CalendarSpec, clock: Column) -> dict[str, Column]:
-    """The columns as given, or in their legacy form if the spec asks for parity."""
-    legacy = parity_columns(day, *spec.bounds(), clock, spec.holidays) if spec.parity else {}
-    return {name: legacy.get(name, column) for name, column in columns.items()}
-
-
 def with_date_keys(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
     """Add ``date_key``, ``calendar_date``, ``date_ts`` and ``date_number``.
 
@@ -39,7 +32,8 @@ def with_date_parts(df: DataFrame, col: str | Column, prefix: str = "") -> DataF
 def with_date_labels(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add English labels for the day, month, quarter and year."""
     day = date_of(col)
-    return append_columns(df, _in_mode(columns_of(attributes.LABELS, day), day, spec, spec.clock()), prefix)
+    legacy = parity.label_columns(day, spec.clock()) if spec.parity else {}
+    return append_columns(df, {**columns_of(attributes.LABELS, day), **legacy}, prefix)
 
 
 def with_week_numbers(df: DataFrame, col: str | Column, prefix: str = "") -> DataFrame:
@@ -69,27 +63,28 @@ def with_fiscal_periods(df: DataFrame, col: str | Column, prefix: str = "") -> D
 
 def with_current_flags(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_current_date``, ``is_current_year`` and ``loaded_at`` from the spec's clock."""
-    day, clock = date_of(col), spec.clock()
-    return append_columns(df, _in_mode(attributes.clock_columns(day, clock), day, spec, clock), prefix)
+    mode = parity if spec.parity else attributes
+    return append_columns(df, mode.clock_columns(date_of(col), spec.clock()), prefix)
 
 
 def with_holidays(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_holiday``, ``is_org_holiday`` and ``holiday_name`` from the spec's rules, in any year."""
-    day = date_of(col)
-    return append_columns(df, _in_mode(holidays.holiday_columns(day, spec.holidays), day, spec, spec.clock()), prefix)
+    mode = parity if spec.parity else holidays
+    return append_columns(df, mode.holiday_columns(date_of(col), spec.holidays), prefix)
 
 
 def with_business_flags(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_weekday`` and ``is_business_day``, a weekday that no rule closes, in any year."""
-    day = date_of(col)
-    flags = {"is_weekday": dates.is_weekday(day), "is_business_day": holidays.is_business_day(day, spec.holidays)}
-    return append_columns(df, _in_mode(flags, day, spec, spec.clock()), prefix)
+    day, mode = date_of(col), parity if spec.parity else holidays
+    flags = {"is_weekday": dates.is_weekday(day), "is_business_day": mode.is_business_day(day, spec.holidays)}
+    return append_columns(df, flags, prefix)
 
 
 def with_holiday_season(df: DataFrame, col: str | Column, spec: CalendarSpec = STANDARD, prefix: str = "") -> DataFrame:
     """Add ``is_holiday_season`` and ``holiday_season_name``; both are null outside the spec's range."""
     day = spec.date_within(col)
-    return append_columns(df, _in_mode(seasons.season_columns(day), day, spec, spec.clock()), prefix)
+    columns = parity.season_columns(day, *spec.bounds()) if spec.parity else seasons.season_columns(day)
+    return append_columns(df, columns, prefix)
 
 
 def with_boundaries_crossed(df: DataFrame, start: str | Column, end: str | Column, prefix: str = "") -> DataFrame:

@@ -9,8 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymark.functions import dates, holidays
-from daymark.functions.parity import parity_columns
+from daymark.functions import dates, holidays, parity
 from daymark.operators.columns import append_columns, require_free
 from daymark.operators.joins import join_sized
 from daymark.spec import STANDARD, CalendarSpec
@@ -82,8 +81,7 @@ def with_business_neighbors(
     """Add the nearest business days strictly before and after the date; null outside the spec's range."""
     day = spec.date_within(col)
     if spec.parity:
-        legacy = parity_columns(day, *spec.bounds(), spec.clock(), rules=())
-        return append_columns(df, {name: legacy[name] for name in NEIGHBORS}, prefix)
+        return append_columns(df, parity.neighbor_columns(day, *spec.bounds()), prefix)
     return BusinessDays(df.sparkSession, spec).attach(df, day, **{prefix + name: name for name in NEIGHBORS})
 
 

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions import attributes, holidays, seasons
+from daymark.functions import attributes, holidays, parity, seasons
 from daymark.functions.dates import date_of, is_weekday
-from daymark.functions.parity import parity_columns
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.columns import require_free
 from daymark.operators.joins import join_lookup, join_sized
@@ -34,7 +33,7 @@ def build_calendar(
     day, clock = F.col("calendar_date"), spec.clock()
     if spec.parity:
         days = date_spine(spark, spec.start, spec.end)
-        by_rules = parity_columns(day, *spec.bounds(), clock, spec.holidays)
+        by_rules = parity.all_columns(day, *spec.bounds(), clock, spec.holidays)
     else:
         days = BusinessDays(spark, spec).days.where(spec.covers(day))
         by_rules = holidays.holiday_columns(day, spec.holidays)

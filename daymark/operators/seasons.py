@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import new_year
+from daymark.functions.parity import knows_season
 from daymark.functions.seasons import season_end, season_start, season_year
 from daymark.spec import STANDARD, CalendarSpec
 
@@ -28,5 +28,5 @@ def holiday_seasons(spark: SparkSession, spec: CalendarSpec = STANDARD) -> DataF
     """The seasons of one calendar. In parity mode a season also needs its year's January 1 in the range."""
     seasons = seasons_in_ranges(spark.range(1).select(*spec.bounds()).toDF("start_date", "end_date"))
     if spec.parity:
-        seasons = seasons.where(new_year(F.col("season_year")) >= F.col("start_date"))
+        seasons = seasons.where(knows_season(F.col("season_year"), *spec.bounds()))
     return seasons.select("season_year", "season_start", "season_end")

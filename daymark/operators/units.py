@@ -10,9 +10,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions import dates
+from daymark.functions import dates, parity
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS
-from daymark.functions.parity import parity_columns
 from daymark.operators.dimension import rule_free_columns
 from daymark.operators.joins import join_measured, measure_bytes, spread
 from daymark.operators.rules import rule_dates, valid_rules, with_shared_rules
@@ -142,7 +141,7 @@ def build_unit_calendars(calendars: DataFrame, rules: DataFrame | None = None) -
 
 def legacy_day_columns() -> dict[str, Column]:
     """The columns that parity mode fills differently, for daily rows that carry their calendar's parameters."""
-    return parity_columns(*map(F.col, ("calendar_date", "start_date", "end_date", "as_of")), BUILT_IN_HOLIDAYS)
+    return parity.all_columns(*map(F.col, ("calendar_date", "start_date", "end_date", "as_of")), BUILT_IN_HOLIDAYS)
 
 
 def build_legacy_calendars(calendars: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.bits import bit
+from daymark.operators.joins import task_count
 from daymark.reports.postings import once
 from daymark.sources.store import StoredTable
 
@@ -37,7 +38,7 @@ class SeenPostings:
         known = self.table.read(self.table.partitions_of(batch.select(block)) if self.table.exists else [])
         already = F.coalesce("bits", F.lit(0)).bitwiseAND(own_bit) != 0
         located = once(batch, *columns).select("*", block).join(known.hint("merge"), "block", "left")
-        fresh = located.where(~already).drop("block", "bits").persist()
+        fresh = located.where(~already).drop("block", "bits").coalesce(task_count(batch.sparkSession)).persist()
         try:
             yield fresh
             self.table.merge(fresh.select(block, own_bit.alias("bits")), _unite, number)

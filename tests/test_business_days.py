@@ -16,6 +16,8 @@ from daymark import (
     with_business_neighbors,
     with_days_between,
 )
+from daymark.operators.settlement import with_joint_settlement
+from daymark.sources.tables import SCHEMAS
 from tests import naive
 from tests.comparison import rows_of
 
@@ -58,6 +60,19 @@ def test_shifting_stops_a_year_beyond_the_range(spark):
     assert rows_of(shifted, "shifted_date") == [(naive.shift(day("2100-12-31"), 200),), (None,), (None,), (None,)]
 
 
+@pytest.mark.parametrize("business_days", [1, 5])
+def test_joint_settlement_skips_both_parties_closures(spark, business_days):
+    winter_break = [(n, 1, 1, "Break", "fixed", 12, n, None, None, None, None, True, None) for n in range(20, 32)]
+    january_mondays = (99, 2, 1, "Mondays", "weekday_in_range", 1, 1, 31, 2, None, None, True, None)
+    rules = spark.createDataFrame([*winter_break, january_mondays], SCHEMAS["holiday_rules"])
+    either = (*WINTER_BREAK, HolidayRule("Mondays", "weekday_in_range", 1, 1, 31, 2, closes=True))
+    first, last = day("2023-06-01"), day("2025-06-01")
+    facts = date_spine(spark, first, last).selectExpr("*", "1L AS calendar_id", "2L AS counter_calendar_id")
+    settled = with_joint_settlement(facts, "calendar_date", rules, business_days)
+    expected = [(date, naive.shift(date, business_days, either)) for date in naive.days_between(first, last)]
+    assert rows_of(settled, "calendar_date", "settlement_date") == expected
+
+
 @given(st.dates(day("1600-01-01"), day("9000-01-01")), st.integers(0, 800))
 @few_examples
 def test_a_spine_has_no_gap_or_repeat(spark, start, length):

@@ -1,6 +1,7 @@
 """Holiday rules mean the same as predicates on dates and as rows of a table."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from hypothesis import example, given, settings
@@ -51,10 +52,14 @@ def test_both_forms_match_a_day_by_day_reading(spark, chosen):
     dates = naive.days_between(SPAN.start, SPAN.end)
     expected = [(position, day) for position, rule in enumerate(chosen) for day in dates if naive.falls_on(rule, day)]
 
-    tests = F.posexplode(F.array(*falls_on(F.col("calendar_date"), [[rule] for rule in chosen])))
+    tests = F.posexplode(F.array(*(falls_on(F.col("calendar_date"), [rule]) for rule in chosen)))
     tested = date_spine(spark, SPAN.start, SPAN.end).select("calendar_date", tests).where("col")
     assert rows_of(tested, "pos", "calendar_date") == expected
 
+    numbered = replace(SPAN, holidays=tuple(replace(rule, name=str(position)) for position, rule in enumerate(chosen)))
+    named = build_calendar(spark, numbered, ["calendar_date", "holiday_name"]).dropna()
+    assert dict(rows_of(named)) == {day: str(position) for position, day in expected}
+
     generated = rule_dates(with_shared_rules(spark.range(1), chosen), *SPAN.bounds())
     assert rows_of(generated, "precedence.rule_order", "calendar_date") == expected
 

@@ -19,6 +19,7 @@ from tests.awkward import write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 CUT_OFF = dt.date(2025, 1, 1)
+FORECAST_SPANS = dt.date(2020, 1, 1), dt.date(2024, 12, 31), dt.date(2025, 12, 31)
 
 
 @pytest.fixture
@@ -96,12 +97,24 @@ def test_the_forecast_beats_weekday_means_on_the_held_out_year(spark, sample_dir
 
 def test_later_postings_never_change_the_forecast(spark, awkward_dir):
     everything = read_table(spark, str(awkward_dir), "postings")
-    spans = dt.date(2020, 1, 1), dt.date(2024, 12, 31), dt.date(2025, 12, 31)
-    history_only = forecast_volume(everything.where(F.year("posted_at") < 2025), *spans).drop("actual").toArrow()
-    assert_same_rows(forecast_volume(everything, *spans).drop("actual"), history_only)
+    history = everything.where(F.year("posted_at") < 2025)
+    history_only = forecast_volume(history, *FORECAST_SPANS).drop("actual").toArrow()
+    assert_same_rows(forecast_volume(everything, *FORECAST_SPANS).drop("actual"), history_only)
     assert all(0 <= value < 100 for value in history_only["forecast"].to_pylist())
 
 
+def test_one_huge_day_barely_moves_the_forecast(spark, sample_dir):
+    usual = read_table(spark, sample_dir, "postings").where("category = 'fees'")
+    spike = spark.range(-20_000, 0).selectExpr(
+        "id AS posting_id", "'fees' AS category", "TIMESTAMP_NTZ '2024-11-05 10:00:00' AS posted_at"
+    )
+    calm, disturbed = (
+        forecast_volume(history, *FORECAST_SPANS).agg(F.sum("forecast")).first()[0]
+        for history in (usual, usual.unionByName(spike, allowMissingColumns=True))
+    )
+    assert disturbed == pytest.approx(calm, rel=0.05)
+
+
 def test_ticket_outcomes_are_counted_in_business_days(spark, any_dir):
     outcomes = f"""WITH {STANDARD_CALENDAR}
         SELECT ticket_id, if(closed_at IS NULL, NULL, count(d) > allowed_days) AS missed

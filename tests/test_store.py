@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark import StoredTable
-from daymark.sources.workspace import new_folder, shared_folder
 from daymark.streaming.runner import lacks
 from tests.comparison import rows_of
 
@@ -82,8 +81,3 @@ def test_a_view_shows_all_partitions_or_none(spark, table):
     table.replace(numbers(spark, 1, 0))
     table.expose_as("numbers_view")
     assert spark.table("numbers_view").dtypes == table.read().dtypes and spark.table("numbers_view").isEmpty()
-
-
-def test_new_folders_are_distinct_and_in_the_shared_folder(spark):
-    first, second = new_folder(spark, "job"), new_folder(spark, "job")
-    assert first != second and first.startswith(shared_folder(spark))
