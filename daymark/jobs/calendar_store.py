@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 # About 3.6 million rows for each writing task.
 _CALENDAR_YEARS_PER_TASK = 10_000
+_MOST_TASKS = 200_000
 # A table written by this many tasks is partitioned by single years; a smaller one by several.
 _TASKS_FOR_YEARLY_PARTITIONS = 128
 
@@ -30,7 +31,7 @@ def _checked_rows(calendars: DataFrame, rules: DataFrame) -> tuple[DataFrame, st
     """The calendars' rows, checked and laid out by year for writing, and a partitioning that suits their size."""
     years = checkpoint(units.calendar_years(calendars, rules))
     cores = years.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(years.count() / _CALENDAR_YEARS_PER_TASK))
+    tasks = min(max(cores, math.ceil(years.count() / _CALENDAR_YEARS_PER_TASK)), _MOST_TASKS)
     rows = units.with_all_columns(units.unit_days(years.repartitionByRange(tasks, "calendar_year", "calendar_id")))
     require_valid(rows, per=["calendar_id"])
     return rows, f"year(calendar_date) div {math.ceil(_TASKS_FOR_YEARLY_PARTITIONS / tasks)}"

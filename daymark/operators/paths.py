@@ -2,9 +2,11 @@
 
 Following one link per Spark job would take as many jobs as the longest chain has links. Instead the tasks
 are cut into blocks of bounded size that keep plans together, and each block follows all its inner links at
-once. Only links between blocks take a further pass, on the tasks still waiting, which are cut afresh.
+once. Only links between blocks take a further pass, on the tasks still waiting, which are cut afresh. If
+plans and ids turn out to say little about the links, the tasks are put in the order of their chains.
 """
 
+import itertools
 from functools import reduce
 
 import numpy as np
@@ -15,13 +17,17 @@ from pyspark.sql import functions as F
 
 from daymark.operators.joins import join_measured, row_bytes, spread, task_count
 from daymark.operators.shipping import runs_on_executors
-from daymark.sources.workspace import checkpoint
+from daymark.sources.workspace import checkpoint, write_and_reread
 
 TASKS_PER_BLOCK = 20_000
 # A task with more unsettled links than this waits for a later pass, which bounds a block's links too.
 INNER_LINKS_PER_TASK = 256
 
-_TASK_COLUMNS = ("task_id", "plan_id", "duration", "start", "depth")
+_PASSES_BETWEEN_REORDERINGS = 8
+
+# Blocks are cut from the tasks in this order, which begins as that of plans and ids.
+_ORDER = ("chain", "step")
+_TASK_COLUMNS = ("task_id", "plan_id", "duration", "start", "depth", *_ORDER)
 _SETTLED_SCHEMA = ", ".join(f"{name} bigint" for name in _TASK_COLUMNS) + ", deferred boolean, settled boolean"
 
 
@@ -45,19 +51,36 @@ def _settle_block(block: pa.Table) -> pa.Table:
         np.maximum.at(depth, after, depth[before] + 1)
         np.subtract.at(open_waits, after, 1)
         level = np.unique(after[open_waits[after] == 0])
-    unchanged = {name: block[name] for name in ("task_id", "plan_id", "duration", "deferred")}
+    unchanged = {name: block[name] for name in ("task_id", "plan_id", "duration", "deferred", *_ORDER)}
     return pa.table({**unchanged, "start": start, "depth": depth, "settled": open_waits == 0})
 
 
 def _in_blocks(pending: DataFrame, count: int, tasks_per_block: int) -> DataFrame:
-    """Add ``block``, numbering runs of at most ``tasks_per_block`` tasks in the order of their plans."""
-    order = ("plan_id", "task_id")
+    """Add ``block``, numbering runs of at most ``tasks_per_block`` tasks."""
     partitions = min(count // tasks_per_block + 1, task_count(pending.sparkSession))
-    in_order = pending.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    in_order = pending.repartitionByRange(partitions, *_ORDER).sortWithinPartitions(*_ORDER)
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(tasks_per_block))
     return checkpoint(in_order.withColumn("block", block))
 
 
+def _in_chain_order(pending: DataFrame, count: int, links: DataFrame) -> DataFrame:
+    """Follow one link back from each task to the head of its ``chain``, and count the links as its ``step``.
+
+    Every join doubles the distance covered, so their number grows only with the logarithm of the tasks'.
+    """
+    size = count * row_bytes(pending.schema)
+    live = join_measured(links, pending.selectExpr("task_id AS needs_task_id"), ["needs_task_id"], size, "inner")
+    one_link = live.groupBy("task_id").agg(F.min("needs_task_id").alias("previous"))
+    hops = pending.join(one_link.hint("merge"), "task_id", "left").selectExpr(
+        "task_id", "coalesce(previous, task_id) AS chain", "IF(previous IS NULL, 0L, 1L) AS step"
+    )
+    for _ in range(count.bit_length()):
+        hops = write_and_reread(hops, "task-chains")
+        onward = join_measured(hops, hops.toDF("chain", "further", "more"), ["chain"], size)
+        hops = onward.selectExpr("task_id", "further AS chain", "step + more AS step")
+    return checkpoint(pending.drop(*_ORDER).join(hops.hint("merge"), "task_id"))
+
+
 def _waits(placed: DataFrame, just_settled: DataFrame, links: DataFrame, task_bytes: int) -> DataFrame:
     """For each pending task with links: what it needs in its block, whether it is deferred, and its new floor."""
     needed = placed.unionByName(just_settled, allowMissingColumns=True).selectExpr(
@@ -83,7 +106,8 @@ def _settle(placed: DataFrame, waits: DataFrame) -> DataFrame:
         "deferred": F.coalesce("deferred", F.lit(False)),
     }
     blocks = placed.join(waits.hint("merge"), "task_id", "left").withColumns(raised).drop("free", "deeper")
-    return checkpoint(spread(blocks, "block").groupBy("block").applyInArrow(_settle_block, _SETTLED_SCHEMA))
+    outcome = spread(blocks, "block").groupBy("block").applyInArrow(_settle_block, _SETTLED_SCHEMA)
+    return write_and_reread(outcome, "settled-tasks")
 
 
 def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = TASKS_PER_BLOCK) -> DataFrame:
@@ -93,15 +117,18 @@ def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = T
     ``task_id`` and ``needs_task_id``. Links that name an unknown task are ignored. The result adds ``depth``,
     the links in the longest chain before the task, and leaves out the tasks on or behind a cycle.
     """
-    pending = tasks.withColumn("depth", F.lit(0)).select(*(F.col(name).cast("bigint") for name in _TASK_COLUMNS))
+    pending = tasks.withColumns({"depth": F.lit(0), "chain": F.col("plan_id"), "step": F.col("task_id")})
+    pending = pending.select(*(F.col(name).cast("bigint") for name in _TASK_COLUMNS))
     settled, settled_count, pending_count = [pending.limit(0)], 0, pending.count()
-    while True:
+    for number in itertools.count(1):
         placed = _in_blocks(pending, pending_count, tasks_per_block)
         task_bytes = (settled_count + pending_count) * row_bytes(placed.schema)
         outcome = _settle(placed, _waits(placed, settled[-1], links, task_bytes))
         settled.append(outcome.where("settled").select(*_TASK_COLUMNS))
-        pending = outcome.where("NOT settled").select(*_TASK_COLUMNS)
         settled_count, deferred_count = outcome.agg(F.count_if("settled"), F.count_if("deferred")).first()
-        pending_count -= settled_count
         if not (settled_count and deferred_count):
-            return reduce(DataFrame.union, settled[1:])
+            break
+        pending, pending_count = outcome.where("NOT settled").select(*_TASK_COLUMNS), pending_count - settled_count
+        if number % _PASSES_BETWEEN_REORDERINGS == 0 and deferred_count > settled_count:
+            pending = _in_chain_order(pending, pending_count, links)
+    return reduce(DataFrame.union, settled[1:]).drop(*_ORDER)

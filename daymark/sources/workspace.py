@@ -30,3 +30,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, for loops.
+
+    A checkpoint inherits the planner's size estimate, which each join multiplies. Over many iterations that
+    number grows so long that planning stalls. A written table starts again from its true size.
+    """
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,14 @@ def test_a_chain_longer_than_a_block(spark):
     assert result.where("depth = task_id AND start = 2 * task_id").count() == 30_000
 
 
+def test_a_long_chain_that_jumps_between_plans_and_ids(spark):
+    order = random.Random(3).sample(range(3000), k=3000)
+    tasks = spark.range(3000).selectExpr("id AS task_id", "id % 50 AS plan_id", "1 AS duration", "0 AS start")
+    links = spark.createDataFrame(pa.table({"task_id": order[1:], "needs_task_id": order[:-1]}))
+    result = earliest_starts(tasks, links, tasks_per_block=1200)
+    assert rows_of(result, "depth", "task_id") == list(enumerate(order))
+
+
 def test_tasks_with_more_links_than_a_block_takes_at_once(spark):
     tasks = spark.range(600).selectExpr("id AS task_id", "1 AS plan_id", "1 AS duration", "0 AS start")
     to_all_earlier = tasks.select("task_id", F.explode(F.sequence(F.lit(-1), F.col("task_id") - 1)))
