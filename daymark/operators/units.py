@@ -43,18 +43,26 @@ def usable_calendars(calendars: DataFrame) -> DataFrame:
     return usable.withColumn("as_of", F.coalesce("as_of", dates.clock_literal(DEFAULT_CLOCK))).select(*_PARAMETERS)
 
 
-def unit_holidays(calendars: DataFrame, rules: DataFrame | None, margin_days: int = 0) -> DataFrame:
-    """One row per usable calendar and holiday date in its range, or at most ``margin_days`` outside it.
+def rule_matches(calendars: DataFrame, rules: DataFrame | None, margin_days: int = 0) -> DataFrame:
+    """Each usable calendar's built-in and valid own rules, once for every date that they match.
 
-    The built-in rules apply first, then the calendar's own valid ones by ``rule_order`` (null first) and
-    ``rule_id``. The last match names the day, and any match can close it or flag it.
+    The dates lie in the calendar's range or at most ``margin_days`` outside it.
     """
     ranges = usable_calendars(calendars)
     applicable = with_shared_rules(spread(ranges, "calendar_id"), BUILT_IN_HOLIDAYS)
     if rules is not None:
         own = join_measured(valid_rules(rules), ranges, ["calendar_id"], measure_bytes(ranges), "inner")
         applicable = applicable.unionByName(spread(own, "precedence"))
-    matches = rule_dates(applicable, F.date_sub("start_date", margin_days), F.date_add("end_date", margin_days))
+    return rule_dates(applicable, F.date_sub("start_date", margin_days), F.date_add("end_date", margin_days))
+
+
+def unit_holidays(calendars: DataFrame, rules: DataFrame | None, margin_days: int = 0) -> DataFrame:
+    """One row per calendar and date of :func:`rule_matches`.
+
+    The built-in rules apply first, then the calendar's own by ``rule_order`` (null first) and ``rule_id``.
+    The last match names the day, and any match can close it or flag it.
+    """
+    matches = rule_matches(calendars, rules, margin_days)
     return matches.groupBy("calendar_date", *_PARAMETERS).agg(
         F.max_by("holiday_name", "precedence").alias("holiday_name"),
         F.bool_or("closes").alias("closes"),

@@ -14,7 +14,8 @@ from daymark.operators.rules import audit_rules, refused_rules
 from daymark.operators.seasons import seasons_in_ranges
 from daymark.operators.spine import expand_ranges
 from daymark.plans.defaults import REPORTING_CLOCK
-from daymark.reports.calendars import long_closures, month_profiles, parity_differences
+from daymark.reports.calendars import long_closures, month_profiles, rule_effects
+from daymark.reports.migration import parity_differences
 from daymark.sources.store import StoredTable
 from daymark.sources.tables import read_table
 from daymark.sources.workspace import new_folder
@@ -90,6 +91,11 @@ def holiday_rule_audit(spark: SparkSession, data_dir: str, output_dir: str | Non
     return audit_rules(rules).select("rule_id", "calendar_id", "status")
 
 
+def holiday_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each valid holiday rule changes in its calendar, and which rules could be removed."""
+    return rule_effects(*_definitions(spark, data_dir))
+
+
 def rule_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar's holidays under the built-in rules and its own."""
     holidays = units.unit_holidays(*_definitions(spark, data_dir))

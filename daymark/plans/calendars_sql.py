@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in :mod:`daymark.plans.calendars`."""
 
-from daymark.plans.shared_sql import AUDITED_RULES, RULE_MATCHES, calendar_of, legacy_days
+from daymark.plans.shared_sql import AUDITED_RULES, DIFFERING_COLUMN, RULE_MATCHES, calendar_of, legacy_days
 from daymark.schema import CALENDAR_COLUMNS, COLUMN_NAMES
 
 _YEARS_IN_USE = "SELECT unnest(generate_series(year(min(start_date)) - 2, year(max(end_date)) + 2)) FROM usable"
@@ -166,24 +166,32 @@ FROM (SELECT count(*) AS copies FROM edited WHERE date_key IS NOT NULL GROUP BY
 UNION ALL {" UNION ALL ".join(_BREACH_COUNTS)}
 """
 
-
-def _name_if_differing(name: str) -> str:
-    old = f"coalesce(legacy.{name}, false)" if name.startswith("is_") else f"legacy.{name}"
-    return f"if({old} IS DISTINCT FROM days.{name}, '{name}', NULL)"
-
-
-_COMPARED = [name for name in _LEGACY if name not in ("is_current_date", "is_current_year", "loaded_at")]
-
 CALENDAR_PARITY_DIFF = f"""
 WITH {_USABLE}, {legacy_days("FROM usable")}
 SELECT calendar_id, column_name, count(*) AS days_differing, min(d) AS first_date, max(d) AS last_date
-FROM (SELECT calendar_id, d, unnest([{", ".join(map(_name_if_differing, _COMPARED))}]) AS column_name
-      FROM legacy JOIN days USING (d))
+FROM (SELECT calendar_id, d, {DIFFERING_COLUMN} FROM legacy JOIN days USING (d))
 WHERE column_name IS NOT NULL GROUP BY ALL
 """
 
 HOLIDAY_RULE_AUDIT = f"WITH {AUDITED_RULES} SELECT rule_id, calendar_id, status FROM audited"
 
+HOLIDAY_RULE_EFFECTS = f"""
+WITH {_USABLE}, {RULE_MATCHES},
+weighed AS (
+    SELECT rule_id, d,
+        row_number() OVER (same_day ORDER BY rule_order DESC NULLS LAST, rule_id DESC) = 1 AS gives_name,
+        closes AND is_business_day AND count_if(closes) OVER same_day = 1 AS closes_alone,
+        is_org AND NOT is_org_holiday AND count_if(is_org) OVER same_day = 1 AS flags_alone
+    FROM matches JOIN usable USING (calendar_id) JOIN days USING (d) WHERE d BETWEEN start_date AND end_date
+    WINDOW same_day AS (PARTITION BY calendar_id, d)
+)
+SELECT rule_id, calendar_id, count(d) AS days_matched, count(*) FILTER (gives_name) AS days_named,
+    count(*) FILTER (closes_alone) AS days_closed_alone, count(*) FILTER (flags_alone) AS days_flagged_alone,
+    CASE WHEN bool_or(gives_name OR closes_alone OR flags_alone) THEN 'effective'
+         WHEN days_matched > 0 THEN 'redundant' ELSE 'unused' END AS verdict
+FROM audited LEFT JOIN weighed USING (rule_id) WHERE status = 'ok' GROUP BY rule_id, calendar_id
+"""
+
 RULE_HOLIDAYS = f"""
 WITH {_OWN_DAYS}
 SELECT calendar_id, d AS calendar_date, holiday_name, closes, is_org_holiday, rules_matched

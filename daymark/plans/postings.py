@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.plans.defaults import REPORTING
-from daymark.reports import accounts, estimates, fiscal, patterns
+from daymark.reports import accounts, estimates, fiscal, migration, patterns
 from daymark.sources.tables import read_table
 from daymark.spec import CalendarSpec
 
@@ -68,6 +68,11 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.score_days(read_table(spark, data_dir, "postings"))
 
 
+def parity_restatement(spark: SparkSession, data_dir: str, spec: CalendarSpec = REPORTING) -> DataFrame:
+    """The postings and amounts whose calendar columns change on leaving parity mode."""
+    return migration.restated_postings(read_table(spark, data_dir, "postings"), spec)
+
+
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts for every period from days to years."""
     return estimates.active_accounts(read_table(spark, data_dir, "postings"))

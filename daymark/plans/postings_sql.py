@@ -1,6 +1,6 @@
 """DuckDB statements of the exact queries in :mod:`daymark.plans.postings`."""
 
-from daymark.plans.shared_sql import POSTED, RULE_MATCHES, calendar_of
+from daymark.plans.shared_sql import DIFFERING_COLUMN, POSTED, RULE_MATCHES, calendar_of, legacy_days
 
 
 def _total(condition: str = "true") -> str:
@@ -192,3 +192,10 @@ SELECT category, calendar_date, is_business_day, posting_count, typical_count,
     abs(score) > 5 AS is_unusual
 FROM centred
 """
+
+PARITY_RESTATEMENT = f"""
+WITH {POSTED}, {legacy_days("SELECT 1, min(d), max(d), TIMESTAMP '2025-09-15 12:00:00' FROM calendar")},
+changed AS (SELECT d, {DIFFERING_COLUMN} FROM legacy JOIN days USING (d))
+SELECT category, quarter_start, column_name, count(*) AS posting_count, {_total()} AS amount
+FROM posted JOIN changed USING (d) WHERE column_name IS NOT NULL GROUP BY ALL
+"""

@@ -180,6 +180,19 @@ legacy AS (
 )"""
 
 
+def _name_if_differing(name: str) -> str:
+    old = f"coalesce(legacy.{name}, false)" if name.startswith("is_") else f"legacy.{name}"
+    return f"if({old} IS DISTINCT FROM days.{name}, '{name}', NULL)"
+
+
+_COMPARED = """
+    year_quarter_label is_business_day previous_business_day next_business_day is_holiday is_org_holiday
+    holiday_name is_holiday_season holiday_season_name""".split()
+
+# Repeats a joined row of ``legacy`` and ``days`` with the name of each column that differs, or else null.
+DIFFERING_COLUMN = f"unnest([{', '.join(map(_name_if_differing, _COMPARED))}]) AS column_name"
+
+
 def rounded_share(amount: str, part: str, whole: str) -> str:
     """``amount * part / whole`` to the cent, halves away from zero."""
     tenths = f"((abs({amount}) * 1000)::HUGEINT * ({part}) // ({whole}))"

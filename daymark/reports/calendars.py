@@ -1,26 +1,17 @@
 """Reports about the units' calendars themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions import attributes, dates, seasons
+from daymark.functions import dates
 from daymark.functions.bits import bit, highest_bit, lowest_bit
 from daymark.operators import units
-from daymark.operators.joins import join_lookup, spread
+from daymark.operators.joins import spread
+from daymark.operators.rules import valid_rules
 
 # Bit n is set if the nth day after a Monday is a weekday, for six weeks.
 _WEEKDAYS_FROM_MONDAY = sum(0b0011111 << 7 * week for week in range(6))
 
-# The columns in which parity mode can differ by more than null in place of false.
-_PARITY_FLAGS = ("is_business_day", "is_holiday", "is_org_holiday", "is_holiday_season")
-_PARITY_VALUES = (
-    "year_quarter_label",
-    "previous_business_day",
-    "next_business_day",
-    "holiday_name",
-    "holiday_season_name",
-)
-
 
 def month_profiles(calendars: DataFrame, rules: DataFrame) -> DataFrame:
     """Each calendar's days, weekdays, holidays and business days by month, within its range.
@@ -81,64 +72,31 @@ def long_closures(calendars: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _years_with_their_case(calendars: DataFrame) -> DataFrame:
-    """One row per calendar and year, with a ``case`` that holds all that its differences depend on."""
-    year, start, today = F.col("year"), F.col("start_date"), dates.date_of("as_of")
-    this_year, last_year = dates.new_year(year), dates.new_year(year - 1)
-    clock = F.when(F.year(today) == year, F.trunc(today, "quarter")).otherwise(last_year)
-    case = F.struct(
-        F.greatest(start, this_year).alias("start_date"),
-        F.least("end_date", dates.year_end(this_year)).alias("end_date"),
-        clock.cast("timestamp_ntz").alias("as_of"),
-        (start <= last_year).alias("holds_last_season"),
-    )
-    years = F.explode(F.sequence(F.year(start), F.year("end_date")))
-    return units.usable_calendars(calendars).withColumn("year", years).select("calendar_id", case.alias("case"))
-
+def rule_effects(calendars: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each valid rule contributes to its calendar within the range, for pruning rules that do nothing.
 
-def _differences_by_case(cases: DataFrame) -> DataFrame:
-    """Build each case as a calendar of its own, and list its at most nine differing columns."""
-    day, start = F.col("calendar_date"), F.col("start_date")
-    as_calendars = cases.select(F.col("case").alias("calendar_id"), "case.*")
-    corrected = units.unit_days(units.calendar_years(as_calendars, rules=None)).withColumns(
-        {
-            "start_date": F.when(F.col("calendar_id.holds_last_season"), F.add_months(start, -12)).otherwise(start),
-            "year_quarter_label": attributes.year_quarter_label(day),
-            **seasons.season_columns(day),
-        }
-    )
-    legacy = units.legacy_day_columns()
-    differs = {
-        **{name: legacy[name].eqNullSafe(True) != F.col(name) for name in _PARITY_FLAGS},
-        **{name: ~legacy[name].eqNullSafe(F.col(name)) for name in _PARITY_VALUES},
-    }
-    # Days with the same pattern of differences are counted together before the pattern is taken apart.
-    patterns = (
-        corrected.withColumns(differs)
-        .groupBy("calendar_id", *differs)
-        .agg(F.count("*").alias("days_differing"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
-        .withColumn("column_name", F.explode(F.array(*(F.when(F.col(name), name) for name in differs))))
-        .where(F.col("column_name").isNotNull())
-    )
-    by_column = _summed_by_column(patterns)
-    differences = F.collect_list(F.struct(*by_column.columns[1:])).alias("differences")
-    return by_column.groupBy(F.col("calendar_id").alias("case")).agg(differences)
+    Counts the days that it matches, that it names, and that it alone closes or flags as the organisation's.
+    Its ``verdict`` is ``unused`` without any match, ``redundant`` if removing only this rule would change no
+    day, and otherwise ``effective``. Rules are never compared in pairs: each day credits at most three.
+    """
+    matches, rule_id = units.rule_matches(calendars, rules), F.col("precedence.rule_id")
 
+    def only_rule(condition: Column) -> Column:
+        return F.when(F.count_if(condition) == 1, F.max(F.when(condition, rule_id)))
 
-def _summed_by_column(differences: DataFrame) -> DataFrame:
-    return differences.groupBy("calendar_id", "column_name").agg(
-        F.sum("days_differing").alias("days_differing"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+    credited = {
+        "days_named": F.max("precedence")["rule_id"],
+        "days_closed_alone": only_rule(units.closes_a_weekday()),
+        "days_flagged_alone": only_rule(F.col("is_org")),
+    }
+    tallies = (
+        matches.groupBy("calendar_id", "calendar_date")
+        .agg(*(rule.alias(measure) for measure, rule in credited.items()))
+        .unpivot("calendar_id", list(credited), "measure", "rule_id")
+        .union(matches.select("calendar_id", F.lit("days_matched"), rule_id))
+        .union(valid_rules(rules).select("calendar_id", F.lit("listed"), rule_id))
+        .where(F.col("rule_id").isNotNull())
     )
-
-
-def parity_differences(calendars: DataFrame) -> DataFrame:
-    """For each calendar and column, on how many days parity mode differs from the corrected calendar.
-
-    Only the built-in holidays apply, and a null flag counts as false. Most calendars share their whole
-    years with many others, so each distinct case is compared day by day only once.
-    """
-    years = _years_with_their_case(calendars)
-    compared = join_lookup(years, _differences_by_case(years.select("case").distinct()), ["case"], "inner")
-    return _summed_by_column(compared.select("calendar_id", F.inline("differences")))
+    counts = (F.count_if(F.col("measure") == measure).alias(measure) for measure in ("days_matched", *credited))
+    verdict = F.when(F.col("days_matched") == 0, "unused").when(F.greatest(*credited) == 0, "redundant")
+    return tallies.groupBy("rule_id", "calendar_id").agg(*counts).withColumn("verdict", verdict.otherwise("effective"))
