@@ -4,7 +4,8 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from daymark.jobs.dimension import write_calendar
 from daymark.operators.dimension import build_calendar
@@ -26,11 +27,23 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _query_settings(query: Callable, options: argparse.Namespace) -> dict:
+    """The options given, as the query's own arguments or else as changes to its default spec."""
+    parameters = inspect.signature(query).parameters
+    given = {name: value for name in ("output_dir", "start", "end", "as_of") if (value := getattr(options, name))}
+    settings = {name: given.pop(name) for name in list(given) if name in parameters}
+    if "output_dir" in given:
+        raise SystemExit(f"{query.__name__} keeps no stored tables, so --store does not apply")
+    if given and "spec" not in parameters:
+        raise SystemExit(f"{query.__name__} takes no {' or '.join(given)}")
+    if given:
+        settings["spec"] = replace(parameters["spec"].default, **given)
+    return settings
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = named_queries()[options.query]
-    settings = {"output_dir": options.store} if options.store else {}
-    if not settings.keys() <= inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.query} keeps no stored tables, so --store does not apply")
+    settings = _query_settings(query, options)
     result = query(get_session(), options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
@@ -56,7 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made query")
     run.add_argument("query", nargs="?", default="enrich_orders", choices=named_queries(), metavar="QUERY")
     run.add_argument("--data", required=True, help="the folder of input tables")
-    run.add_argument("--store", help="where the job keeps its tables from run to run")
+    run.add_argument("--start", type=dt.date.fromisoformat, help="the calendar's first day, if the query has a spec")
+    run.add_argument("--end", type=dt.date.fromisoformat, help="its last day")
+    run.add_argument("--as-of", type=dt.datetime.fromisoformat, help="the clock, if the query has one")
+    run.add_argument("--store", dest="output_dir", help="where the job keeps its tables from run to run")
     run.add_argument("--result", help="a new Parquet folder for the result; default: show its first rows")
     run.set_defaults(action=_run_query)
     return parser

@@ -13,7 +13,7 @@ from daymark.operators.joins import join_lookup, task_count
 from daymark.reports.postings import dated, left_out, of_accounts, totals_by
 from daymark.sources.feeds import parse_entries
 from daymark.sources.store import StoredTable, by_year
-from daymark.sources.workspace import checkpoint
+from daymark.sources.workspace import checkpoint, write_and_reread
 from daymark.spec import STANDARD, CalendarSpec
 
 
@@ -88,12 +88,13 @@ class DailyTotals:
         """
         batch = F.year(dates.date_of("received_at"))
         due = postings.where(~batch.isin(self.applied_batches)).withColumn("batch", batch)
-        # One row for each year of arrival, listing at most the calendar's years.
         days = due.withColumn("calendar_date", self._spec.date_within("posted_at"))
+        # One row for each year of arrival, listing at most the calendar's years.
         touched = dict(days.groupBy("batch").agg(F.collect_set(self.totals.partition)).collect())
         self.left_out.replace_partitions(touched, left_out(due, self._spec, needs_account=True).distinct())
 
-        additions = checkpoint(totals_by(dated(of_accounts(due), self._spec), "batch", *self._KEY))
+        additions = totals_by(dated(of_accounts(due), self._spec), "batch", *self._KEY)
+        additions = write_and_reread(additions, "daily-additions", "batch")
         for number, partitions in sorted(touched.items()):
             rows = self._added_up(self.totals.read(partitions), additions.where(F.col("batch") == number))
             self.totals.replace_partitions(partitions, rows, progress=[*self.applied_batches, number])

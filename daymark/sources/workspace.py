@@ -32,12 +32,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_and_reread(df: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, for loops.
+def write_and_reread(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like :func:`checkpoint`, for loops. Filters on the ``partition_by`` columns skip the other files.
 
     A checkpoint inherits the planner's size estimate, which each join multiplies. Over many iterations that
     number grows so long that planning stalls. A written table starts again from its true size.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

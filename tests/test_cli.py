@@ -5,6 +5,7 @@ import pytest
 from daymark import StoredTable
 from daymark.cli import main
 from daymark.plans.catalog import named_queries
+from tests.comparison import rows_of
 
 
 def test_publishes_a_calendar(spark, tmp_path, capsys):
@@ -23,6 +24,14 @@ def test_runs_the_orders_report_by_default(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").agg({"order_count": "sum"}).first()[0] == 200
 
 
-def test_refuses_a_store_for_a_query_that_has_none(tmp_path):
-    with pytest.raises(SystemExit, match="--store"):
-        main(["run", "holidays", "--data", str(tmp_path), "--store", str(tmp_path)])
+def test_passes_a_range_on_to_the_query(spark, awkward_dir, tmp_path):
+    one_year = ["--start", "1999-01-01", "--end", "1999-12-31"]
+    main(["run", "--data", str(awkward_dir), *one_year, "--result", f"{tmp_path}/result"])
+    years = spark.read.parquet(f"{tmp_path}/result").select("fiscal_year_label").distinct()
+    assert rows_of(years) == [("FY 1999",), (None,)]
+
+
+@pytest.mark.parametrize(("option", "complaint"), [("--store", "--store"), ("--as-of", "as_of")])
+def test_refuses_an_option_that_the_query_cannot_use(tmp_path, option, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["run", "date_keys", "--data", str(tmp_path), option, "2024-01-01"])

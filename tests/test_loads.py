@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from daymark import StoredTable
 from daymark.jobs.loads import DailyTotals
 from daymark.plans import calendars, loads
-from daymark.sources.tables import read_table
+from daymark.sources.tables import read_table, stream_table
+from daymark.streaming.totals import BusinessDateTotals
 from tests.awkward import AwkwardTables, write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql, statement_of
 
@@ -97,6 +98,20 @@ def test_a_stream_gives_the_batch_result_in_any_order_and_after_a_stop(
         assert rows_of(reasons) == [("bad_flag",), ("column_not_editable",), ("missing_key",), ("text_too_long",)]
 
 
+def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, tmp_path):
+    rows = AwkwardTables().postings()
+    for part in range(3):
+        write_table(tmp_path, "postings", rows[part::3], part=f"part{part}")
+    job = BusinessDateTotals(spark, f"{tmp_path}/output")
+    running = job.start(stream_table(spark, str(tmp_path), "postings", max_bytes_per_batch=1), every="1 second")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert job.totals.progress == 2
+    assert_same_rows(job.totals.read(), run_sql(statement_of(loads.business_date_totals_stream), tmp_path))
+
+
 def test_a_stream_over_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="calendar_edits"):
         loads.calendar_edits_stream(spark, str(tmp_path))
