@@ -20,6 +20,7 @@ MEMORY_BYTES_PER_FILE_BYTE = 8
 # Room for all the columns of a calendar of about two centuries.
 PROVEN_SMALL_BYTES = 64 << 20
 
+_PROBES_PER_PIECE = 100
 _WORD_BYTES = 8
 _SHORT_TEXT_BYTES = 32
 
@@ -89,6 +90,18 @@ def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], most_rows
     return join_lookup(facts, lookup, on, how)
 
 
+def _pieces_of_hot_keys(keys: DataFrame, rows_per_piece: int) -> DataFrame:
+    """The heaviest keys and how many pieces each needs.
+
+    Counting every key would cost a second shuffle of the facts, so the counts are estimated. They decide
+    only how the work is divided: the join itself takes every row, and its result does not depend on them.
+    """
+    fraction = min(_PROBES_PER_PIECE / rows_per_piece, 1.0)
+    pieces = F.ceil(F.count("*") / (rows_per_piece * fraction)).cast("int").alias("pieces")
+    estimated = keys.sample(fraction, seed=0).groupBy(*keys.columns).agg(pieces)
+    return estimated.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).limit(MAX_HOT_KEYS)
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", rows_per_piece: int = ROWS_PER_PIECE
 ) -> DataFrame:
@@ -98,15 +111,7 @@ def join_salted(
     than its content, so identical rows spread too and a retried task sends each row to the same place.
     """
     hot_names = [f"_hot_{key}" for key in on]
-    hot = checkpoint(
-        facts.groupBy(*on)
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(*on, F.ceil(F.col("count") / rows_per_piece).cast("int"))
-        .toDF(*hot_names, "_pieces")
-    )
+    hot = checkpoint(_pieces_of_hot_keys(facts.select(*on), rows_per_piece).toDF(*hot_names, "_pieces"))
     is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in zip(on, hot_names)))
     pieces = F.coalesce("_pieces", F.lit(1))
 

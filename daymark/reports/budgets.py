@@ -91,7 +91,7 @@ def against_actuals(budgets: DataFrame, postings: DataFrame, spec: CalendarSpec
     nothing = progress(F.lit(0), F.lit(0), F.lit(None))
     outcome = F.coalesce(F.aggregate("days", nothing, add_day), nothing)
     return (
-        join_lookup(usable, years, keys)
+        join_lookup(spread(usable, "budget_id"), years, keys)
         .withColumn("outcome", outcome)
         .select(
             "budget_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daymark.functions.dates import date_of
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.dimension import enrich
+from daymark.operators.joins import join_measured, measure_bytes
 from daymark.spec import CalendarSpec
 
 _REVENUE = "decimal(28,2)"
@@ -33,22 +34,16 @@ def revenue_by_quarter(orders: DataFrame, spec: CalendarSpec) -> DataFrame:
 
 def lead_times(orders: DataFrame, lines: DataFrame, spec: CalendarSpec) -> DataFrame:
     """Business days from order to shipment by quarter and priority; lines shipped early are counted apart."""
-    ordered, shipped, count = F.col("ordered"), F.col("shipped"), F.col("count")
-    # One row per order and day, so even an order with most of the lines brings few rows to the join.
-    shipments = (
-        lines.select(F.col("l_orderkey").alias("o_orderkey"), date_of("l_shipdate").alias("shipped"))
-        .where(spec.covers(shipped))
-        .groupBy("o_orderkey", shipped)
-        .count()
-    )
+    ordered, shipped = F.col("ordered"), F.col("shipped")
     heads = orders.select("o_orderkey", "o_orderpriority", date_of("o_orderdate").alias("ordered"))
-    joined = shipments.join(heads.where(spec.covers(ordered)), "o_orderkey")
+    heads = heads.where(spec.covers(ordered))
+    shipments = lines.select(F.col("l_orderkey").alias("o_orderkey"), date_of("l_shipdate").alias("shipped"))
+    joined = join_measured(shipments.where(spec.covers(shipped)), heads, ["o_orderkey"], measure_bytes(heads), "inner")
     timed = BusinessDays(orders.sparkSession, spec).count_within(joined, F.date_add(ordered, 1), shipped, "lead")
-    on_time = shipped >= ordered
-    lead = F.when(on_time, F.col("lead"))
+    lead = F.when(shipped >= ordered, F.col("lead"))
     return timed.groupBy(F.trunc(ordered, "quarter").alias("quarter_start"), "o_orderpriority").agg(
-        F.sum(count).alias("line_count"),
-        F.sum(F.when(on_time, 0).otherwise(count)).alias("early_count"),
-        (F.sum(lead * count) / F.sum(F.when(on_time, count))).alias("mean_lead"),
+        F.count("*").alias("line_count"),
+        F.count_if(shipped < ordered).alias("early_count"),
+        F.avg(lead).alias("mean_lead"),
         F.max(lead).alias("max_lead"),
     )
