@@ -16,6 +16,7 @@ from daymark.operators.own_business_days import added_closures, spans_needed
 from daymark.sources.workspace import checkpoint
 from daymark.spec import NEIGHBOR_REACH_DAYS, STANDARD, CalendarSpec
 
+# A word is one such number. Staying short of the sign bit keeps its arithmetic from overflowing.
 _DAYS_PER_WORD = 60
 _FULL_WORD = (1 << _DAYS_PER_WORD) - 1
 # From anywhere in the first word, these reach past the 262 weekdays that 366 days can hold.
@@ -54,6 +55,7 @@ def _with_joint_open_days(dated: DataFrame, ahead: DataFrame) -> DataFrame:
 
 
 def _without_first_open_day() -> dict[str, Column]:
+    """The words of open days with the lowest set bit among them cleared."""
     words, none_earlier = {}, F.lit(True)
     for name in _OPEN:
         word = F.col(name)

@@ -1,37 +1,51 @@
-"""The input tables, read with declared schemas from ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The input tables, read with declared schemas from ``<data_dir>/<name>.parquet`` (a file or a folder).
+
+A table's first column is its id. Most other columns may be null, and may name rows that do not exist.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.sources.files import Folder
 
 SCHEMAS = {
+    # One row for each unit: its range of days, both ends included, and the clock of its last load.
     "calendars": """
         calendar_id bigint, calendar_name string, time_zone string, start_date date, end_date date,
         as_of timestamp_ntz""",
+    # The holidays that units add to the built-in ones, with the fields of a HolidayRule.
     "holiday_rules": """
         rule_id bigint, calendar_id bigint, rule_order int, holiday_name string, rule_kind string,
         rule_month int, day_from int, day_to int, day_of_week int, first_year int, year_step int,
         closes boolean, is_org boolean""",
+    # Hand changes to single cells of stored calendars. Rows with one id are exact copies.
     "calendar_edits": """
         edit_id bigint, calendar_id bigint, calendar_date date, column_name string, new_value string,
         edited_at timestamp_ntz, reason string""",
+    # Money movements, with when they happened and when they arrived. Rows with one id are exact copies.
     "postings": """
         posting_id bigint, account_id bigint, calendar_id bigint, counter_calendar_id bigint,
         category string, posted_at timestamp_ntz, received_at timestamp_ntz, amount decimal(14,2),
         settle_days int, memo string""",
+    # Unparsed CSV and JSON lines from other systems, numbered in order of arrival.
     "feed_lines": "line_id bigint, file_name string, line_format string, raw_line string",
+    # Service requests with their allowance in business days. closed_at is null while they are open.
     "tickets": """
         ticket_id bigint, account_id bigint, calendar_id bigint, queue_name string, priority int,
         opened_at timestamp_ntz, closed_at timestamp_ntz, allowed_days int, summary string""",
+    # Service periods, both ends included, with their whole price and billing rhythm.
     "agreements": """
         agreement_id bigint, account_id bigint, start_date date, end_date date, amount decimal(14,2),
         every_months int, roll_rule string""",
+    # A sparse series of end-of-day balances. A day may be reported again as a correction.
     "daily_balances": """
         reading_id bigint, account_id bigint, balance_date date, balance decimal(14,2),
         reported_at timestamp_ntz""",
+    # Planned amounts for periods named by labels as people typed them.
     "budgets": "budget_id bigint, account_id bigint, calendar_id bigint, period_label string, amount decimal(14,2)",
+    # Tasks with their earliest start and length in business days, and which task waits for which.
     "plan_tasks": "task_id bigint, plan_id bigint, ready_date date, work_days int, title string",
     "task_links": "task_id bigint, needs_task_id bigint",
+    # Orders, their shipped lines, and site events. Lines and events may repeat.
     "orders": "o_orderkey bigint, o_totalprice double, o_orderdate timestamp_ntz, o_orderpriority string",
     "lineitem": "l_orderkey bigint, l_shipdate timestamp_ntz",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",

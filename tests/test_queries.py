@@ -8,6 +8,7 @@ from daymark.plans.catalog import named_queries
 from tests.comparison import assert_same_rows, run_sql, statement_of
 
 WITH_STATEMENT = {name: query for name, query in named_queries().items() if statement_of(query)}
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +22,11 @@ def inputs(spark, data_root, awkward_dir):
 
 @pytest.fixture(scope="module")
 def results(request, inputs):
-    """The selected tests' results. Planning a query takes one core, so several run at a time."""
+    """The selected tests' rows and plans. Planning a query takes one core, so several run at a time."""
 
     def run(name, tables):
-        return WITH_STATEMENT[name](*inputs[tables]).toArrow()
+        result = WITH_STATEMENT[name](*inputs[tables])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -34,9 +36,11 @@ def results(request, inputs):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_rows_equal_the_statement(results, inputs, name, tables):
+def test_rows_equal_the_statement_by_a_scalable_plan(results, inputs, name, tables):
     _, folder = inputs[tables]
-    assert_same_rows(results[name, tables].result(), run_sql(statement_of(WITH_STATEMENT[name]), folder))
+    rows, plan = results[name, tables].result()
+    assert_same_rows(rows, run_sql(statement_of(WITH_STATEMENT[name]), folder))
+    assert not [step for step in SLOW_STEPS if step in plan]
 
 
 def test_only_estimates_models_and_the_reload_lack_a_statement():
