@@ -124,8 +124,15 @@ def join_salted(
 
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, and at least one for each core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0), spark.sparkContext.defaultParallelism)
+    """The number of partitions that a shuffle starts with, and at least one for each core.
+
+    A local session that sets none uses just its cores. A cluster's cores are no guide, as it may still grow.
+    """
+    settings = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
+    counts = [spark.conf.get(setting, None) for setting in settings]
+    if not spark.sparkContext.master.startswith("local"):
+        counts.append(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max([spark.sparkContext.defaultParallelism, *map(int, filter(None, counts))])
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

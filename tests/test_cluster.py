@@ -9,12 +9,15 @@ from pyspark import cloudpickle
 
 from daymark.models import forecast, seasonality
 from daymark.operators import paths
+from daymark.operators.joins import task_count
 from daymark.sources.workspace import new_folder, shared_folder
 
 
 def session_on(master, settings):
-    """A stand-in for a session that has not used a checkpoint folder yet."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    """A stand-in for a session that has two cores so far and has not used a checkpoint folder yet."""
+    context = SimpleNamespace(
+        master=master, defaultParallelism=2, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -29,6 +32,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(session_on("yarn", {}))
 
 
+def test_a_cluster_that_is_still_small_does_not_limit_the_tasks(spark):
+    untuned = spark.newSession().conf
+    untuned.unset("spark.sql.shuffle.partitions")
+    assert (task_count(session_on("yarn", untuned)), task_count(session_on("local[2]", untuned))) == (200, 2)
+    untuned.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "5000")
+    assert task_count(session_on("yarn", untuned)) == 5000
+
+
 def test_python_helpers_load_without_the_package(tmp_path):
     helpers = cloudpickle.dumps([paths._settle_block, seasonality._fit_margins, forecast._fit_and_predict])
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'daymark' not in sys.modules"

@@ -1,6 +1,7 @@
 """The single calendar dimension: its values, its rules and how it is published."""
 
 import datetime as dt
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -103,6 +104,30 @@ def test_known_holidays(built, date, name, is_open, missed_by_legacy):
     assert legacy == ((None, True) if missed_by_legacy else corrected)
 
 
+def test_each_holiday_falls_once_a_year_unless_parity_misses_it(built):
+    corrected, legacy = (Counter(row["holiday_name"] for row in built[spec].values()) for spec in (CORRECTED, LEGACY))
+    del corrected[None], legacy[None]
+    assert len(corrected) == 15
+    assert {name: days for name, days in corrected.items() if days != 101} == {"Election Day (USA)": 51}
+    missed = {"New Year's Day": 14, "Independence Day (USA)": 15, "Veteran's Day": 14, "Christmas": 14}
+    assert corrected - legacy == missed
+
+
+@pytest.mark.parametrize(
+    ("date", "legacy", "corrected"),
+    [
+        ("2024-01-31", ("2024-01-30", None), ("2024-01-30", "2024-02-01")),
+        ("2024-07-03", ("2024-07-02", "2024-07-04"), ("2024-07-02", "2024-07-05")),
+        ("2024-07-06", (None, None), ("2024-07-05", "2024-07-08")),
+        ("2000-01-03", (None, "2000-01-04"), ("1999-12-30", "2000-01-04")),
+    ],
+)
+def test_known_neighbours(built, date, legacy, corrected):
+    for spec, expected in ((LEGACY, legacy), (CORRECTED, corrected)):
+        row = built[spec][day(date)]
+        assert [row["previous_business_day"], row["next_business_day"]] == [text and day(text) for text in expected]
+
+
 @both_modes
 @pytest.mark.parametrize(("start", "end"), [("1982-01-13", "1983-01-20"), ("2024-12-25", "2024-12-25")])
 def test_short_ranges(spark, spec, start, end):
