@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.llm.extraction import extract_main_text, train_extractor
+from daymark.llm.language_model import train_language_model, with_scores
 from daymark.llm.mixing import Weights, cycling_weights, with_copies, word_count
+from daymark.llm.near_duplicates import near_duplicates
+from daymark.llm.neighbors import build_index, search
 from daymark.llm.packing import pack_documents
+from daymark.llm.page_examples import starter_pages
 from daymark.llm.quality import fit_quality_model, with_quality
+from daymark.llm.secret_examples import PROGRAM_WORDS, starter_findings
+from daymark.llm.secret_scan import SecretFilter, frequent_words, train_secret_filter, with_findings
 from daymark.llm.tables import read_table
 from daymark.llm.tokens import Subwords
 from daymark.llm.training_order import write_training_order
+from daymark.llm.warc import archive_pages, list_captures
+from daymark.llm.word_model import fit_word_model, with_word_scores
+from daymark.operators.joins import join_lookup
 from daymark.sources.workspace import checkpoint, new_folder
 
 
@@ -27,6 +37,12 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
 
 
+def default_secret_filter(docs: DataFrame) -> SecretFilter:
+    """A filter trained on the starter findings, with a dictionary of the documents' own frequent words."""
+    dictionary = PROGRAM_WORDS + frequent_words(docs)
+    return train_secret_filter(starter_findings(docs.sparkSession, dictionary), dictionary)
+
+
 def training_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, key: str = "epoch-0"
 ) -> DataFrame:
@@ -35,6 +51,27 @@ def training_shards(
     return write_training_order(spark, f"{data_dir}/documents.parquet", target, default_subwords(spark), key)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under an attention model and a word model, with a tenth held out of both."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out")
+    # The text is part of the key, so that rows with one id and different texts keep their own scores.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", key, held_out, "text")
+    subwords = default_subwords(spark)
+    words = fit_word_model(docs.where(~F.col("held_out")))
+    model, tokens = train_language_model(docs, subwords, F.col("held_out"))
+    scores = with_scores(tokens.select("key", "ids"), model, subwords).dropDuplicates(["key"])
+    both = join_lookup(with_word_scores(docs, words), scores, ["key"])
+    train_tokens = F.lit(words.tokens).cast("long").alias("train_tokens")
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     sizes = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
@@ -43,11 +80,44 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of candidates, its secrets by length and fingerprint, and its text without them."""
+    docs = read_table(spark, data_dir, "documents")
+    secrets = F.transform(
+        F.filter("findings", lambda found: found["is_secret"]),
+        lambda found: F.struct(
+            F.length(found["value"]).alias("length"),
+            F.sha2(found["value"], 256).alias("sha256"),
+            found["probability"].alias("probability"),
+        ),
+    )
+    scanned = with_findings(docs, default_secret_filter(docs)).withColumn("secrets", secrets)
+    counts = (F.size("findings").cast("long").alias("n_candidates"), F.size("secrets").cast("long").alias("n_secrets"))
+    return scanned.select("doc_id", *counts, "secrets", "redacted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document, or each piece of a long one, lies among sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_subwords(spark))
 
 
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of two words and a similarity of 80 percent."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, min_percent=80)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages with revisits for repeated payloads, and list what reading the archives back finds."""
+    target = output_dir or new_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), target)
+    return list_captures(spark, target)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other clutter."""
+    return extract_main_text(read_table(spark, data_dir, "pages"), train_extractor(starter_pages(spark)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, and whether it is close enough to the trusted ones to be kept."""
     docs = read_table(spark, data_dir, "documents")
