@@ -1,22 +1,25 @@
 """Subword ids of whole texts, from a ``tokenizers`` file."""
 
 import os
+import re
 import string
+from array import array
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daymark.llm.batches import offsets, pack, unpack
+from daymark.llm.batches import pack, unpack
 
 # What one worker may spend on remembering the ids of words, and what an entry costs besides its bytes.
-CACHE_BYTES = 160 << 20
-_ENTRY_BYTES = 140
-_WORDS_PER_CALL = 2000
+CACHE_BYTES = 256 << 20
+_ENTRY_BYTES = 130
 
-_PROBE = "It's  a\ttest:\n\n Ünḯcode, 12.5%! x  y  z...\r\n(end.) <|endoftext|> ΟΔΟΣ. done.\n"
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isupper() or letter.islower())
+_PROBE = "It's  a\ttest:\n\n Ünïcode, e\u0301 12.5%! x\xa0 y \u2003z...\r\n(end.) <|endoftext|> ΟΔΟΣ.\nLast done.\n"
 
 
 def _word_starts() -> np.ndarray:
@@ -77,31 +80,50 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer's model receives the Latin letters, and white space before them, that do not split a word."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+    if prepared("aa") != ["aa"] or any(not content.strip(_LETTERS) for content in added):
+        return {}
+    letters = {letter: parts[0][1:-1] for letter in _LETTERS if len(parts := prepared(f"a{letter}a")) == 1}
+    return letters | {blank: parts[0][:-1] for blank in " \n" if len(parts := prepared(f"{blank}a")) == 1}
+
+
 class _WordCache:
-    """The ids of the words that a worker has met. It starts afresh when it is full."""
+    """The ids of the words that a worker has met. When full it forgets the later half, which is the rarer one."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
         self.word_starts = _word_starts()
-        self._tokenizer, self._dtype = tokenizer, dtype
+        self._tokenizer, self._tokenize, self._type_code = tokenizer, tokenizer.model.tokenize, np.dtype(dtype).char
+        spellings = _spellings(tokenizer)
+        blanks, letters = ("".join(filter(test, spellings)) for test in (str.isspace, str.isalpha))
+        self._is_plain = re.compile(f"[{blanks}{letters}]?[{letters}]+" if letters else "(?!)").fullmatch
+        self._spellings = str.maketrans(spellings)
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+            while self._bytes > CACHE_BYTES // 2:
+                self._bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
         words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            chosen = new[first : first + _WORDS_PER_CALL]
-            ids[chosen] = self._learn(words[chosen])
-        return pa.array(ids, pa.large_binary())
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        ids = pack(np.array(encoded.ids, self._dtype), offsets(counts)).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, ids))
-        self._bytes += _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
-        return ids
+        ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        is_new = ids.is_null()
+        learned = [self._learn(word) for word in words[is_new.to_numpy(zero_copy_only=False)]]
+        return pc.replace_with_mask(ids, is_new, pa.array(learned, pa.large_binary()))
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._is_plain(text):
+            # Normalizing and splitting cost more than the model, and a word of plain letters needs neither.
+            ids = [token.id for token in self._tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._known[word] = packed = array(self._type_code, ids).tobytes()
+        self._bytes += _ENTRY_BYTES + len(word) + len(packed)
+        return packed
