@@ -82,13 +82,15 @@ class _Sweep:
         size, is_gap, rows = (runs[name].to_numpy() for name in ("size", "is_gap", "rows"))
         counts = np.zeros((2, capacity + 1), np.int64)
         np.add.at(counts, (is_gap.astype(int), size), rows)
-        self.new_sequences = _sequences_lacking(*counts)
 
         # A gap offers as many places as it has room for the largest piece that fits it, so any takers fit together.
         sizes = np.arange(capacity + 1)
         largest = np.maximum.accumulate(np.where(counts[0] > 0, sizes, 0))
         places = np.where(largest > 0, sizes // np.maximum(largest, 1), 0)
         self.new_places = int(places[capacity])
+        # Much smaller pieces open no sequences yet: they may still fit into the gaps that this step leaves.
+        may_open = sizes > capacity // (self.new_places**2 + 1)
+        self.new_sequences = _sequences_lacking(counts[0] * may_open, counts[1])
         step = np.where(is_gap, places[size], -1)
         heights = self.new_sequences * self.new_places + offsets(step * rows)
         # No later piece reaches a place below the lowest later height.
