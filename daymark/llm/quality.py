@@ -28,7 +28,8 @@ class QualityModel:
     """For each bucket of hashed words and word pairs, its log-likelihood ratio in thousandths of a nat.
 
     ``typical_score`` is what good text scores when it was not itself counted as trusted. It is lower for a
-    small corpus, in which many good n-grams happen to be missing from the trusted part.
+    small corpus, in which many good n-grams happen to be missing from the trusted part. It is never taken to be
+    above 0, since text that is as likely to be trusted as raw gives no ground for rejection.
     """
 
     log_ratios: tuple[int, ...]
@@ -69,7 +70,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
         ratios[bucket] = round(_UNITS_PER_NAT * math.log((in_trusted + prior) / expected))
         if in_trusted:
             left_out.append(in_trusted / all_trusted * math.log((in_trusted - 1 + prior) / expected))
-    return QualityModel(tuple(ratios), math.fsum(left_out))
+    return QualityModel(tuple(ratios), min(math.fsum(left_out), 0.0))
 
 
 def _mean_log_ratio(hashes: Column, model: QualityModel) -> Column:
