@@ -1,7 +1,7 @@
 """Labelled pages for a first extraction model, until a team has labelled pages of its own.
 
-They are made-up layouts with filler text. Some use semantic tags, some telling class names and some neither, so
-that a model has to learn from structure as well as from names.
+They are made-up layouts with filler text. Some use semantic tags, some telling class names and some only plain
+boxes or table cells, so that a model has to learn from structure as well as from names.
 """
 
 import random
@@ -20,7 +20,7 @@ class _Layout(random.Random):
 
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
-        self._naming = self.choice(["tags", "tags", "classes", "classes", "none", "mixed"])
+        self._naming = self.choice(["tags", "tags", "classes", "classes", "none", "mixed", "cells"])
         self._paragraph_tag = "div" if self._chance(0.12) else "p"
 
     def _chance(self, probability: float) -> bool:
@@ -37,9 +37,12 @@ class _Layout(random.Random):
         tag, name = self.choice(["div", "div", "div", "section"]), f"c{self.randrange(99)}"
         if naming == "tags" and part in _TAGS:
             tag = _TAGS[part]
+        elif naming == "cells" and not always_named:
+            tag = "td"
         elif naming != "none" or always_named:
             name = self.choice(["", "", "site-", "post-" * always_named]) + self.choice(CUES[part].split())
         label = "" if is_main is None else f' {LABEL_ATTRIBUTE}="{is_main:d}"'
+        inner = f"<table><tr>{inner}</table>" if inner.startswith("<td") else inner
         return f'<{tag} class="{name}"{label}>{inner}</{tag}>'
 
     def _wrapped(self, inner: str, probability: float, name: str = "wrap") -> str:
@@ -104,7 +107,7 @@ class _Layout(random.Random):
         title = self._wrapped(f"<h1>{self._words(6)}</h1>", 0.2, self.choice(["header", "entry-header", "c1"]))
         inner = self._some(
             (0.85, title),
-            (1, self._wrapped(body, 0.3, "c2" if self._naming == "none" else "entry-content")),
+            (1, self._wrapped(body, 0.3, "c2" if self._naming in ("none", "cells") else "entry-content")),
             (0.12, self._box("footer", self._blurb(8), always_named=True)),
             (0.12, self._comments(always_named=True)),
         )
@@ -116,13 +119,16 @@ class _Layout(random.Random):
         header = self._box("header", self._some((1, brand), (0.3, self._blurb(6)), (0.5, menu)))
         widgets = self._some((0.7, self._heading()), (0.4, self._blurb(25)), (0.8, self._links(5)))
         sidebar, comments = self._box("sidebar", widgets), self._comments()
-        footer = self._box("footer", self._some((0.4, self._links(1)), (1, self._blurb(12))))
+        footer = self._box("footer", self._some((0.3, self._links(1)), (1, self._blurb(12)), (0.2, self._links(1))))
         advert, notice = (self._box(part, self._blurb(self.choice([8, 25]))) for part in ("advert", "notice"))
         column = self._some((0.15, menu), (0.3, advert), (0.97, self._article()), (0.15, advert), (0.4, comments))
         column = self._box("article", column, None) if self._chance(0.3) else column
         middle = self._some((0.2, sidebar), (1, column), (0.4, sidebar), (0.2, self._form()))
         middle = self._wrapped(middle, 0.4, self.choice(["row", "row", "main", "with-sidebar"]))
-        body = self._some((0.2, notice), (0.6, header), (0.6, menu), (1, middle), (0.9, footer), (0.2, notice))
+        rows = [(0.2, notice), (0.6, header), (0.6, menu), (1, middle), (0.9, footer), (0.2, notice)]
+        if self._naming == "cells":
+            return f"<table>{self._some(*((probability, f'<tr>{row}</tr>') for probability, row in rows))}</table>"
+        body = self._some(*rows)
         return f"<html><body>{self._wrapped(body, 0.3, self.choice(['page', 'page', 'form', 'has-nav']))}</body></html>"
 
 
