@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions import dates, seasons
+from daymark.functions import dates
 from daymark.functions.attributes import DAY_NAMES, MONTH_NAMES, nth_word
 from daymark.functions.holidays import FIXED, LAST_WEEKDAY, OBSERVED, WEEKDAY_IN_RANGE
 from daymark.operators.business_days import BusinessDays
@@ -15,53 +15,63 @@ from daymark.reports.postings import counts_by, dated
 from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
 
-# A day is quiet if it has less than this share of the postings expected.
-QUIET_SHARE = 0.6
-# Quiet days must carry at least this share of the postings that a rule's days were expected to have.
-RECURRENCE = 2 / 3
-# The Poisson deviance that a rule needs. Chance reaches it for about one candidate in 30,000.
-MIN_EVIDENCE = 16.0
-# A unit with less than one posting for each business day of a year gives no basis for judging a day.
-MIN_POSTINGS = 250
+# Closed days have less than this share of the postings expected. Half days have more.
+QUIET_SHARE = 0.3
+# Days that were clearly open may carry at most this share of what a rule's days were expected to have.
+OPEN_SHARE = 0.1
+# The Poisson deviance that a rule needs. Chance reaches it for about one candidate in 250,000.
+MIN_EVIDENCE = 20.0
+# Rules are tried for every year, and for the years that are divisible by each of these.
+YEAR_STEPS = (2, 3, 4)
 
-_RULE = ("rule_kind", "rule_month", "day_from", "day_to", "day_of_week")
-_EVIDENCE = ("quiet_days", "first_quiet", "last_quiet", "observed_postings", "expected_postings", "evidence")
-
-
-def _counts_on_shared_business_days(postings: DataFrame, rules: DataFrame, spec: CalendarSpec) -> DataFrame:
-    """Each calendar's daily counts in the months in which it posted, and whether its rules leave the day open."""
-    days = BusinessDays(postings.sparkSession, spec)
-    day, month = F.col("calendar_date"), F.col("month")
-    daily = checkpoint(
-        counts_by(dated(postings, spec).where(F.col("calendar_id").isNotNull()), "calendar_id", "calendar_date")
-        .withColumn("in_all", F.sum("posting_count").over(Window.partitionBy("calendar_id")))
-        .where(F.col("in_all") >= MIN_POSTINGS)
-        .withColumn("month", F.trunc(day, "month"))
-    )
-    closed = (
-        added_closures(rules, spans_needed(daily, month, F.last_day(month)), days)
-        .groupBy("calendar_id", day)
-        .agg(F.count("*").alias("closing_rules"))
-    )
-    filled = fill_periods(daily, ["calendar_id", "month"], month, F.last_day(month), "posting_count")
-    return (
-        days.attach(filled, day, is_shared="is_business_day")
-        .where("is_shared")
-        .join(closed.hint("merge"), ["calendar_id", "calendar_date"], "left")
-        .select("calendar_id", month, day, "posting_count", F.col("closing_rules").isNull().alias("is_open"))
-    )
-
-
-def _expected_count() -> Column:
-    """The lower of two means over the day and like open days, so no slow month or weekday passes for a closure."""
-    day, count, is_open = F.col("calendar_date"), F.col("posting_count"), F.col("is_open").cast("int")
-
-    def mean_with(*alike: Column) -> Column:
-        peers = Window.partitionBy("calendar_id", *alike, dates.near_month_end(day), seasons.in_season(day))
-        total = F.sum(count * is_open).over(peers) + count * (1 - is_open)
-        return total / (F.sum(is_open).over(peers) + 1 - is_open)
+_LIMIT_COST = 4.0
+_MOST_WEEKDAY_FACTOR = 1.2
 
-    return F.least(mean_with(F.col("month")), mean_with(F.year(day), F.dayofweek(day)))
+_RULE = ("rule_kind", "rule_month", "day_from", "day_to", "day_of_week")
+_YEARS = ("first_year", "year_step")
+_EVIDENCE = ("quiet_years", "observed_postings", "expected_postings", "evidence")
+
+
+def daily_counts(postings: DataFrame, batches: DataFrame | None = None, spec: CalendarSpec = STANDARD) -> DataFrame:
+    """Each unit's ``posting_count`` by day: its postings, and those that it reported only as counts of batches."""
+    counts = counts_by(dated(postings, spec), "calendar_id", "calendar_date")
+    if batches is not None:
+        usable = batches.where(spec.covers(F.col("posted_on")) & (F.col("posting_count") > 0)).distinct()
+        counts = counts.union(usable.select("calendar_id", "posted_on", "posting_count"))
+    of_units = counts.where(F.col("calendar_id").isNotNull())
+    return of_units.groupBy("calendar_id", "calendar_date").agg(F.sum("posting_count").alias("posting_count"))
+
+
+def _open_days(daily: DataFrame, rules: DataFrame | None, spec: CalendarSpec) -> DataFrame:
+    """Each unit's counts, zeros included, on the days that its calendar leaves open in the years in which it posted."""
+    days, day = BusinessDays(daily.sparkSession, spec), F.col("calendar_date")
+    daily = checkpoint(daily.withColumn("year", F.year(day)))
+    first, period = dates.new_year(F.col("year")), ["calendar_id", "year"]
+    filled = fill_periods(spread(daily, "calendar_id"), period, first, dates.year_end(first), "posting_count")
+    unit = Window.partitionBy("calendar_id")
+    active = F.when(F.col("posting_count") > 0, day)
+    in_business = filled.withColumn("is_active", day.between(F.min(active).over(unit), F.max(active).over(unit)))
+    shared = days.attach(in_business.where("is_active"), day, is_open="is_business_day").where("is_open")
+    if rules is None:
+        return shared
+    closed = added_closures(rules, spans_needed(daily, day, day), days)
+    return shared.join(closed.hint("merge"), ["calendar_id", "calendar_date"], "left_anti")
+
+
+def _with_expected_count(days: DataFrame) -> DataFrame:
+    """Add ``expected``: the median level of the five months around the day, times the unit's factor for the weekday.
+
+    The median passes over a shutdown of a month or two, but follows a unit that starts late or stops early.
+    """
+    count, level = F.col("posting_count"), F.col("level")
+    days = spread(days.withColumn("month", dates.month_index(F.col("calendar_date"))), "calendar_id")
+    months = days.groupBy("calendar_id", "month").agg(F.least(F.avg(count), F.median(count) + 1).alias("level"))
+    around = Window.partitionBy("calendar_id").orderBy("month").rangeBetween(-2, 2)
+    months = months.withColumn("level", F.percentile(level, 0.5).over(around))
+    weekday = Window.partitionBy("calendar_id", F.dayofweek("calendar_date"))
+    factor = F.try_divide(F.sum(F.least(count, 2 * level + 2)).over(weekday), F.sum(level).over(weekday))
+    expected = level * F.least(factor, F.lit(_MOST_WEEKDAY_FACTOR))
+    return days.join(months.hint("merge"), ["calendar_id", "month"]).withColumn("expected", expected)
 
 
 def _rules_matching(day: Column) -> Column:
@@ -87,6 +97,7 @@ def _rules_matching(day: Column) -> Column:
         in_week_from(1),
         in_week_from(2),
         rule(WEEKDAY_IN_RANGE, F.month(day), F.lit(1), F.lit(31), weekday),
+        rule(WEEKDAY_IN_RANGE, F.month(day), F.lit(1), F.lit(31), unused),
         F.when(F.datediff(F.last_day(day), day) < 7, rule(LAST_WEEKDAY, F.month(day), unused, unused, weekday)),
     )
 
@@ -109,58 +120,67 @@ def _shortfall_deviance(observed: Column, expected: Column) -> Column:
 
 
 def _convincing_rules(days: DataFrame, min_years: int) -> DataFrame:
-    """The candidate rules whose days were mostly quiet, over enough years and beyond chance."""
-    day, count, expected, is_open = map(F.col, ("calendar_date", "posting_count", "expected", "is_open"))
-    is_quiet = count < expected * QUIET_SHARE
-
-    def total(value: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, value).otherwise(0))
-
-    return (
+    """The candidate rules, each from its best first year, whose days were quiet in enough years and beyond chance."""
+    day, count, expected, year = map(F.col, ("calendar_date", "posting_count", "expected", "year"))
+    when_open = F.when(count > expected * QUIET_SHARE + 1, expected).otherwise(0)
+    steps = F.array(F.lit(1), *(F.when(year % step == 0, step) for step in YEAR_STEPS))
+    by_year = (
         days.where(expected > 0)
         .select("*", F.inline(_rules_matching(day)))
         .where(F.col("rule_kind").isNotNull())
-        .groupBy("calendar_id", *_RULE)
-        .agg(
-            (_shortfall_deviance(total(count, is_open), total(expected, is_open)) >= MIN_EVIDENCE).alias("is_missing"),
-            (total(expected, ~is_open) >= F.sum(expected) * RECURRENCE).alias("mostly_closed"),
-            (total(expected, is_quiet) >= F.sum(expected) * RECURRENCE).alias("mostly_quiet"),
-            F.count_if(is_quiet).alias("quiet_days"),
-            F.min(F.when(is_quiet, day)).alias("first_quiet"),
-            F.max(F.when(is_quiet, day)).alias("last_quiet"),
-            F.sum(count).alias("observed_postings"),
-            F.round(F.sum(expected), 2).alias("expected_postings"),
-            F.round(_shortfall_deviance(F.sum(count), F.sum(expected)), 2).alias("evidence"),
-        )
-        .where(F.col("mostly_quiet") & (F.col("evidence") >= MIN_EVIDENCE))
-        .where((F.col("quiet_days") >= min_years) & (F.year("last_quiet") - F.year("first_quiet") + 1 >= min_years))
-        .where(F.col("is_missing") | F.col("mostly_closed"))
+        .groupBy("calendar_id", *_RULE, year)
+        .agg(F.sum(count).alias("observed"), F.sum(expected).alias("expected"), F.sum(when_open).alias("when_open"))
+        .withColumn("year_step", F.explode(F.array_compact(steps)))
+    )
+    candidate = ("calendar_id", *_RULE, "year_step")
+    latest_first = Window.partitionBy(*candidate).orderBy(F.desc(year))
+    observed_since, expected_since = (F.sum(name).over(latest_first) for name in ("observed", "expected"))
+    since = {
+        "evidence": F.round(_shortfall_deviance(observed_since, expected_since), 2),
+        "quiet_years": F.count_if(F.col("observed") < expected * QUIET_SHARE).over(latest_first),
+        "first_year": F.when(F.lead(year).over(latest_first).isNotNull(), year),
+        "observed_postings": observed_since,
+        "expected_postings": F.round(expected_since, 2),
+        "first_seen": dates.new_year(year),
+        "last_seen": dates.year_end(dates.new_year(F.first(year).over(latest_first))),
+    }
+    holds = F.sum("when_open").over(latest_first) <= expected_since * OPEN_SHARE
+    # A rule that is limited to some years has more ways to fit by chance, so it needs more evidence.
+    limits = F.col("first_year").isNotNull().cast("int") + (F.col("year_step") > 1).cast("int")
+    strength = F.col("evidence") - _LIMIT_COST * limits
+    return (
+        by_year.withColumns({**since, "holds": holds})
+        .where(F.col("holds") & (strength >= MIN_EVIDENCE) & (F.col("quiet_years") >= min_years))
+        .groupBy(*candidate)
+        .agg(F.max(F.struct(strength.alias("strength"), *since)).alias("best"))
+        .select("calendar_id", *_RULE, F.nullif("year_step", F.lit(1)).alias("year_step"), "best.*")
     )
 
 
 def discover_closures(
-    postings: DataFrame, rules: DataFrame, min_years: int = 3, spec: CalendarSpec = STANDARD
+    daily: DataFrame, rules: DataFrame | None, min_years: int = 3, spec: CalendarSpec = STANDARD
 ) -> DataFrame:
-    """Infer closing rules from the days that are quiet year after year, beyond the shared holidays.
+    """Propose closing rules for the open days on which a unit's :func:`daily_counts` are quiet year after year.
 
-    Rows have the fields of a holiday rule, then the evidence. Those with ``is_missing`` are proposals: the
-    days that the calendar leaves open are evidence enough. The others confirm closures that it has, and so
-    show whether a unit has enough postings for the absence of proposals to mean anything.
+    Rows have all the fields of a holiday rule but its id and order, then the evidence. Every unit is examined.
+    With ``rules=None`` only the shared holidays count as known, so the result also confirms a unit's own rules.
 
-    Each day counts for or against the few rules that would close it. A rule is reported if its days were
-    mostly quiet over at least ``min_years`` years, the shortfall is beyond chance, and no stronger rule
-    falls on half of the same days. A calendar has a few rows per day, which bounds every window.
+    Each day counts for or against the few rules that would close it. A rule is proposed if its days were quiet
+    in at least ``min_years`` years and hardly ever open, the shortfall is beyond chance, and no stronger rule
+    falls on half of the same days. A shutdown of a whole month is judged as one, and proposed as a rule for
+    each weekday. A unit has a few rows per day, which bounds every window.
     """
-    days = spread(_counts_on_shared_business_days(postings, rules, spec), "calendar_id")
-    convincing = _convincing_rules(days.withColumn("expected", _expected_count()), min_years)
-    every_year = dict.fromkeys(("first_year", "year_step"), F.lit(None).cast("int"))
-    rivals = Window.partitionBy("calendar_id", "is_missing", "calendar_date").orderBy(F.desc("evidence"), *_RULE)
+    convincing = _convincing_rules(_with_expected_count(_open_days(daily, rules, spec)), min_years)
+    is_whole_month = (F.col("rule_kind") == WEEKDAY_IN_RANGE) & F.col("day_of_week").isNull()
+    weekdays = F.when(is_whole_month, F.sequence(F.lit(dates.MONDAY), F.lit(dates.FRIDAY)))
+    proposals = convincing.withColumn("day_of_week", F.explode(F.coalesce(weekdays, F.array("day_of_week"))))
+    rivals = Window.partitionBy("calendar_id", "calendar_date").orderBy(F.desc("strength"), *_RULE, *_YEARS)
     return (
-        rule_dates(convincing.withColumns(every_year), F.col("first_quiet"), F.col("last_quiet"))
+        rule_dates(proposals, F.col("first_seen"), F.col("last_seen"))
         .withColumn("is_strongest", F.row_number().over(rivals) == 1)
-        .groupBy("calendar_id", *_RULE, "is_missing", *_EVIDENCE)
+        .groupBy("calendar_id", *_RULE, *_YEARS, *_EVIDENCE)
         .agg(F.avg(F.col("is_strongest").cast("int")).alias("share_explained"))
         .where(F.col("share_explained") > 0.5)
-        .withColumns({"holiday_name": _description(), "closes": F.lit(True)})
-        .select("calendar_id", "holiday_name", *_RULE, "closes", "is_missing", *_EVIDENCE)
+        .withColumns({"holiday_name": _description(), "closes": F.lit(True), "is_org": F.lit(False)})
+        .select("calendar_id", "holiday_name", *_RULE, *_YEARS, "closes", "is_org", *_EVIDENCE)
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.models.closures import discover_closures
+from daymark.models.closures import daily_counts, discover_closures
 from daymark.models.deadlines import miss_probabilities
 from daymark.models.forecast import forecast_volume
 from daymark.models.rhythms import cluster_accounts
@@ -37,5 +37,6 @@ def account_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closure_rule_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closing rules that each unit's postings suggest, and whether its calendar lacks them."""
-    return discover_closures(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "holiday_rules"))
+    """The closing rules that each unit's postings suggest and its calendar lacks."""
+    daily = daily_counts(read_table(spark, data_dir, "postings"), read_table(spark, data_dir, "posting_batches"))
+    return discover_closures(daily, read_table(spark, data_dir, "holiday_rules"))

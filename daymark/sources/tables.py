@@ -26,6 +26,8 @@ SCHEMAS = {
         posting_id bigint, account_id bigint, calendar_id bigint, counter_calendar_id bigint,
         category string, posted_at timestamp_ntz, received_at timestamp_ntz, amount decimal(14,2),
         settle_days int, memo string""",
+    # Further postings that some units report only as counts. Rows with one id are exact copies.
+    "posting_batches": "batch_id bigint, calendar_id bigint, posted_on date, posting_count int",
     # Unparsed CSV and JSON lines from other systems, numbered in order of arrival.
     "feed_lines": "line_id bigint, file_name string, line_format string, raw_line string",
     # Service requests with their allowance in business days. closed_at is null while they are open.
