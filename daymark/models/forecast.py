@@ -1,6 +1,7 @@
 """Forecasting each category's daily volume from calendar attributes."""
 
 import datetime as dt
+import warnings
 from dataclasses import replace
 
 import numpy as np
@@ -20,13 +21,34 @@ _FACTORS = {"weekday": (7, 1.0), "closed": (2, 1.0), "month_end": (2, 2.0), "sea
 _TREND_PENALTY = 400.0
 _LEVEL_PENALTY = 1e-3
 _HALF_LIFE_YEARS = 1.5
-_SPIKE_FACTOR = 3
-_MOST_STEPS = 100
+# A day pulls on the fit with at most this many standard errors, however far out it lies.
+_HUBER_LIMIT = 7.0
+# A date is a recurring peak if most years exceed the fit on it by this many standard errors.
+_PEAK_LIMIT = 4.0
+_MOST_STEPS = 500
+# Two ways in which a date recurs: as a day of a month, and as the nth weekday of a month.
+_SLOTS = ("date_slot", "weekday_slot")
+
+
+def _standard_error(rate: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """That of a Poisson count, widened by as much as the typical day scatters more than one."""
+    poisson = np.sqrt(rate + 1)
+    return poisson * max(1.0, 1.5 * np.median(np.abs(counts - rate) / poisson))
+
+
+def _recurring_peaks(slots: np.ndarray, excess: np.ndarray, is_high: np.ndarray) -> dict[int, float]:
+    """The median excess over the fit on each slot that stood out in most years, and in more than one."""
+    years, high_years = np.bincount(slots), np.bincount(slots, is_high)
+    return {slot: np.median(excess[slots == slot]) for slot in np.flatnonzero(2 * high_years > np.maximum(years, 2))}
 
 
 @runs_on_executors
 def _fit_and_predict(days: pa.Table) -> pa.Table:
-    """Ridge Poisson regression by damped Newton steps on the history; returns the forecast days."""
+    """Ridge Poisson regression with Huber's loss on every day of the history; returns the forecast days.
+
+    The loss keeps a one-off spike from bending the fit. What it leaves unexplained on the same date in most
+    years is a real peak, and is added to the forecast.
+    """
     years_ahead = days["years_ahead"].to_numpy()
     blocks = [np.eye(levels)[days[name].to_numpy()] for name, (levels, _) in _FACTORS.items()]
     design = np.column_stack([np.ones(len(days)), years_ahead, *blocks])
@@ -34,22 +56,28 @@ def _fit_and_predict(days: pa.Table) -> pa.Table:
 
     past = years_ahead <= 0
     features, counts = design[past], days["posting_count"].to_numpy()[past]
-    # A one-off spike says nothing about the calendar, so its day is treated as unobserved.
-    ordinary = counts <= _SPIKE_FACTOR * (np.quantile(counts, 0.99) + 1)
-    weights = ordinary * 0.5 ** (-years_ahead[past] / _HALF_LIFE_YEARS)
-    base_rate = np.average(counts, weights=weights)
+    recency = 0.5 ** (-years_ahead[past] / _HALF_LIFE_YEARS)
+    base_rate = np.average(counts, weights=recency)
     effects = np.zeros(design.shape[1])
     for _ in range(_MOST_STEPS):
         rate = base_rate * np.exp(features @ effects)
+        errors = (counts - rate) / _standard_error(rate, counts)
+        weights = recency / np.maximum(np.abs(errors) / _HUBER_LIMIT, 1)
         slope = features.T @ (weights * (counts - rate)) - penalty * effects
         step = np.linalg.solve((features.T * (weights * rate)) @ features + np.diag(penalty), slope)
         largest = np.abs(step).max()
         effects += step / max(largest, 1.0)
         if largest < 1e-9:
             break
+    else:
+        warnings.warn(f"The forecast of category {days['category'][0]} has not converged", stacklevel=1)
 
     future = days.filter(pa.array(~past))
-    forecast = base_rate * np.exp(design[~past] @ effects)
+    peaks = np.zeros(len(future))
+    for name in _SLOTS:
+        found = _recurring_peaks(days[name].to_numpy()[past], counts - rate, errors > _PEAK_LIMIT)
+        peaks = np.maximum(peaks, [found.get(slot, 0) for slot in future[name].to_pylist()])
+    forecast = base_rate * np.exp(design[~past] @ effects) + peaks
     return pa.table(
         [future["category"], future["calendar_date"], forecast, future["posting_count"]],
         names=["category", "calendar_date", "forecast", "actual"],
@@ -62,8 +90,8 @@ def forecast_volume(
     """Each category's ``forecast`` and ``actual`` count on the days after the history, up to ``horizon``.
 
     A category's rate is a product of weekday, closing-holiday, month-end, season, month and trend effects,
-    learned from the history alone with more weight on recent days. Categories without history get no rows.
-    Spark reduces each category to one row per day, and the categories are fitted in parallel.
+    plus its yearly peaks, learned from the history alone with more weight on recent days. Categories without
+    history get no rows. Spark reduces each category to one row per day, and fits the categories in parallel.
     """
     day, last_known = F.col("calendar_date"), dates.date_literal(history_end)
     span = replace(spec, start=history_start, end=horizon)
@@ -77,6 +105,8 @@ def forecast_volume(
         "month_end": dates.near_month_end(day).cast("int"),
         "season": seasons.in_season(day).cast("int"),
         "month": F.month(day) - 1,
+        "date_slot": F.month(day) * 100 + F.dayofmonth(day),
+        "weekday_slot": F.month(day) * 100 + dates.floor_div(F.dayofmonth(day) - 1, 7) * 10 + F.weekday(day),
     }
     return (
         fill_periods(known, ["category"], *span.bounds(), "posting_count")

@@ -1,5 +1,7 @@
 """Grouping accounts by when in the calendar they are active."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from daymark.spec import STANDARD, CalendarSpec
 
 SHARES = ("closed_share", "month_end_share", "season_share")
 
+_MOST_STEPS = 100
+
 
 def account_profiles(postings: DataFrame, min_postings: int = 20, spec: CalendarSpec = STANDARD) -> DataFrame:
     """The shares of each account's postings on closed days, at month ends and in the holiday season."""
@@ -38,7 +42,9 @@ def cluster_accounts(
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
     # The default solver fails when there are fewer distinct profiles than groups.
-    model = KMeans(k=groups, maxIter=100, seed=0, solver="row").fit(points)
+    model = KMeans(k=groups, maxIter=_MOST_STEPS, seed=0, solver="row").fit(points)
+    if model.summary.numIter >= _MOST_STEPS:
+        warnings.warn("The groups of accounts have not converged", stacklevel=2)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_id"))

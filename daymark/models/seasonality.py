@@ -1,5 +1,7 @@
 """Separating the year, month and weekday effects in each category's volume."""
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ def _fit_margins(cells: pa.Table) -> pa.Table:
             expected = expected * np.divide(wanted, fitted, out=np.zeros_like(wanted), where=fitted > 0)[level]
         if np.allclose(expected, before, rtol=_TOLERANCE, atol=0):
             break
+    else:
+        warnings.warn(f"The profile of category {cells['category'][0]} has not converged", stacklevel=1)
     return cells.append_column("expected_per_day", pa.array(expected / days))
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,17 @@ def test_one_huge_day_barely_moves_the_forecast(spark, sample_dir):
     assert disturbed == pytest.approx(calm, rel=0.05)
 
 
+def test_a_peak_that_recurs_every_year_is_forecast(spark):
+    days = naive.days_between(FORECAST_SPANS[0], FORECAST_SPANS[2])
+    counts = pd.DataFrame([(day, 1000 if (day.month, day.day) > (12, 28) else 5) for day in days], columns=["day", "n"])
+    made_up = spark.createDataFrame(pa.table(counts)).selectExpr("day", "explode(sequence(1, n)) AS n")
+    made_up = made_up.selectExpr("xxhash64(day, n) AS posting_id", "'fees' AS category", "day AS posted_at")
+    error = forecast_volume(made_up, *FORECAST_SPANS).selectExpr("sum(pow(forecast - actual, 2))").first()[0]
+    weekday, is_history = counts.day.map(dt.date.weekday), counts.day < CUT_OFF
+    usual = weekday.map(counts[is_history].groupby(weekday).n.mean())
+    assert error < 0.01 * ((usual - counts.n)[~is_history] ** 2).sum()
+
+
 def test_ticket_outcomes_are_counted_in_business_days(spark, any_dir):
     outcomes = f"""WITH {STANDARD_CALENDAR}
         SELECT ticket_id, if(closed_at IS NULL, NULL, count(d) > allowed_days) AS missed
@@ -166,29 +179,40 @@ def test_fewer_profiles_than_groups(spark, awkward_dir, accounts, expected):
 
 
 def test_planted_closures_are_found_and_nothing_else(spark, tmp_path):
-    # Made-up traffic: unit 1 keeps three closures and has a rule for one. Unit 2 keeps none, but is slow
-    # on every Monday and once had an outage.
+    # Made-up traffic: unit 1 reports daily counts, keeps five closures and has a rule for one. Unit 2 keeps
+    # none, but is slow on every Monday, has a half day each year and once had an outage. Unit 3 posts
+    # less than twice a week for three years, and never in August.
     kept = (
         *BUILT_IN_HOLIDAYS,
         HolidayRule("known", "last_weekday", 3, day_of_week=6, closes=True),
+        HolidayRule("unlisted", "weekday_in_range", 4, 1, 7, 3, year_step=2, closes=True),
         HolidayRule("unlisted", "observed", 6, 19, closes=True),
         HolidayRule("unlisted", "weekday_in_range", 9, 8, 14, 4, closes=True),
+        HolidayRule("unlisted", "weekday_in_range", 10, 15, 21, 5, first_year=2020, closes=True),
     )
-    chance, rows = np.random.default_rng(0), []
-    for day in naive.days_between(dt.date(2015, 1, 1), dt.date(2024, 12, 31)):
-        outage = (day.year, day.month) == (2020, 4) and day.day < 10
-        rates = {1: 12 if naive.is_business_day(day, kept) else 0.5, 2: 0 if outage else 12 if day.weekday() else 3}
-        for unit, rate in rates.items():
+    chance, rows, batches = np.random.default_rng(0), [], []
+    for number, day in enumerate(naive.days_between(dt.date(2015, 1, 1), dt.date(2024, 12, 31))):
+        batches.append((number, 1, day, int(chance.poisson(30 if naive.is_business_day(day, kept) else 1))))
+        outage, half_day = (day.year, day.month) == (2020, 4) and day.day < 10, (day.month, day.day) == (2, 5)
+        counts = {
+            2: 0 if outage else 6 if half_day else chance.poisson(12 if day.weekday() else 3),
+            3: day.year > 2021 and day.month != 8 and day.weekday() < 5 and number % 3 == 0,
+        }
+        for unit, count in counts.items():
             moment = dt.datetime.combine(day, dt.time())
-            rows += [(len(rows) + n, 1, unit, None, None, moment, moment) for n in range(chance.poisson(rate))]
+            rows += [(len(rows) + n, 1, unit, None, None, moment, moment) for n in range(count)]
+    assert sum(row[2] == 3 for row in rows) < 250
     write_table(tmp_path, "postings", [*rows, *rows[:500], (-1, 1, None, None, None, None, None)])
+    write_table(tmp_path, "posting_batches", [*batches, *batches[:500], (-1, None, None, None)])
     write_table(tmp_path, "holiday_rules", [(1, 1, 1, "known", "last_weekday", 3, None, None, 6, None, None, True)])
 
     found = models.closure_rule_discovery(spark, str(tmp_path)).checkpoint()
-    rule = ("rule_month", "rule_kind", "day_from", "day_to", "day_of_week")
-    assert rows_of(found, "calendar_id", *rule, "is_missing") == [
-        (1, 3, "last_weekday", None, None, 6, False),
-        (1, 6, "observed", 19, None, None, True),
-        (1, 9, "weekday_in_range", 8, 14, 4, True),
+    rule = ("rule_month", "rule_kind", "day_from", "day_to", "day_of_week", "first_year", "year_step")
+    assert rows_of(found, "calendar_id", *rule) == [
+        (1, 4, "weekday_in_range", 1, 7, 3, None, 2),
+        (1, 6, "observed", 19, None, None, None, None),
+        (1, 9, "weekday_in_range", 8, 14, 4, None, None),
+        (1, 10, "weekday_in_range", 15, 21, 5, 2020, None),
+        *((3, 8, "weekday_in_range", 1, 31, weekday, None, None) for weekday in range(2, 7)),
     ]
-    assert audit_rules(found.withColumn("year_step", F.lit(1))).where("status <> 'ok'").isEmpty()
+    assert audit_rules(found).where("status <> 'ok'").isEmpty()
