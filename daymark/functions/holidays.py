@@ -126,7 +126,8 @@ def _weekday(day: dt.date) -> int:
     return day.isoweekday() % 7 + 1
 
 
-def _dates_in(year: int, rule: HolidayRule, keep_fridays: bool) -> list[dt.date]:
+def dates_in(year: int, rule: HolidayRule, keep_fridays: bool = True) -> list[dt.date]:
+    """The dates of a rule in a year to which it applies. A moved one may lie in the year before or after."""
     month = [dt.date(year, rule.month, day + 1) for day in range(calendar.monthrange(year, rule.month)[1])]
     if rule.kind in WEEKDAY_KINDS:
         window = month[-7:] if rule.kind == LAST_WEEKDAY else month[rule.day_from - 1 : rule.day_to]
@@ -144,7 +145,7 @@ def _positions(rules: Iterable[HolidayRule], keep_fridays: bool) -> dict[_Years,
     for position, rule in enumerate(rules):
         seen_in = defaultdict(set)
         for year in _YEARS_OF_EVERY_SHAPE:
-            for day in _dates_in(year, rule, keep_fridays):
+            for day in dates_in(year, rule, keep_fridays):
                 lag = year - day.year if rule.first_year or rule.year_step else 0
                 seen_in[_signature(day.month, day.day, _weekday(day)), lag].add(calendar.isleap(day.year))
         for (signature, lag), leap in seen_in.items():

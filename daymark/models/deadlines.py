@@ -1,7 +1,6 @@
 """Predicting, when a ticket is opened, whether it will miss its allowance of business days."""
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -10,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions import dates, seasons
-from daymark.functions.holidays import fewest_business_days_per_year
-from daymark.operators.business_days import BusinessDays
+from daymark.functions.holidays import is_business_day
+from daymark.functions.ordinals import BusinessOrdinals
 from daymark.reports.tickets import plausible
 from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
@@ -36,23 +35,13 @@ def _known_at_opening() -> dict[str, Column]:
     }
 
 
-def _days_through_deadlines(tickets: DataFrame, spec: CalendarSpec) -> BusinessDays:
-    """The spec's days, continued as far as any ticket was both still open and within its allowance."""
-    years_allowed = F.ceil(F.col("allowed_days") / fewest_business_days_per_year(spec.holidays))
-    decided_by = F.least(F.year(dates.date_of("closed_at")), F.year(dates.date_of("opened_at")) + years_allowed)
-    last_year = tickets.where(F.col("closed_at").isNotNull()).agg(F.max(decided_by)).first()[0] or spec.end.year
-    last_day = dt.date(min(last_year, dt.MAXYEAR), 12, 31)
-    return BusinessDays(tickets.sparkSession, replace(spec, end=max(spec.end, last_day)))
-
-
 def _with_outcome(tickets: DataFrame, spec: CalendarSpec) -> DataFrame:
     """Add ``missed``: whether the ticket was closed on or after the first business day beyond its allowance."""
     counted = plausible(tickets, spec).where(F.col("allowed_days") >= 0)
-    days = _days_through_deadlines(counted, spec)
-    placed = days.attach(counted, dates.date_of("opened_at"), opened="ordinal", was_open="is_business_day")
-    placed = days.attach_date(placed, F.col("opened") + F.col("allowed_days").cast("bigint") + 1, "too_late_from")
-    closed = dates.date_of("closed_at")
-    return placed.withColumn("missed", F.when(closed.isNotNull(), (closed >= F.col("too_late_from")).eqNullSafe(True)))
+    days, opened, closed = BusinessOrdinals(spec.holidays), dates.date_of("opened_at"), dates.date_of("closed_at")
+    taken = days.on_or_after(F.date_add(closed, 1)) - days.on_or_after(F.date_add(opened, 1))
+    outcome = {"was_open": is_business_day(opened, spec.holidays), "missed": taken > F.col("allowed_days")}
+    return counted.withColumns(outcome)
 
 
 def miss_probabilities(tickets: DataFrame, cut_off: dt.date, spec: CalendarSpec = STANDARD) -> DataFrame:

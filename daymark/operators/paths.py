@@ -2,7 +2,7 @@
 
 Following one link per Spark job would take as many jobs as the longest chain has links. Instead the tasks
 are cut into blocks of bounded size that keep plans together, and each block follows all its inner links at
-once. Only links between blocks take a further pass, on the tasks still waiting, which are cut afresh. If
+once. Only links between blocks take a further pass, on the tasks and links still open, cut afresh. If
 plans and ids turn out to say little about the links, the tasks are put in the order of their chains.
 """
 
@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.operators.joins import join_measured, row_bytes, spread, task_count
@@ -20,8 +20,7 @@ from daymark.operators.shipping import runs_on_executors
 from daymark.sources.workspace import checkpoint, write_and_reread
 
 TASKS_PER_BLOCK = 20_000
-# A task with more unsettled links than this waits for a later pass, which bounds a block's links too.
-INNER_LINKS_PER_TASK = 256
+LINKS_PER_BLOCK = 5_000_000
 
 _PASSES_BETWEEN_REORDERINGS = 8
 
@@ -55,12 +54,24 @@ def _settle_block(block: pa.Table) -> pa.Table:
     return pa.table({**unchanged, "start": start, "depth": depth, "settled": open_waits == 0})
 
 
-def _in_blocks(pending: DataFrame, count: int, tasks_per_block: int) -> DataFrame:
-    """Add ``block``, numbering runs of at most ``tasks_per_block`` tasks."""
+def _in_blocks(pending: DataFrame, count: int, links: DataFrame, tasks_per_block: int) -> DataFrame:
+    """Add ``block``, naming runs of at most ``tasks_per_block`` tasks with about :data:`LINKS_PER_BLOCK` links."""
+    # No task can need more tasks in its own block than a block holds.
+    loads = links.groupBy("task_id").agg(F.least(F.count("*"), F.lit(tasks_per_block)).alias("load"))
     partitions = min(count // tasks_per_block + 1, task_count(pending.sparkSession))
-    in_order = pending.repartitionByRange(partitions, *_ORDER).sortWithinPartitions(*_ORDER)
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(tasks_per_block))
-    return checkpoint(in_order.withColumn("block", block))
+    loaded = pending.join(loads.hint("merge"), "task_id", "left")
+    in_order = loaded.repartitionByRange(partitions, *_ORDER).sortWithinPartitions(*_ORDER)
+    run = F.call_function("div", F.monotonically_increasing_id(), F.lit(tasks_per_block))
+    so_far = F.sum(F.coalesce("load", F.lit(0))).over(Window.partitionBy("run").orderBy(*_ORDER, "task_id"))
+    block = F.xxhash64("run", F.call_function("div", so_far, F.lit(LINKS_PER_BLOCK)))
+    return checkpoint(in_order.withColumn("run", run)).withColumn("block", block).drop("run", "load")
+
+
+def _still_open(links: DataFrame, outcome: DataFrame, task_bytes: int) -> DataFrame:
+    """The links that the next pass needs: from an unsettled task to one that was unsettled until this pass."""
+    waiting = join_measured(links, outcome.where("NOT settled").select("task_id"), ["task_id"], task_bytes, "semi")
+    needed = outcome.selectExpr("task_id AS needs_task_id")
+    return write_and_reread(join_measured(waiting, needed, ["needs_task_id"], task_bytes, "semi"), "open-links")
 
 
 def _in_chain_order(pending: DataFrame, count: int, links: DataFrame) -> DataFrame:
@@ -89,11 +100,9 @@ def _waits(placed: DataFrame, just_settled: DataFrame, links: DataFrame, task_by
     live = join_measured(links, placed.select("task_id", "block"), ["task_id"], task_bytes, "inner")
     live = join_measured(live, needed, ["needs_task_id"], task_bytes, "inner")
     settled, same_block = F.col("its_block").isNull(), F.col("block") == F.col("its_block")
-    inner = F.collect_set(F.when(same_block, F.col("needs_task_id")))
-    crowded = F.size(inner) > INNER_LINKS_PER_TASK
     return live.groupBy("task_id").agg(
-        F.when(~crowded, inner).alias("needs"),
-        (F.bool_or(~same_block) | crowded).alias("deferred"),
+        F.collect_set(F.when(same_block, F.col("needs_task_id"))).alias("needs"),
+        F.bool_or(~same_block).alias("deferred"),
         F.max(F.when(settled, F.col("free"))).alias("free"),
         F.max(F.when(settled, F.col("deeper"))).alias("deeper"),
     )
@@ -121,7 +130,7 @@ def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = T
     pending = pending.select(*(F.col(name).cast("bigint") for name in _TASK_COLUMNS))
     settled, settled_count, pending_count = [pending.limit(0)], 0, pending.count()
     for number in itertools.count(1):
-        placed = _in_blocks(pending, pending_count, tasks_per_block)
+        placed = _in_blocks(pending, pending_count, links, tasks_per_block)
         task_bytes = (settled_count + pending_count) * row_bytes(placed.schema)
         outcome = _settle(placed, _waits(placed, settled[-1], links, task_bytes))
         settled.append(outcome.where("settled").select(*_TASK_COLUMNS))
@@ -129,6 +138,7 @@ def earliest_starts(tasks: DataFrame, links: DataFrame, tasks_per_block: int = T
         if not (settled_count and deferred_count):
             break
         pending, pending_count = outcome.where("NOT settled").select(*_TASK_COLUMNS), pending_count - settled_count
+        links = _still_open(links, outcome, task_bytes)
         if number % _PASSES_BETWEEN_REORDERINGS == 0 and deferred_count > settled_count:
             pending = _in_chain_order(pending, pending_count, links)
     return reduce(DataFrame.union, settled[1:]).drop(*_ORDER)

@@ -1,37 +1,24 @@
 """Critical-path scheduling of work plans in business days."""
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.holidays import fewest_business_days_per_year
-from daymark.operators.business_days import BusinessDays
+from daymark.functions.ordinals import BusinessOrdinals
 from daymark.operators.joins import join_lookup
 from daymark.operators.paths import earliest_starts
-from daymark.spec import STANDARD, CalendarSpec
-
-
-def _days_of_years(df: DataFrame, first: int, last: int) -> BusinessDays:
-    first, last = (min(max(year, dt.MINYEAR), dt.MAXYEAR) for year in (first, last))
-    return BusinessDays(df.sparkSession, CalendarSpec(dt.date(first, 1, 1), dt.date(last, 12, 31)))
 
 
-def _forward_pass(tasks: DataFrame, links: DataFrame) -> tuple[DataFrame, BusinessDays]:
-    """Each unblocked task's ``start`` and ``finish`` as ordinals, and a calendar long enough to date them."""
-    years = tasks.agg(F.year(F.min("ready_date")), F.year(F.max("ready_date"))).first()
-    days = _days_of_years(tasks, *(STANDARD.start.year if year is None else year for year in years))
-    ready = days.attach(tasks, F.col("ready_date"), start="rolled_ordinal").where(F.col("start").isNotNull())
-    timed = earliest_starts(ready.withColumn("duration", F.greatest("work_days", F.lit(1))), links)
-    timed = timed.withColumn("finish", F.col("start") + F.col("duration") - 1)
-    years_needed = (timed.agg(F.max("finish")).first()[0] or 0) // fewest_business_days_per_year()
-    first_year = days.spec.start.year
-    return timed, _days_of_years(tasks, first_year, first_year + years_needed)
+def _forward_pass(tasks: DataFrame, links: DataFrame) -> tuple[DataFrame, BusinessOrdinals]:
+    """Each unblocked task's ``start`` and ``finish`` as numbers of business days, and that numbering."""
+    days = BusinessOrdinals()
+    timing = {"start": days.on_or_after(F.col("ready_date")), "duration": F.greatest("work_days", F.lit(1))}
+    timed = earliest_starts(tasks.withColumns(timing), links)
+    return timed.withColumn("finish", F.col("start") + F.col("duration") - 1), days
 
 
-def _dated(df: DataFrame, days: BusinessDays, **ordinals: Column) -> DataFrame:
+def _dated(df: DataFrame, days: BusinessOrdinals, **ordinals: Column) -> DataFrame:
     for name, ordinal in ordinals.items():
-        df = days.attach_date(df, ordinal, name)
+        df = days.with_date(df, ordinal, name)
     return df
 
 

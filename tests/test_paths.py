@@ -7,8 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from daymark.functions.ordinals import BusinessOrdinals
+from daymark.operators import paths
 from daymark.operators.paths import earliest_starts
 from daymark.reports.schedules import earliest_schedule
+from daymark.sources.tables import SCHEMAS
 from tests import naive
 from tests.comparison import rows_of
 
@@ -54,11 +57,58 @@ def test_a_long_chain_that_jumps_between_plans_and_ids(spark):
     assert rows_of(result, "depth", "task_id") == list(enumerate(order))
 
 
-def test_tasks_with_more_links_than_a_block_takes_at_once(spark):
+@pytest.fixture
+def links_by_pass(monkeypatch):
+    """How many links each pass was given."""
+    counts, in_blocks = [], paths._in_blocks
+
+    def counting(pending, count, links, tasks_per_block):
+        counts.append(links.count())
+        return in_blocks(pending, count, links, tasks_per_block)
+
+    monkeypatch.setattr(paths, "_in_blocks", counting)
+    return counts
+
+
+@pytest.mark.parametrize("width", [256, 257])
+def test_fully_linked_layers_take_one_pass(spark, links_by_pass, width):
+    tasks = spark.range(4 * width).selectExpr("id AS task_id", "1 AS plan_id", "1 AS duration", "0 AS start")
+    layer_before = f"sequence((task_id div {width} - 1) * {width}, task_id div {width} * {width} - 1)"
+    result = earliest_starts(tasks, tasks.selectExpr("task_id", f"explode({layer_before}) AS needs_task_id"))
+    assert result.where(f"start = task_id div {width}").count() == 4 * width
+    assert len(links_by_pass) == 1
+
+
+def test_tasks_with_more_links_than_a_block_takes_at_once(spark, links_by_pass, monkeypatch):
+    monkeypatch.setattr(paths, "LINKS_PER_BLOCK", 70_000)
     tasks = spark.range(600).selectExpr("id AS task_id", "1 AS plan_id", "1 AS duration", "0 AS start")
     to_all_earlier = tasks.select("task_id", F.explode(F.sequence(F.lit(-1), F.col("task_id") - 1)))
     result = earliest_starts(tasks, to_all_earlier.toDF("task_id", "needs_task_id"))
     assert result.where("depth = task_id AND start = task_id").count() == 600
+    assert len(links_by_pass) == 3 and links_by_pass[0] > links_by_pass[1] > links_by_pass[2]
+
+
+def test_business_days_are_numbered_without_gaps_in_any_century(spark):
+    years = (1, 1181, 1581, 1981, 1999, 2382, 2783, 9996)
+    days = [day for year in years for day in naive.days_between(dt.date(year, 2, 1), dt.date(year + 2, 12, 31))]
+    numbering, day = BusinessOrdinals(), F.col("day")
+    numbered = spark.createDataFrame(pa.table({"day": days})).checkpoint()
+    numbered = numbered.withColumn("number", numbering.on_or_after(day))
+    dated = numbering.with_date(numbering.with_date(numbered, F.col("number"), "rolled"), F.col("number") - 1, "before")
+    expected = [(day, naive.shift(day - dt.timedelta(1), 1), naive.shift(day, -1)) for day in days]
+    assert rows_of(dated, "day", "rolled", "before") == expected
+
+
+def test_a_task_of_three_million_days_has_real_dates(spark):
+    ready, per_cycle = dt.date(2024, 1, 2), 400 * 365.2425 * 5 / 7 - 400 * 10
+    cycles, rest = divmod(3_000_000 - 1, round(per_cycle))
+    finish = naive.shift(ready, rest)
+    schedule = earliest_schedule(
+        spark.createDataFrame([(1, 1, ready, 3_000_000, None), (2, 1, ready, 1, None)], SCHEMAS["plan_tasks"]),
+        spark.createDataFrame([(2, 1)], SCHEMAS["task_links"]),
+    )
+    in_first_cycle = F.add_months("finish_date", -cycles * 400 * 12).alias("finish")
+    assert rows_of(schedule.select("blocked", in_first_cycle)) == [(False, finish), (False, naive.shift(finish, 1))]
 
 
 def test_plans_are_dated_in_any_year(spark):
