@@ -15,6 +15,8 @@ from daymark.sources.workspace import checkpoint
 ROWS_PER_PIECE = 250_000
 # Only the heaviest keys are split, so every other key holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
+# Every key of a stream is split over this many tasks.
+STREAM_PIECES = 16
 # Spark's broadcast threshold is meant for compressed file sizes; rows in memory are this much larger.
 MEMORY_BYTES_PER_FILE_BYTE = 8
 # Room for all the columns of a calendar of about two centuries.
@@ -42,6 +44,10 @@ def row_bytes(data_type: DataType) -> int:
 def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     if isinstance(data_type, StringType):
         return F.octet_length(value)
+    if isinstance(data_type, StructType):
+        inner = [_variable_bytes(value[field.name], field.dataType) for field in data_type]
+        fixed = F.lit(_WORD_BYTES * (len(inner) + 1))
+        return sum((F.coalesce(length, F.lit(0)) for length in inner if length is not None), fixed)
     if isinstance(data_type, ArrayType):
         return F.size(value) * row_bytes(data_type.elementType)
     if isinstance(data_type, MapType):
@@ -72,12 +78,17 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def join_measured(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int, how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    lookup_bytes: int,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_lookup` for a lookup that is cheap to read again and that the caller has measured."""
-    if facts.isStreaming or lookup_bytes <= broadcast_limit(facts.sparkSession):
-        return facts.join(by_size(lookup, lookup_bytes), list(on), how)
-    return join_salted(facts, lookup, on, how)
+    if lookup_bytes <= broadcast_limit(facts.sparkSession):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return join_salted(facts, lookup, on, how, keys_from=keys_from)
 
 
 def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], most_rows: int, how: str = "left") -> DataFrame:
@@ -103,15 +114,27 @@ def _pieces_of_hot_keys(keys: DataFrame, rows_per_piece: int) -> DataFrame:
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", rows_per_piece: int = ROWS_PER_PIECE
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    rows_per_piece: int = ROWS_PER_PIECE,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that splits each hot key of ``facts``, null included, into even pieces.
 
     Only the lookup rows of hot keys are copied. A fact's piece follows from its input partition rather
     than its content, so identical rows spread too and a retried task sends each row to the same place.
+    If the facts are costly to compute, ``keys_from`` is a cheaper table with the same keys. A stream's
+    hot keys cannot be known in advance, so all of its keys are split.
     """
+    if facts.isStreaming:
+        left = facts.withColumn("_salt", F.spark_partition_id() % STREAM_PIECES)
+        right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_PIECES - 1))))
+        return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    keys = (facts if keys_from is None else keys_from).select(*on)
     hot_names = [f"_hot_{key}" for key in on]
-    hot = checkpoint(_pieces_of_hot_keys(facts.select(*on), rows_per_piece).toDF(*hot_names, "_pieces"))
+    hot = checkpoint(_pieces_of_hot_keys(keys, rows_per_piece).toDF(*hot_names, "_pieces"))
     is_hot = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(name)) for key, name in zip(on, hot_names)))
     pieces = F.coalesce("_pieces", F.lit(1))
 

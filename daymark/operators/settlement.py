@@ -11,7 +11,7 @@ from daymark.functions.bits import bit, lowest_bit
 from daymark.functions.dates import floor_div
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.columns import append_columns
-from daymark.operators.joins import join_measured, measure_bytes
+from daymark.operators.joins import broadcast_limit, join_measured, measure_bytes
 from daymark.operators.own_business_days import added_closures, spans_needed
 from daymark.sources.workspace import checkpoint
 from daymark.spec import NEIGHBOR_REACH_DAYS, STANDARD, CalendarSpec
@@ -45,13 +45,19 @@ def _with_joint_open_days(dated: DataFrame, ahead: DataFrame) -> DataFrame:
     candidates = dict.fromkeys(_OPEN, F.lit(_FULL_WORD))
     candidates[_OPEN[0]] -= bit(first % _DAYS_PER_WORD) - 1
     placed = dated.withColumn("_word", floor_div(first, _DAYS_PER_WORD))
-    ahead_bytes = measure_bytes(ahead)
+    joined, ahead_bytes = placed, measure_bytes(ahead)
     for party in ("counter_calendar_id", "calendar_id"):
         closed = [f"_{party}_{word}" for word in _WORDS]
-        placed = join_measured(placed, ahead.toDF(party, "_word", *closed), [party, "_word"], ahead_bytes)
+        lookup, key = ahead.toDF(party, "_word", *closed), [party, "_word"]
+        if party == "counter_calendar_id" and ahead_bytes > broadcast_limit(dated.sparkSession):
+            # Most facts have no other side, and need not be shuffled to learn that.
+            two_sided = join_measured(placed.where(F.col(party).isNotNull()), lookup, key, ahead_bytes)
+            joined = two_sided.unionByName(placed.where(F.col(party).isNull()), allowMissingColumns=True)
+        else:
+            joined = join_measured(joined, lookup, key, ahead_bytes, keys_from=placed)
         for name, closures in zip(_OPEN, closed):
             candidates[name] = candidates[name].bitwiseAND(F.bitwise_not(F.coalesce(closures, F.lit(0))))
-    return placed.withColumns(candidates)
+    return joined.withColumns(candidates)
 
 
 def _without_first_open_day() -> dict[str, Column]:

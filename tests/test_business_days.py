@@ -16,8 +16,9 @@ from daymark import (
     with_business_neighbors,
     with_days_between,
 )
+from daymark.operators import joins
 from daymark.operators.settlement import with_joint_settlement
-from daymark.sources.tables import SCHEMAS
+from daymark.sources.tables import SCHEMAS, read_table
 from tests import naive
 from tests.comparison import rows_of
 
@@ -73,6 +74,20 @@ def test_joint_settlement_skips_both_parties_closures(spark, business_days):
     assert rows_of(settled, "calendar_date", "settlement_date") == expected
 
 
+def test_joint_settlement_finds_hot_keys_before_any_shuffle_join(spark, awkward_dir, set_option, monkeypatch):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans, estimate = [], joins._pieces_of_hot_keys
+
+    def recording(keys, rows_per_piece):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        return estimate(keys, rows_per_piece)
+
+    monkeypatch.setattr(joins, "_pieces_of_hot_keys", recording)
+    postings, rules = (read_table(spark, str(awkward_dir), name) for name in ("postings", "holiday_rules"))
+    with_joint_settlement(postings, "posted_at", rules)
+    assert len(plans) >= 2 and not [plan for plan in plans if "SortMergeJoin" in plan]
+
+
 @given(st.dates(day("1600-01-01"), day("9000-01-01")), st.integers(0, 800))
 @few_examples
 def test_a_spine_has_no_gap_or_repeat(spark, start, length):
