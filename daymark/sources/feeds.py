@@ -20,19 +20,27 @@ def _csv_entry(line: Column) -> Column:
     return F.when(F.size(parts) == len(ENTRY_FIELDS), entry.cast(_ENTRY_SCHEMA))
 
 
+def _seal(line: Column) -> Column:
+    """A text that the line cannot contain."""
+    return F.sha2(line, 256)
+
+
 def _json_envelope(line: Column) -> Column:
-    """The line parsed inside an envelope, because Spark ignores whatever follows a lone object.
+    """The line parsed in an array between two seals, because Spark ignores whatever follows a lone object.
 
-    Members are read as variants, because as strings they could not be told from numbers.
+    A line that closes the array itself parts the seals. Members are read as variants, because as strings they
+    could not be told from numbers.
     """
     members = ", ".join(f"{name}: variant" for name in ENTRY_FIELDS)
-    schema = f"entries array<struct<{members}>>, complete boolean, broken string"
-    return F.from_json(F.concat(F.lit('{"entries": ['), line, F.lit('], "complete": true}')), schema, _STRICT_JSON)
+    sealed = F.format_string('{"entries": [{"entry_ref": "%1$s"}, %2$s, {"entry_ref": "%1$s"}]}', _seal(line), line)
+    return F.from_json(sealed, f"entries array<struct<{members}>>, broken string", _STRICT_JSON)
 
 
-def _json_entry(envelope: Column) -> Column:
-    found = F.get(envelope["entries"], 0)
-    well_formed = envelope["complete"] & envelope["broken"].isNull() & (F.size(envelope["entries"]) == 1)
+def _json_entry(envelope: Column, line: Column) -> Column:
+    first, found, last = (F.get(envelope["entries"], position) for position in range(3))
+    well_formed = envelope["broken"].isNull() & (F.size(envelope["entries"]) == 3)
+    for end in (first, last):
+        well_formed &= end["entry_ref"].cast("string") == _seal(line)
     for name in ENTRY_FIELDS:
         well_formed &= F.coalesce(F.schema_of_variant(found[name]), F.lit("VOID")).isin("STRING", "VOID")
     return F.when(well_formed, found.cast(_ENTRY_SCHEMA))
@@ -60,7 +68,7 @@ def parse_entries(lines: DataFrame, spec: CalendarSpec = STANDARD) -> DataFrame:
     ``bad_amount``. Fields lose their surrounding spaces, and a missing JSON member is empty.
     """
     line, line_format = F.col("raw_line"), F.col("line_format")
-    entry = F.when(line_format == "csv", _csv_entry(line)).otherwise(_json_entry(F.col("envelope")))
+    entry = F.when(line_format == "csv", _csv_entry(line)).otherwise(_json_entry(F.col("envelope"), line))
     fault = (
         F.when(line == ",".join(ENTRY_FIELDS), "header")
         .when(F.col("entry_ref").isNull() | (F.col("entry_ref") == ""), "malformed")

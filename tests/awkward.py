@@ -25,6 +25,17 @@ EDGE_AMOUNTS = [Decimal(text) for text in ("0", "0.01", "-0.01", "0.05", "999999
 ALWAYS_CLOSED, CLOSED_IN_EVEN_YEARS, MONDAYS_ONLY = 1, 2, 3
 CALENDAR_IDS = [*range(1, 15), 99]
 
+# Made-up lines that are not JSON, but would be if they were pasted into a surrounding array.
+_ENTRY = '{"entry_ref": "a", "day": "2024-04-01", "amount": "9"}'
+ESCAPING_LINES = [
+    f'{_ENTRY}], "x": [1',
+    f'{_ENTRY}], "complete": true}} junk',
+    f'], "entries": [{_ENTRY}',
+    f'{_ENTRY}], "entries": [{{}}, {_ENTRY}',
+    f"{_ENTRY}, {{}}]}}",
+    f'{_ENTRY[:-1]}, "x": [1',
+]
+
 # Deliberately broken entry lines, beside some that only look broken.
 FEED_LINES = {
     "csv": [
@@ -82,6 +93,7 @@ FEED_LINES = {
         '{"entry_ref": "f", "day": null, "amount": "2"}',
         '{"entry_ref": "f", "day": "20240301"}',
         '{"ENTRY_REF": "f", "day": "20240301", "amount": "2"}',
+        *ESCAPING_LINES,
     ],
     "xml": ["g,2024-01-31,1"],
 }
@@ -204,6 +216,10 @@ class AwkwardTables:
 
         return self.with_repeats([posting(number) for number in range(1, 1500)])
 
+    def posting_batches(self) -> list[tuple]:
+        counts = [None, -3, 0, 1, INT_MAX]
+        return [(number, number % 3 or None, day, counts[number % 5]) for number, day in enumerate(EDGE_DAYS)] * 2
+
     def feed_lines(self) -> list[tuple]:
         lines = [(line_format, line) for line_format, lines in FEED_LINES.items() for line in lines]
         return [(number, "entries", *line) for number, line in enumerate(lines)]
