@@ -55,11 +55,27 @@ def season_columns(day: Column, start: Column, end: Column) -> dict[str, Column]
     return _flags_true_or_null({"is_holiday_season": flagged, "holiday_season_name": F.lit(None).cast("string")})
 
 
+def _with_last_weekdays_in_range(
+    columns: dict[str, Column], day: Column, end: Column, rules: Sequence[HolidayRule]
+) -> dict[str, Column]:
+    """A range that ends before a month's last Monday has that Monday's holiday on the last Monday that it holds."""
+    last_rules = [rule for rule in rules if rule.kind == holidays.LAST_WEEKDAY]
+    last_in_month = dates.weekday_on_or_after(F.date_sub(F.last_day(day), 6), F.dayofweek(day))
+    in_last_week = F.datediff(end, day) < 7
+    early = holiday_columns(last_in_month, last_rules)
+    stays_open = ~in_last_week | is_business_day(last_in_month, last_rules)
+    tagged = {name: F.coalesce(columns[name], F.when(in_last_week, value)) for name, value in early.items()}
+    return {**columns, **tagged, "is_business_day": columns["is_business_day"] & stays_open}
+
+
 def all_columns(
-    day: Column, start: Column, end: Column, clock: Column, rules: Sequence[HolidayRule]
+    day: Column, start: Column, end: Column, clock: Column, rules: Sequence[HolidayRule], last_in_range: bool = False
 ) -> dict[str, Column]:
-    """Every column that a legacy calendar fills in its own way."""
-    return {
+    """Every column that a legacy calendar fills in its own way.
+
+    With ``last_in_range``, Memorial Day is the last Monday of May that the range holds, as in a legacy build.
+    """
+    columns = {
         **label_columns(day, clock),
         **clock_columns(day, clock),
         **holiday_columns(day, rules),
@@ -67,3 +83,4 @@ def all_columns(
         **neighbor_columns(day, start, end),
         **season_columns(day, start, end),
     }
+    return _with_last_weekdays_in_range(columns, day, end, rules) if last_in_range else columns

@@ -4,13 +4,13 @@ import datetime as dt
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions import attributes, dates
 from daymark.operators import units
 from daymark.operators.constraints import require_valid
-from daymark.operators.edits import ROW_KEY, edit_fault, patched_values, plan_patches
+from daymark.operators.edits import ROW_KEY, YEAR_KEY, edit_fault, patched_values, plan_patches, years_in_reach
 from daymark.operators.joins import by_size, join_measured, measure_bytes
 from daymark.operators.rules import refused_rules
 from daymark.sources.store import StoredTable
@@ -21,31 +21,30 @@ logger = logging.getLogger(__name__)
 # About 3.6 million rows for each writing task.
 _CALENDAR_YEARS_PER_TASK = 10_000
 _MOST_TASKS = 200_000
-# A table written by this many tasks is partitioned by single years; a smaller one by several.
-_TASKS_FOR_YEARLY_PARTITIONS = 128
 
 _CURRENT_FLAGS = ("is_current_date", "is_current_year")
 
 
-def _checked_rows(calendars: DataFrame, rules: DataFrame) -> tuple[DataFrame, str]:
-    """The calendars' rows, checked and laid out by year for writing, and a partitioning that suits their size."""
-    years = checkpoint(units.calendar_years(calendars, rules))
-    cores = years.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, math.ceil(years.count() / _CALENDAR_YEARS_PER_TASK)), _MOST_TASKS)
-    rows = units.with_all_columns(units.unit_days(years.repartitionByRange(tasks, "calendar_year", "calendar_id")))
-    require_valid(rows, per=["calendar_id"])
-    return rows, f"year(calendar_date) div {math.ceil(_TASKS_FOR_YEARLY_PARTITIONS / tasks)}"
+def _is_stale(flag: str, first: dt.date, last: dt.date) -> Column:
+    """Whether a flag that should be true from ``first`` to ``last`` is wrong, in a form that Parquet can test."""
+    is_within = F.col("calendar_date").between(dates.date_literal(first), dates.date_literal(last))
+    return F.col(flag).isNull() | (F.col(flag) & ~is_within) | (~F.col(flag) & is_within)
 
 
 class CalendarStore:
     """The table of all units' calendars under ``path``, with quarantines for the input that was refused.
 
-    Every job publishes its change in one step, so a stop never leaves a calendar partial or doubled. The
-    table is partitioned by year, and a job rewrites only the partitions in which something changes.
+    Every job publishes its change in one step, so a stop never leaves a calendar partial or doubled. Each year
+    has a partition for each of ``buckets`` groups of calendars, and a job rewrites only those in which something
+    changes. That number is fixed by the first build; choose about one bucket for every 100,000 calendars.
+    Once the store has been given a ``table`` name, a catalog view of that name follows every job.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.days = StoredTable(spark, f"{path}/days")
+    def __init__(self, spark: SparkSession, path: str, table: str | None = None, buckets: int = 2) -> None:
+        layout = f"year(calendar_date) * {buckets} + pmod(hash(bigint(calendar_id)), {buckets})"
+        self.days = StoredTable(spark, f"{path}/days", partition_by=layout)
+        if table:
+            self.days.expose_as(table)
         self.refused_calendars = StoredTable(spark, f"{path}/refused_calendars")
         self.refused_rules = StoredTable(spark, f"{path}/refused_rules")
         self.refused_edits = StoredTable(spark, f"{path}/refused_edits")
@@ -53,7 +52,7 @@ class CalendarStore:
     def build(self, calendars: DataFrame, rules: DataFrame) -> int:
         """Replace the whole table with a new build, and return the number of rows written."""
         self._set_aside(calendars, rules)
-        self.days.replace(*_checked_rows(calendars, rules))
+        self.days.replace(self._checked_rows(calendars, rules))
         rows_loaded = self.days.read().count()
         logger.info("Loaded %d calendar rows into %s", rows_loaded, self.days.path)
         return rows_loaded
@@ -64,7 +63,7 @@ class CalendarStore:
         Returns each calendar's ``status`` and ``rows_loaded``, and what is now stored for it.
         """
         self._set_aside(calendars, rules)
-        rows, partition_by = _checked_rows(calendars, rules)
+        rows = self._checked_rows(calendars, rules)
         if self.days.exists:
             ids = units.usable_calendars(calendars).select("calendar_id")
             replaced = by_size(ids, measure_bytes(ids))
@@ -72,7 +71,7 @@ class CalendarStore:
             kept = self.days.read(partitions).join(replaced, "calendar_id", "left_anti")
             self.days.replace_partitions(partitions, rows.unionByName(kept))
         else:
-            self.days.replace(rows, partition_by)
+            self.days.replace(rows)
         fault, rows_stored = units.range_fault(), F.coalesce("rows_stored", F.lit(0))
         return calendars.join(self._extents(), "calendar_id", "left").select(
             "calendar_id",
@@ -86,15 +85,15 @@ class CalendarStore:
     def extend(self, calendars: DataFrame, rules: DataFrame, years: int = 1) -> DataFrame:
         """Append the days missing up to the end of the ``years``-th year after each stored calendar's ``end_date``.
 
-        Returns, for each calendar, what is now stored and how much of that lies after its ``end_date``.
+        No calendar grows past 9999-12-31, where its labels end. Returns, for each calendar, what is now stored
+        and how much of that lies after its ``end_date``.
         """
         usable = units.usable_calendars(calendars)
-        missing = usable.join(self._extents(), "calendar_id").withColumns(
-            {"start_date": F.date_add("last_date", 1), "end_date": dates.year_end(F.add_months("end_date", 12 * years))}
-        )
+        new_end = F.least(dates.year_end(F.add_months("end_date", 12 * years)), dates.date_literal(dt.date.max))
+        bounds = {"start_date": F.date_add("last_date", 1), "end_date": new_end}
+        missing = usable.join(self._extents(), "calendar_id").withColumns(bounds)
         # A day's row does not depend on the range, so the missing days can be built on their own.
-        rows, _ = _checked_rows(checkpoint(missing), rules)
-        self.days.append(rows)
+        self.days.append(self._checked_rows(checkpoint(missing), rules))
         added = F.col("calendar_date") > F.col("end_date")
         return (
             self.days.read()
@@ -113,19 +112,24 @@ class CalendarStore:
         """Set the today and this-year flags by a new clock. Returns the changed rows' old and new flags."""
         current = attributes.clock_columns(F.col("calendar_date"), dates.clock_literal(as_of))
         fresh = {name: current[name] for name in _CURRENT_FLAGS}
-        up_to_date = F.least(*(F.col(name).eqNullSafe(flag) for name, flag in fresh.items()))
+        today, year = as_of.date(), (dt.date(as_of.year, 1, 1), dt.date(as_of.year, 12, 31))
+        is_stale = _is_stale("is_current_date", today, today) | _is_stale("is_current_year", *year)
         old_flags = (F.col(name).alias(name.replace("is_", "was_")) for name in _CURRENT_FLAGS)
-        stale = self.days.read().where(~up_to_date).select(*ROW_KEY, *old_flags)
+        stale = checkpoint(self.days.read().where(is_stale).select(*ROW_KEY, "calendar_year", *old_flags))
         partitions = self.days.partitions_of(stale)
         self.days.replace_partitions(partitions, self.days.read(partitions).withColumns(fresh))
-        return stale.join(self.days.read(partitions).select(*ROW_KEY, *fresh).hint("merge"), list(ROW_KEY))
+        years = stale.select(*YEAR_KEY).distinct()
+        changed = self.days.read(partitions).join(by_size(years, measure_bytes(years)), list(YEAR_KEY), "left_semi")
+        return stale.drop("calendar_year").join(changed.select(*ROW_KEY, *fresh).hint("merge"), list(ROW_KEY))
 
     def merge_edits(self, edits: DataFrame) -> DataFrame:
         """Apply each cell's latest valid edit, repair the neighbouring business days, and quarantine the rest.
 
         Returns all stored rows with ``edits_accepted``, the number of distinct valid edits of each.
         """
-        patches = checkpoint(plan_patches(self.days.read(), edits.where(edit_fault().isNull())))
+        valid = edits.where(edit_fault().isNull())
+        nearby = years_in_reach(valid).withColumn("calendar_date", dates.new_year(F.col("calendar_year")))
+        patches = checkpoint(plan_patches(self.days.read(self.days.partitions_of(nearby)), valid))
         patch_bytes = measure_bytes(patches)
         counts = patches.select(*ROW_KEY, "edits_accepted")
         changes = patches.select(*ROW_KEY, "patch").where(F.col("patch").isNotNull())
@@ -139,6 +143,17 @@ class CalendarStore:
         self.days.replace_partitions(partitions, rows.withColumns(patched_values()).select(*units.UNIT_COLUMNS))
         return self.days.read().join(by_size(counts, patch_bytes), list(ROW_KEY), "left").fillna({"edits_accepted": 0})
 
+    def _checked_rows(self, calendars: DataFrame, rules: DataFrame) -> DataFrame:
+        """The calendars' rows, all checked. They are put in the order of their partitions while still narrow."""
+        years = checkpoint(units.calendar_years(calendars, rules))
+        cores = years.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(cores, math.ceil(years.count() / _CALENDAR_YEARS_PER_TASK)), _MOST_TASKS)
+        placed = years.withColumn("calendar_date", dates.new_year(F.col("calendar_year")))
+        days = units.unit_days(placed.repartitionByRange(tasks, F.hash(self.days.partition), "calendar_id"))
+        rows = units.with_shared_columns(days.sortWithinPartitions(self.days.partition), years)
+        require_valid(rows, per=["calendar_id"])
+        return rows
+
     def _set_aside(self, calendars: DataFrame, rules: DataFrame) -> None:
         self.refused_calendars.replace(units.refused_calendars(calendars))
         self.refused_rules.replace(refused_rules(rules))

@@ -1,6 +1,7 @@
 """Loading facts into stored tables that carry calendar columns."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from daymark.functions.holidays import is_business_day
 from daymark.functions.money import total
 from daymark.operators.dimension import enrich
 from daymark.operators.joins import join_lookup, task_count
-from daymark.reports.postings import dated, left_out, of_accounts, totals_by
+from daymark.reports.postings import dated, left_out, of_accounts, once, totals_by
 from daymark.sources.feeds import parse_entries
-from daymark.sources.store import StoredTable, by_year
-from daymark.sources.workspace import checkpoint, write_and_reread
+from daymark.sources.store import StoredTable
+from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
 
 
@@ -58,6 +59,24 @@ def ingest_feed(
     return report
 
 
+class _Batch(NamedTuple):
+    """What is recorded of a year's postings, to tell later whether the same ones are passed again."""
+
+    year: int
+    postings: int
+    first_received: str
+    checksum: int
+
+    @classmethod
+    def all_in(cls, postings: DataFrame) -> list["_Batch"]:
+        fields = F.count("*"), F.min("received_at").cast("string"), F.bit_xor(F.xxhash64("posting_id"))
+        by_year = once(postings, "batch", "received_at").groupBy("batch")
+        return sorted(cls(*row) for row in by_year.agg(*fields).collect())
+
+    def continues(self, earlier: "_Batch") -> bool:
+        return self.postings > earlier.postings and self.first_received <= earlier.first_received
+
+
 class DailyTotals:
     """Each account's stored totals by day under ``path``, kept current one batch of postings at a time.
 
@@ -71,34 +90,48 @@ class DailyTotals:
         amount decimal(24,2), first_batch int, last_batch int"""
 
     def __init__(self, spark: SparkSession, path: str, spec: CalendarSpec = STANDARD) -> None:
-        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, by_year("calendar_date"))
+        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, "year(calendar_date)")
         self.left_out = StoredTable(spark, f"{path}/left_out", partition_by="batch")
+        self._additions = StoredTable(spark, f"{path}/additions", partition_by="batch")
         self._spec = spec
 
     @property
     def applied_batches(self) -> list[int]:
         """The batches that the totals include. The list is published with them, so the two cannot disagree."""
-        return self.totals.progress or []
+        return sorted(self._applied())
+
+    def _applied(self) -> dict[int, _Batch]:
+        return {fields[0]: _Batch(*fields) for fields in self.totals.progress or []}
 
     def apply(self, postings: DataFrame) -> list[int]:
-        """Merge the batches not applied yet, oldest first, and return them. Pass each batch whole.
+        """Merge the batches that are new or have grown, oldest first, and return them. Pass each batch whole.
 
-        The postings are totalled in one pass however many batches are due. Each merge then rewrites only
-        the years that its batch touches.
+        The postings are totalled in one pass however many batches are due. A new batch then rewrites only the
+        years that it touches; after one has grown, the totals are added up again from those of all batches.
+        A batch that differs in any other way from the one applied raises a ``ValueError`` and changes nothing.
         """
-        batch = F.year(dates.date_of("received_at"))
-        due = postings.where(~batch.isin(self.applied_batches)).withColumn("batch", batch)
-        days = due.withColumn("calendar_date", self._spec.date_within("posted_at"))
-        # One row for each year of arrival, listing at most the calendar's years.
-        touched = dict(days.groupBy("batch").agg(F.collect_set(self.totals.partition)).collect())
-        self.left_out.replace_partitions(touched, left_out(due, self._spec, needs_account=True).distinct())
-
-        additions = totals_by(dated(of_accounts(due), self._spec), "batch", *self._KEY)
-        additions = write_and_reread(additions, "daily-additions", "batch")
-        for number, partitions in sorted(touched.items()):
-            rows = self._added_up(self.totals.read(partitions), additions.where(F.col("batch") == number))
-            self.totals.replace_partitions(partitions, rows, progress=[*self.applied_batches, number])
-        return sorted(touched)
+        postings, applied = postings.withColumn("batch", F.year(dates.date_of("received_at"))), self._applied()
+        batches = [batch for batch in _Batch.all_in(postings) if batch != applied.get(batch.year)]
+        grown = {batch.year: batch for batch in batches if batch.year in applied}
+        if partial := [year for year, batch in grown.items() if not batch.continues(applied[year])]:
+            raise ValueError(f"The batches {partial} lack postings that were applied before; pass them whole")
+        if not (years := [batch.year for batch in batches]):
+            return []
+        due = postings.where(F.col("batch").isin(years))
+        self.left_out.replace_partitions(years, left_out(due, self._spec, needs_account=True).distinct())
+        self._additions.replace_partitions(years, totals_by(dated(of_accounts(due), self._spec), "batch", *self._KEY))
+
+        if grown:
+            applied |= grown
+            afresh = self._added_up(self.totals.read([]), self._additions.read(applied))
+            self.totals.replace(afresh, progress=list(applied.values()))
+        for batch in batches:
+            if batch.year not in grown:
+                applied[batch.year], additions = batch, self._additions.read([batch.year])
+                partitions = self.totals.partitions_of(additions)
+                rows = self._added_up(self.totals.read(partitions), additions)
+                self.totals.replace_partitions(partitions, rows, progress=list(applied.values()))
+        return years
 
     def _added_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
         """Both sides have one row per key, so one shuffle by date ranges combines them and gives few, even files."""

@@ -4,6 +4,7 @@ The calendar's business days are numbered once. Counting days is then a subtract
 addition, each a hash lookup on the fact rows, which are never shuffled or used to infer the calendar.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,9 @@ from daymark.spec import STANDARD, CalendarSpec
 NEIGHBORS = ("previous_business_day", "next_business_day")
 
 
-def neighbor_columns(is_open: Column) -> dict[str, Column]:
-    """The nearest open ``calendar_date`` strictly before and after each row of a ``calendar_id``'s days."""
-    in_order = Window.partitionBy("calendar_id").orderBy("calendar_date")
+def neighbor_columns(is_open: Column, within: Sequence[str] = ("calendar_id",)) -> dict[str, Column]:
+    """The nearest open ``calendar_date`` strictly before and after each row of a gap-free series of days."""
+    in_order = Window.partitionBy(*within).orderBy("calendar_date")
     open_day = F.when(is_open, F.col("calendar_date"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     later = earlier.orderBy(F.desc("calendar_date"))

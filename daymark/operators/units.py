@@ -10,13 +10,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions import dates, parity
+from daymark.functions import attributes, dates, parity
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS
 from daymark.operators.dimension import rule_free_columns
-from daymark.operators.joins import join_measured, measure_bytes, spread
+from daymark.operators.joins import join_measured, join_sized, measure_bytes, spread
 from daymark.operators.rules import rule_dates, valid_rules, with_shared_rules
 from daymark.operators.spine import days_of_year, expand_ranges
 from daymark.schema import COLUMN_NAMES
+from daymark.sources.workspace import checkpoint
 from daymark.spec import NEIGHBOR_REACH_DAYS
 
 # The clock of a calendar that records none.
@@ -142,17 +143,32 @@ def with_all_columns(days: DataFrame) -> DataFrame:
     return days.withColumns(rule_free_columns(F.col("as_of"))).select(*UNIT_COLUMNS)
 
 
+def with_shared_columns(days: DataFrame, years: DataFrame) -> DataFrame:
+    """:func:`with_all_columns` for many calendars: what depends on the date alone is computed once and looked up."""
+    day, first = F.col("calendar_date"), dates.new_year(F.col("calendar_year"))
+    in_use = checkpoint(spread(years.select("calendar_year").distinct(), "calendar_year"))
+    by_clock = attributes.clock_columns(day, F.col("as_of"))
+    by_date = {name: value for name, value in rule_free_columns(F.col("as_of")).items() if name not in by_clock}
+    shared = in_use.select(F.explode(F.sequence(first, dates.year_end(first))).alias("calendar_date"))
+    joined = join_sized(days, checkpoint(shared.withColumns(by_date)), ["calendar_date"], in_use.count() * 366)
+    return joined.withColumns(by_clock).select(*UNIT_COLUMNS)
+
+
 def build_unit_calendars(calendars: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """The full calendar of every unit whose range is usable, with its own valid rules applied."""
     return with_all_columns(unit_days(calendar_years(calendars, rules)))
 
 
-def legacy_day_columns() -> dict[str, Column]:
+def legacy_day_columns(last_in_range: bool = False) -> dict[str, Column]:
     """The columns that parity mode fills differently, for daily rows that carry their calendar's parameters."""
-    return parity.all_columns(*map(F.col, ("calendar_date", "start_date", "end_date", "as_of")), BUILT_IN_HOLIDAYS)
+    parameters = map(F.col, ("calendar_date", "start_date", "end_date", "as_of"))
+    return parity.all_columns(*parameters, BUILT_IN_HOLIDAYS, last_in_range)
 
 
-def build_legacy_calendars(calendars: DataFrame) -> DataFrame:
-    """The full calendar of every unit in parity mode, which knows only the built-in holidays."""
-    columns = {**rule_free_columns(F.col("as_of")), **legacy_day_columns()}
+def build_legacy_calendars(calendars: DataFrame, last_in_range: bool = True) -> DataFrame:
+    """The full calendar of every unit in parity mode, which knows only the built-in holidays.
+
+    With ``last_in_range``, a range that ends during May has Memorial Day on the last Monday of May that it holds.
+    """
+    columns = {**rule_free_columns(F.col("as_of")), **legacy_day_columns(last_in_range)}
     return expand_ranges(usable_calendars(calendars), "calendar_id").withColumns(columns).select(*UNIT_COLUMNS)

@@ -6,11 +6,11 @@ small file under ``versions/`` that names the folders now making up the table. A
 leaves the previous version in force. Nothing is ever deleted, and a table has one writer at a time.
 """
 
-import datetime as dt
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +24,8 @@ logger = logging.getLogger(__name__)
 _PARTITION = "part"
 
 
-def by_year(column: str) -> str:
-    """A partitioning by a date's year. Years far from the table's creation hold only strays and share decades."""
-    year = f"year({column})"
-    return f"IF(abs({year} - {dt.date.today().year}) < 10, {year}, {year} div 10)"
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 class StoredTable:
@@ -35,8 +33,8 @@ class StoredTable:
 
     ``partition_by`` is an integer SQL expression over the table's columns with at most some thousands of
     values, such as ``year(calendar_date)``. A change rewrites only the partitions it touches. An existing
-    table keeps the expression it was written with until it is replaced whole. Given a ``schema``, a table
-    that has not been written yet reads as empty.
+    table keeps the expression it was first written with. Given a ``schema``, a table that has not been
+    written yet reads as empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition_by: str = "0") -> None:
@@ -64,7 +62,7 @@ class StoredTable:
         return F.expr(self._version["partition_by"])
 
     def folders(self, partitions: Iterable[int] | None = None) -> list[str]:
-        """The data folders in use, for all partitions or the given ones. Any others may be cleared away."""
+        """The data folders in use, for all partitions or the given ones."""
         stored = self._version["folders"]
         chosen = stored if partitions is None else map(str, partitions)
         return [f"{self.path}/{folder}" for partition in chosen for folder in stored.get(partition, [])]
@@ -79,27 +77,55 @@ class StoredTable:
         # The limit tells the optimizer that the table is empty.
         return self.spark.createDataFrame([], schema).limit(0)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses, for a retention policy to clear while no job writes."""
+        writes = self._folder.names("data/*")
+        found = (f"data/{write}/{name}" for write in writes for name in self._folder.names(f"data/{write}/*=*"))
+        return sorted({f"{self.path}/{folder}" for folder in found} - set(self.folders()))
+
     def expose_as(self, view: str) -> None:
-        """Create or replace a catalog view of the current rows, for readers who use SQL."""
-        quoted = (folder.replace("`", "``") for folder in self.folders())
-        no_rows = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.read().dtypes)
-        query = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in quoted)
-        name = ".".join(f"`{part.replace('`', '``')}`" for part in view.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query or f'SELECT {no_rows} WHERE false'}")
+        """Give the table a catalog view for readers who use SQL. Every later change repoints it, whoever makes it."""
+        if view not in self._views:
+            named = {**self._version, "views": [*self._views, view]}
+            if self.exists:
+                self._commit(named)
+            else:
+                self._version = named
+        elif self.exists:
+            self._point_views()
+
+    @property
+    def _views(self) -> list[str]:
+        return self._version.get("views", [])
+
+    def _point_views(self) -> None:
+        schema, in_use = StructType.fromJson(self._version["schema"]), defaultdict(list)
+        for folder in self.folders():
+            write, _, partition = folder.rpartition(f"/{_PARTITION}=")
+            in_use[write].append(partition)
+        columns = ", ".join(map(_quoted, schema.names))
+        query = " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.{_quoted(write)} WHERE {_PARTITION} IN ({', '.join(partitions)})"
+            for write, partitions in in_use.items()
+        )
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in schema)
+        for view in self._views:
+            name = ".".join(map(_quoted, view.split(".")))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query or f'SELECT {nulls} WHERE false'}")
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the rows belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, {}, partition_by or self._version["partition_by"], None)
+        self._publish(rows, {}, progress)
 
     def replace_partitions(self, partitions: Iterable[int], rows: DataFrame, progress: Any = None) -> None:
         """Take the given partitions out of the table and put ``rows`` in."""
         dropped = set(map(str, partitions))
         kept = {name: folders for name, folders in self._version["folders"].items() if name not in dropped}
-        self._publish(rows, kept, self._version["partition_by"], progress)
+        self._publish(rows, kept, progress)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows without rewriting any."""
@@ -110,39 +136,23 @@ class StoredTable:
         scattered = [partition for partition, folders in self._version["folders"].items() if len(folders) > 1]
         self.replace_partitions(scattered, self._gathered(self.read(scattered)), self.progress)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Any = None,
-        affected: DataFrame | None = None,
-    ) -> None:
-        """Upsert: ``combine`` reduces the changes and the stored rows of their partitions to the new rows.
-
-        If the changes can affect rows in other partitions too, ``affected`` has a row in each that they can.
-        """
-        partitions = self.partitions_of(changes if affected is None else affected) if self.exists else []
-        rows = combine(self.read(partitions).unionByName(changes))
-        self.replace_partitions(partitions, self._gathered(rows), progress)
-
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Without this shuffle, every task would write a small file into every partition."""
         return rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION).drop(_PARTITION)
 
-    def _publish(self, rows: DataFrame, kept: dict[str, list[str]], partition_by: str, progress: Any) -> None:
+    def _publish(self, rows: DataFrame, kept: dict[str, list[str]], progress: Any) -> None:
         data = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(_PARTITION, F.expr(partition_by)).write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+        rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
         folders = dict(kept)
         for name in self._folder.names(f"{data}/{_PARTITION}=*"):
             partition = name.removeprefix(f"{_PARTITION}=")
             folders[partition] = [*kept.get(partition, []), f"{data}/{name}"]
-        version = {
-            "number": self._version["number"] + 1,
-            "partition_by": partition_by,
-            "folders": folders,
-            "progress": progress,
-            "schema": rows.schema.jsonValue(),
-        }
+        self._commit({**self._version, "folders": folders, "progress": progress, "schema": rows.schema.jsonValue()})
+
+    def _commit(self, version: dict[str, Any]) -> None:
+        version = {**version, "number": self._version["number"] + 1}
         self._folder.publish_text(f"versions/{version['number']:010d}.json", json.dumps(version))
         self._version = version
+        if self._views:
+            self._point_views()
         logger.info("Published version %d of %s", version["number"], self.path)

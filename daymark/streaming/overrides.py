@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.operators.edits import EDIT_COLUMNS, edit_fault, latest_edits
-from daymark.sources.store import StoredTable, by_year
+from daymark.sources.store import StoredTable
+from daymark.streaming.log import ReducedLog
 from daymark.streaming.runner import lacks, start_batches
 
 
@@ -20,7 +21,7 @@ class CalendarOverrides:
         edited_at timestamp_ntz"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.overrides = StoredTable(spark, f"{path}/overrides", self._SCHEMA, by_year("calendar_date"))
+        self.overrides = ReducedLog(spark, f"{path}/overrides", self._SCHEMA, self._latest)
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
         self._path = path
 
@@ -33,6 +34,8 @@ class CalendarOverrides:
         checked, valid = batch.withColumn("status", edit_fault()), F.col("status").isNull()
         if lacks(self.quarantine, number):
             self.quarantine.append(checked.where(~valid).distinct(), number)
-        if lacks(self.overrides, number):
-            changes = checked.where(valid).select(*EDIT_COLUMNS)
-            self.overrides.merge(changes, lambda rows: latest_edits(rows).select(*EDIT_COLUMNS), number)
+        self.overrides.add(checked.where(valid), number)
+
+    @staticmethod
+    def _latest(edits: DataFrame) -> DataFrame:
+        return latest_edits(edits).select(*EDIT_COLUMNS)

@@ -1,8 +1,8 @@
 """Recognising postings that an earlier batch has delivered, however long ago.
 
 No watermark can bound that wait, and ``dropDuplicates`` without one would hold every id ever seen in the
-executors' state. Here the ids rest in a table instead, 64 to a number, and a batch reads only the ranges
-of ids that it touches.
+executors' state. Here the ids rest in a table instead, 64 to a number, to which a batch adds only its own.
+It looks up just the range of ids that it spans, and shuffles just the numbers that it needs.
 """
 
 from collections.abc import Iterator
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.bits import bit
-from daymark.operators.joins import task_count
+from daymark.operators.joins import by_size, row_bytes, task_count
 from daymark.reports.postings import once
-from daymark.sources.store import StoredTable
+from daymark.streaming.log import ReducedLog
 
 
 def _unite(blocks: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ class SeenPostings:
     """The ids of the postings that a streaming job has counted."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        # A partition holds ranges of 64 million consecutive ids.
-        self.table = StoredTable(spark, path, "block bigint, bits bigint", "pmod(shiftright(block, 20), 4096)")
+        self.log = ReducedLog(spark, path, "block bigint, bits bigint", _unite)
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, number: int, *columns: str) -> Iterator[DataFrame]:
@@ -35,12 +34,19 @@ class SeenPostings:
         If the job stops before that, the replayed batch yields the same postings again.
         """
         block, own_bit = F.shiftright("posting_id", 6).alias("block"), bit(F.pmod("posting_id", 64))
-        known = self.table.read(self.table.partitions_of(batch.select(block)) if self.table.exists else [])
+        known = self._known(batch.select(block).distinct())
         already = F.coalesce("bits", F.lit(0)).bitwiseAND(own_bit) != 0
         located = once(batch, *columns).select("*", block).join(known.hint("merge"), "block", "left")
         fresh = located.where(~already).drop("block", "bits").coalesce(task_count(batch.sparkSession)).persist()
         try:
             yield fresh
-            self.table.merge(fresh.select(block, own_bit.alias("bits")), _unite, number)
+            self.log.add(fresh.select(block, own_bit.alias("bits")), number)
         finally:
             fresh.unpersist()
+
+    def _known(self, blocks: DataFrame) -> DataFrame:
+        if not self.log.table.exists:
+            return self.log.entries()
+        first, last, count = blocks.agg(F.min("block"), F.max("block"), F.count("*")).first()
+        spanned = self.log.entries().where(F.col("block").between(first, last))
+        return _unite(spanned.join(by_size(blocks, count * row_bytes(blocks.schema)), "block", "left_semi"))

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from daymark.operators.business_days import BusinessDays
 from daymark.operators.intervals import with_run_number
 from daymark.reports.postings import dated, of_accounts
-from daymark.sources.store import StoredTable, by_year
 from daymark.spec import STANDARD, CalendarSpec
-from daymark.streaming.runner import lacks, start_batches
+from daymark.streaming.log import ReducedLog
+from daymark.streaming.runner import start_batches
 from daymark.streaming.seen import SeenPostings
 
 
@@ -18,15 +18,13 @@ class ActivityStreaks:
 
     The stored streaks are the job's state. Each newly active day is a streak of one day, merged with those
     it overlaps or touches, so a late posting joins two streaks just as a timely one extends one.
-    Streaks are stored by year, and the few that cross New Year apart, so a batch reads only those and the
-    years of its own days.
+    A batch stores only the streaks of its own days; reading ``streaks`` joins them to the earlier ones.
     """
 
     _SCHEMA = "account_id bigint, streak_start date, streak_end date, business_days int, posting_count bigint"
 
     def __init__(self, spark: SparkSession, path: str, spec: CalendarSpec = STANDARD) -> None:
-        partition_by = f"IF(year(streak_start) = year(streak_end), {by_year('streak_end')}, -1)"
-        self.streaks = StoredTable(spark, f"{path}/streaks", self._SCHEMA, partition_by)
+        self.streaks = ReducedLog(spark, f"{path}/streaks", self._SCHEMA, self._join_up)
         self._seen = SeenPostings(spark, f"{path}/seen")
         self._days = BusinessDays(spark, spec)
         self._path = path
@@ -40,24 +38,16 @@ class ActivityStreaks:
         day = F.col("calendar_date")
         relevant = dated(of_accounts(batch), self._days.spec)
         with self._seen.first_deliveries(relevant, number, "account_id", "calendar_date") as postings:
-            if lacks(self.streaks, number):
-                active_days = (
-                    self._days.attach(postings, day, is_open="is_business_day")
-                    .where("is_open")
-                    .groupBy("account_id", day.alias("streak_start"), day.alias("streak_end"))
-                    .agg(F.lit(1).alias("business_days"), F.count("*").alias("posting_count"))
-                )
-                self.streaks.merge(active_days, self._join_up, number, self._touching(postings))
-
-    def _touching(self, postings: DataFrame) -> DataFrame:
-        """A streak from every partition that can hold one on or next to the postings' days."""
-        day = F.col("calendar_date")
-        days = self._days.attach(postings, day, before="previous_business_day", after="next_business_day")
-        bounds = ("before", "before", day, day, "after", "after", day, F.add_months(day, 12))
-        return days.select(F.stack(F.lit(4), *bounds).alias("streak_start", "streak_end"))
+            active_days = (
+                self._days.attach(postings, day, is_open="is_business_day")
+                .where("is_open")
+                .groupBy("account_id", day.alias("streak_start"), day.alias("streak_end"))
+                .agg(F.lit(1).alias("business_days"), F.count("*").alias("posting_count"))
+            )
+            self.streaks.add(active_days, number)
 
     def _join_up(self, streaks: DataFrame) -> DataFrame:
-        """An account brings at most two rows for each business day: a stored streak and a new day."""
+        """Each write brings at most one row for an account and business day, which bounds the window."""
         first = F.col("first")
         last = first + F.col("business_days") - 1
         placed = self._days.attach(streaks, F.col("streak_start"), first="ordinal")

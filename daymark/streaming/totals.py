@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from daymark.functions.money import total
 from daymark.operators.business_days import BusinessDays
 from daymark.reports.postings import dated, left_out
-from daymark.sources.store import StoredTable, by_year
+from daymark.sources.store import StoredTable
 from daymark.spec import STANDARD, CalendarSpec
+from daymark.streaming.log import ReducedLog
 from daymark.streaming.runner import lacks, start_batches
 from daymark.streaming.seen import SeenPostings
 
@@ -23,7 +24,7 @@ class BusinessDateTotals:
     _SCHEMA = "category string, business_date date, posting_count bigint, rolled_count bigint, amount decimal(24,2)"
 
     def __init__(self, spark: SparkSession, path: str, spec: CalendarSpec = STANDARD) -> None:
-        self.totals = StoredTable(spark, f"{path}/totals", self._SCHEMA, by_year("business_date"))
+        self.totals = ReducedLog(spark, f"{path}/totals", self._SCHEMA, self._add_up)
         self.left_out = StoredTable(spark, f"{path}/left_out")
         self._seen = SeenPostings(spark, f"{path}/seen")
         self._days = BusinessDays(spark, spec)
@@ -39,18 +40,16 @@ class BusinessDateTotals:
         with self._seen.first_deliveries(batch, number, "category", "posted_at", "amount") as postings:
             if lacks(self.left_out, number):
                 self.left_out.append(left_out(postings, spec).hint("rebalance"), number)
-            if lacks(self.totals, number):
-                placed = self._days.attach(
-                    dated(postings, spec), day, is_open="is_business_day", next_open="next_business_day"
-                )
-                changes = placed.select(
-                    "category",
-                    F.when(is_open, day).otherwise(F.col("next_open")).alias("business_date"),
-                    F.lit(1).alias("posting_count"),
-                    (~is_open).cast("int").alias("rolled_count"),
-                    "amount",
-                )
-                self.totals.merge(changes, self._add_up, number)
+            placed = dated(postings, spec)
+            placed = self._days.attach(placed, day, is_open="is_business_day", next_open="next_business_day")
+            changes = placed.select(
+                "category",
+                F.when(is_open, day).otherwise(F.col("next_open")).alias("business_date"),
+                F.lit(1).alias("posting_count"),
+                (~is_open).cast("int").alias("rolled_count"),
+                "amount",
+            )
+            self.totals.add(changes, number)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

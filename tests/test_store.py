@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark import StoredTable
+from daymark.streaming import log
 from daymark.streaming.runner import lacks
 from tests.comparison import rows_of
 
@@ -23,13 +24,24 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
+def test_a_change_rewrites_only_the_partitions_it_touches(spark, table):
     untouched, touched = table.folders([0]), table.folders([1])
-    table.merge(numbers(spark, 11, 12), add_up, progress=["first"])
+    table.replace_partitions([1], add_up(table.read([1]).union(numbers(spark, 11, 12))), progress=["first"])
     reopened = StoredTable(spark, table.path)
     assert rows_of(reopened.read()) == [(8, 1), (9, 1), (10, 1), (11, 2), (12, 1)]
     assert reopened.progress == ["first"]
-    assert reopened.folders([0]) == untouched and reopened.folders([1]) != touched
+    assert reopened.folders([0]) == untouched and reopened.superseded_folders() == touched
+
+
+def test_a_log_merges_recent_writes_and_leaves_old_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(log, "WRITES_PER_TIER", 2)
+    sums = log.ReducedLog(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    for batch in (0, 1, 1, 2, 3):
+        sums.add(numbers(spark, 0, batch), batch)
+    oldest = sums.table.folders()
+    sums.add(numbers(spark, 0, 0), 4)
+    assert len(oldest) == 1 and sums.table.folders([2]) == oldest
+    assert rows_of(sums.read()) == [(0, 5), (1, 3), (2, 2), (3, 1)]
 
 
 def test_a_stop_leaves_the_previous_version(spark, table, stop_before_publishing):
@@ -75,9 +87,11 @@ def test_a_missing_table_is_an_error_unless_its_schema_is_known(spark, tmp_path)
         StoredTable(spark, str(tmp_path)).read()
 
 
-def test_a_view_shows_all_partitions_or_none(spark, table):
+def test_a_view_follows_every_change_whoever_makes_it(spark, table):
     table.expose_as("numbers_view")
     assert rows_of(spark.table("numbers_view")) == rows_of(table.read())
+    table = StoredTable(spark, table.path)
+    table.replace_partitions([1], numbers(spark, 19, 20))
+    assert rows_of(spark.table("numbers_view"), "id") == [(8,), (9,), (19,), (20,)]
     table.replace(numbers(spark, 1, 0))
-    table.expose_as("numbers_view")
     assert spark.table("numbers_view").dtypes == table.read().dtypes and spark.table("numbers_view").isEmpty()
