@@ -1,15 +1,19 @@
 """Building, checking, maintaining and describing the calendars of all units."""
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.jobs.calendar_store import CalendarStore
+from daymark.jobs.history import CalendarHistory
+from daymark.jobs.repairs import EnrichedPostings
 from daymark.operators import units
 from daymark.operators.business_days import NEIGHBORS
 from daymark.operators.constraints import validate_calendar
-from daymark.operators.edits import ROW_KEY, build_edited_calendars
+from daymark.operators.edits import ROW_KEY, build_edited_calendars, edit_fault, edited_days
 from daymark.operators.rules import audit_rules, refused_rules
 from daymark.operators.seasons import seasons_in_ranges
 from daymark.operators.spine import expand_ranges
@@ -18,15 +22,15 @@ from daymark.reports.calendars import long_closures, month_profiles, rule_effect
 from daymark.reports.migration import parity_differences
 from daymark.sources.store import StoredTable
 from daymark.sources.tables import read_table
-from daymark.sources.workspace import new_folder
+from daymark.sources.workspace import checkpoint, new_folder
 
 
 def _definitions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "calendars"), read_table(spark, data_dir, "holiday_rules")
 
 
-def _store(spark: SparkSession, output_dir: str | None) -> CalendarStore:
-    return CalendarStore(spark, output_dir or new_folder(spark, "calendars"))
+def _store(spark: SparkSession, output_dir: str | None, table: str | None = None) -> CalendarStore:
+    return CalendarStore(spark, output_dir or new_folder(spark, "calendars"), table)
 
 
 def _built_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> CalendarStore:
@@ -73,6 +77,61 @@ def calendar_edit_merge(spark: SparkSession, data_dir: str, output_dir: str | No
     return merged.select(*ROW_KEY, *editable, *NEIGHBORS, "edits_accepted")
 
 
+def _figures_seen_by_sql(spark: SparkSession, table: str, stage: str) -> DataFrame:
+    day = F.col("calendar_date")
+    figures = spark.table(table).groupBy(F.lit(stage).alias("stage"), "calendar_id").agg(
+        F.count("*").alias("rows_stored"),
+        F.max(day).alias("last_date"),
+        F.count_if("is_business_day").alias("business_days"),
+        F.count_if("is_holiday").alias("holiday_days"),
+        F.count_if("is_current_year").alias("current_year_days"),
+        F.max(F.when(F.col("is_current_date"), day)).alias("flagged_date"),
+    )
+    return checkpoint(figures)
+
+
+def calendar_named_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.datetime = REPORTING_CLOCK,
+    table: str | None = None,
+) -> DataFrame:
+    """Take the stored calendars through every job, and report what their SQL name shows after each."""
+    table = table or f"calendars_{uuid.uuid4().hex}"
+    store, definitions = _store(spark, output_dir, table), _definitions(spark, data_dir)
+    jobs = {
+        "build": lambda: store.build(*definitions),
+        "extend": lambda: store.extend(*definitions),
+        "edit": lambda: store.merge_edits(read_table(spark, data_dir, "calendar_edits")),
+        "refresh": lambda: store.refresh_flags(as_of),
+        "reload": lambda: store.reload(*definitions),
+    }
+    seen = []
+    for stage, job in jobs.items():
+        job()
+        seen.append(_figures_seen_by_sql(spark, table, stage))
+    return reduce(DataFrame.union, seen)
+
+
+def calendar_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return every version of each calendar day, with the period in which it was valid."""
+    history = CalendarHistory(spark, output_dir or new_folder(spark, "calendar-history"))
+    days = units.build_unit_calendars(*_definitions(spark, data_dir))
+    history.record(days, read_table(spark, data_dir, "calendar_edits"))
+    return history.versions.read()
+
+
+def enriched_postings_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the hand edits through to the stored enriched postings, and return the postings that changed."""
+    target = EnrichedPostings(spark, output_dir or new_folder(spark, "own-calendar-postings"))
+    definitions = _definitions(spark, data_dir)
+    if not target.table.exists:
+        target.load(read_table(spark, data_dir, "postings"), *definitions)
+    edits = read_table(spark, data_dir, "calendar_edits").where(edit_fault().isNull())
+    return target.repair(edited_days(units.build_unit_calendars(*definitions), edits))
+
+
 def calendar_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breaches of the key, not-null and length rules once hand edits are applied unchecked."""
     edited = build_edited_calendars(*_definitions(spark, data_dir), read_table(spark, data_dir, "calendar_edits"))

@@ -61,8 +61,16 @@ built AS (SELECT calendar_id, {_all_columns("linked", _PER_CALENDAR)} FROM linke
 CALENDAR_BATCH_BUILD = f"WITH {BUILT_CALENDARS} SELECT * FROM built"
 
 CALENDAR_BATCH_BUILD_PARITY = f"""
-WITH {_USABLE}, {legacy_days("FROM usable")}
-SELECT calendar_id, {_all_columns("legacy", _LEGACY)} FROM legacy JOIN days USING (d)
+WITH {_USABLE}, {legacy_days("FROM usable")},
+may_mondays AS (SELECT calendar_id, max(d) AS d FROM legacy WHERE month(d) = 5 AND isodow(d) = 1 GROUP BY 1, year(d)),
+tagged AS (
+    FROM legacy ANTI JOIN may_mondays USING (calendar_id, d)
+    UNION ALL
+    SELECT * REPLACE (
+        true AS is_holiday, true AS is_org_holiday, 'Memorial Day' AS holiday_name, false AS is_business_day)
+    FROM legacy SEMI JOIN may_mondays USING (calendar_id, d)
+)
+SELECT calendar_id, {_all_columns("tagged", _LEGACY)} FROM tagged JOIN days USING (d)
 """
 
 CALENDAR_EXTEND = f"""
@@ -83,12 +91,14 @@ FROM usable JOIN days ON d BETWEEN start_date AND end_date
 WHERE was_current_date <> is_current_date OR was_current_year <> is_current_year
 """
 
-CALENDAR_EDIT_MERGE = f"""
-WITH {_OWN_DAYS},
+
+def _merged_edits(last_day: str) -> str:
+    """``accepted``: the valid edits of the days up to ``last_day``. ``merged``: ``own`` with them applied."""
+    return f"""{_OWN_DAYS},
 accepted AS (
     SELECT DISTINCT edit_id, calendar_id, calendar_date AS d, column_name, new_value, edited_at
     FROM calendar_edits JOIN usable USING (calendar_id)
-    WHERE calendar_date BETWEEN start_date AND end_date
+    WHERE calendar_date BETWEEN start_date AND {last_day}
         AND (column_name IN ('holiday_name', 'holiday_season_name') AND coalesce(length(new_value), 0) <= 50
              OR column_name IN ('is_holiday', 'is_org_holiday', 'is_business_day') AND new_value IN ('true', 'false'))
 ),
@@ -108,12 +118,76 @@ merged AS (
         coalesce(cell['is_business_day'][1]::BOOLEAN, is_business_day) AS is_business_day,
         coalesce(edits, 0)::BIGINT AS edits_accepted
     FROM own LEFT JOIN edited_rows USING (calendar_id, d)
-)
+)"""
+
+
+CALENDAR_EDIT_MERGE = f"""
+WITH {_merged_edits("end_date")}
 SELECT calendar_id, d AS calendar_date, is_holiday, is_org_holiday, holiday_name, holiday_season_name,
     is_business_day, {_NEIGHBORS}, edits_accepted
 FROM merged QUALIFY in_range
 """
 
+_EXTENDED_END = "make_date(least(year(end_date) + 1, 9999), 12, 31)"
+
+CALENDAR_NAMED_TABLE = f"""
+WITH {_merged_edits(_EXTENDED_END)},
+staged AS (
+    SELECT stage, calendar_id, d, if(stage = 'refresh', DATE '2025-09-15', clock::DATE) AS today,
+        if(stage IN ('edit', 'refresh'), merged.is_business_day, own.is_business_day) AS is_open,
+        if(stage IN ('edit', 'refresh'), merged.is_holiday, own.is_holiday) AS is_named
+    FROM own JOIN merged USING (calendar_id, d), unnest(['build', 'extend', 'edit', 'refresh', 'reload']) AS jobs(stage)
+    WHERE d BETWEEN start_date AND if(stage IN ('build', 'reload'), end_date, {_EXTENDED_END})
+)
+SELECT stage, calendar_id, count(*) AS rows_stored, max(d) AS last_date, count(*) FILTER (is_open) AS business_days,
+    count(*) FILTER (is_named) AS holiday_days, count(*) FILTER (year(d) = year(today)) AS current_year_days,
+    max(d) FILTER (d = today) AS flagged_date
+FROM staged GROUP BY ALL
+"""
+
+_STATE = ["is_holiday", "is_org_holiday", "holiday_name", "holiday_season_name", "is_business_day"]
+
+
+def _cell_at_moment(name: str) -> str:
+    latest = f"last([new_value] ORDER BY edited_at, edit_id) FILTER (column_name = '{name}')"
+    kind = "BOOLEAN" if name.startswith("is_") else "VARCHAR"
+    return f"coalesce({latest}, [max({name})::VARCHAR])[1]::{kind} AS {name}"
+
+
+CALENDAR_HISTORY = f"""
+WITH {_merged_edits("end_date")},
+moments AS (
+    SELECT calendar_id, d, edited_at AS valid_from FROM accepted
+    UNION SELECT calendar_id, d, NULL FROM own WHERE in_range
+),
+states AS (
+    SELECT moments.*, {", ".join(map(_cell_at_moment, _STATE))}
+    FROM moments JOIN own USING (calendar_id, d)
+    LEFT JOIN accepted ON accepted.calendar_id = own.calendar_id AND accepted.d = own.d AND edited_at <= valid_from
+    GROUP BY ALL
+),
+changes AS (
+    SELECT *, [{", ".join(f"{name}::VARCHAR" for name in _STATE)}] AS state FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY calendar_id, d ORDER BY valid_from NULLS FIRST)
+)
+SELECT calendar_id, d AS calendar_date, (row_number() OVER in_time)::INT AS version, valid_from,
+    lead(valid_from) OVER in_time AS valid_to, {", ".join(_STATE)}
+FROM changes WINDOW in_time AS (PARTITION BY calendar_id, d ORDER BY valid_from NULLS FIRST)
+"""
+
+_CARRIED = ["holiday_name", "is_org_holiday", "is_business_day", "next_business_day"]
+
+ENRICHED_POSTINGS_REPAIR = f"""
+WITH {_merged_edits("end_date")}
+SELECT posting_id, calendar_id, d AS calendar_date,
+    {", ".join(f"built.{name} AS was_{name.removeprefix('is_')}" for name in _CARRIED)},
+    {", ".join(f"edited.{name}" for name in _CARRIED)}
+FROM (SELECT DISTINCT posting_id, calendar_id, posted_at::DATE AS d FROM postings)
+JOIN (SELECT *, {_NEIGHBORS} FROM own) AS built USING (calendar_id, d)
+JOIN (SELECT *, {_NEIGHBORS} FROM merged) AS edited USING (calendar_id, d)
+WHERE built.in_range AND ({" OR ".join(f"built.{name} IS DISTINCT FROM edited.{name}" for name in _CARRIED)})
+"""
+
 
 def _edited_cell(name: str, column_type: str) -> str:
     text = f"cell['{name}'][1]"
@@ -179,15 +253,19 @@ HOLIDAY_RULE_EFFECTS = f"""
 WITH {_USABLE}, {RULE_MATCHES},
 weighed AS (
     SELECT rule_id, d,
-        row_number() OVER (same_day ORDER BY rule_order DESC NULLS LAST, rule_id DESC) = 1 AS gives_name,
+        row_number() OVER last_first = 1 AS gives_name,
+        matches.holiday_name IS DISTINCT FROM coalesce(lead(matches.holiday_name) OVER last_first, days.holiday_name)
+            AND gives_name AS renames,
         closes AND is_business_day AND count_if(closes) OVER same_day = 1 AS closes_alone,
         is_org AND NOT is_org_holiday AND count_if(is_org) OVER same_day = 1 AS flags_alone
     FROM matches JOIN usable USING (calendar_id) JOIN days USING (d) WHERE d BETWEEN start_date AND end_date
-    WINDOW same_day AS (PARTITION BY calendar_id, d)
+    WINDOW same_day AS (PARTITION BY calendar_id, d),
+        last_first AS (PARTITION BY calendar_id, d ORDER BY rule_order DESC NULLS LAST, rule_id DESC)
 )
 SELECT rule_id, calendar_id, count(d) AS days_matched, count(*) FILTER (gives_name) AS days_named,
+    count(*) FILTER (renames) AS days_renamed,
     count(*) FILTER (closes_alone) AS days_closed_alone, count(*) FILTER (flags_alone) AS days_flagged_alone,
-    CASE WHEN bool_or(gives_name OR closes_alone OR flags_alone) THEN 'effective'
+    CASE WHEN bool_or(renames OR closes_alone OR flags_alone) THEN 'effective'
          WHEN days_matched > 0 THEN 'redundant' ELSE 'unused' END AS verdict
 FROM audited LEFT JOIN weighed USING (rule_id) WHERE status = 'ok' GROUP BY rule_id, calendar_id
 """

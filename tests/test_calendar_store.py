@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark import CalendarStore, InvalidCalendarError, build_unit_calendars
+from daymark.jobs.history import CalendarHistory
 from daymark.operators import units
 from daymark.operators.edits import PATCHED_COLUMNS
 from daymark.plans.calendars import calendar_reload
@@ -47,6 +48,11 @@ def path(first_build, tmp_path):
     return str(shutil.copytree(first_build, tmp_path / "store"))
 
 
+def rewritten(spark, store, folders_before):
+    new = spark.read.parquet(*set(store.days.folders()) - set(folders_before))
+    return rows_of(new.select("calendar_id", "calendar_year").distinct())
+
+
 def test_a_build_sets_aside_what_it_refuses(spark, path):
     store = CalendarStore(spark, path)
     assert rows_of(store.refused_calendars.read(), "calendar_id", "status") == [(3, "missing_bound")]
@@ -54,8 +60,8 @@ def test_a_build_sets_aside_what_it_refuses(spark, path):
 
 
 def test_rows_that_breach_a_rule_replace_nothing(spark, definitions, path, monkeypatch):
-    complete = units.with_all_columns
-    monkeypatch.setattr(units, "with_all_columns", lambda days: complete(days).withColumn("day_abbr", F.lit("Tues")))
+    complete, too_long = units.with_shared_columns, F.lit("Tues")
+    monkeypatch.setattr(units, "with_shared_columns", lambda *given: complete(*given).withColumn("day_abbr", too_long))
     store = CalendarStore(spark, path)
     before = store.days.folders()
     with pytest.raises(InvalidCalendarError, match="day_abbr"):
@@ -100,6 +106,38 @@ def test_extending_equals_a_longer_build_and_rewrites_nothing(spark, definitions
     assert_same_rows(store.days.read(), build_unit_calendars(longer, rules).toArrow())
 
 
+def test_a_calendar_at_the_last_date_does_not_stop_the_others(spark, definitions, tmp_path):
+    ranges = [(1, "9999-12-01", "9999-12-31"), (2, "9999-12-01", "9999-12-20"), (3, "2024-12-31", "2024-12-31")]
+    write_table(tmp_path, "calendars", [calendar(*bounds) for bounds in ranges])
+    calendars, store = read_table(spark, str(tmp_path), "calendars"), CalendarStore(spark, f"{tmp_path}/store")
+    store.build(calendars, definitions[1])
+    assert rows_of(store.extend(calendars, definitions[1]), "calendar_id", "rows_added") == [(1, 0), (2, 11), (3, 365)]
+
+
+def test_one_edit_rewrites_only_its_bucket_of_the_years_affected(spark, definitions, tmp_path):
+    write_table(tmp_path, "calendars", [calendar(number, "2021-01-01", "2026-12-31") for number in range(11, 17)])
+    store = CalendarStore(spark, f"{tmp_path}/store", buckets=64)
+    store.build(read_table(spark, str(tmp_path), "calendars"), definitions[1])
+    # Closing January 2 also moves the next business day of the December 31 before it.
+    for date, years in {"2024-06-12": [2024], "2025-01-02": [2024, 2025]}.items():
+        folders, edit = store.days.folders(), (1, 11, day(date), "is_business_day", "false", CLOCK, None)
+        store.merge_edits(spark.createDataFrame([edit], SCHEMAS["calendar_edits"]))
+        assert rewritten(spark, store, folders) == [(11, year) for year in years]
+
+
+def test_history_gives_the_calendar_of_any_moment(spark, definitions, tmp_path):
+    def edit(number, hour, value):
+        return number, 1, day("2024-12-23"), "is_business_day", value, CLOCK.replace(hour=hour), None
+
+    changes = [edit(1, 1, "true"), edit(2, 2, "true"), edit(3, 2, "false"), edit(4, 3, "false"), edit(5, 4, "true")]
+    history = CalendarHistory(spark, str(tmp_path))
+    history.record(build_unit_calendars(*definitions), spark.createDataFrame(changes * 2, SCHEMAS["calendar_edits"]))
+    for hour, expected in {1: (1, True), 2: (2, False), 3: (2, False), 4: (3, True)}.items():
+        days = {row.calendar_date: row for row in history.as_of(CLOCK.replace(hour=hour)).collect()}
+        assert len(days) == 25
+        assert (days[day("2024-12-23")].version, days[day("2024-12-23")].is_business_day) == expected
+
+
 def test_a_refresh_changes_only_stale_flags(spark, path):
     store, flags = CalendarStore(spark, path), ("is_current_date", "is_current_year")
     before, folders = store.days.read(), store.days.folders()
@@ -108,7 +146,7 @@ def test_a_refresh_changes_only_stale_flags(spark, path):
         (1, day("2024-12-25"), False, True, True, True),
     ]
     assert_same_rows(store.days.read().drop(*flags), before.drop(*flags).toArrow())
-    assert len(set(folders) & set(store.days.folders())) == 1
+    assert rewritten(spark, store, folders) == [(1, 2024)]
     assert store.refresh_flags(CLOCK + dt.timedelta(days=1)).isEmpty()
 
 

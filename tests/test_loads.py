@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,8 +12,10 @@ from daymark import StoredTable
 from daymark.jobs.loads import DailyTotals
 from daymark.plans import calendars, loads
 from daymark.sources.tables import read_table, stream_table
+from daymark.streaming.overrides import CalendarOverrides
+from daymark.streaming.streaks import ActivityStreaks
 from daymark.streaming.totals import BusinessDateTotals
-from tests.awkward import AwkwardTables, write_table
+from tests.awkward import ESCAPING_LINES, AwkwardTables, write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql, statement_of
 
 _OUTSIDE_CALENDAR = "posted_at IS NULL OR year(posted_at) NOT BETWEEN 2000 AND 2100"
@@ -28,6 +31,8 @@ def test_a_feed_is_split_into_entries_and_quarantine_once(spark, awkward_dir, tm
         read_table(spark, str(awkward_dir), "feed_lines"), "line_id"
     )
     assert rows_of(quarantine) == rows_of(refused, "line_id", "file_name", "line_format", "raw_line", "status")
+    statuses = dict(rows_of(quarantine, "raw_line", "status"))
+    assert [statuses.get(line) for line in ESCAPING_LINES] == ["malformed"] * len(ESCAPING_LINES)
 
 
 def test_the_reporting_table_takes_the_chosen_columns_and_is_replaced(spark, awkward_dir, tmp_path):
@@ -62,6 +67,58 @@ def test_daily_totals_count_no_batch_twice(spark, awkward_dir, tmp_path, stop_be
     assert rows_of(job.left_out.read(), "posting_id") == rows_of(expected, "posting_id")
 
 
+def test_a_batch_that_has_grown_is_redone_and_a_partial_one_refused(spark, awkward_dir, tmp_path):
+    postings = read_table(spark, str(awkward_dir), "postings").where("year(received_at) IN (2023, 2024)")
+    postings.write.parquet(f"{tmp_path}/postings.parquet")
+    job = DailyTotals(spark, str(tmp_path))
+    job.apply(postings.where("received_at < '2024-02-01'"))
+    with pytest.raises(ValueError, match="2024"):
+        job.apply(postings.where("received_at >= '2024-02-01'"))
+    assert DailyTotals(spark, str(tmp_path)).apply(postings) == [2024]
+    totals = DailyTotals(spark, str(tmp_path)).totals.read()
+    assert_same_rows(totals, run_sql(statement_of(loads.daily_totals_upsert), tmp_path))
+
+
+def test_a_repair_follows_an_edit_and_its_reversal_once_each(spark, tmp_path):
+    monday, tuesday, wednesday = (dt.datetime(2024, 6, day) for day in (10, 11, 12))
+    write_table(tmp_path, "calendars", [(1, None, None, dt.date(2024, 6, 1), dt.date(2024, 6, 30))])
+    write_table(tmp_path, "holiday_rules", [])
+    write_table(tmp_path, "postings", [(n, 1, unit, None, None, monday, monday) for n, unit in enumerate([1, 9])] * 2)
+
+    def repair_after(number, value):
+        edit = (number, 1, tuesday.date(), "is_business_day", value, monday)
+        write_table(tmp_path, "calendar_edits", [edit], part=f"edit{number}")
+        report = calendars.enriched_postings_repair(spark, str(tmp_path), f"{tmp_path}/output")
+        return rows_of(report, "posting_id", "was_next_business_day", "next_business_day")
+
+    assert repair_after(1, "false") == [(0, tuesday.date(), wednesday.date())]
+    assert repair_after(2, "false") == []
+    assert repair_after(3, "true") == [(0, wednesday.date(), tuesday.date())]
+    assert StoredTable(spark, f"{tmp_path}/output/postings").read().count() == 2
+
+
+@pytest.mark.parametrize("job_type", [BusinessDateTotals, ActivityStreaks, CalendarOverrides])
+def test_a_small_batch_on_a_large_state_writes_few_rows(spark, tmp_path, job_type):
+    def batch(first, last):
+        day = "date_add(DATE '2020-01-01', int(id % 1999))"
+        return spark.range(first, last).selectExpr(
+            *(f"xxhash64(id) AS {name}" for name in ("posting_id", "edit_id")),
+            *(f"id % 997 AS {name}" for name in ("account_id", "calendar_id")),
+            *(f"CAST({day} AS timestamp_ntz) AS {name}" for name in ("posted_at", "edited_at")),
+            *(f"string(id % 13) AS {name}" for name in ("category", "new_value")),
+            f"{day} AS calendar_date",
+            "'holiday_name' AS column_name",
+            "CAST(1 AS decimal(14,2)) AS amount",
+        )
+
+    job = job_type(spark, str(tmp_path))
+    job.apply(batch(0, 20_000), 0)
+    before = set(tmp_path.rglob("*.parquet"))
+    job.apply(batch(19_950, 20_050), 1)
+    written = sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before)
+    assert 50 <= written <= 100
+
+
 @pytest.mark.parametrize(
     ("query", "source", "stops_at"),
     [
@@ -108,7 +165,7 @@ def test_a_running_stream_works_off_a_backlog_in_several_batches(spark, tmp_path
         running.processAllAvailable()
     finally:
         running.stop()
-    assert job.totals.progress == 2
+    assert job.totals.table.progress == 2
     assert_same_rows(job.totals.read(), run_sql(statement_of(loads.business_date_totals_stream), tmp_path))
 
 
