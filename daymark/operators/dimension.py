@@ -33,7 +33,7 @@ def build_calendar(
     day, clock = F.col("calendar_date"), spec.clock()
     if spec.parity:
         days = date_spine(spark, spec.start, spec.end)
-        by_rules = parity.all_columns(day, *spec.bounds(), clock, spec.holidays)
+        by_rules = parity.all_columns(day, *spec.bounds(), clock, spec.holidays, last_in_range=True)
     else:
         days = BusinessDays(spark, spec).days.where(spec.covers(day))
         by_rules = holidays.holiday_columns(day, spec.holidays)

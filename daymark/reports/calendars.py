@@ -1,6 +1,6 @@
 """Reports about the units' calendars themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions import dates
@@ -75,9 +75,10 @@ def long_closures(calendars: DataFrame, rules: DataFrame) -> DataFrame:
 def rule_effects(calendars: DataFrame, rules: DataFrame) -> DataFrame:
     """What each valid rule contributes to its calendar within the range, for pruning rules that do nothing.
 
-    Counts the days that it matches, that it names, and that it alone closes or flags as the organisation's.
-    Its ``verdict`` is ``unused`` without any match, ``redundant`` if removing only this rule would change no
-    day, and otherwise ``effective``. Rules are never compared in pairs: each day credits at most three.
+    Counts the days that it matches, that it names, that would have another name or none without it, and that
+    it alone closes or flags as the organisation's. Its ``verdict`` is ``unused`` without any match,
+    ``redundant`` if removing only this rule would change no day, and otherwise ``effective``. Rules are never
+    compared in pairs: each day credits at most three.
     """
     matches, rule_id = units.rule_matches(calendars, rules), F.col("precedence.rule_id")
 
@@ -85,18 +86,27 @@ def rule_effects(calendars: DataFrame, rules: DataFrame) -> DataFrame:
         return F.when(F.count_if(condition) == 1, F.max(F.when(condition, rule_id)))
 
     credited = {
-        "days_named": F.max("precedence")["rule_id"],
         "days_closed_alone": only_rule(units.closes_a_weekday()),
         "days_flagged_alone": only_rule(F.col("is_org")),
     }
+    rank = F.row_number().over(Window.partitionBy("calendar_id", "calendar_date").orderBy(F.desc("precedence")))
+    last_two, last_rule = matches.withColumn("rank", rank).where("rank <= 2"), F.max("precedence")["rule_id"]
+    renames = (F.count("*") == 1) | (F.min("holiday_name") != F.max("holiday_name"))
+    naming = {"days_named": last_rule, "days_renamed": F.when(renames, last_rule)}
+
+    def credits(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+        by_day = rows.groupBy("calendar_id", "calendar_date")
+        rules_by_measure = by_day.agg(*(rule.alias(measure) for measure, rule in measures.items()))
+        return rules_by_measure.unpivot("calendar_id", list(measures), "measure", "rule_id")
+
     tallies = (
-        matches.groupBy("calendar_id", "calendar_date")
-        .agg(*(rule.alias(measure) for measure, rule in credited.items()))
-        .unpivot("calendar_id", list(credited), "measure", "rule_id")
+        credits(matches, credited)
+        .union(credits(last_two, naming))
         .union(matches.select("calendar_id", F.lit("days_matched"), rule_id))
         .union(valid_rules(rules).select("calendar_id", F.lit("listed"), rule_id))
         .where(F.col("rule_id").isNotNull())
     )
-    counts = (F.count_if(F.col("measure") == measure).alias(measure) for measure in ("days_matched", *credited))
-    verdict = F.when(F.col("days_matched") == 0, "unused").when(F.greatest(*credited) == 0, "redundant")
+    counts = (F.count_if(F.col("measure") == name).alias(name) for name in ("days_matched", *naming, *credited))
+    changes_nothing = F.greatest("days_renamed", *credited) == 0
+    verdict = F.when(F.col("days_matched") == 0, "unused").when(changes_nothing, "redundant")
     return tallies.groupBy("rule_id", "calendar_id").agg(*counts).withColumn("verdict", verdict.otherwise("effective"))

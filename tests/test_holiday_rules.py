@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from daymark import CalendarSpec, HolidayRule, build_calendar, date_spine
 from daymark.functions.holidays import RULE_KINDS, falls_on
 from daymark.operators.rules import rule_dates, with_shared_rules
+from daymark.plans import calendars
 from tests import naive
+from tests.awkward import write_table
 from tests.comparison import rows_of
 
 # These years cross a century that is not a leap year.
@@ -88,3 +90,23 @@ def test_an_invalid_rule_is_refused(field, value):
     valid = {"name": "Fair", "kind": "weekday_in_range", "month": 6, "day_from": 8, "day_to": 14, "day_of_week": 2}
     with pytest.raises(ValueError, match=f"invalid {field}"):
         HolidayRule(**{**valid, field: value})
+
+
+def test_a_copy_of_a_built_in_holiday_is_redundant_unless_it_renames_it(spark, tmp_path):
+    write_table(tmp_path, "calendars", [(n, None, None, dt.date(2024, 1, 1), dt.date(2025, 12, 31)) for n in (1, 2)])
+    christmas = ("observed", 12, 25, None, None, None, None, True, True)
+    write_table(tmp_path, "holiday_rules", [(1, 1, 1, "Christmas", *christmas), (2, 2, 1, "Yule", *christmas)])
+    effects = calendars.holiday_rule_effects(spark, str(tmp_path))
+    assert rows_of(effects, "days_named", "days_renamed", "verdict") == [(2, 0, "redundant"), (2, 2, "effective")]
+
+
+def test_a_legacy_range_that_ends_in_may_has_memorial_day_on_its_last_monday(spark, tmp_path):
+    may = CalendarSpec(dt.date(2024, 5, 1), dt.date(2024, 5, 15), parity=True)
+    write_table(tmp_path, "calendars", [(1, None, None, may.start, may.end)])
+    for built in (calendars.calendar_batch_build_parity(spark, str(tmp_path)), build_calendar(spark, may)):
+        tagged = built.where("holiday_name = 'Memorial Day' OR is_weekday AND NOT is_business_day")
+        flags = ("is_holiday", "is_org_holiday", "is_business_day")
+        assert rows_of(tagged, "calendar_date", *flags) == [(dt.date(2024, 5, 13), True, True, False)]
+    # The comparison of the two modes reads the rule as the month's last Monday in both.
+    differing = calendars.calendar_parity_diff(spark, str(tmp_path))
+    assert differing.where("column_name IN ('holiday_name', 'is_business_day')").isEmpty()
