@@ -169,6 +169,13 @@ class Trees:
         sums = offsets(values)
         return sums[self._end] - sums[:-1]
 
+    def _above(self, is_marked: np.ndarray) -> np.ndarray:
+        """How many marked nodes there are at or above each node."""
+        return np.cumsum(is_marked - np.bincount(self._end[is_marked], minlength=len(is_marked) + 1)[:-1])
+
+    def _over_page(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(values, self.roots)[np.cumsum(self._depth == 0) - 1]
+
     def _nearest(self, is_marked: np.ndarray) -> np.ndarray:
         """The closest marked node at or above each node, or else its root."""
         found = np.where(is_marked, self._number, self.parent)
@@ -212,20 +219,33 @@ class Trees:
         prose = self._over_siblings(np.isin(kind, (_TITLE, _HEADING, _PARAGRAPH))) / siblings
         found += [measure[element] for measure in (siblings, prose, chars * siblings / np.maximum(chars[parent], 1))]
 
-        # The core is the element whose own paragraphs hold the most text of its page.
-        own_text = np.bincount(parent, self._chars - self._link_chars, len(parent))
-        weight = np.bincount(parent, own_text, len(parent)) + own_text * (kind >= _ARTICLE)
-        is_core = weight == np.maximum.reduceat(weight, self.roots)[np.cumsum(self._depth == 0) - 1]
-        is_article, is_clutter = self._cues & 1 > 0, self._cues > 1
-        for is_anchor in (is_core, kind == _TITLE, is_article & ~is_clutter):
+        # Free text lies inside the fewest elements named as clutter, not counting wrappers of a title or article.
+        is_clutter = self._cues > _CUE_BITS["article"]
+        is_article = self._cues == _CUE_BITS["article"]
+        wraps = (self._below(is_article) > 0) | has_title & (self._cues & _CUE_BITS["header"] == 0)
+        layers = np.where(self._chars > self._link_chars, self._above(is_clutter & ~wraps), len(parent))
+        free = (self._chars - self._link_chars) * (layers == self._over_page(np.minimum, layers))
+        free_share = self._below(free) / np.maximum(self._below(free)[root], 1)
+        purity = self._below(free) / np.maximum(chars, 1)
+        found += [free_share[element], free_share[parent[element]], purity[element], purity[parent[element]]]
+
+        # The core is the element whose own paragraphs hold the most free text of its page.
+        own_text = np.bincount(parent, free, len(parent))
+        weight = np.bincount(parent, own_text * (kind != _ARTICLE), len(parent)) + own_text * (kind >= _ITEM)
+        for is_anchor in (weight == self._over_page(np.maximum, weight), (kind == _TITLE) & (own_text > 0), is_article):
             holds = self._below(is_anchor) > 0
             fork, branch = self._nearest(holds), self._nearest(holds[parent])
             steps = np.where(holds[root], self._depth[element] - self._depth[fork], -1)
-            found += [steps, is_anchor[self._nearest(is_anchor)], link_share[fork], link_share[branch], share[branch]]
-            found += [kind[branch] == _OTHER, controls[branch], (self._below(is_anchor[parent]) > 0)[fork]]
+            found += [steps, is_anchor[self._nearest(is_anchor)], link_share[fork], link_share[branch]]
+            found += [free_share[branch], kind[branch] == _OTHER, controls[branch]]
+
+        # The elements with most of the free text, and where the node branches off from them.
+        holds = free_share > 0.6
+        fork, branch = self._nearest(holds), self._nearest(holds[parent])
+        found += [self._below(holds)[fork], link_share[fork], purity[fork], free_share[branch], siblings[branch]]
 
-        article = self._nearest(is_article & ~is_clutter)
-        for bits in (*(1 << bit for bit in range(1, len(CUES))), ~1 & ~_CUE_BITS["header"]):
+        article = self._nearest(is_article)
+        for bits in (*(1 << bit for bit in range(1, len(CUES))), ~(_CUE_BITS["article"] | _CUE_BITS["header"])):
             holder = self._nearest(self._cues & bits > 0)
             is_held = self._cues[holder] & bits > 0
             found += [is_held & ~has_title[holder] & (holder > article), is_held * (share[holder] + 0.01)]

@@ -20,8 +20,8 @@ class _Layout(random.Random):
 
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
-        self._naming = self.choice(["tags", "tags", "classes", "classes", "none", "mixed", "cells"])
-        self._paragraph_tag = "div" if self._chance(0.12) else "p"
+        self._naming = self.choice(["tags", "tags", "classes", "classes", "none", "mixed", "mixed", "cells"])
+        self._paragraph_form = self.choice([*["<p>{}</p>"] * 4, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"])
 
     def _chance(self, probability: float) -> bool:
         return self.random() < probability
@@ -35,6 +35,8 @@ class _Layout(random.Random):
     def _box(self, part: str, inner: str, is_main: bool | None = False, always_named: bool = False) -> str:
         naming = self.choice(["tags", "classes", "none"]) if self._naming == "mixed" else self._naming
         tag, name = self.choice(["div", "div", "div", "section"]), f"c{self.randrange(99)}"
+        if is_main and naming != "cells" and self._chance(0.2):
+            naming = "none"
         if naming == "tags" and part in _TAGS:
             tag = _TAGS[part]
         elif naming == "cells" and not always_named:
@@ -68,15 +70,17 @@ class _Layout(random.Random):
 
     def _comments(self, always_named: bool = False) -> str:
         name = self._words(1)
-        author = self.choice([f"<div>{self._link()}</div>", f"<b>{name}</b>", f"<h4>{name}</h4>", ""])
+        author = self.choice([f"<div>{self._link()}</div>", f"<b>{name}</b>", f"<h4>{name}</h4>", "", ""])
         tag = self.choice(["div", "div", "li", "article" if self._naming == "tags" else "div"])
-        entries = "".join(f"<{tag}>{author}{self._blurb(30)}</{tag}>" for _ in range(self.randint(1, 6)))
+        form = f"<{tag}>{author}{{}}</{tag}>" if author or self._chance(0.4) else "<p>{}"
+        entries = "".join(form.format(self._blurb(40)) for _ in range(self.choice([1, 2, 3, 4, 12])))
         inner = self._some((0.7, self._heading()), (1, entries), (0.3, self._form()))
-        return self._box("comments", inner, always_named=always_named)
+        # Without a name or lines of their authors, comments could not be told from an article.
+        return self._box("comments", inner, always_named=always_named or not author.startswith(("<div", "<h4")))
 
     def _paragraph(self, typical: float) -> str:
         text = self._words(typical) + self._some((0.25, self._link(3) + self._words(5)))
-        return f"<{self._paragraph_tag}>{text}</{self._paragraph_tag}>"
+        return self._paragraph_form.format(text)
 
     def _insert(self) -> str:
         items = [self._words(self.choice([1, 8])) + self._some((0.15, self._link())) for _ in range(self.randint(2, 5))]
@@ -99,14 +103,15 @@ class _Layout(random.Random):
 
     def _article(self) -> str:
         typical = self.choice([2, 15, 30, 30, 60, 60])
-        count = self.choice([1, 1, 2, 3, 4, 6, 9, 16])
+        count = self.choice([1, 1, 2, 2, 3, 3, 4, 5, 6, 9, 30])
         blocks = [self._paragraph(typical) + self._some((0.25, self._insert())) for _ in range(count)]
         if self._chance(0.15):
             blocks = [f"<section>{self._heading()}{''.join(blocks[i : i + 3])}</section>" for i in range(0, count, 3)]
         body = self._words(typical * count) if self._chance(0.05) else "".join(blocks)
-        title = self._wrapped(f"<h1>{self._words(6)}</h1>", 0.2, self.choice(["header", "entry-header", "c1"]))
+        title = "<h{0}>{1}</h{0}>".format(self.choice([1, 1, 1, 2]), self._words(6))
+        title = self._wrapped(title, 0.2, self.choice(["header", "entry-header", "c1"]))
         inner = self._some(
-            (0.85, title),
+            (0.8, title),
             (1, self._wrapped(body, 0.3, "c2" if self._naming in ("none", "cells") else "entry-content")),
             (0.12, self._box("footer", self._blurb(8), always_named=True)),
             (0.12, self._comments(always_named=True)),
@@ -114,14 +119,15 @@ class _Layout(random.Random):
         return self._box("article", inner, is_main=True)
 
     def page(self) -> str:
-        menu, brand = self._box("menu", self._links(1)), self.choice(["h1", "div", "div", "p"])
+        menu, brand = self._box("menu", self._links(1)), self.choice(["h1", "h1", "div", "div", "p"])
         brand = f"<{brand}>{self.choice([self._link(), self._words(2)])}</{brand}>"
         header = self._box("header", self._some((1, brand), (0.3, self._blurb(6)), (0.5, menu)))
         widgets = self._some((0.7, self._heading()), (0.4, self._blurb(25)), (0.8, self._links(5)))
         sidebar, comments = self._box("sidebar", widgets), self._comments()
         footer = self._box("footer", self._some((0.3, self._links(1)), (1, self._blurb(12)), (0.2, self._links(1))))
         advert, notice = (self._box(part, self._blurb(self.choice([8, 25]))) for part in ("advert", "notice"))
-        column = self._some((0.15, menu), (0.3, advert), (0.97, self._article()), (0.15, advert), (0.4, comments))
+        article = "" if self._naming in ("tags", "classes") and self._chance(0.05) else self._article()
+        column = self._some((0.15, menu), (0.3, advert), (1, article), (0.15, advert), (0.4, comments))
         column = self._box("article", column, None) if self._chance(0.3) else column
         middle = self._some((0.2, sidebar), (1, column), (0.4, sidebar), (0.2, self._form()))
         middle = self._wrapped(middle, 0.4, self.choice(["row", "row", "main", "with-sidebar"]))
@@ -137,6 +143,6 @@ def _write_pages(batches: Batches) -> Batches:
         yield pa.record_batch({"html": [_Layout(seed).page() for seed in batch["id"].to_pylist()]})
 
 
-def starter_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
     """``count`` labelled pages, in the column ``html``."""
     return spark.range(seed * count, (seed + 1) * count).mapInArrow(_write_pages, "html string")
