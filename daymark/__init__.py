@@ -3,6 +3,8 @@
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS, HolidayRule
 from daymark.jobs.calendar_store import CalendarStore
 from daymark.jobs.dimension import write_calendar
+from daymark.jobs.history import CalendarHistory
+from daymark.jobs.repairs import EnrichedPostings
 from daymark.operators.attributes import (
     with_boundaries_crossed,
     with_business_flags,
@@ -29,8 +31,10 @@ from daymark.spec import CalendarSpec
 
 __all__ = [
     "BUILT_IN_HOLIDAYS",
+    "CalendarHistory",
     "CalendarSpec",
     "CalendarStore",
+    "EnrichedPostings",
     "HolidayRule",
     "InvalidCalendarError",
     "StoredTable",
