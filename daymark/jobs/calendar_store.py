@@ -150,9 +150,8 @@ class CalendarStore:
         tasks = min(max(cores, math.ceil(years.count() / _CALENDAR_YEARS_PER_TASK)), _MOST_TASKS)
         placed = years.withColumn("calendar_date", dates.new_year(F.col("calendar_year")))
         days = units.unit_days(placed.repartitionByRange(tasks, F.hash(self.days.partition), "calendar_id"))
-        rows = units.with_shared_columns(days.sortWithinPartitions(self.days.partition), years)
-        require_valid(rows, per=["calendar_id"])
-        return rows
+        require_valid(units.with_all_columns(days), per=["calendar_id"])
+        return units.with_all_columns(days.sortWithinPartitions(self.days.partition))
 
     def _set_aside(self, calendars: DataFrame, rules: DataFrame) -> None:
         self.refused_calendars.replace(units.refused_calendars(calendars))

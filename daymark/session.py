@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # By default, listing a stored table would take one task for each of its folders.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Streams and loops repeat the same plans, which need more generated classes than are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each of a calendar's many expressions slows plan building.

@@ -1,6 +1,7 @@
 """Maintaining stored calendars: what each job leaves alone, sets aside, and does when run again."""
 
 import datetime as dt
+import re
 import shutil
 
 import pytest
@@ -59,9 +60,17 @@ def test_a_build_sets_aside_what_it_refuses(spark, path):
     assert rows_of(store.refused_rules.read(), "rule_id", "status") == [(2, "bad_month")]
 
 
+def test_a_build_sorts_its_rows_before_they_become_wide(spark, definitions, tmp_path):
+    CalendarStore(spark, str(tmp_path)).build(*definitions)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    widths = re.findall(r"\) Sort.*\nInput \[(\d+)]", write)
+    assert "WriteFiles" in write and widths and max(map(int, widths)) < 12
+
+
 def test_rows_that_breach_a_rule_replace_nothing(spark, definitions, path, monkeypatch):
-    complete, too_long = units.with_shared_columns, F.lit("Tues")
-    monkeypatch.setattr(units, "with_shared_columns", lambda *given: complete(*given).withColumn("day_abbr", too_long))
+    complete = units.with_all_columns
+    monkeypatch.setattr(units, "with_all_columns", lambda days: complete(days).withColumn("day_abbr", F.lit("Tues")))
     store = CalendarStore(spark, path)
     before = store.days.folders()
     with pytest.raises(InvalidCalendarError, match="day_abbr"):
