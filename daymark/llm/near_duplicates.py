@@ -28,6 +28,7 @@ CELL_SHINGLES = 1_000_000
 ESTIMATE_ERRORS = 4.5
 
 _TILE = ("low_cell", "high_cell")
+_TILES_PER_PIECE = 10_000
 
 
 @dataclass(frozen=True)
@@ -102,9 +103,11 @@ def _confirm(rule: _Rule, tile: pa.Table) -> pa.Table:
 
 def _links(rule: _Rule, tiles: DataFrame, registers: DataFrame, texts: DataFrame) -> DataFrame:
     """The confirmed links of all tiles. Texts travel only to the tiles in which their sketch has a likely partner."""
-    sketched = tiles.join(registers.hint("merge"), "doc_id")
+    # The hub of a huge group is in very many tiles, so it is a hot key.
+    attach = partial(join_salted, on=["doc_id"], how="inner", rows_per_piece=_TILES_PER_PIECE, keys_from=tiles)
+    sketched = attach(tiles, registers)
     likely = sketched.groupBy(*_TILE).applyInArrow(lambda tile: _screen(rule, tile), sketched.schema)
-    spelled = likely.join(texts.hint("merge"), "doc_id")
+    spelled = attach(likely, texts)
     return spelled.groupBy(*_TILE).applyInArrow(lambda tile: _confirm(rule, tile), "node long, root long")
 
 
@@ -162,7 +165,7 @@ def _tiles_of_open_bands(celled: DataFrame, roots: DataFrame) -> DataFrame:
     cells = members.select("band", met_by.alias("leads"), F.col("cell").alias("other")).distinct()
     tile = (F.least("cell", "other").alias(_TILE[0]), F.greatest("cell", "other").alias(_TILE[1]))
     met = join_salted(members, cells, ["band", "leads"], "inner")
-    return met.select(*tile, "doc_id", "cell", "component", "first_cell").distinct()
+    return write_and_reread(met.select(*tile, "doc_id", "cell", "component", "first_cell").distinct(), "tiles")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from daymark.llm.batches import Batches, pack_rows, unpack
@@ -132,7 +132,7 @@ def search(index: BitIndex, queries: DataFrame, k: int = 10, confidence: float =
     and not by place, so that many copies of a vector spread evenly.
 
     Queries that could not be indexed have no neighbours, nor has any query in an empty index. Repeated rows count
-    once; an id with several vectors counts as near as the nearest of them that is found.
+    once; an id with several vectors among the nearest ``k`` is listed once, by the nearest of them.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -141,7 +141,7 @@ def search(index: BitIndex, queries: DataFrame, k: int = 10, confidence: float =
     block_rows = BLOCK_VALUES // sum(quantizer.rotation.shape)
     blocks = {"query_block": queries.count() // block_rows + 1, "index_block": index.rows // block_rows + 1}
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.distinct().withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         return spread(copied, *blocks).groupBy(*blocks)
@@ -151,6 +151,8 @@ def search(index: BitIndex, queries: DataFrame, k: int = 10, confidence: float =
         lambda asked, block: _search_tile(quantizer, k, confidence, asked, block),
         "query_id long, vec_id long, score double",
     )
-    nearest = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    return nearest.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    # Spark applies this limit within each task before it shuffles.
+    best = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
+    once = best.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return once.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")

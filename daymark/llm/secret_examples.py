@@ -1,4 +1,4 @@
-"""Labelled findings for a first secret filter, until a team has reviewed findings of its own.
+"""Labelled findings for a first secret filter, until a team has labelled findings of its own.
 
 Every value is made up from hashes and dictionary words; none is a real credential.
 """

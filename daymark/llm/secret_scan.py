@@ -129,7 +129,7 @@ def with_findings(
     """Scan the whole ``text`` of every row; the column ``path`` says where it came from.
 
     Adds ``findings``, every candidate in text order as ``before``, ``value``, ``after``, ``probability`` and
-    ``is_secret``, which once reviewed can train the next filter; and ``redacted``, the text without its secrets.
+    ``is_secret``, which once checked can train the next filter; and ``redacted``, the text without its secrets.
     A null text has no findings and stays null, a null path counts as empty, and each row is scanned alone.
     """
     text, where = or_empty("text"), or_empty(path)

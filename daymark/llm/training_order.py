@@ -31,6 +31,7 @@ INDEX_SCHEMA = """
 
 _FEISTEL_STEPS = 6
 _SEQUENCES_PER_READ = 256
+_MOST_WRITERS = 200_000
 
 
 def feistel_slots(numbers: np.ndarray, count: int, key: str) -> np.ndarray:
@@ -198,7 +199,7 @@ def write_training_order(
         partial(_fragments, subwords, layout, split_starts),
         "shard int, slot long, start long, ids binary, doc_ids array<long>",
     )
-    by_shard = fragments.repartitionById(max(layout.shards, 1), "shard").groupBy("shard")
+    by_shard = fragments.repartitionById(min(max(layout.shards, 1), _MOST_WRITERS), "shard").groupBy("shard")
     index = checkpoint(by_shard.applyInArrow(lambda shard: _write_shard(root, layout, shard), INDEX_SCHEMA))
     folder.publish_text(MANIFEST, json.dumps(asdict(layout)))
     return index
