@@ -1,4 +1,4 @@
-"""Lenient parsing of pages into flat trees, and the features of their nodes.
+"""Lenient parsing of pages into flat trees.
 
 Nodes are block elements and runs of text, numbered in page order, so a subtree is a range of numbers.
 """
@@ -7,6 +7,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -29,9 +30,8 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp
     small source span strike strong sub sup time tt u var wbr""".split()
 )
-_WITHOUT_NODE = frozenset("area base body col embed head hr html link meta param track".split())
-_CONTROLS = frozenset("button input select".split())
-_UNSEEN = _CONTROLS | frozenset("audio canvas datalist iframe noscript object svg template video".split())
+_WITHOUT_NODE = frozenset("area base body br col embed head hr html link meta param track".split())
+_UNSEEN = frozenset("audio button canvas datalist iframe input noscript object select svg template video".split())
 # The open elements that a start tag closes. Any other block closes a paragraph.
 _CLOSES = {
     "li": {"p", "li"},
@@ -47,7 +47,7 @@ _KINDS = (
     "#text", "h1", "h2 h3 h4 h5 h6", "p pre blockquote", "ul ol dl table tbody thead tr figure",
     "li dd dt td th figcaption caption", "button input select label", "article main",
 )
-_TEXT, _TITLE, _HEADING, _PARAGRAPH, _COLLECTION, _ITEM, _CONTROL, _ARTICLE, _OTHER = range(len(_KINDS) + 1)
+TEXT, TITLE, HEADING, PARAGRAPH, COLLECTION, ITEM, CONTROL, ARTICLE, OTHER = range(len(_KINDS) + 1)
 _KIND_OF = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
 
 # Words in tag names, classes, ids and roles, grouped by the part of a page that they suggest.
@@ -62,12 +62,15 @@ CUES = {
     "notice": "notice cookie cookies consent gdpr alert modal popup overlay dialog disclaimer notification paywall",
     "form": "form newsletter subscribe signup login search",
 }
-_CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
+CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
 
 
 def _describe(tag: str, attributes: str) -> tuple[int, bool, bool, bool | None]:
     """An element's cues as bits, whether it is hidden, whether it ends with its start tag, and its label if any."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if _KIND_OF.get(tag) in (TITLE, HEADING):
+        # The id of a heading repeats its words, as in "side-effects".
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = [tag, *re.findall("[A-Z]?[a-z]+|[A-Z]+", names)]
     is_hidden = (
@@ -77,7 +80,7 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool, bool, bool | None]:
     )
     label = values[LABEL_ATTRIBUTE] == "1" if LABEL_ATTRIBUTE in values else None
     is_empty = tag in ("input", "img") or attributes.endswith("/")
-    return sum({_CUE_BITS.get(word.lower(), 0) for word in words}), is_hidden, is_empty, label
+    return sum({CUE_BITS.get(word.lower(), 0) for word in words}), is_hidden, is_empty, label
 
 
 def _unescape(text: str) -> str:
@@ -85,171 +88,137 @@ def _unescape(text: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1\2", text) if "&#" in text else text)
 
 
-class Trees:
-    """The nodes of several pages. Each page has a root, which is its own parent; a null page has nothing else."""
+class _Open(NamedTuple):
+    tag: str
+    node: int
+    is_hidden: bool
+    is_main: bool
 
-    def __init__(self, pages: Iterable[str | None]) -> None:
-        self.texts: list[str] = []
-        self._nodes: list[tuple[int, ...]] = []
-        self._ends: dict[int, int] = {}
+
+class _Reader:
+    """Reads pages into rows of (parent, depth, kind, cues, characters, linked characters, is main text)."""
+
+    def __init__(self) -> None:
+        self.nodes: list[tuple[int, ...]] = []
+        self.texts: dict[int, str] = {}
+        self.ends: dict[int, int] = {}
         self._described: dict[tuple[str, str], tuple] = {}
-        for page in pages:
-            self._parse((page or "").removeprefix("\ufeff"))
-        columns = np.array(self._nodes, np.int64).reshape(-1, 7).T.copy()
-        self.parent, self._depth, self._kind, self._cues, self._chars, self._link_chars, self._is_main = columns
-        self._number = np.arange(len(self.parent))
-        self._end = self._number + 1
-        self._end[list(self._ends)] = list(self._ends.values())
-        self.roots = np.flatnonzero(self._depth == 0)
-
-    def _parse(self, page: str) -> None:
-        nodes, texts = self._nodes, self.texts
-        # Each open element is (tag, node, is hidden, is labelled as main text).
-        stack, is_open = [("", len(nodes), False, False)], Counter()
-        nodes.append((len(nodes), 0, _OTHER, 0, 0, 0, 0))
-        texts.append("")
-        run, linked, link_depth = [], 0, 0
-
-        def end_run() -> None:
-            nonlocal linked
-            if text := " ".join("".join(run).split()):
-                nodes.append((stack[-1][1], len(stack), _TEXT, 0, len(text), min(linked, len(text)), stack[-1][3]))
-                texts.append(text)
-            run.clear()
-            linked = 0
-
-        def close() -> str:
-            nonlocal link_depth
-            if run and not stack[-1][2]:
-                end_run()
-            tag, node, *_ = stack.pop()
-            is_open[tag] -= 1
-            self._ends[node] = len(nodes)
-            link_depth *= link_depth <= len(stack)
-            return tag
+        self._stack, self._open_tags = [], Counter()
+        self._run, self._linked, self._link_depth = [], 0, 0
 
+    def read(self, page: str) -> None:
+        self._stack = [_Open("", len(self.nodes), False, False)]
+        self.nodes.append((len(self.nodes), 0, OTHER, 0, 0, 0, 0))
         parts = [*_MARKUP.split(page), None, None, None, None]
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
-            if text and not stack[-1][2]:
-                run.append(_unescape(text) if "&" in text else text)
-                linked += len(text) if link_depth else 0
-            if tag is None:
-                continue
-            tag = tag.lower()
-            if tag == "a":
-                link_depth = 0 if slash or "href" not in attributes.lower() else len(stack)
-            if tag == "br" or tag in _WITHOUT_NODE or slash and not is_open[tag]:
-                run.append("" if tag in _INLINE else " ")
-            elif slash:
-                while close() != tag:
-                    pass
-            else:
-                if (tag, attributes) not in self._described:
-                    self._described[tag, attributes] = _describe(tag, attributes)
-                cues, is_hidden, is_empty, label = self._described[tag, attributes]
-                if tag in _INLINE and not (is_hidden or cues & _CUE_BITS["ad"] or is_open[tag]):
-                    continue
-                closes = () if tag in _INLINE or tag in _UNSEEN else _CLOSES.get(tag, ("p",))
-                while stack[-1][0] in closes:
-                    close()
-                _, parent, inside_hidden, inside_main = stack[-1]
-                is_hidden |= inside_hidden
-                if run and not is_hidden:
-                    end_run()
-                if not is_empty:
-                    stack.append((tag, len(nodes), is_hidden, inside_main if label is None else label))
-                    is_open[tag] += 1
-                nodes.append((parent, nodes[parent][1] + 1, _KIND_OF.get(tag, _OTHER), cues, 0, 0, 0))
-                texts.append("")
-        while stack:
-            close()
-
-    def _below(self, values: np.ndarray) -> np.ndarray:
+            if text:
+                self._add_text(text)
+            if tag and slash:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+        while self._stack:
+            self._close()
+
+    def _add_text(self, text: str) -> None:
+        if not self._stack[-1].is_hidden:
+            self._run.append(_unescape(text) if "&" in text else text)
+            self._linked += len(text) if self._link_depth else 0
+
+    def _end_run(self) -> None:
+        if text := " ".join("".join(self._run).split()):
+            holder, linked = self._stack[-1], min(self._linked, len(text))
+            self.texts[len(self.nodes)] = text
+            self.nodes.append((holder.node, len(self._stack), TEXT, 0, len(text), linked, holder.is_main))
+        self._run, self._linked = [], 0
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _WITHOUT_NODE:
+            self._add_text(" ")
+            return
+        if tag == "a":
+            self._link_depth = len(self._stack) if "href" in attributes.lower() else 0
+        if (tag, attributes) not in self._described:
+            self._described[tag, attributes] = _describe(tag, attributes)
+        cues, is_hidden, is_empty, label = self._described[tag, attributes]
+        if tag in _INLINE and not (is_hidden or cues & CUE_BITS["advert"] or self._open_tags[tag]):
+            return
+        closes = () if tag in _INLINE or tag in _UNSEEN else _CLOSES.get(tag, ("p",))
+        while self._stack[-1].tag in closes:
+            self._close()
+        holder = self._stack[-1]
+        is_hidden |= holder.is_hidden
+        if self._run and not is_hidden:
+            self._end_run()
+        self.nodes.append((holder.node, len(self._stack), _KIND_OF.get(tag, OTHER), cues, 0, 0, 0))
+        if not is_empty:
+            self._stack.append(_Open(tag, len(self.nodes) - 1, is_hidden, holder.is_main if label is None else label))
+            self._open_tags[tag] += 1
+
+    def _end_tag(self, tag: str) -> None:
+        if tag == "a":
+            self._link_depth = 0
+        if self._open_tags[tag]:
+            while self._close() != tag:
+                pass
+        elif tag not in _INLINE:
+            self._add_text(" ")
+
+    def _close(self) -> str:
+        if self._run and not self._stack[-1].is_hidden:
+            self._end_run()
+        closed = self._stack.pop()
+        self._open_tags[closed.tag] -= 1
+        self.ends[closed.node] = len(self.nodes)
+        if self._link_depth > len(self._stack):
+            self._link_depth = 0
+        return closed.tag
+
+
+class Trees:
+    """The nodes of several pages, as arrays. Each page has a root, which is its own parent; null has nothing else."""
+
+    def __init__(self, pages: Iterable[str | None]) -> None:
+        reader = _Reader()
+        for page in pages:
+            reader.read((page or "").removeprefix("\ufeff"))
+        columns = np.array(reader.nodes, np.int64).T.copy()
+        self.parent, self.depth, self.kind, self.cues, self.chars, self.link_chars, self._is_main = columns
+        self.number, self.roots = np.arange(len(self.parent)), np.flatnonzero(self.depth == 0)
+        self.end, self._texts = self.number + 1, reader.texts
+        self.end[list(reader.ends)] = list(reader.ends.values())
+
+    def below(self, values: np.ndarray) -> np.ndarray:
         """Each node's sum over its subtree."""
         sums = offsets(values)
-        return sums[self._end] - sums[:-1]
+        return sums[self.end] - sums[:-1]
 
-    def _above(self, is_marked: np.ndarray) -> np.ndarray:
+    def above(self, is_marked: np.ndarray) -> np.ndarray:
         """How many marked nodes there are at or above each node."""
-        return np.cumsum(is_marked - np.bincount(self._end[is_marked], minlength=len(is_marked) + 1)[:-1])
+        return np.cumsum(is_marked - np.bincount(self.end[is_marked], minlength=len(is_marked) + 1)[:-1])
+
+    def over_page(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """For each node, the values of its whole page combined."""
+        return combine.reduceat(values, self.roots)[np.cumsum(self.depth == 0) - 1]
 
-    def _over_page(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return combine.reduceat(values, self.roots)[np.cumsum(self._depth == 0) - 1]
+    def over_siblings(self, values: np.ndarray) -> np.ndarray:
+        """Each node's sum over the children of its parent."""
+        return np.bincount(self.parent, values * (self.depth > 0), len(values))[self.parent]
 
-    def _nearest(self, is_marked: np.ndarray) -> np.ndarray:
+    def nearest(self, is_marked: np.ndarray) -> np.ndarray:
         """The closest marked node at or above each node, or else its root."""
-        found = np.where(is_marked, self._number, self.parent)
+        found = np.where(is_marked, self.number, self.parent)
         while not np.array_equal(found, further := found[found]):
             found = further
         return found
 
-    def _over_siblings(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.parent, values * (self._depth > 0), len(values))[self.parent]
-
     def labels(self) -> np.ndarray:
         """Whether each node holds text that is labelled as main text."""
-        return self._below(self._is_main) > 0
+        return self.below(self._is_main) > 0
 
     def has_text(self) -> np.ndarray:
         """Whether each node holds any text."""
-        return self._below(self._chars) > 0
-
-    def features(self) -> np.ndarray:
-        """A matrix with a row for each feature and a column for each node. Labels play no part in it."""
-        parent, kind, root = self.parent, self._kind, self._nearest(self._depth == 0)
-        chars, links = self._below(self._chars), self._below(self._link_chars)
-        plain, link_share = chars - links, links / np.maximum(chars, 1)
-        share = plain / np.maximum(plain[root], 1)
-        has_title, controls = self._below(kind == _TITLE) > 0, self._below(kind == _CONTROL)
-        element = np.where(kind == _TEXT, parent, self._number)
-        chars_before, titles_before = offsets(self._chars)[:-1], offsets(kind == _TITLE)
-        found = [
-            *(kind[element] == each for each in range(_TITLE, _OTHER + 1)),
-            kind == _TEXT,
-            chars,
-            chars / (self._end - self._number),
-            *(measure[nodes] for measure in (link_share, share, controls) for nodes in (element, parent[element])),
-            has_title,
-            self._depth,
-            (chars_before - chars_before[root]) / np.maximum(chars[root], 1),
-            titles_before[self._end[root]] - titles_before[self._end],
-        ]
-
-        siblings = np.maximum(self._over_siblings(chars > 0), 1)
-        prose = self._over_siblings(np.isin(kind, (_TITLE, _HEADING, _PARAGRAPH))) / siblings
-        found += [measure[element] for measure in (siblings, prose, chars * siblings / np.maximum(chars[parent], 1))]
-
-        # Free text lies inside the fewest elements named as clutter, not counting wrappers of a title or article.
-        is_clutter = self._cues > _CUE_BITS["article"]
-        is_article = self._cues == _CUE_BITS["article"]
-        wraps = (self._below(is_article) > 0) | has_title & (self._cues & _CUE_BITS["header"] == 0)
-        layers = np.where(self._chars > self._link_chars, self._above(is_clutter & ~wraps), len(parent))
-        free = (self._chars - self._link_chars) * (layers == self._over_page(np.minimum, layers))
-        free_share = self._below(free) / np.maximum(self._below(free)[root], 1)
-        purity = self._below(free) / np.maximum(chars, 1)
-        found += [free_share[element], free_share[parent[element]], purity[element], purity[parent[element]]]
-
-        # The core is the element whose own paragraphs hold the most free text of its page.
-        own_text = np.bincount(parent, free, len(parent))
-        weight = np.bincount(parent, own_text * (kind != _ARTICLE), len(parent)) + own_text * (kind >= _ITEM)
-        for is_anchor in (weight == self._over_page(np.maximum, weight), (kind == _TITLE) & (own_text > 0), is_article):
-            holds = self._below(is_anchor) > 0
-            fork, branch = self._nearest(holds), self._nearest(holds[parent])
-            steps = np.where(holds[root], self._depth[element] - self._depth[fork], -1)
-            found += [steps, is_anchor[self._nearest(is_anchor)], link_share[fork], link_share[branch]]
-            found += [free_share[branch], kind[branch] == _OTHER, controls[branch]]
-
-        # The elements with most of the free text, and where the node branches off from them.
-        holds = free_share > 0.6
-        fork, branch = self._nearest(holds), self._nearest(holds[parent])
-        found += [self._below(holds)[fork], link_share[fork], purity[fork], free_share[branch], siblings[branch]]
-
-        article = self._nearest(is_article)
-        for bits in (*(1 << bit for bit in range(1, len(CUES))), ~(_CUE_BITS["article"] | _CUE_BITS["header"])):
-            holder = self._nearest(self._cues & bits > 0)
-            is_held = self._cues[holder] & bits > 0
-            found += [is_held & ~has_title[holder] & (holder > article), is_held * (share[holder] + 0.01)]
-        return np.array(found, np.float32)
+        return self.below(self.chars) > 0
 
     def decode(self, log_odds: np.ndarray) -> list[str]:
         """Each page's text under the best choice of nodes in which a node is kept only if its parent is.
@@ -258,10 +227,10 @@ class Trees:
         is kept if it is worth something and its parent is kept.
         """
         worth, parents = np.where(self.has_text(), log_odds, 0).tolist(), self.parent.tolist()
-        for node in np.flatnonzero(self._depth)[::-1].tolist():
+        for node in np.flatnonzero(self.depth)[::-1].tolist():
             if worth[node] > 0:
                 worth[parents[node]] += worth[node]
-        is_kept = self._depth[self._nearest(np.array(worth) <= 0)] == 0
-        runs = np.flatnonzero(is_kept & (self._kind == _TEXT))
+        is_kept = self.depth[self.nearest(np.array(worth) <= 0)] == 0
+        runs = np.flatnonzero(is_kept & (self.kind == TEXT))
         by_page = np.split(runs, np.searchsorted(runs, self.roots[1:]))
-        return [" ".join(self.texts[run] for run in page.tolist()) for page in by_page]
+        return [" ".join(self._texts[run] for run in page.tolist()) for page in by_page]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daymark.llm.batches import Batches, owners, pack_rows, scramble, slices, unpack
 from daymark.llm.boosting import BoostedTrees, fit_boosted_trees
 from daymark.llm.dom import Trees
+from daymark.llm.node_features import node_features
 from daymark.sources.workspace import checkpoint
 
 # Markup can be almost all tags, and a node takes far more memory than its tag.
@@ -24,7 +25,7 @@ def _labelled_nodes(batches: Batches) -> Batches:
         page = owners(np.diff(trees.roots, append=len(trees.parent)))
         seeds = np.array([xxhash.xxh3_64_intdigest(html.encode()) for html in pages], np.uint64)
         draws = scramble(seeds[page] + (np.arange(len(page)) - trees.roots[page]).astype(np.uint64)) / 2.0**64
-        nodes = pa.record_batch({"draw": draws, "label": trees.labels(), "features": pack_rows(trees.features().T)})
+        nodes = pa.record_batch({"draw": draws, "label": trees.labels(), "features": pack_rows(node_features(trees).T)})
         yield nodes.filter(trees.has_text())
 
 
@@ -46,7 +47,7 @@ def train_extractor(labelled_pages: DataFrame, max_nodes: int = 40_000, **boosti
 def _extract(model: BoostedTrees, batches: Batches) -> Batches:
     for batch in slices(batches, "html", _SLICE_BYTES):
         trees = Trees(batch["html"].to_pylist())
-        texts = pa.array(trees.decode(model.log_odds(trees.features())), batch["html"].type)
+        texts = pa.array(trees.decode(model.log_odds(node_features(trees))), batch["html"].type)
         yield batch.drop_columns("html").append_column("text", texts)
 
 

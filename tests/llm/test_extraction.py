@@ -8,6 +8,7 @@ import pytest
 
 from daymark.llm.dom import Trees
 from daymark.llm.extraction import extract_main_text, train_extractor
+from daymark.llm.node_features import node_features
 from daymark.llm.page_examples import starter_pages
 from daymark.llm.tables import read_table
 from tests.comparison import rows_of
@@ -43,7 +44,7 @@ def model(spark):
 
 def main_texts(model, pages):
     trees = Trees(pages)
-    return trees.decode(model.log_odds(trees.features()))
+    return trees.decode(model.log_odds(node_features(trees)))
 
 
 def all_text(page):
@@ -67,7 +68,7 @@ def test_sample_pages_give_their_articles(spark, sample_dir, model):
 
 def test_node_accuracy_on_held_out_pages(spark, model):
     trees = Trees(row.html for row in starter_pages(spark, count=300, seed=77).collect())
-    assert ((model.log_odds(trees.features()) > 0) == trees.labels())[trees.has_text()].mean() > 0.98
+    assert ((model.log_odds(node_features(trees)) > 0) == trees.labels())[trees.has_text()].mean() > 0.98
 
 
 @pytest.mark.parametrize(
