@@ -7,16 +7,17 @@ within it, which costs twice the square root of the vocabulary in place of all o
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from daymark.llm.batches import offsets, owners
+from daymark.llm.batches import owners
 
 # Logits stay within this range, so that exponentials fit single precision without subtracting a maximum.
 _MAX_LOGIT = 80.0
 _MAX_AFFINITY = 25.0
+_ROWS_IN_CACHE = 1024
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Architecture:
     branching: int = 32
 
     def __post_init__(self) -> None:
-        if not (1 <= self.stride <= self.window and self.width >= 2 and 3 <= self.branching <= 255):
+        if not (1 <= self.stride <= self.window and self.width % 2 == 0 and 3 <= self.branching <= 255):
             raise ValueError(f"These sizes do not fit together: {self}")
 
     @property
@@ -53,9 +54,11 @@ class Architecture:
 
     def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the weight arrays in one flat array."""
-        shapes = self.shapes()
-        parts = np.split(flat, offsets([math.prod(shape) for shape in shapes.values()])[1:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)}
+        views, end = {}, 0
+        for name, shape in self.shapes().items():
+            start, end = end, end + math.prod(shape)
+            views[name] = flat[start:end].reshape(shape)
+        return views
 
     def bounded(self, flat: np.ndarray) -> np.ndarray:
         """The weights within the range that keeps every logit safe."""
@@ -68,9 +71,10 @@ class Architecture:
         weights, shares = self.named(flat), symbol_shares.reshape(self.branching, self.branching).T
         weights["classes"][0] = np.log(shares.sum(axis=1) * self.branching)
         weights["members"][:, 0] = np.log(shares / shares.mean(axis=1, keepdims=True))
-        weights["position"][:] = -np.log1p(np.abs(self.distances() - 1))
+        weights["position"][:] = -np.log1p(np.abs(self.distances - 1))
         return self.bounded(flat)
 
+    @cached_property
     def distances(self) -> np.ndarray:
         """How far each position of a window lies before each predicting one; negative for the future."""
         return np.arange(self.window - self.stride, self.window)[:, None] - np.arange(self.window)
@@ -89,83 +93,114 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, with which small products are about twice as fast as with a view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
 class Prediction:
     """The model applied to a batch of windows."""
 
     def __init__(self, sizes: Architecture, flat_weights: np.ndarray, windows: np.ndarray) -> None:
-        self._sizes, self._flat = sizes, flat_weights
-        self._weights = weights = sizes.named(flat_weights)
-        self._inputs = windows[:, :-1]
+        self._sizes, self._flat, self._weights = sizes, flat_weights, sizes.named(flat_weights)
+        self._inputs = windows[:, :-1].astype(np.intp)
+        self._predict(self._attend(), windows[:, -sizes.stride :].ravel())
+
+    def _by_window(self, rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(len(self._inputs), self._sizes.stride, -1)
+
+    def _attend(self) -> np.ndarray:
+        """Each predicting position's embedding plus what it gathers from its window."""
+        sizes, weights = self._sizes, self._weights
         self._seen = weights["embedding"].take(self._inputs, axis=0)
+        self._keys = _transposed(self._seen)
         self._own = self._seen[:, -sizes.stride :].reshape(-1, sizes.width)
         self._queries = self._by_window(self._own @ weights["query_key"])
-        affinity = self._queries @ self._seen.mT
-        np.clip(affinity, -_MAX_AFFINITY, _MAX_AFFINITY, out=affinity)
-        affinity += np.where(sizes.distances() < 0, -np.inf, weights["position"])
+        affinity = self._queries @ self._keys
+        affinity.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=affinity)
+        affinity += np.where(sizes.distances < 0, -np.inf, weights["position"])
         self._attention = np.exp(affinity, out=affinity)
-        self._scale = 1 / _row_sums(self._attention.reshape(-1, sizes.window))[:, None]
-        self._attended = (self._attention @ self._seen).reshape(-1, sizes.width) * self._scale
-
-        # Rows are sorted by their target's class, so each class's output weights apply in one product.
-        targets = windows[:, -sizes.stride :].ravel()
-        classes = np.where(targets == sizes.padding, sizes.branching, targets % sizes.branching).astype(np.uint8)
-        bounds = offsets(np.bincount(classes, minlength=sizes.branching)[: sizes.branching])
-        self._spans = [slice(*span) for span in pairwise(bounds.tolist())]
-        self._order = np.argsort(classes, kind="stable")[: bounds[-1]]
-        self._hidden = np.tanh((self._own + self._attended @ weights["value"]).take(self._order, axis=0))
-        self._hidden[:, 0] = 1
-        self._outputs = np.concatenate(np.broadcast_arrays(weights["classes"], weights["members"]), axis=2)
-        logits = np.empty((len(self._order), 2 * sizes.branching), flat_weights.dtype)
-        for span, output in zip(self._spans, self._outputs):
-            np.dot(self._hidden[span], output, out=logits[span])
-        choices = np.stack([classes[self._order], targets[self._order] // sizes.branching], axis=1).ravel()
-        self._chosen = np.arange(0, logits.size, sizes.branching) + choices
-        self._chosen_logits = logits.take(self._chosen)
-        self._odds = np.exp(logits, out=logits).reshape(-1, sizes.branching)
+        self._scale = (1 / _row_sums(self._attention.reshape(-1, sizes.window))).repeat(sizes.width)
+        self._attended = (self._attention @ self._seen).reshape(-1, sizes.width)
+        self._attended *= self._scale.reshape(-1, sizes.width)
+        residual = self._attended @ weights["value"]
+        residual += self._own
+        return residual
+
+    def _predict(self, residual: np.ndarray, targets: np.ndarray) -> None:
+        """Rows are sorted by their target's class, so that each class's output weights apply in one product."""
+        branching, weights = self._sizes.branching, self._weights
+        self._is_real, members = targets != self._sizes.padding, targets // branching
+        classes = np.where(self._is_real, targets - members * branching, branching).astype(np.uint8)
+        bounds = [0, *np.bincount(classes, minlength=branching)[:branching].cumsum().tolist()]
+        self._spans, count = list(map(slice, bounds, bounds[1:])), bounds[-1]
+        self._order = classes.argsort(kind="stable")[:count]
+        self._hidden = hidden = residual.take(self._order, axis=0)
+        np.tanh(hidden, out=hidden)[:, 0] = 1
+        of_classes, of_members = logits = np.empty((2, count, branching), hidden.dtype)
+        self._runs = [slice(first, first + _ROWS_IN_CACHE) for first in range(0, count, _ROWS_IN_CACHE)]
+        for run in self._runs:
+            hidden[run].dot(weights["classes"], of_classes[run])
+        for span, output in zip(self._spans, weights["members"]):
+            hidden[span].dot(output, of_members[span])
+        self._chosen = np.arange(0, logits.size, branching).reshape(2, count)
+        self._chosen += (classes.take(self._order), members.take(self._order))
+        self._odds = np.exp(logits, out=logits)
         self._totals = _row_sums(self._odds)
-        self._is_real = targets != sizes.padding
-
-    def _by_window(self, rows: np.ndarray) -> np.ndarray:
-        return rows.reshape(len(self._inputs), self._sizes.stride, -1)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each predicted symbol's probability, in text order and without padding."""
-        levels = self._chosen_logits - np.log(self._totals)
+        of_class, of_member = np.log(self._odds.take(self._chosen)) - np.log(self._totals)
         found = np.zeros(len(self._own))
-        found[self._order] = levels[::2] + levels[1::2]
+        found[self._order] = of_class + of_member
         return found[self._is_real]
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log probabilities, as a flat array."""
-        sizes, weights, flat = self._sizes, self._weights, np.zeros_like(self._flat)
-        of = sizes.named(flat)
-        logits = self._odds * (1 / self._totals)[:, None]
-        logits.ravel()[self._chosen] -= 1
-        logits = logits.reshape(-1, 2 * sizes.branching)
-        hidden, outputs = np.empty_like(self._hidden), np.empty_like(self._outputs)
-        for span, output, of_output in zip(self._spans, self._outputs, outputs):
-            np.dot(self._hidden[span].T, logits[span], out=of_output)
-            np.dot(logits[span], output.T, out=hidden[span])
-        of["classes"][:], of["members"][:] = outputs[..., : sizes.branching].sum(0), outputs[..., sizes.branching :]
-
-        residual = np.zeros_like(self._own)
-        residual[self._order] = hidden * (1 - np.square(self._hidden))
+        """The gradient of the summed negative log probabilities, as a flat array. It uses the prediction up."""
+        flat = np.zeros_like(self._flat)
+        of = self._sizes.named(flat)
+        self._back_through_attention(self._back_through_outputs(of), of)
+        return flat
+
+    def _back_through_outputs(self, of: dict[str, np.ndarray]) -> np.ndarray:
+        weights, hidden = self._weights, self._hidden
+        self._odds *= (1 / self._totals)[..., None]
+        self._odds.put(self._chosen, self._odds.take(self._chosen) - 1)
+        of_classes, of_members = self._odds
+        # The extra row stays zero, and is the gradient of every padding position.
+        back = np.zeros((len(hidden) + 1, self._sizes.width), hidden.dtype)
+        for span, output, of_output in zip(self._spans, _transposed(weights["members"]), of["members"]):
+            errors = of_members[span]
+            hidden[span].T.dot(errors, of_output)
+            errors.dot(output, back[span])
+        for run in self._runs:
+            of["classes"] += hidden[run].T @ of_classes[run]
+            back[:-1][run] += of_classes[run] @ _transposed(weights["classes"])
+        back[:-1] *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        places = np.full(len(self._own), len(hidden))
+        places[self._order] = np.arange(len(hidden))
+        return back.take(places, axis=0)
+
+    def _back_through_attention(self, residual: np.ndarray, of: dict[str, np.ndarray]) -> None:
+        sizes, weights = self._sizes, self._weights
         of["value"][:] = self._attended.T @ residual
-        attended = residual @ weights["value"].T * self._scale
-        affinity = self._by_window(attended) @ self._seen.mT
+        attended = residual @ _transposed(weights["value"])
+        attended *= self._scale.reshape(-1, sizes.width)
+        affinity = self._by_window(attended) @ self._keys
         affinity -= self._by_window(_row_sums(attended * self._attended))
         affinity *= self._attention
         of["position"][:] = affinity.sum(axis=0)
         queries = (affinity @ self._seen).reshape(-1, sizes.width)
         of["query_key"][:] = self._own.T @ queries
-        seen = self._attention.mT @ self._by_window(attended) + affinity.mT @ self._queries
-        seen[:, -sizes.stride :] += self._by_window(residual + queries @ weights["query_key"].T)
-
-        symbols = self._inputs.ravel()
-        counts = np.bincount(symbols)
-        by_symbol = seen.reshape(-1, sizes.width).take(np.argsort(symbols, kind="stable"), axis=0)
-        of["embedding"][counts.nonzero()] = np.add.reduceat(by_symbol, offsets(counts[counts > 0])[:-1])
-        return flat
+        residual += queries @ _transposed(weights["query_key"])
+        seen = self._attention.mT @ self._by_window(attended)
+        seen += affinity.mT @ self._queries
+        seen[:, -sizes.stride :] += self._by_window(residual)
+        # Read as complex numbers, the gradients are added to their symbols two at a time.
+        pairs = np.result_type(seen, np.complex64)
+        embedding = of["embedding"].view(pairs)
+        cells = np.arange(embedding.size).reshape(embedding.shape).take(self._inputs, axis=0)
+        np.add.at(embedding.ravel(), cells.ravel(), seen.view(pairs).ravel())
 
 
 class Adam:

@@ -1,9 +1,8 @@
 """Subword ids of whole texts, from a ``tokenizers`` file."""
 
 import os
-import re
 import string
-from array import array
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +21,24 @@ _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isupper()
 _PROBE = "It's  a\ttest:\n\n Ünïcode, e\u0301 12.5%! x\xa0 y \u2003z...\r\n(end.) <|endoftext|> ΟΔΟΣ.\nLast done.\n"
 
 
-def _word_starts() -> np.ndarray:
-    """For two adjacent bytes, read as a little-endian number, whether the second surely starts a new word."""
+def _between(first: bytes, second: bytes) -> np.ndarray:
+    """For two adjacent bytes, read as a little-endian number, whether they are among ``first`` and ``second``."""
+    return np.outer(*(np.isin(np.arange(256), list(members)) for members in (second, first))).ravel()
 
-    def between(first: str, second: str) -> np.ndarray:
-        return np.outer(*(np.isin(np.arange(256), list(members.encode())) for members in (second, first)))
 
-    visible = string.ascii_letters + string.digits + string.punctuation
-    return (between(visible, string.whitespace) | between(string.ascii_letters, ".,;:!?*#$%&")).ravel()
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of a text and its end, whether a new word surely starts there."""
+    is_start = np.zeros(len(data) + 1, bool)
+    if len(data) > 1:
+        pairs, marks = np.ndarray(len(data) - 1, "<u2", data, strides=1), b".,;:!?*#$%&"
+        ends_word = _between(bytes(range(ord("!"), ord("~") + 1)), string.whitespace.encode())
+        is_start[1:-1] = (ends_word | _between(string.ascii_letters.encode(), marks)).take(pairs)
+        is_start[:-2] |= (data[:-1] == ord(" ")) & (data[1:] >= ord("!")) & (data[1:] <= ord("~"))
+        # The accented letters of Latin-1 share their first byte.
+        accents = bytes(letter.encode()[1] for letter in _LETTERS if letter >= "À")
+        accented = np.flatnonzero(data[:-2] == "À".encode()[0])
+        is_start[accented + 2] |= _between(accents, marks + string.whitespace.encode())[pairs[accented + 1]]
+    return is_start
 
 
 class Subwords:
@@ -62,10 +71,7 @@ class Subwords:
 
     def _encode(self, texts: pa.Array, cache: "_WordCache") -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts, np.uint8)
-        is_start = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 1:
-            is_start[1:-1] = cache.word_starts[np.ndarray(len(data) - 1, "<u2", data, strides=1)]
-            is_start[:-2] |= (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] <= ord("~"))
+        is_start = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_start[text_bounds] = True
         word_bounds = np.flatnonzero(is_start)
         coded = pack(data, word_bounds).dictionary_encode()
@@ -98,11 +104,10 @@ class _WordCache:
     """The ids of the words that a worker has met. When full it forgets the later half, which is the rarer one."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
-        self.word_starts = _word_starts()
-        self._tokenizer, self._tokenize, self._type_code = tokenizer, tokenizer.model.tokenize, np.dtype(dtype).char
+        self._tokenizer, self._dtype = tokenizer, dtype
         spellings = _spellings(tokenizer)
         blanks, letters = ("".join(filter(test, spellings)) for test in (str.isspace, str.isalpha))
-        self._is_plain = re.compile(f"[{blanks}{letters}]?[{letters}]+" if letters else "(?!)").fullmatch
+        self._plain_word = f"^[{blanks}{letters}]?[{letters}]+$" if letters else "^$"
         self._spellings = str.maketrans(spellings)
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
@@ -113,17 +118,24 @@ class _WordCache:
                 self._bytes -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
         words = distinct.to_numpy(zero_copy_only=False)
         ids = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        if not ids.null_count:
+            return ids
         is_new = ids.is_null()
-        learned = [self._learn(word) for word in words[is_new.to_numpy(zero_copy_only=False)]]
-        return pc.replace_with_mask(ids, is_new, pa.array(learned, pa.large_binary()))
-
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self._is_plain(text):
-            # Normalizing and splitting cost more than the model, and a word of plain letters needs neither.
-            ids = [token.id for token in self._tokenize(text.translate(self._spellings))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._known[word] = packed = array(self._type_code, ids).tobytes()
-        self._bytes += _ENTRY_BYTES + len(word) + len(packed)
-        return packed
+        learned = self._tokenize(new := distinct.filter(is_new))
+        self._known.update(zip(words[is_new.to_numpy(zero_copy_only=False)], learned.to_numpy(zero_copy_only=False)))
+        self._bytes += _ENTRY_BYTES * len(new) + new.total_values_length + learned.total_values_length
+        return pc.replace_with_mask(ids, is_new, learned.cast(ids.type))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Normalizing and splitting cost more than the model itself, and a word of plain letters needs neither."""
+        is_plain = pc.match_substring_regex(words.view(pa.string()), self._plain_word)
+        plain = words.filter(is_plain).view(pa.string()).to_numpy(zero_copy_only=False)
+        ids, bounds = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, map(methodcaller("translate", self._spellings), plain)):
+            ids += [token.id for token in tokens]
+            bounds.append(len(ids))
+        for word in words.filter(pc.invert(is_plain)).to_pylist():
+            ids += self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            bounds.append(len(ids))
+        plain_first = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pack(np.array(ids, self._dtype), np.array(bounds)).take(np.argsort(plain_first))

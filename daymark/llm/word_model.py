@@ -21,9 +21,12 @@ from daymark.operators.joins import join_salted
 from daymark.sources.workspace import write_and_reread
 
 SMOOTHING = 0.1
-BROADCAST_WORDS = 200_000
+BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 40
 
+# Most work here is for each distinct word of a slice, and a larger slice has fewer of them for its size.
+_SLICE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class WordModel:
@@ -37,7 +40,7 @@ class WordModel:
 
 
 def _count(batches: Batches) -> Batches:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         distinct, indices, _ = lower_words(batch["text"])
         # No word is empty, so the empty text can stand for the end token.
         words = pa.concat_arrays([distinct, pa.array([""], distinct.type)])
@@ -61,7 +64,7 @@ def fit_word_model(docs: DataFrame) -> WordModel:
 def _score_frequent(frequent: Broadcast, name: str, batches: Batches) -> Batches:
     """Replace each text by what its frequent words gain over unknown ones, and a list of its other words."""
     gains = np.append(np.log10(frequent.value["count"].to_numpy() / SMOOTHING + 1), 0)
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _SLICE_BYTES):
         distinct, indices, counts = lower_words(batch["text"])
         gain = gains[pc.index_in(distinct, frequent.value["word"]).fill_null(-1).to_numpy()][indices]
         row, is_rare = owners(counts), gain == 0
