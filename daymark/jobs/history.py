@@ -1,11 +1,12 @@
 """Every state that each calendar day has been in, for rerunning reports on the calendars of an earlier moment."""
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.dates import clock_literal
+from daymark.functions.dates import clock_literal, date_of
 from daymark.operators.edits import EDITABLE_FLAGS, ROW_KEY, edit_fault
 from daymark.operators.joins import by_size, measure_bytes
 from daymark.sources.store import StoredTable
@@ -13,29 +14,57 @@ from daymark.sources.workspace import checkpoint
 
 STATE = ("is_holiday", "is_org_holiday", "holiday_name", "holiday_season_name", "is_business_day")
 
+# A calendar day's edits are handled in pieces, one for each day on which they were made, so that no window
+# has to hold them all. Only one row for each piece carries results from one to the next.
+_PIECE = [*ROW_KEY, "edited_on"]
 
-def _later_versions(days: DataFrame, edits: DataFrame) -> DataFrame:
-    """The versions from the second on. Edits are reduced to one row for each day and moment before any window."""
-    edit = F.struct("edit_id", "new_value")
-    winners = (F.max(F.when(F.col("column_name") == name, edit)).alias(f"edit_of_{name}") for name in STATE)
-    moments = edits.where(edit_fault().isNull()).groupBy(*ROW_KEY, F.col("edited_at").alias("valid_from"))
-    moments = checkpoint(moments.agg(*winners))
-    in_time = Window.partitionBy(*ROW_KEY).orderBy("valid_from")
-    values = []
-    for name in STATE:
-        latest = F.last(f"edit_of_{name}", ignorenulls=True).over(in_time)
-        value = latest["new_value"] == "true" if name in EDITABLE_FLAGS else latest["new_value"]
-        values.append(F.when(latest.isNull(), F.col(name)).otherwise(value).alias(name))
+
+def _applied(latest_edit: Callable[[str], Column], before: Column) -> Column:
+    """A state with each cell replaced by its latest edit, if it has one."""
+
+    def cell(name: str) -> Column:
+        edit = latest_edit(name)
+        value = edit["new_value"] == "true" if name in EDITABLE_FLAGS else edit["new_value"]
+        return F.when(edit.isNull(), before[name]).otherwise(value).alias(name)
+
+    return F.struct(*map(cell, STATE))
+
+
+def _changes(days: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each moment at which accepted edits change a day, as ``valid_from``, with the new ``state``."""
+    edit = F.struct("edited_at", "edit_id", "new_value")
+    accepted = edits.where(edit_fault().isNull()).withColumn("edited_on", date_of("edited_at"))
+    winners = (F.max(F.when(F.col("column_name") == name, edit)).alias(name) for name in STATE)
+    moments = checkpoint(accepted.groupBy(*_PIECE, F.col("edited_at").alias("valid_from")).agg(*winners))
+
+    pieces = moments.groupBy(*_PIECE).agg(*(F.max(name).alias(name) for name in STATE))
+    built = days.select(*ROW_KEY, F.struct(*STATE).alias("built"))
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("edited_on").rowsBetween(Window.unboundedPreceding, -1)
+    opening = _applied(lambda name: F.max(name).over(earlier), F.col("built")).alias("opening")
+    openings = built.join(by_size(pieces, measure_bytes(moments)), list(ROW_KEY)).select(*_PIECE, opening)
+
+    in_time = Window.partitionBy(*_PIECE).orderBy("valid_from")
     return (
-        days.join(by_size(moments, measure_bytes(moments)), list(ROW_KEY))
-        .withColumn("state", F.struct(*values))
-        .withColumn("changes", F.col("state") != F.coalesce(F.lag("state").over(in_time), F.struct(*STATE)))
+        moments.join(openings.hint("merge"), _PIECE)
+        .withColumn("state", _applied(lambda name: F.max(name).over(in_time), F.col("opening")))
+        .withColumn("changes", F.col("state") != F.coalesce(F.lag("state").over(in_time), "opening"))
         .where("changes")
-        .withColumns({"version": F.row_number().over(in_time) + 1, "valid_to": F.lead("valid_from").over(in_time)})
-        .select(*ROW_KEY, "version", "valid_from", "valid_to", "state.*")
+        .select(*_PIECE, "valid_from", "state")
     )
 
 
+def _later_versions(changes: DataFrame) -> DataFrame:
+    """The changes as versions from the second on."""
+    across = Window.partitionBy(*ROW_KEY).orderBy("edited_on")
+    in_time = Window.partitionBy(*_PIECE).orderBy("valid_from")
+    pieces = changes.groupBy(*_PIECE).agg(F.count("*").alias("count"), F.min("valid_from").alias("first"))
+    around = {"before": F.sum("count").over(across) - F.col("count"), "after": F.lead("first").over(across)}
+    version = (F.col("before") + F.row_number().over(in_time) + 1).cast("int").alias("version")
+    valid_to = F.coalesce(F.lead("valid_from").over(in_time), "after").alias("valid_to")
+    placed = changes.join(pieces.withColumns(around).hint("merge"), _PIECE)
+    return placed.select(*ROW_KEY, version, "valid_from", valid_to, "state.*")
+
+
 class CalendarHistory:
     """The table of all versions of all calendar days under ``path``.
 
@@ -49,7 +78,7 @@ class CalendarHistory:
     def record(self, built_days: DataFrame, edits: DataFrame) -> None:
         """Replace the history with that of the unedited days under all edits so far, in any order and with repeats."""
         days = built_days.select(*ROW_KEY, *STATE)
-        later = checkpoint(_later_versions(days, edits))
+        later = checkpoint(_later_versions(checkpoint(_changes(days, edits))))
         ends = later.where(F.col("version") == 2).select(*ROW_KEY, F.col("valid_from").alias("valid_to"))
         first = days.join(by_size(ends, measure_bytes(ends)), list(ROW_KEY), "left").withColumn("version", F.lit(1))
         self.versions.replace(later.unionByName(first, allowMissingColumns=True))

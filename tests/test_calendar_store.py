@@ -61,7 +61,8 @@ def test_a_build_sets_aside_what_it_refuses(spark, path):
 
 
 def test_a_build_sorts_its_rows_before_they_become_wide(spark, definitions, tmp_path):
-    CalendarStore(spark, str(tmp_path)).build(*definitions)
+    store = CalendarStore(spark, str(tmp_path))
+    store.days.replace(store._checked_rows(*definitions))
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     widths = re.findall(r"\) Sort.*\nInput \[(\d+)]", write)
