@@ -25,7 +25,8 @@ CANDIDATE = (
     r"|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)"
     r"|(?<=:)[^\s:/@]{3,}+(?=@)"
     rf"|(?<!{_TOKEN})eyJ[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]*+"
-    r"""|(?=[^\s"',;]{6})(?<=[=:] {0,2}["']?)(?!//)[^\s"',;]*[^\s"',;.)]"""
+    r"""|(?=[^\s"',;]{6})(?<=[=:] {0,2}["']?)(?!//|(?:[\w.-]{0,5}&)?[\w.-]{1,40}+=[^=\s"',;])"""
+    r"""(?:[^\s"',;&]{6,}+(?=&\w{1,40}=)|[^\s"',;]*[^\s"',;.)])"""
     rf"|(?<!{_TOKEN})(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}++(?:==?(?![\w\"']))?"
     r")"
 )
@@ -145,7 +146,9 @@ def with_findings(
 
     def scan(values: Column, between: Column) -> Column:
         def finding(value: Column, i: Column) -> Column:
-            sides = F.array(F.right(between[i], F.lit(CONTEXT_CHARS)), F.left(between[i + 1], F.lit(CONTEXT_CHARS)))
+            # The word before a value may itself be a candidate, as in "Authorization: Bearer ...".
+            earlier = F.concat_ws("", F.get(values, i - 1), between[i])
+            sides = F.array(F.right(earlier, F.lit(CONTEXT_CHARS)), F.left(between[i + 1], F.lit(CONTEXT_CHARS)))
             return let(sides, lambda near: judge(near[0], value, near[1]))
 
         def report(findings: Column) -> Column:
