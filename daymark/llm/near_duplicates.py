@@ -188,10 +188,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     can_link = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     equal_sets = sketches.where(can_link).groupBy("fingerprint")
     copies = equal_sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where(F.col("rows") > 1)
-    classed = join_lookup(sketches, copies.drop("rows"), ["fingerprint"])
-    classed = classed.withColumn("node", F.when(can_link, F.coalesce("first", "doc_id")).otherwise(F.col("doc_id")))
+    classed = join_lookup(sketches.where(can_link), copies.drop("rows"), ["fingerprint"])
+    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
 
-    candidates = _candidates(classed.where(can_link & (F.col("node") == F.col("doc_id"))))
+    candidates = _candidates(classed.where(~is_copy))
     ids, count = candidates.select("doc_id"), candidates.count()
     registers, texts = (
         write_and_reread(join_sized(table, ids, ["doc_id"], count, "semi").distinct(), "compared")
@@ -199,10 +199,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     )
     celled = _in_cells(candidates, F.col("hub"))
     roots = connected_components(_links(rule, _tiles_around_hubs(celled), registers, texts))
-    roots = connected_components(roots.union(_links(rule, _tiles_of_open_bands(celled, roots), registers, texts)))
+    further = _links(rule, _tiles_of_open_bands(celled, roots), registers, texts)
+    roots = connected_components(roots.union(further).union(classed.where(is_copy).select("doc_id", "first")))
 
-    component = F.coalesce("root", "node")
-    grouped = join_lookup(classed.select("doc_id", "n_shingles", "node"), roots, ["node"])
+    component = F.coalesce("root", "doc_id")
+    grouped = join_lookup(sketches.select("doc_id", "n_shingles"), roots.toDF("doc_id", "root"), ["doc_id"])
     kept = F.col("doc_id").eqNullSafe(component).alias("kept")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept)
 

@@ -44,7 +44,7 @@ def test_groups_far_larger_than_a_cell_and_pairs_on_the_threshold(spark, tmp_pat
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [*UNKEYED_DOCUMENTS, (78, prose(6, 61)), (79, "a b c"), (80, "A b\tc"), (81, "a b c d"), (82, ""), (83, "")]
-    docs = frame(spark, rows)
+    docs = frame(spark, [*rows, (84, "a b c d"), (84, "e f"), (85, "e f")])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(doc_id, "other") for doc_id in (77, 79, 81, 82, 83, None, None)]
