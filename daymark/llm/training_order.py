@@ -9,6 +9,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -148,6 +149,38 @@ def _write_shard(folder: str, layout: ShardLayout, fragments: pa.Table) -> pa.Ta
     )
 
 
+def _texts_by_split(spark: SparkSession, docs: DataFrame | str) -> DataFrame:
+    """The stored documents, each with the ``file``, first ``byte`` and hashed name of the ``split`` that reads it."""
+    if isinstance(docs, DataFrame):
+        rows, docs = docs.select("doc_id", "text"), new_folder(spark, "ordered-documents")
+        # The last key spreads a large group of identical rows, whose order does not matter.
+        rows.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id()).write.parquet(docs)
+    stored = spark.read.schema(spark.read.parquet(docs).select("doc_id", "text").schema).parquet(docs)
+    file, byte = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("byte")
+    return stored.select(F.col("doc_id").cast("long"), "text", file, byte, F.xxhash64(file, byte).alias("split"))
+
+
+@contextmanager
+def _fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Spark sizes the splits of a small table by its cores, whose number may change between two scans."""
+    setting = "spark.sql.files.minPartitionNum"
+    with ExitStack() as restore:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            restore.callback(spark.conf.unset, setting)
+        yield
+
+
+def _split_starts(texts: DataFrame, subwords: Subwords) -> tuple[dict[int, int], int]:
+    """Where each split starts in the token stream, and the stream's length."""
+    schema = "file string, byte long, split long, tokens long"
+    counts = texts.select("file", "byte", "split", "text").mapInArrow(partial(_count, subwords), schema)
+    # One row for each file split, of which Spark has already made a list to plan the scan.
+    splits = sorted(counts.groupBy("file", "byte", "split").agg(F.sum("tokens").alias("tokens")).collect())
+    *starts, total = accumulate((row.tokens for row in splits), initial=0)
+    return {row.split: start for row, start in zip(splits, starts)}, total
+
+
 def write_training_order(
     spark: SparkSession,
     docs: DataFrame | str,
@@ -174,33 +207,18 @@ def write_training_order(
     folder = Folder(spark, target)
     if folder.names("*"):
         raise FileExistsError(f"{target} is not empty")
-    if isinstance(docs, DataFrame):
-        rows, docs = docs.select("doc_id", "text"), new_folder(spark, "ordered-documents")
-        # The last key spreads a large group of identical rows, whose order does not matter.
-        rows.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id()).write.parquet(docs)
-    origin = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("byte")]
-    stored = spark.read.parquet(docs)
-    stored = spark.read.schema(stored.select("doc_id", "text").schema).parquet(docs)
-    texts = stored.select(F.col("doc_id").cast("long"), "text", *origin)
-    texts = texts.withColumn("split", F.xxhash64("file", "byte"))
-
-    counts = texts.select("file", "byte", "split", "text")
-    counts = counts.mapInArrow(partial(_count, subwords), "file string, byte long, split long, tokens long")
-    # One row for each file split, of which Spark has already made a list to plan the scan.
-    splits = sorted(counts.groupBy("file", "byte", "split").agg(F.sum("tokens").alias("tokens")).collect())
-    starts = list(accumulate((row.tokens for row in splits), initial=0))
-    split_starts = spark.sparkContext.broadcast({row.split: start for row, start in zip(splits, starts)})
-    layout = ShardLayout(starts[-1], sequence_length, shard_sequences, subwords.dtype, subwords.end_id, key)
-
-    root = folder.root
+    texts, root = _texts_by_split(spark, docs), folder.root
     file_system, path = locate(root)
     file_system.create_dir(path)
-    fragments = texts.select("doc_id", "split", "text").mapInArrow(
-        partial(_fragments, subwords, layout, split_starts),
-        "shard int, slot long, start long, ids binary, doc_ids array<long>",
-    )
-    by_shard = fragments.repartitionById(min(max(layout.shards, 1), _MOST_WRITERS), "shard").groupBy("shard")
-    index = checkpoint(by_shard.applyInArrow(lambda shard: _write_shard(root, layout, shard), INDEX_SCHEMA))
+    with _fixed_file_splits(spark):
+        split_starts, tokens = _split_starts(texts, subwords)
+        layout = ShardLayout(tokens, sequence_length, shard_sequences, subwords.dtype, subwords.end_id, key)
+        fragments = texts.select("doc_id", "split", "text").mapInArrow(
+            partial(_fragments, subwords, layout, spark.sparkContext.broadcast(split_starts)),
+            "shard int, slot long, start long, ids binary, doc_ids array<long>",
+        )
+        by_shard = fragments.repartitionById(min(max(layout.shards, 1), _MOST_WRITERS), "shard").groupBy("shard")
+        index = checkpoint(by_shard.applyInArrow(lambda shard: _write_shard(root, layout, shard), INDEX_SCHEMA))
     folder.publish_text(MANIFEST, json.dumps(asdict(layout)))
     return index
 
