@@ -134,12 +134,13 @@ def with_quality(docs: DataFrame, model: QualityModel, margin: float = 0.15) ->
     a word that equal an earlier line; ``n_repeat_words``, the words in three-word windows that occur twice or
     more; and ``quality_score``, the mean log-likelihood ratio of the text's n-grams in nats. ``base_failed``
     marks texts with under 50 words or with more than half of them repeated. ``kept`` marks the other texts
-    that score no more than ``margin`` below the model's typical score.
+    that score at least minus ``margin``. For a small corpus that limit is lowered by twice the model's typical
+    score, because good texts in its rarer languages fall about as far again below the typical one.
 
     A null or empty text measures 0 throughout and fails. Each row is judged alone, so repeats agree.
     """
     text = or_empty("text")
     measures = let(words(text), lambda tokens: let(_hashes(tokens), partial(_measures, model, text, tokens)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= model.typical_score - margin)}
+    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= 2 * model.typical_score - margin)}
     return with_fields(docs, measures).withColumns(verdicts)
