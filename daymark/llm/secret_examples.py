@@ -5,6 +5,7 @@ Every value is made up from hashes and dictionary words; none is a real credenti
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ PROGRAM_WORDS = tuple(
     """.split()
 )
 
+# In the forms below, "{hex:40}" stands for the first 40 characters of the material "hex".
+_FIELD = re.compile(r"\{(\w+):?(\d*)}")
+
 # What stands directly before a value.
 _PASSWORD_LEADS = ("password=", "password: ", 'passwd = "', "DB_PASSWORD=", '"pwd": "', "postgres://{word}:")
 _KEY_LEADS = ('token = "', "token=", "api_key: ", "API_KEY=", "secret='", '"client_secret": "', "Bearer ", "key is ")
@@ -50,20 +54,29 @@ _ORDINARY = (
 _ANY_PATH = ("", "web", "news/{word}.html", "src/{word}.py", "config/{word}.yml", ".env", "tests/test_{word}.py")
 _LIVE_PATH, _TEST_PATH = _ANY_PATH[:-1], ("tests/test_{word}.py", "docs/{word}.md", "examples/{word}.js")
 
-# Each case is a verdict with the paths, leads and values to which it applies.
+
+class _Case(NamedTuple):
+    """A verdict, with the paths, leads and values to which it applies."""
+
+    is_secret: bool
+    paths: Sequence[str]
+    leads: Sequence[str]
+    values: Sequence[str]
+
+
 _CASES = (
-    (True, _ANY_PATH, _NEUTRAL_LEADS, _ISSUED),
-    (True, _ANY_PATH, _KEY_LEADS + _HARMLESS_LEADS + _NEUTRAL_LEADS, _ISSUED),
-    (True, _ANY_PATH, _KEY_LEADS, _RANDOM),
-    (True, _ANY_PATH, _PASSWORD_LEADS, _RANDOM),
-    (True, _LIVE_PATH, _PASSWORD_LEADS, _CHOSEN),
-    (False, _TEST_PATH, _PASSWORD_LEADS, _CHOSEN[:3]),
-    (False, _ANY_PATH, _HARMLESS_LEADS, _RANDOM),
-    (False, _ANY_PATH, _NEUTRAL_LEADS, _RANDOM),
-    (False, _ANY_PATH, _PASSWORD_LEADS + _KEY_LEADS + _NEUTRAL_LEADS, _PLACEHOLDERS),
-    (False, _ANY_PATH, _KEY_LEADS, _NAMES),
-    (False, _ANY_PATH, _NEUTRAL_LEADS, _ORDINARY),
-    (False, _ANY_PATH, _NEUTRAL_LEADS + _HARMLESS_LEADS, _ORDINARY),
+    _Case(True, _ANY_PATH, _NEUTRAL_LEADS, _ISSUED),
+    _Case(True, _ANY_PATH, _KEY_LEADS + _HARMLESS_LEADS + _NEUTRAL_LEADS, _ISSUED),
+    _Case(True, _ANY_PATH, _KEY_LEADS, _RANDOM),
+    _Case(True, _ANY_PATH, _PASSWORD_LEADS, _RANDOM),
+    _Case(True, _LIVE_PATH, _PASSWORD_LEADS, _CHOSEN),
+    _Case(False, _TEST_PATH, _PASSWORD_LEADS, _CHOSEN[:3]),
+    _Case(False, _ANY_PATH, _HARMLESS_LEADS, _RANDOM),
+    _Case(False, _ANY_PATH, _NEUTRAL_LEADS, _RANDOM),
+    _Case(False, _ANY_PATH, _PASSWORD_LEADS + _KEY_LEADS + _NEUTRAL_LEADS, _PLACEHOLDERS),
+    _Case(False, _ANY_PATH, _KEY_LEADS, _NAMES),
+    _Case(False, _ANY_PATH, _NEUTRAL_LEADS, _ORDINARY),
+    _Case(False, _ANY_PATH, _NEUTRAL_LEADS + _HARMLESS_LEADS, _ORDINARY),
 )
 
 
@@ -96,20 +109,19 @@ def _materials(dictionary: Sequence[str]) -> dict[str, Column]:
 
 def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 4800, seed: int = 0) -> DataFrame:
     """Findings with ``path``, ``before``, ``value``, ``after`` and ``is_secret``, in the dictionary's words."""
-    materials = _materials(dictionary or PROGRAM_WORDS)
+    materials, case_number = _materials(dictionary or PROGRAM_WORDS), (F.col("id") % len(_CASES)).cast("int")
 
     def as_printf(field: re.Match) -> str:
         return f"%{list(materials).index(field[1]) + 1}$.{field[2] or 200}s"
 
-    def filled(part: int, prefix: str = "") -> Column:
-        formats = [[re.sub(r"\{(\w+):?(\d*)}", as_printf, prefix + form) for form in case[part]] for case in _CASES]
-        return F.printf(F.array(*(_pick(forms, f"part {part}") for forms in formats))[case], *materials.values())
+    def filled(part: str, prefix: str = "") -> Column:
+        forms = ([_FIELD.sub(as_printf, prefix + form) for form in getattr(case, part)] for case in _CASES)
+        return F.printf(F.array(*(_pick(options, part) for options in forms))[case_number], *materials.values())
 
-    case = (F.col("id") % len(_CASES)).cast("int")
     return spark.range(seed * count, (seed + 1) * count).select(
-        filled(1).alias("path"),
-        filled(2, "{other} {word} ").alias("before"),
-        filled(3).alias("value"),
+        filled("paths").alias("path"),
+        filled("leads", "{other} {word} ").alias("before"),
+        filled("values").alias("value"),
         F.concat(F.lit(" "), materials["other"]).alias("after"),
-        F.lit([verdict for verdict, *_ in _CASES])[case].alias("is_secret"),
+        F.lit([case.is_secret for case in _CASES])[case_number].alias("is_secret"),
     )
