@@ -11,6 +11,8 @@ from daymark.operators.columns import require_free
 from daymark.operators.joins import spread
 from daymark.spec import CalendarSpec
 
+_PIECE_DAYS = 366
+
 
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One ``calendar_date`` for each day from ``start`` to ``end``, both included."""
@@ -41,15 +43,18 @@ def fill_date_gaps(df: DataFrame, keys: Sequence[str], col: str, marker: str = "
 
     The input has one row per key and day, so a key's window is no longer than its span of days. A null
     key is a series of its own, and rows without a date are left out. ``marker`` flags the added rows.
+    Gaps are cut into pieces and distributed before they become days, so a long one weighs on no single task.
     """
     require_free(df, [marker])
     day = F.col(col)
     until = F.coalesce(F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1), day)
     stretches = df.where(day.isNotNull()).withColumn("_until", F.greatest(until, day))
-    days = stretches.withColumn("_day", F.explode(F.sequence(day, "_until")))
+    pieces = stretches.withColumn("_from", F.explode(F.sequence(day, "_until", F.make_dt_interval(F.lit(_PIECE_DAYS)))))
+    last = F.least("_until", F.date_add("_from", _PIECE_DAYS - 1))
+    days = spread(pieces, *keys, "_from").withColumn("_day", F.explode(F.sequence("_from", last)))
     added = F.col("_day") > day
     values = {name: F.when(~added, F.col(name)) for name in df.columns if name not in (*keys, col)}
-    return days.withColumns({**values, marker: added, col: F.col("_day")}).drop("_until", "_day")
+    return days.withColumns({**values, marker: added, col: F.col("_day")}).drop("_from", "_until", "_day")
 
 
 def fill_periods(df: DataFrame, period: Sequence[str], first: Column, last: Column, value: str) -> DataFrame:
