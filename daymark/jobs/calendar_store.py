@@ -13,6 +13,7 @@ from daymark.operators.constraints import require_valid
 from daymark.operators.edits import ROW_KEY, YEAR_KEY, edit_fault, patched_values, plan_patches, years_in_reach
 from daymark.operators.joins import by_size, join_measured, measure_bytes
 from daymark.operators.rules import refused_rules
+from daymark.session import changed_settings
 from daymark.sources.store import StoredTable
 from daymark.sources.workspace import checkpoint
 
@@ -21,6 +22,9 @@ logger = logging.getLogger(__name__)
 # About 3.6 million rows for each writing task.
 _CALENDAR_YEARS_PER_TASK = 10_000
 _MOST_TASKS = 200_000
+# A calendar compresses to a few bytes a day. Spark's usual allowance of 4 MB for opening a file would make all
+# years look equally large, and one task would get all the full ones.
+_SPLIT_BY_TRUE_SIZE = {"spark.sql.files.openCostInBytes": "16k"}
 
 _CURRENT_FLAGS = ("is_current_date", "is_current_year")
 
@@ -69,7 +73,7 @@ class CalendarStore:
             replaced = by_size(ids, measure_bytes(ids))
             partitions = self.days.partitions_of(self.days.read().join(replaced, "calendar_id", "left_semi"))
             kept = self.days.read(partitions).join(replaced, "calendar_id", "left_anti")
-            self.days.replace_partitions(partitions, rows.unionByName(kept))
+            self._rewrite(partitions, rows.unionByName(kept))
         else:
             self.days.replace(rows)
         fault, rows_stored = units.range_fault(), F.coalesce("rows_stored", F.lit(0))
@@ -117,7 +121,7 @@ class CalendarStore:
         old_flags = (F.col(name).alias(name.replace("is_", "was_")) for name in _CURRENT_FLAGS)
         stale = checkpoint(self.days.read().where(is_stale).select(*ROW_KEY, "calendar_year", *old_flags))
         partitions = self.days.partitions_of(stale)
-        self.days.replace_partitions(partitions, self.days.read(partitions).withColumns(fresh))
+        self._rewrite(partitions, self.days.read(partitions).withColumns(fresh))
         years = stale.select(*YEAR_KEY).distinct()
         changed = self.days.read(partitions).join(by_size(years, measure_bytes(years)), list(YEAR_KEY), "left_semi")
         return stale.drop("calendar_year").join(changed.select(*ROW_KEY, *fresh).hint("merge"), list(ROW_KEY))
@@ -140,9 +144,13 @@ class CalendarStore:
 
         partitions = self.days.partitions_of(changes)
         rows = self.days.read(partitions).join(by_size(changes, patch_bytes), list(ROW_KEY), "left")
-        self.days.replace_partitions(partitions, rows.withColumns(patched_values()).select(*units.UNIT_COLUMNS))
+        self._rewrite(partitions, rows.withColumns(patched_values()).select(*units.UNIT_COLUMNS))
         return self.days.read().join(by_size(counts, patch_bytes), list(ROW_KEY), "left").fillna({"edits_accepted": 0})
 
+    def _rewrite(self, partitions: list[int], rows: DataFrame) -> None:
+        with changed_settings(rows.sparkSession, _SPLIT_BY_TRUE_SIZE):
+            self.days.replace_partitions(partitions, rows)
+
     def _checked_rows(self, calendars: DataFrame, rules: DataFrame) -> DataFrame:
         """The calendars' rows, all checked. They are put in the order of their partitions while still narrow."""
         years = checkpoint(units.calendar_years(calendars, rules))

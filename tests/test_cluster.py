@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from daymark.models import forecast, seasonality
 from daymark.operators import paths
 from daymark.operators.joins import task_count
+from daymark.session import changed_settings
 from daymark.sources.workspace import new_folder, shared_folder
 
 
@@ -44,3 +45,12 @@ def test_python_helpers_load_without_the_package(tmp_path):
     helpers = cloudpickle.dumps([paths._settle_block, seasonality._fit_margins, forecast._fit_and_predict])
     script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'daymark' not in sys.modules"
     subprocess.run([sys.executable, "-c", script], input=helpers, cwd=tmp_path, check=True)
+
+
+def test_changed_settings_are_put_back_even_after_a_failure(spark):
+    was_set, was_unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionNum"
+    before = spark.conf.get(was_set)
+    with pytest.raises(InterruptedError), changed_settings(spark, {was_set: "3", was_unset: "1024"}):
+        assert (spark.conf.get(was_set), spark.conf.get(was_unset)) == ("3", "1024")
+        raise InterruptedError("stopped by the test")
+    assert (spark.conf.get(was_set), spark.conf.get(was_unset, None)) == (before, None)
