@@ -1,6 +1,6 @@
 """Quality rules: fixed text measures, and a likelihood ratio between trusted text and the raw corpus.
 
-Everything here is a built-in Spark expression. Fitting shuffles only bucket counts, and judging is a projection.
+Everything here is a built-in Spark expression. Fitting shuffles counts and repeated texts; judging is a projection.
 """
 
 import math
@@ -28,8 +28,8 @@ class QualityModel:
     """For each bucket of hashed words and word pairs, its log-likelihood ratio in thousandths of a nat.
 
     ``typical_score`` is what good text scores when it was not itself counted as trusted. It is lower for a
-    small corpus, in which many good n-grams happen to be missing from the trusted part. It is never taken to be
-    above 0, since text that is as likely to be trusted as raw gives no ground for rejection.
+    small corpus, in which many good n-grams happen to be missing from the trusted part. It is higher when much
+    of the corpus is unlike the trusted part, which lifts the scores of all other texts.
     """
 
     log_ratios: tuple[int, ...]
@@ -53,15 +53,30 @@ def _ngrams(hashes: Column) -> Column:
     return F.concat(hashes, F.transform(_all_but_last(hashes, 1), lambda first, i: _chain(first, hashes[i + 1])))
 
 
+def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each ``text`` once, with ``trusted`` true if any of its copies is, and null otherwise.
+
+    Only texts that share their hash with another row have to meet and be compared.
+    """
+    ids = checkpoint(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    marked = join_sized(docs.select("doc_id", "text"), ids, ["doc_id"], ids.count())
+    digest = F.xxhash64("text").alias("digest")
+    shared = checkpoint(docs.groupBy(digest).count().where(F.col("count") > 1))
+    texts = join_sized(marked.select("text", "trusted", digest), shared, ["digest"], shared.count())
+    merged = texts.where(F.col("count").isNotNull()).groupBy("text").agg(F.max("trusted").alias("trusted"))
+    return texts.where(F.col("count").isNull()).select("text", "trusted").unionByName(merged)
+
+
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 2.0) -> QualityModel:
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``, in one pass.
 
+    Each distinct text counts once, so exact copies change no verdict.
+
     Both multinomials are smoothed by the same share, worth ``prior`` trusted n-grams in each bucket, so a
     bucket with little evidence has a ratio near 0. Without any trusted words, every ratio is 0.
     """
-    ids = checkpoint(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    marked = join_sized(docs.select("doc_id", "text"), ids, ["doc_id"], ids.count())
-    ngrams = marked.select("trusted", F.explode(let(_hashes(words("text")), _ngrams)).alias("ngram"))
+    texts = _distinct_texts(docs, trusted)
+    ngrams = texts.select("trusted", F.explode(let(_hashes(words("text")), _ngrams)).alias("ngram"))
     counts = ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
     all_trusted, all_raw = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios, left_out = [0] * buckets, []
@@ -70,7 +85,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 1
         ratios[bucket] = round(_UNITS_PER_NAT * math.log((in_trusted + prior) / expected))
         if in_trusted:
             left_out.append(in_trusted / all_trusted * math.log((in_trusted - 1 + prior) / expected))
-    return QualityModel(tuple(ratios), min(math.fsum(left_out), 0.0))
+    return QualityModel(tuple(ratios), math.fsum(left_out))
 
 
 def _mean_log_ratio(hashes: Column, model: QualityModel) -> Column:
@@ -134,13 +149,14 @@ def with_quality(docs: DataFrame, model: QualityModel, margin: float = 0.15) ->
     a word that equal an earlier line; ``n_repeat_words``, the words in three-word windows that occur twice or
     more; and ``quality_score``, the mean log-likelihood ratio of the text's n-grams in nats. ``base_failed``
     marks texts with under 50 words or with more than half of them repeated. ``kept`` marks the other texts
-    that score at least minus ``margin``. For a small corpus that limit is lowered by twice the model's typical
-    score, because good texts in its rarer languages fall about as far again below the typical one.
+    that score at most ``margin`` below the model's typical score. A negative typical score counts twice, because
+    good texts in the rarer languages of a small corpus fall about as far again below it.
 
     A null or empty text measures 0 throughout and fails. Each row is judged alone, so repeats agree.
     """
     text = or_empty("text")
     measures = let(words(text), lambda tokens: let(_hashes(tokens), partial(_measures, model, text, tokens)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= 2 * model.typical_score - margin)}
+    limit = model.typical_score + min(model.typical_score, 0.0) - margin
+    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= limit)}
     return with_fields(docs, measures).withColumns(verdicts)

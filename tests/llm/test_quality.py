@@ -10,6 +10,26 @@ from daymark.llm.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import UNKEYED_DOCUMENTS, frame, plan_of, run_sql
 
+# The sample's junk has symbols after or between its words, and its good texts have hardly any.
+JUNK = "n_symbols > 0.3 * n_words"
+SYMBOL_JUNK = r"([#*$%&])\1\1 \S+([#*$%&])\2\2 "
+
+
+def mistakes(docs, model) -> tuple[int, int]:
+    """How many junk documents are kept, and how many good ones that pass the fixed rules are dropped."""
+    judged, junk, kept = with_quality(docs, model).where("NOT base_failed"), F.expr(JUNK), F.col("kept")
+    return tuple(judged.agg(F.count_if(junk & kept), F.count_if(~junk & ~kept)).first())
+
+
+def with_copies(docs, text):
+    """Adds unlabelled rows of one text, made up for the test, until they are a third of all rows."""
+    copies = docs.sparkSession.range(docs.count() // 2).select((-1 - F.col("id")).alias("doc_id"), text.alias("text"))
+    return docs.select("doc_id", "text").unionByName(copies)
+
+
+def first_long_text(docs) -> str:
+    return docs.where(F.length("text") > 3000).orderBy("doc_id").first().text
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_measures_equal_the_statement(spark, request, tables):
@@ -28,6 +48,22 @@ def test_held_out_good_documents_stay_and_junk_goes(spark, sample_dir):
     assert share_kept[1] > 0.98 and share_kept[0] < 0.1
 
 
+@pytest.mark.parametrize("kind", ["quality = 0", "quality = 1 AND toxic = 1", "quality = 1 AND toxic = 0"])
+def test_exact_copies_leave_the_model_as_it_is(spark, sample_dir, kind):
+    docs, trusted = read_table(spark, sample_dir, "documents"), queries.trusted_ids(spark, sample_dir)
+    text = first_long_text(docs.join(read_table(spark, sample_dir, "labels").where(kind), "doc_id"))
+    unchanged = fit_quality_model(with_copies(docs, F.lit(text)), trusted) == fit_quality_model(docs, trusted)
+    assert unchanged
+
+
+def test_near_copies_of_junk_let_no_more_junk_through(spark, sample_dir):
+    docs, trusted = read_table(spark, sample_dir, "documents"), queries.trusted_ids(spark, sample_dir)
+    text = first_long_text(docs.where(F.col("text").rlike(SYMBOL_JUNK)))
+    flooded = with_copies(docs, F.concat_ws(" ", F.lit(text), F.col("id")))
+    junk_kept, good_dropped = mistakes(flooded, fit_quality_model(flooded, trusted))
+    assert junk_kept <= mistakes(docs, fit_quality_model(docs, trusted))[0] and good_dropped < 0.02 * docs.count()
+
+
 def test_without_trusted_text_only_the_fixed_rules_decide(spark):
     docs = frame(spark, UNKEYED_DOCUMENTS)
     judged = with_quality(docs, fit_quality_model(docs, frame(spark, [], "labels"), buckets=64))
