@@ -4,16 +4,17 @@ Everything here is a built-in Spark expression. Fitting shuffles counts and repe
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.llm.expressions import WORD, int_table, let, or_empty, with_fields, words
+from daymark.llm.expressions import WORD, let, or_empty, with_fields, words
 from daymark.operators.joins import join_sized
-from daymark.sources.workspace import checkpoint
+from daymark.sources.workspace import checkpoint, write_and_reread
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -21,19 +22,34 @@ SYMBOL = r"[#*$%&|<>]"
 
 # Ratios are whole thousandths of a nat, so their sums do not depend on rounding.
 _UNITS_PER_NAT = 1000
+# The share of good texts that may score below the limit.
+_LOST_SHARE = 0.001
+# A trusted text is a stray if it scores this many times as far below the median as the fifth percentile does.
+_STRAY_SPREADS = 4
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """For each bucket of hashed words and word pairs, its log-likelihood ratio in thousandths of a nat.
 
-    ``typical_score`` is what good text scores when it was not itself counted as trusted. It is lower for a
-    small corpus, in which many good n-grams happen to be missing from the trusted part. It is higher when much
-    of the corpus is unlike the trusted part, which lifts the scores of all other texts.
+    ``limit`` is the lowest score, in nats, that is taken for good text.
     """
 
     log_ratios: tuple[int, ...]
-    typical_score: float
+    limit: float
+
+
+def _lookup(values: Sequence[int] | np.ndarray) -> Callable[[Column], Column]:
+    """Reads from a constant table. It is packed into bytes, as every task would unpack an array into objects."""
+    numbers = np.asarray(values, np.int64)
+    least = int(numbers.min())
+    width = max(((int(numbers.max()) - least).bit_length() + 7) // 8, 1)
+    packed = F.lit((numbers - least).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:].tobytes())
+
+    def read(index: Column) -> Column:
+        return F.conv(F.hex(F.substring(packed, index.cast("int") * width + 1, width)), 16, 10).cast("long") + least
+
+    return read
 
 
 def _hashes(tokens: Column) -> Column:
@@ -67,31 +83,74 @@ def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return texts.where(F.col("count").isNull()).select("text", "trusted").unionByName(merged)
 
 
-def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 2.0) -> QualityModel:
-    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``, in one pass.
+def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 20, prior: float = 2.0) -> QualityModel:
+    """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``, and set the limit.
 
-    Each distinct text counts once, so exact copies change no verdict.
+    Each distinct text counts once, so exact copies change no verdict. With too few ``buckets``, the n-grams of
+    rare junk are outweighed by the good ones that share their buckets.
 
     Both multinomials are smoothed by the same share, worth ``prior`` trusted n-grams in each bucket, so a
     bucket with little evidence has a ratio near 0. Without any trusted words, every ratio is 0.
     """
     texts = _distinct_texts(docs, trusted)
     ngrams = texts.select("trusted", F.explode(let(_hashes(words("text")), _ngrams)).alias("ngram"))
-    counts = ngrams.groupBy(F.pmod("ngram", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
-    all_trusted, all_raw = sum(row[1] for row in counts), sum(row[2] for row in counts)
-    ratios, left_out = [0] * buckets, []
-    for bucket, in_trusted, in_raw in counts:
-        expected = in_raw * all_trusted / all_raw + prior
-        ratios[bucket] = round(_UNITS_PER_NAT * math.log((in_trusted + prior) / expected))
-        if in_trusted:
-            left_out.append(in_trusted / all_trusted * math.log((in_trusted - 1 + prior) / expected))
-    return QualityModel(tuple(ratios), math.fsum(left_out))
+    by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).cast("int"))
+    counts = by_bucket.agg(F.count("trusted"), F.count("*")).toArrow()
+    filled, *totals = (column.to_numpy() for column in counts.columns)
+    in_trusted, in_raw = np.zeros((2, buckets), np.int64)
+    in_trusted[filled], in_raw[filled] = totals
+    expected = in_raw * (in_trusted.sum() / max(in_raw.sum(), 1)) + prior
+    ratios = np.rint(_UNITS_PER_NAT * np.log((in_trusted + prior) / expected)).astype(np.int64)
+    # Spark describes a plan anew after each shuffle, large tables included, so these are scored in a plan without any.
+    trusted_texts = write_and_reread(texts.where("trusted").select("text"), "trusted_texts")
+    scores = _held_out_scores(trusted_texts, in_trusted, in_raw, prior)
+    return QualityModel(tuple(ratios.tolist()), _limit(checkpoint(scores)))
+
+
+def _held_out_scores(texts: DataFrame, in_trusted: np.ndarray, in_raw: np.ndarray, prior: float) -> DataFrame:
+    """The ``score`` that each trusted text would get if it alone were not trusted; null if it fails a fixed rule."""
+    trusted_count, raw_count = _lookup(in_trusted), _lookup(in_raw)
+    all_trusted, all_raw = int(in_trusted.sum()), max(int(in_raw.sum()), 1)
+
+    def mean_log_ratio(ordered: Column) -> Column:
+        size = F.size(ordered)
+
+        def run_total(starts: Column, start: Column, i: Column) -> Column:
+            bucket, own = ordered[start], F.coalesce(F.get(starts, i + 1), size) - start
+            expected = raw_count(bucket) * ((all_trusted - size) / all_raw) + prior
+            return own * F.log((trusted_count(bucket) - own + prior) / expected)
+
+        run_starts = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~ordered[i].eqNullSafe(F.get(ordered, i - 1)))
+        runs = let(run_starts, lambda starts: F.transform(starts, lambda start, i: run_total(starts, start, i)))
+        return F.aggregate(runs, F.lit(0.0), lambda total, run: total + run) / size
+
+    def score(tokens: Column, hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(_ngrams(hashes), lambda ngram: F.pmod(ngram, F.lit(len(in_raw)))))
+        return F.when(~_base_failed(F.size(tokens), _repeat_words(tokens, hashes)), let(ordered, mean_log_ratio))
+
+    scores = let(words("text"), lambda tokens: let(_hashes(tokens), partial(score, tokens)))
+    # Rounding bounds the number of distinct scores, and so the memory of their exact percentiles.
+    return texts.select(F.round(scores, 3).alias("score"))
+
+
+def _limit(held_out: DataFrame) -> float:
+    """A low quantile of the held-out scores, or minus infinity without any.
+
+    Strays, such as junk that was labelled good, do not count, as they would let all junk through. A few scores
+    say little about how low good text can fall, so the limit is lowered by one nat divided by their number.
+    """
+    low, middle = held_out.agg(F.percentile("score", 0.05), F.median("score")).first()
+    if middle is None:
+        return -math.inf
+    usual = held_out.where(F.col("score") >= middle - _STRAY_SPREADS * (middle - low))
+    quantile, count = usual.agg(F.percentile("score", _LOST_SHARE), F.count("*")).first()
+    return quantile - 1 / count
 
 
 def _mean_log_ratio(hashes: Column, model: QualityModel) -> Column:
-    ratios, buckets = int_table(model.log_ratios), F.lit(len(model.log_ratios))
+    ratio, buckets = _lookup(model.log_ratios), F.lit(len(model.log_ratios))
     zero = F.lit(0).cast("long")
-    total = F.aggregate(_ngrams(hashes), zero, lambda so_far, ngram: so_far + ratios[F.pmod(ngram, buckets)])
+    total = F.aggregate(_ngrams(hashes), zero, lambda so_far, ngram: so_far + ratio(F.pmod(ngram, buckets)))
     return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNITS_PER_NAT
 
 
@@ -129,6 +188,10 @@ def _repeat_words(tokens: Column, hashes: Column) -> Column:
     return let(F.sort_array(windows["position"]), covered)
 
 
+def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words.cast("long"))
+
+
 def _measures(model: QualityModel, text: Column, tokens: Column, hashes: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
@@ -142,21 +205,19 @@ def _measures(model: QualityModel, text: Column, tokens: Column, hashes: Column)
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), score)
 
 
-def with_quality(docs: DataFrame, model: QualityModel, margin: float = 0.15) -> DataFrame:
+def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Measure and judge the whole ``text`` of every row.
 
     Adds ``n_words``; ``word_chars``, the code points in words; ``n_symbols``; ``n_dup_lines``, the lines with
     a word that equal an earlier line; ``n_repeat_words``, the words in three-word windows that occur twice or
     more; and ``quality_score``, the mean log-likelihood ratio of the text's n-grams in nats. ``base_failed``
     marks texts with under 50 words or with more than half of them repeated. ``kept`` marks the other texts
-    that score at most ``margin`` below the model's typical score. A negative typical score counts twice, because
-    good texts in the rarer languages of a small corpus fall about as far again below it.
+    that score at least the model's limit.
 
     A null or empty text measures 0 throughout and fails. Each row is judged alone, so repeats agree.
     """
     text = or_empty("text")
     measures = let(words(text), lambda tokens: let(_hashes(tokens), partial(_measures, model, text, tokens)))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    limit = model.typical_score + min(model.typical_score, 0.0) - margin
-    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= limit)}
+    failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"))
+    verdicts = {"base_failed": failed, "kept": ~failed & (F.col("quality_score") >= model.limit)}
     return with_fields(docs, measures).withColumns(verdicts)

@@ -1,6 +1,7 @@
 """Text measures against SQL, and verdicts against labels that the model has not seen."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark.llm import queries
@@ -64,6 +65,16 @@ def test_near_copies_of_junk_let_no_more_junk_through(spark, sample_dir):
     assert junk_kept <= mistakes(docs, fit_quality_model(docs, trusted))[0] and good_dropped < 0.02 * docs.count()
 
 
+def test_junk_that_is_rare_in_every_language_goes(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs, is_junk = read_table(spark, folder, "documents"), F.col("text").rlike(SYMBOL_JUNK)
+    numbered = docs.where(is_junk).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("doc_id")))
+    docs = docs.where(~is_junk).union(numbered.where("n % 10 = 1").drop("n")).repartition(8).localCheckpoint()
+    assert all(0 < share < 0.01 for _, share in docs.groupBy("lang").agg(F.avg(is_junk.cast("int"))).collect())
+    junk_kept, good_dropped = mistakes(docs, fit_quality_model(docs, queries.trusted_ids(spark, folder)))
+    assert junk_kept == 0 and good_dropped < 0.002 * docs.count()
+
+
 def test_without_trusted_text_only_the_fixed_rules_decide(spark):
     docs = frame(spark, UNKEYED_DOCUMENTS)
     judged = with_quality(docs, fit_quality_model(docs, frame(spark, [], "labels"), buckets=64))
