@@ -1,5 +1,6 @@
 """Text measures against SQL, and verdicts against labels that the model has not seen."""
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from daymark.llm.quality import QualityModel, fit_quality_model, with_quality
 from daymark.llm.queries_sql import TEXT_MEASURES
 from daymark.llm.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import UNKEYED_DOCUMENTS, frame, plan_of, run_sql
+from tests.llm.corpus import UNKEYED_DOCUMENTS, frame, plan_of, prose, run_sql
 
 # The sample's junk has symbols after or between its words, and its good texts have hardly any.
 JUNK = "n_symbols > 0.3 * n_words"
@@ -75,6 +76,27 @@ def test_junk_that_is_rare_in_every_language_goes(spark, data_root):
     assert junk_kept == 0 and good_dropped < 0.002 * docs.count()
 
 
+def test_the_limit_follows_the_scores_of_texts_left_out_one_at_a_time(spark):
+    docs = frame(spark, [(number, prose(number, 40 + 30 * number)) for number in range(6)])
+
+    def fit(ids):
+        return fit_quality_model(docs, frame(spark, [(number,) for number in ids], "labels"), buckets=256)
+
+    # Document 0 is too short to bear on the limit.
+    trusted = {0, 1, 2, 3}
+    scores = [with_quality(docs.where(f"doc_id = {n}"), fit(trusted - {n})).first().quality_score for n in (1, 2, 3)]
+    assert fit(trusted).limit == pytest.approx(np.quantile(scores, 0.001) - 1 / 3, abs=0.002)
+
+
+def test_a_small_corpus_loses_symbol_junk_but_no_good_text(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = read_table(spark, folder, "documents")
+    judged = with_quality(docs, fit_quality_model(docs, queries.trusted_ids(spark, folder)))
+    dropped = judged.where("NOT base_failed AND NOT kept").select(F.expr(JUNK), F.col("text").rlike(SYMBOL_JUNK))
+    is_junk, is_symbol_junk = zip(*dropped.collect())
+    assert all(is_junk) and any(is_symbol_junk)
+
+
 def test_without_trusted_text_only_the_fixed_rules_decide(spark):
     docs = frame(spark, UNKEYED_DOCUMENTS)
     judged = with_quality(docs, fit_quality_model(docs, frame(spark, [], "labels"), buckets=64))
