@@ -4,6 +4,7 @@ Everything here is a built-in Spark expression. Fitting shuffles counts and repe
 """
 
 import math
+from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm.expressions import WORD, let, or_empty, with_fields, words
 from daymark.operators.joins import join_sized
-from daymark.sources.workspace import checkpoint, write_and_reread
+from daymark.sources.workspace import checkpoint
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -26,6 +27,7 @@ _UNITS_PER_NAT = 1000
 _LOST_SHARE = 0.001
 # A trusted text is a stray if it scores this many times as far below the median as the fifth percentile does.
 _STRAY_SPREADS = 4
+_PAGE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -35,19 +37,25 @@ class QualityModel:
     ``limit`` is the lowest score, in nats, that is taken for good text.
     """
 
-    log_ratios: tuple[int, ...]
+    log_ratios: Sequence[int]
     limit: float
 
 
 def _lookup(values: Sequence[int] | np.ndarray) -> Callable[[Column], Column]:
-    """Reads from a constant table. It is packed into bytes, as every task would unpack an array into objects."""
+    """Reads from a constant table. It is packed into bytes, as every task would unpack an array into objects.
+
+    The bytes are held as an array of pages, because Spark spells out a bare binary in every description of a plan.
+    """
     numbers = np.asarray(values, np.int64)
     least = int(numbers.min())
     width = max(((int(numbers.max()) - least).bit_length() + 7) // 8, 1)
-    packed = F.lit((numbers - least).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:].tobytes())
+    packed = (numbers - least).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
+    page_size = 1 << _PAGE_BITS
+    pages = F.array(*(F.lit(packed[at : at + page_size].tobytes()) for at in range(0, len(packed), page_size)))
 
     def read(index: Column) -> Column:
-        return F.conv(F.hex(F.substring(packed, index.cast("int") * width + 1, width)), 16, 10).cast("long") + least
+        page, slot = pages[F.shiftright(index, _PAGE_BITS)], index.bitwiseAND(page_size - 1).cast("int")
+        return F.conv(F.hex(F.substring(page, slot * width + 1, width)), 16, 10).cast("long") + least
 
     return read
 
@@ -100,11 +108,9 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 2
     in_trusted, in_raw = np.zeros((2, buckets), np.int64)
     in_trusted[filled], in_raw[filled] = totals
     expected = in_raw * (in_trusted.sum() / max(in_raw.sum(), 1)) + prior
-    ratios = np.rint(_UNITS_PER_NAT * np.log((in_trusted + prior) / expected)).astype(np.int64)
-    # Spark describes a plan anew after each shuffle, large tables included, so these are scored in a plan without any.
-    trusted_texts = write_and_reread(texts.where("trusted").select("text"), "trusted_texts")
-    scores = _held_out_scores(trusted_texts, in_trusted, in_raw, prior)
-    return QualityModel(tuple(ratios.tolist()), _limit(checkpoint(scores)))
+    ratios = np.rint(_UNITS_PER_NAT * np.log((in_trusted + prior) / expected)).astype(np.intc)
+    scores = _held_out_scores(texts.where("trusted"), in_trusted, in_raw, prior)
+    return QualityModel(array("i", ratios.tobytes()), _limit(checkpoint(scores)))
 
 
 def _held_out_scores(texts: DataFrame, in_trusted: np.ndarray, in_raw: np.ndarray, prior: float) -> DataFrame:
