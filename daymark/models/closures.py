@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from daymark.functions import dates
 from daymark.functions.attributes import DAY_NAMES, MONTH_NAMES, nth_word
-from daymark.functions.holidays import FIXED, LAST_WEEKDAY, OBSERVED, WEEKDAY_IN_RANGE
+from daymark.functions.holidays import FIXED, LAST_WEEKDAY, MOST_DATES_PER_YEAR, OBSERVED, WEEKDAY_IN_RANGE
 from daymark.operators.business_days import BusinessDays
-from daymark.operators.joins import spread
+from daymark.operators.joins import tasks_for
 from daymark.operators.own_business_days import added_closures, spans_needed
 from daymark.operators.rules import rule_dates
-from daymark.operators.spine import fill_periods
+from daymark.operators.spine import days_of_year
 from daymark.reports.postings import counts_by, dated
 from daymark.sources.workspace import checkpoint
 from daymark.spec import STANDARD, CalendarSpec
@@ -26,6 +26,8 @@ YEAR_STEPS = (2, 3, 4)
 
 _LIMIT_COST = 4.0
 _MOST_WEEKDAY_FACTOR = 1.2
+# A year has about 1,400 candidate rules, and a task should be able to sort its own in memory.
+_UNIT_YEARS_PER_TASK = 1_000
 
 _RULE = ("rule_kind", "rule_month", "day_from", "day_to", "day_of_week")
 _YEARS = ("first_year", "year_step")
@@ -43,35 +45,62 @@ def daily_counts(postings: DataFrame, batches: DataFrame | None = None, spec: Ca
 
 
 def _open_days(daily: DataFrame, rules: DataFrame | None, spec: CalendarSpec) -> DataFrame:
-    """Each unit's counts, zeros included, on the days that its calendar leaves open in the years in which it posted."""
-    days, day = BusinessDays(daily.sparkSession, spec), F.col("calendar_date")
-    daily = checkpoint(daily.withColumn("year", F.year(day)))
-    first, period = dates.new_year(F.col("year")), ["calendar_id", "year"]
-    filled = fill_periods(spread(daily, "calendar_id"), period, first, dates.year_end(first), "posting_count")
-    unit = Window.partitionBy("calendar_id")
-    active = F.when(F.col("posting_count") > 0, day)
-    in_business = filled.withColumn("is_active", day.between(F.min(active).over(unit), F.max(active).over(unit)))
-    shared = days.attach(in_business.where("is_active"), day, is_open="is_business_day").where("is_open")
-    if rules is None:
-        return shared
-    closed = added_closures(rules, spans_needed(daily, day, day), days)
-    return shared.join(closed.hint("merge"), ["calendar_id", "calendar_date"], "left_anti")
+    """Each unit's counts, zeros included, on the days that its calendar leaves open in the years in which it posted.
+
+    The units are distributed here, before their years become days. All later steps work within a unit and need
+    no shuffle, as long as none of them is a join.
+    """
+    days, day, count = BusinessDays(daily.sparkSession, spec), F.col("calendar_date"), F.col("posting_count")
+    daily = checkpoint(daily.select("calendar_id", day, count))
+    unit_years = daily.select("calendar_id", F.year(day)).distinct().count()
+    known, is_closed = daily.withColumn("is_closed", F.lit(False)), F.col("is_closed")
+    if rules is not None:
+        closed = added_closures(rules, spans_needed(daily, day, day), days)
+        known = known.union(closed.select("calendar_id", day, F.lit(None), F.lit(True)))
+    active, unit = F.when(count > 0, day), Window.partitionBy("calendar_id")
+    years = (
+        known.repartition(tasks_for(daily.sparkSession, unit_years, _UNIT_YEARS_PER_TASK), "calendar_id")
+        .groupBy("calendar_id", F.year(day).alias("year"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.when(~is_closed, F.struct(day, count)))).alias("counts"),
+            F.collect_set(F.when(is_closed, day)).alias("closed"),
+            F.min(active).alias("start_date"),
+            F.max(active).alias("end_date"),
+        )
+        .where(F.size("counts") > 0)
+        .withColumns({"start_date": F.min("start_date").over(unit), "end_date": F.max("end_date").over(unit)})
+        .where(F.col("year").between(F.year("start_date"), F.year("end_date")))
+    )
+    in_business = years.withColumn("calendar_date", F.explode(days_of_year(F.col("year"))))
+    return (
+        days.attach(in_business, day, is_open="is_business_day")
+        .where(F.col("is_open") & ~F.array_contains("closed", day))
+        .select("calendar_id", "year", day, F.ifnull(F.try_element_at("counts", day), F.lit(0)).alias("posting_count"))
+    )
 
 
 def _with_expected_count(days: DataFrame) -> DataFrame:
     """Add ``expected``: the median level of the five months around the day, times the unit's factor for the weekday.
 
     The median passes over a shutdown of a month or two, but follows a unit that starts late or stops early.
+    ``most_expected`` bounds what one day of each of the unit's years can add up to.
     """
-    count, level = F.col("posting_count"), F.col("level")
-    days = spread(days.withColumn("month", dates.month_index(F.col("calendar_date"))), "calendar_id")
-    months = days.groupBy("calendar_id", "month").agg(F.least(F.avg(count), F.median(count) + 1).alias("level"))
-    around = Window.partitionBy("calendar_id").orderBy("month").rangeBetween(-2, 2)
-    months = months.withColumn("level", F.percentile(level, 0.5).over(around))
+    count, level, unit = F.col("posting_count"), F.col("level"), Window.partitionBy("calendar_id")
+    years = F.max("year").over(unit) - F.min("year").over(unit) + 1
+    months = (
+        days.groupBy("calendar_id", "year", dates.month_index(F.col("calendar_date")).alias("month"))
+        .agg(
+            F.least(F.avg(count), F.median(count) + 1).alias("level"),
+            F.sort_array(F.collect_list(F.struct("calendar_date", count))).alias("days"),
+        )
+        .withColumn("level", F.percentile(level, 0.5).over(unit.orderBy("month").rangeBetween(-2, 2)))
+        .withColumn("most_expected", F.max(level).over(unit) * _MOST_WEEKDAY_FACTOR * years)
+    )
     weekday = Window.partitionBy("calendar_id", F.dayofweek("calendar_date"))
     factor = F.try_divide(F.sum(F.least(count, 2 * level + 2)).over(weekday), F.sum(level).over(weekday))
     expected = level * F.least(factor, F.lit(_MOST_WEEKDAY_FACTOR))
-    return days.join(months.hint("merge"), ["calendar_id", "month"]).withColumn("expected", expected)
+    levelled = months.select("calendar_id", "year", level, "most_expected", F.inline("days"))
+    return levelled.withColumn("expected", expected)
 
 
 def _rules_matching(day: Column) -> Column:
@@ -124,12 +153,20 @@ def _convincing_rules(days: DataFrame, min_years: int) -> DataFrame:
     day, count, expected, year = map(F.col, ("calendar_date", "posting_count", "expected", "year"))
     when_open = F.when(count > expected * QUIET_SHARE + 1, expected).otherwise(0)
     steps = F.array(F.lit(1), *(F.when(year % step == 0, step) for step in YEAR_STEPS))
+    # Evidence is at most twice the shortfall, so most rules are out before their first years and steps are tried.
+    least_shortfall, rule = (MIN_EVIDENCE - 1) / 2, Window.partitionBy("calendar_id", *_RULE)
+    spans_month = F.col("day_to") - F.col("day_from") > 6
+    most_days = F.when(spans_month, F.nvl2("day_of_week", F.lit(MOST_DATES_PER_YEAR), F.lit(31))).otherwise(2)
+    is_quiet = F.col("observed") < expected * QUIET_SHARE
+    shortfall = F.sum(F.greatest(expected - F.col("observed"), F.lit(0))).over(rule)
     by_year = (
         days.where(expected > 0)
         .select("*", F.inline(_rules_matching(day)))
-        .where(F.col("rule_kind").isNotNull())
+        .where(F.col("rule_kind").isNotNull() & (F.col("most_expected") * most_days >= least_shortfall))
         .groupBy("calendar_id", *_RULE, year)
         .agg(F.sum(count).alias("observed"), F.sum(expected).alias("expected"), F.sum(when_open).alias("when_open"))
+        .withColumn("may_convince", (F.count_if(is_quiet).over(rule) >= min_years) & (shortfall >= least_shortfall))
+        .where("may_convince")
         .withColumn("year_step", F.explode(F.array_compact(steps)))
     )
     candidate = ("calendar_id", *_RULE, "year_step")
@@ -137,7 +174,7 @@ def _convincing_rules(days: DataFrame, min_years: int) -> DataFrame:
     observed_since, expected_since = (F.sum(name).over(latest_first) for name in ("observed", "expected"))
     since = {
         "evidence": F.round(_shortfall_deviance(observed_since, expected_since), 2),
-        "quiet_years": F.count_if(F.col("observed") < expected * QUIET_SHARE).over(latest_first),
+        "quiet_years": F.count_if(is_quiet).over(latest_first),
         "first_year": F.when(F.lead(year).over(latest_first).isNotNull(), year),
         "observed_postings": observed_since,
         "expected_postings": F.round(expected_since, 2),

@@ -1,5 +1,6 @@
 """Many-to-one joins that stay safe when the lookup is large or one key holds most of the facts."""
 
+import math
 import operator
 import re
 from collections.abc import Sequence
@@ -22,6 +23,7 @@ MEMORY_BYTES_PER_FILE_BYTE = 8
 # Room for all the columns of a calendar of about two centuries.
 PROVEN_SMALL_BYTES = 64 << 20
 
+_MOST_TASKS = 200_000
 _PROBES_PER_PIECE = 100
 _WORD_BYTES = 8
 _SHORT_TEXT_BYTES = 32
@@ -158,6 +160,11 @@ def task_count(spark: SparkSession) -> int:
     return max([spark.sparkContext.defaultParallelism, *map(int, filter(None, counts))])
 
 
+def tasks_for(spark: SparkSession, items: int, items_per_task: int) -> int:
+    """The number of partitions that keeps a task's share of counted work bounded, and at least one for each core."""
+    return min(max(spark.sparkContext.defaultParallelism, math.ceil(items / items_per_task)), _MOST_TASKS)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows that are small but costly, such as ranges about to become days.
 

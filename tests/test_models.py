@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark import BUILT_IN_HOLIDAYS, HolidayRule
+from daymark.models.closures import discover_closures
 from daymark.models.deadlines import miss_probabilities
 from daymark.models.forecast import forecast_volume
 from daymark.models.rhythms import SHARES, cluster_accounts
@@ -19,6 +20,7 @@ from daymark.sources.tables import read_table
 from tests import naive
 from tests.awkward import write_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.costs import measured
 
 CUT_OFF = dt.date(2025, 1, 1)
 FORECAST_SPANS = dt.date(2020, 1, 1), dt.date(2024, 12, 31), dt.date(2025, 12, 31)
@@ -216,3 +218,18 @@ def test_planted_closures_are_found_and_nothing_else(spark, tmp_path):
         *((3, 8, "weekday_in_range", 1, 31, weekday, None, None) for weekday in range(2, 7)),
     ]
     assert audit_rules(found).where("status <> 'ok'").isEmpty()
+
+
+def test_closure_discovery_shuffles_neither_empty_days_nor_candidate_rules(spark):
+    # Made-up traffic over six years: unit 0 is busy except on March 12, and 19 others post every ninth day.
+    units, days = 20, 2192
+    daily = spark.range(units * days).selectExpr(
+        f"id % {units} AS calendar_id",
+        f"date_add(DATE '2019-01-01', int(id div {units})) AS calendar_date",
+        "IF(calendar_id = 0, 50L, 1L) AS posting_count",
+    )
+    posts = "IF(calendar_id = 0, date_format(calendar_date, 'MM-dd') <> '03-12', unix_date(calendar_date) % 9 = 0)"
+    with measured(spark) as costs:
+        found = rows_of(discover_closures(daily.where(posts), None), "calendar_id", "holiday_name")
+    assert found == [(0, "Closed on March 12")]
+    assert 0 < costs.shuffled_bytes < 10 * units * days
