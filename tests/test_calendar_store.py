@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from daymark import CalendarStore, InvalidCalendarError, build_unit_calendars
 from daymark.jobs.history import CalendarHistory
-from daymark.operators import units
+from daymark.operators import folding, units
 from daymark.operators.edits import PATCHED_COLUMNS
 from daymark.plans.calendars import calendar_reload
 from daymark.sources.tables import SCHEMAS, read_table
 from tests.awkward import write_table
 from tests.comparison import assert_same_rows, rows_of
+from tests.costs import measured
 
 day = dt.date.fromisoformat
 CLOCK = dt.datetime(2024, 12, 24, 6)
@@ -49,6 +50,25 @@ def path(first_build, tmp_path):
     return str(shutil.copytree(first_build, tmp_path / "store"))
 
 
+@pytest.fixture
+def no_broadcasts(set_option):
+    """Makes the jobs work as they do when their lookups are large."""
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="module")
+def two_year_build(spark, definitions, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("two_year_build")
+    write_table(folder, "calendars", [calendar(number, "2023-01-01", "2024-12-31") for number in range(100)])
+    CalendarStore(spark, f"{folder}/store").build(read_table(spark, str(folder), "calendars"), definitions[1])
+    return folder / "store"
+
+
+@pytest.fixture
+def large_store(spark, two_year_build, tmp_path):
+    return CalendarStore(spark, str(shutil.copytree(two_year_build, tmp_path / "large")))
+
+
 def rewritten(spark, store, folders_before):
     new = spark.read.parquet(*set(store.days.folders()) - set(folders_before))
     return rows_of(new.select("calendar_id", "calendar_year").distinct())
@@ -198,3 +218,38 @@ def test_merging_edits_repairs_neighbours_and_is_repeatable(spark, path):
     folders = store.days.folders()
     store.merge_edits(edits)
     assert store.days.folders() == folders
+
+
+def test_many_edits_are_merged_without_shuffling_the_days(spark, large_store, no_broadcasts):
+    edits = [(number, number, day("2024-06-12"), "is_business_day", "false", CLOCK, None) for number in range(100)]
+    before = large_store.days.read()
+    with measured(spark) as costs:
+        large_store.merge_edits(spark.createDataFrame(edits, SCHEMAS["calendar_edits"]))
+    assert 0 < costs.shuffled_bytes < 40 * before.count() and costs.widest("Sort") < 30
+    changes = {
+        "is_business_day": "is_business_day AND calendar_date <> '2024-06-12'",
+        "previous_business_day": "IF(calendar_date = '2024-06-13', DATE '2024-06-11', previous_business_day)",
+        "next_business_day": "IF(calendar_date = '2024-06-11', DATE '2024-06-13', next_business_day)",
+    }
+    expected = before.withColumns({name: F.expr(value) for name, value in changes.items()})
+    assert_same_rows(large_store.days.read(), expected.toArrow())
+
+
+def test_folded_years_give_back_their_days_and_gaps(spark, large_store):
+    days = large_store.days.read().where("hash(calendar_id, date_key) % 5 <> 0 AND calendar_id < 9")
+    own = days.select(*folding.ROW_KEY, *folding.OWN_COLUMNS)
+    restored = folding.unfold_years(folding.fold_years(own)).withColumns(folding.date_columns())
+    assert_same_rows(restored.select(*days.columns), days.toArrow())
+
+
+def test_a_merge_keeps_unusual_date_columns(spark, definitions, tmp_path, no_broadcasts):
+    store = CalendarStore(spark, str(tmp_path))
+    rows = build_unit_calendars(*definitions)
+    store.days.replace(rows.withColumn("day_name", F.expr("IF(calendar_year = 1990, upper(day_name), day_name)")))
+    named = F.expr("IF(day_of_month = 2, 'Stocktaking', holiday_name)")
+    expected = store.days.read().withColumn("holiday_name", named)
+    dates = {1: day("2025-01-02"), 2: day("1990-01-02")}
+    edits = [(number, number, date, "holiday_name", "Stocktaking", CLOCK, None) for number, date in dates.items()]
+    merged = store.merge_edits(spark.createDataFrame(edits, SCHEMAS["calendar_edits"]))
+    expected = expected.withColumn("edits_accepted", F.expr("bigint(day_of_month = 2)"))
+    assert_same_rows(merged.select(*expected.columns), expected.toArrow())
