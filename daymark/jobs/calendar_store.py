@@ -11,7 +11,7 @@ from daymark.functions import attributes, dates
 from daymark.operators import folding, units
 from daymark.operators.constraints import require_valid
 from daymark.operators.edits import ROW_KEY, YEAR_KEY, edit_fault, patched_values, plan_patches, years_in_reach
-from daymark.operators.joins import by_size, compiled_apart, join_measured, measure_bytes, tasks_for
+from daymark.operators.joins import by_size, compiled_apart, join_measured, join_sized, measure_bytes, tasks_for
 from daymark.operators.rules import refused_rules
 from daymark.session import changed_settings
 from daymark.sources.store import StoredTable
@@ -77,10 +77,7 @@ class CalendarStore:
         self._set_aside(calendars, rules)
         rows = self._checked_rows(calendars, rules)
         if self.days.exists:
-            ids = units.usable_calendars(calendars).select("calendar_id")
-            replaced = by_size(ids, measure_bytes(ids))
-            partitions = self.days.partitions_of(self.days.read().join(replaced, "calendar_id", "left_semi"))
-            kept = self.days.read(partitions).join(replaced, "calendar_id", "left_anti")
+            partitions, kept = self._without(units.usable_calendars(calendars).select("calendar_id"))
             self.days.replace_partitions(partitions, rows.unionByName(kept))
         else:
             self.days.replace(rows)
@@ -178,6 +175,18 @@ class CalendarStore:
         others = self.days.read(unusual).join(by_size(changes, patch_bytes), list(ROW_KEY), "left")
         return rows.union(others.withColumns(patched_values()).select(*units.UNIT_COLUMNS))
 
+    def _without(self, ids: DataFrame) -> tuple[list[int], DataFrame]:
+        """The partitions that hold these calendars, and all other rows in them. Both are found from years, not days."""
+        years = self.days.read().select("calendar_id", F.year("calendar_date").alias("calendar_year")).distinct()
+        years = _dated(checkpoint(years))
+        partitions = self.days.partitions_of(years.join(ids, "calendar_id", "left_semi"))
+        staying = years.where(self.days.partition.isin(partitions)).join(ids, "calendar_id", "left_anti")
+        # Inside a struct, a null id matches too.
+        key = F.struct("calendar_id").alias("key")
+        keys = checkpoint(staying.select(key).distinct())
+        days = self.days.read(self.days.partitions_of(staying)).select("*", key)
+        return partitions, join_sized(days, keys, ["key"], keys.count(), "left_semi").drop("key")
+
     def _placed(self, years: DataFrame) -> DataFrame:
         """Calendar years dealt to tasks of bounded size, each of which writes to few partitions."""
         tasks = tasks_for(years.sparkSession, years.count(), _CALENDAR_YEARS_PER_TASK)

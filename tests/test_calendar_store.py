@@ -253,3 +253,11 @@ def test_a_merge_keeps_unusual_date_columns(spark, definitions, tmp_path, no_bro
     merged = store.merge_edits(spark.createDataFrame(edits, SCHEMAS["calendar_edits"]))
     expected = expected.withColumn("edits_accepted", F.expr("bigint(day_of_month = 2)"))
     assert_same_rows(merged.select(*expected.columns), expected.toArrow())
+
+
+def test_a_reload_neither_sorts_nor_shuffles_whole_rows(spark, definitions, large_store, no_broadcasts):
+    kept = large_store.days.read().where("calendar_id NOT IN (1, 2)")
+    with measured(spark) as costs:
+        large_store.reload(*definitions)
+    assert 0 < costs.widest("Exchange") < 30 and costs.widest("Sort") < 30
+    assert_same_rows(large_store.days.read(), kept.union(build_unit_calendars(*definitions)).toArrow())
