@@ -127,8 +127,9 @@ class CalendarStore:
         stale = checkpoint(self.days.read().where(is_stale).select(*ROW_KEY, "calendar_year", *old_flags))
         partitions = self.days.partitions_of(stale)
         self.days.replace_partitions(partitions, self.days.read(partitions).withColumns(fresh))
-        years = stale.select(*YEAR_KEY).distinct()
-        changed = self.days.read(partitions).join(by_size(years, measure_bytes(years)), list(YEAR_KEY), "left_semi")
+        years = folding.fold_years(self.days.read(partitions).select(*ROW_KEY, *fresh))
+        stale_years = stale.select(*YEAR_KEY).distinct().hint("merge")
+        changed = folding.unfold_years(years.join(stale_years, list(YEAR_KEY), "left_semi"))
         return stale.drop("calendar_year").join(changed.select(*ROW_KEY, *fresh).hint("merge"), list(ROW_KEY))
 
     def merge_edits(self, edits: DataFrame, columns: Sequence[str] = units.UNIT_COLUMNS) -> DataFrame:

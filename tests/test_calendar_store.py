@@ -261,3 +261,13 @@ def test_a_reload_neither_sorts_nor_shuffles_whole_rows(spark, definitions, larg
         large_store.reload(*definitions)
     assert 0 < costs.widest("Exchange") < 30 and costs.widest("Sort") < 30
     assert_same_rows(large_store.days.read(), kept.union(build_unit_calendars(*definitions)).toArrow())
+
+
+def test_a_refresh_neither_sorts_whole_rows_nor_shuffles_unchanged_years(spark, large_store, no_broadcasts):
+    before = large_store.days.read()
+    large_store.days.replace(before.withColumn("is_current_date", F.expr("is_current_date AND calendar_id > 3")))
+    with measured(spark) as costs:
+        changed = rows_of(large_store.refresh_flags(CLOCK))
+    assert changed == [(number, CLOCK.date(), False, True, True, True) for number in range(4)]
+    assert 0 < costs.widest("Sort") < 30 and costs.shuffled_bytes < 2 * before.count()
+    assert_same_rows(large_store.days.read(), before.toArrow())
