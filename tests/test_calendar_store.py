@@ -271,3 +271,17 @@ def test_a_refresh_neither_sorts_whole_rows_nor_shuffles_unchanged_years(spark,
     assert changed == [(number, CLOCK.date(), False, True, True, True) for number in range(4)]
     assert 0 < costs.widest("Sort") < 30 and costs.shuffled_bytes < 2 * before.count()
     assert_same_rows(large_store.days.read(), before.toArrow())
+
+
+def test_every_version_of_a_named_table_stays_small(spark, large_store, no_broadcasts):
+    def stored_bytes():
+        files = spark.read.format("binaryFile").load(large_store.days.folders(), recursiveFileLookup=True)
+        return files.agg(F.sum("length")).first()[0]
+
+    large_store.days.expose_as("small_versions")
+    built = stored_bytes()
+    edits = [(number, number, day("2024-06-12"), "is_holiday", "true", CLOCK, None) for number in range(100)]
+    large_store.merge_edits(spark.createDataFrame(edits, SCHEMAS["calendar_edits"]))
+    large_store.refresh_flags(CLOCK.replace(year=2023))
+    assert spark.table("small_versions").where("is_holiday AND calendar_date = '2024-06-12'").count() == 100
+    assert stored_bytes() < 2 * built and all(".zstd." in name for name in large_store.days.read().inputFiles())
