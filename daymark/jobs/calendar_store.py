@@ -28,6 +28,14 @@ _SPLIT_BY_TRUE_SIZE = {"spark.sql.files.maxPartitionBytes": "2m", "spark.sql.fil
 _WRITE_UNSORTED = {**_SPLIT_BY_TRUE_SIZE, "spark.sql.maxConcurrentOutputFileWriters": "65"}
 # Every version of the table stays on disk, and Zstandard packs its repeating years much tighter than the default.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+# Readers split a table by bytes, so only files of few rows keep all their cores busy. Statistics take time for
+# every value written, so they are kept only for the keys, the year and the clock's flags.
+_SKIPPING_COLUMNS = (*ROW_KEY, "date_key", "date_number", "calendar_year", "is_current_date", "is_current_year")
+_QUICK_FILES = {
+    "spark.sql.files.maxRecordsPerFile": "200000",
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in {*units.UNIT_COLUMNS} - {*_SKIPPING_COLUMNS}},
+}
 # Comparing all columns in one generated method would make it too long for the JVM to compile.
 _COMPARE_ALL_COLUMNS = {**_SPLIT_BY_TRUE_SIZE, "spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -56,7 +64,7 @@ class CalendarStore:
 
     def __init__(self, spark: SparkSession, path: str, table: str | None = None, buckets: int = 2) -> None:
         layout = f"year(calendar_date) * {buckets} + pmod(hash(bigint(calendar_id)), {buckets})"
-        settings = _WRITE_UNSORTED | _COMPACT_FILES
+        settings = _WRITE_UNSORTED | _COMPACT_FILES | _QUICK_FILES
         self.days = StoredTable(spark, f"{path}/days", partition_by=layout, write_settings=settings)
         if table:
             self.days.expose_as(table)

@@ -285,3 +285,14 @@ def test_every_version_of_a_named_table_stays_small(spark, large_store, no_broad
     large_store.refresh_flags(CLOCK.replace(year=2023))
     assert spark.table("small_versions").where("is_holiday AND calendar_date = '2024-06-12'").count() == 100
     assert stored_bytes() < 2 * built and all(".zstd." in name for name in large_store.days.read().inputFiles())
+
+
+def test_a_build_writes_files_that_readers_can_share_out_and_filter(spark, definitions, tmp_path, monkeypatch):
+    monkeypatch.setattr("daymark.jobs.calendar_store.tasks_for", lambda *_: 1)
+    write_table(tmp_path, "calendars", [calendar(number, "2023-01-01", "2023-12-31") for number in range(10, 610)])
+    store = CalendarStore(spark, f"{tmp_path}/store", buckets=1)
+    assert store.build(read_table(spark, str(tmp_path), "calendars"), definitions[1]) == 219_000
+    days = store.days.read()
+    assert rows_of(days.groupBy("_metadata.file_path").count(), "count") == [(19_000,), (200_000,)]
+    assert days.where("holiday_name = 'Halloween'").count() == 600
+    assert days.where("holiday_name IS NULL").count() == days.agg(F.count_if(~F.col("is_holiday"))).first()[0] > 0
