@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daymark.functions import dates, parity
 from daymark.functions.holidays import BUILT_IN_HOLIDAYS
 from daymark.operators.dimension import rule_free_columns
-from daymark.operators.joins import join_measured, measure_bytes, spread
+from daymark.operators.joins import compiled_apart, join_measured, measure_bytes, spread
 from daymark.operators.rules import rule_dates, valid_rules, with_shared_rules
 from daymark.operators.spine import days_of_year, expand_ranges
 from daymark.schema import COLUMN_NAMES
@@ -158,5 +158,7 @@ def build_legacy_calendars(calendars: DataFrame, last_in_range: bool = True) ->
 
     With ``last_in_range``, a range that ends during May has Memorial Day on the last Monday of May that it holds.
     """
-    columns = {**rule_free_columns(F.col("as_of")), **legacy_day_columns(last_in_range)}
-    return expand_ranges(usable_calendars(calendars), "calendar_id").withColumns(columns).select(*UNIT_COLUMNS)
+    legacy = legacy_day_columns(last_in_range)
+    others = {name: column for name, column in rule_free_columns(F.col("as_of")).items() if name not in legacy}
+    days = expand_ranges(usable_calendars(calendars), "calendar_id").withColumns(legacy)
+    return compiled_apart(days).withColumns(others).select(*UNIT_COLUMNS)

@@ -296,3 +296,9 @@ def test_a_build_writes_files_that_readers_can_share_out_and_filter(spark, defin
     assert rows_of(days.groupBy("_metadata.file_path").count(), "count") == [(19_000,), (200_000,)]
     assert days.where("holiday_name = 'Halloween'").count() == 600
     assert days.where("holiday_name IS NULL").count() == days.agg(F.count_if(~F.col("is_holiday"))).first()[0] > 0
+
+
+def test_the_parity_build_has_no_method_too_long_to_compile(definitions, set_option, capsys):
+    set_option("spark.sql.adaptive.enabled", "false")
+    units.build_legacy_calendars(definitions[0]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
