@@ -25,7 +25,7 @@ _CALENDAR_YEARS_PER_TASK = 3_000
 # usual allowance of 4 MB for opening a file would make all years look equally large. A task gets at most 64 files.
 _SPLIT_BY_TRUE_SIZE = {"spark.sql.files.maxPartitionBytes": "2m", "spark.sql.files.openCostInBytes": "32k"}
 # With a file open for each of its partitions, a task need not sort its rows, which take 600 bytes each in memory.
-_WRITE_UNSORTED = {**_SPLIT_BY_TRUE_SIZE, "spark.sql.maxConcurrentOutputFileWriters": "65"}
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "65"}
 # Every version of the table stays on disk, and Zstandard packs its repeating years much tighter than the default.
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 # Readers split a table by bytes, so only files of few rows keep all their cores busy. Statistics take time for
@@ -89,7 +89,7 @@ class CalendarStore:
         rows = self._checked_rows(calendars, rules)
         if self.days.exists:
             partitions, kept = self._without(units.usable_calendars(calendars).select("calendar_id"))
-            self.days.replace_partitions(partitions, rows.unionByName(kept))
+            self._rewrite(partitions, rows.unionByName(kept))
         else:
             self.days.replace(rows)
         fault, rows_stored = units.range_fault(), F.coalesce("rows_stored", F.lit(0))
@@ -137,7 +137,7 @@ class CalendarStore:
         old_flags = (F.col(name).alias(name.replace("is_", "was_")) for name in _CURRENT_FLAGS)
         stale = checkpoint(self.days.read().where(is_stale).select(*ROW_KEY, "calendar_year", *old_flags))
         partitions = self.days.partitions_of(stale)
-        self.days.replace_partitions(partitions, self.days.read(partitions).withColumns(fresh))
+        self._rewrite(partitions, self.days.read(partitions).withColumns(fresh))
         years = folding.fold_years(self.days.read(partitions).select(*ROW_KEY, *fresh))
         stale_years = stale.select(*YEAR_KEY).distinct().hint("merge")
         changed = folding.unfold_years(years.join(stale_years, list(YEAR_KEY), "left_semi"))
@@ -161,7 +161,7 @@ class CalendarStore:
         self.refused_edits.replace(checked.where(F.col("status").isNotNull()).distinct())
 
         partitions = self.days.partitions_of(changes)
-        self.days.replace_partitions(partitions, self._patched(partitions, changes, patch_bytes))
+        self._rewrite(partitions, self._patched(partitions, changes, patch_bytes))
         others = [name for name in columns if name not in ROW_KEY]
         stored = self.days.read().select(*ROW_KEY, *others)
         if set(others) <= set(folding.OWN_COLUMNS):
@@ -171,6 +171,10 @@ class CalendarStore:
             merged = stored.join(by_size(counts, patch_bytes), list(ROW_KEY), "left")
         return merged.select(*stored.columns, "edits_accepted").fillna({"edits_accepted": 0})
 
+    def _rewrite(self, partitions: list[int], rows: DataFrame) -> None:
+        with changed_settings(self.days.spark, _SPLIT_BY_TRUE_SIZE):
+            self.days.replace_partitions(partitions, rows)
+
     def _patched(self, partitions: list[int], changes: DataFrame, patch_bytes: int) -> DataFrame:
         """The partitions' rows with the changes applied, which they meet as folded years.
 

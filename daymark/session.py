@@ -1,9 +1,10 @@
 """A Spark session with settings that suit these jobs. The library works in any other session too."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,3 +41,20 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """The same rows in a copy of their session, for settings that must not reach the jobs of other threads."""
+    if not settings:
+        yield df
+        return
+    spark, view = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daymark.session import changed_settings
+from daymark.session import in_own_session
 from daymark.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class StoredTable:
     ``partition_by`` is an integer SQL expression over the table's columns with at most some thousands of
     values, such as ``year(calendar_date)``. A change rewrites only the partitions it touches. An existing
     table keeps the expression it was first written with. Given a ``schema``, a table that has not been
-    written yet reads as empty. ``write_settings`` are SQL settings that hold while rows are written.
+    written yet reads as empty. ``write_settings`` are SQL settings that hold for its writes alone.
     """
 
     def __init__(
@@ -151,8 +151,8 @@ class StoredTable:
 
     def _publish(self, rows: DataFrame, kept: dict[str, list[str]], progress: Any) -> None:
         data = f"data/{uuid.uuid4().hex}"
-        with changed_settings(rows.sparkSession, self._write_settings):
-            rows.withColumn(_PARTITION, self.partition).write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
+        with in_own_session(rows.withColumn(_PARTITION, self.partition), self._write_settings) as placed:
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{data}")
         folders = dict(kept)
         for name in self._folder.names(f"{data}/{_PARTITION}=*"):
             partition = name.removeprefix(f"{_PARTITION}=")

@@ -95,3 +95,10 @@ def test_a_view_follows_every_change_whoever_makes_it(spark, table):
     assert rows_of(spark.table("numbers_view"), "id") == [(8,), (9,), (19,), (20,)]
     table.replace(numbers(spark, 1, 0))
     assert spark.table("numbers_view").dtypes == table.read().dtypes and spark.table("numbers_view").isEmpty()
+
+
+def test_write_settings_never_reach_the_callers_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda key, _: pytest.fail(f"{key} was changed for all jobs"))
+    stored = StoredTable(spark, str(tmp_path), write_settings={"spark.sql.files.maxRecordsPerFile": "2"})
+    stored.replace(numbers(spark, 1, 6))
+    assert (stored.read().count(), len(stored.read().inputFiles())) == (6, 3)
