@@ -111,3 +111,12 @@ def test_filtering_measures_each_text_once_and_needs_no_shuffle_or_python(spark,
     plan = plan_of(with_quality(read_table(spark, odd_dir, "documents"), QualityModel((0, 1), 0.0)).where("kept"))
     assert plan.count("array_distinct") == 1
     assert not [step for step in ("Exchange", "Python", "Arrow") if step in plan]
+
+
+@pytest.mark.parametrize("ratios", [(-12345, 0, 7), (-1, 20, -300, 4000)])
+def test_ratios_of_any_length_are_read_exactly_and_without_changing_base(spark, ratios):
+    docs = frame(spark, [(number, f"word{number}") for number in range(40)])
+    judged = with_quality(docs, QualityModel(ratios, 0.0))
+    found = judged.select(F.pmod(F.xxhash64("text"), F.lit(len(ratios))).alias("bucket"), "quality_score")
+    assert rows_of(found.distinct()) == [(bucket, ratio / 1000) for bucket, ratio in enumerate(ratios)]
+    assert "conv(" not in plan_of(judged)
