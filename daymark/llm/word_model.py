@@ -58,12 +58,22 @@ def fit_word_model(docs: DataFrame) -> WordModel:
     return WordModel(counts, texts, tokens, distinct, frequent.toArrow())
 
 
+def _gains_of(distinct: pa.Array, known: pa.ChunkedArray, gains: np.ndarray) -> np.ndarray:
+    """Each distinct word's gain, or 0 if it is not known.
+
+    Arrow builds its hash table anew for every search, so the few words of a slice are searched for the many known.
+    """
+    found = np.zeros(len(distinct) + 1)
+    found[pc.index_in(known, distinct).fill_null(-1).to_numpy()] = gains
+    return found[:-1]
+
+
 def _score_frequent(frequent: Broadcast, name: str, batches: Batches) -> Batches:
     """Replace each text by what its frequent words gain over unknown ones, and a list of its other words."""
-    gains = np.append(np.log10(frequent.value["count"].to_numpy() / SMOOTHING + 1), 0)
+    gains = np.log10(frequent.value["count"].to_numpy() / SMOOTHING + 1)
     for batch in slices(batches, "text"):
         distinct, indices, counts = lower_words(batch["text"])
-        gain = gains[pc.index_in(distinct, frequent.value["word"]).fill_null(-1).to_numpy()][indices]
+        gain = _gains_of(distinct, frequent.value["word"], gains)[indices]
         row, is_rare = owners(counts), gain == 0
         rare_counts = np.bincount(row[is_rare], minlength=len(counts))
         rare = pa.ListArray.from_arrays(offsets(rare_counts).astype(np.int32), distinct.take(indices[is_rare]))

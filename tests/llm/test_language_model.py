@@ -104,3 +104,20 @@ def test_odd_rows_are_scored_even_with_nothing_to_learn_from(spark, subwords):
     assert len(scored) == 6 and all(-6 < row.score / row.n_subwords < -3 and row.word == "other" for row in scored)
     by_words = word_model.with_word_scores(docs, word_model.fit_word_model(docs.limit(0))).collect()
     assert sorted((row.n_tokens, row.n_known, row.base_score) for row in by_words) == [(1, 0, 0), *[(61, 0, 0)] * 5]
+
+
+def test_the_known_words_are_not_indexed_again_for_every_slice(spark, monkeypatch):
+    indexed, index_in = [], word_model.pc.index_in
+
+    def recording(values, value_set):
+        indexed.append(len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(word_model.pc, "index_in", recording)
+    known = spark.sparkContext.broadcast(pa.table({"word": [f"w{n}" for n in range(1000)], "count": range(1, 1001)}))
+    [scored] = word_model._score_frequent(known, "found", [pa.record_batch({"text": ["W0 new w999 w0", None]})])
+    assert scored["found"].to_pylist() == [
+        {"n": 4, "gain": pytest.approx(np.log10(11 * 10001 * 11)), "rare": ["new"]},
+        {"n": 0, "gain": 0, "rare": []},
+    ]
+    assert indexed == [3]
