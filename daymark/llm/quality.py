@@ -226,14 +226,12 @@ def _repeat_words(tokens: Column, hashes: Column, pairs: Column) -> Column:
 
     def with_equal_hash(ordered: Column) -> Column:
         alike = F.zip_with(_all_but_last(ordered, 1), F.slice(ordered, 2, F.size(ordered)), if_alike)
-        return F.array_distinct(F.flatten(F.filter(alike, lambda both: both.isNotNull())))
+        members = F.flatten(F.filter(alike, lambda both: both.isNotNull()))
+        return let(members, lambda found: F.filter(found, lambda value, i: ~value.eqNullSafe(F.get(found, i - 1))))
 
-    def count(hashed: Column) -> Column:
-        suspects = let(F.sort_array(F.transform(hashed, hash_and_position)), with_equal_hash)
-        windows = _repeated(F.transform(suspects, spelled_out), lambda window: window["words"])
-        return F.when(_surplus(hashed) > 0, let(F.sort_array(windows["position"]), covered)).otherwise(0)
-
-    return let(_extended(pairs, hashes, 2), count)
+    suspects = let(F.sort_array(F.transform(_extended(pairs, hashes, 2), hash_and_position)), with_equal_hash)
+    windows = _repeated(F.transform(suspects, spelled_out), lambda window: window["words"])
+    return let(F.sort_array(windows["position"]), covered)
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
